@@ -11,12 +11,17 @@ from pyspark.sql.types import BooleanType, NumericType
 SEED = 42
 FOLDS = 3
 TEST_SHARE = 0.2
+QUALITY_FLOOR = 0.6
+MAX_SELECTED_FEATURES = 8
 
 ROW_ID = "row_id"
 TRIP_ID = "trip_id"
+MESSAGE_ID = "message_id"
 LABEL = "delayed"
 SPLIT = "split"
 FOLD = "fold"
+# Fits are named after the fold they leave out; this one is the fit on all rows.
+NO_FOLD = -1
 
 RAW_TIME_COLUMNS = ("trip_date", "trip_time", "scheduled_departure", "scheduled_arrival")
 # Known only after the trip has run, so they would give the label away.
@@ -68,12 +73,6 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Missing columns: {', '.join(missing)}")
 
 
-def feature_columns(rows: DataFrame) -> tuple[str, ...]:
-    """The columns that have no other role and so are model input, in table order."""
-    other_roles = {ROW_ID, SPLIT, FOLD, *NEVER_FEATURES}
-    return tuple(name for name in rows.columns if name not in other_roles)
-
-
 @dataclass(frozen=True)
 class FeatureKinds:
     """Features by the way they are encoded, each kind in table order."""
@@ -85,9 +84,9 @@ class FeatureKinds:
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> FeatureKinds:
         """Number and boolean columns are numeric; columns of any other type are categorical."""
         require_columns(rows, features)
-        schema = rows.schema
+        types = {field.name: field.dataType for field in rows.schema}
         numeric = tuple(
-            name for name in features if isinstance(schema[name].dataType, NumericType | BooleanType)
+            name for name in features if isinstance(types[name], NumericType | BooleanType)
         )
         return cls(numeric, tuple(name for name in features if name not in numeric))
 
@@ -95,3 +94,10 @@ class FeatureKinds:
     def in_slot_order(self) -> tuple[str, ...]:
         """The order of the encoded vector: numeric features, then categorical ones."""
         return self.numeric + self.categorical
+
+    def among(self, features: Sequence[str]) -> FeatureKinds:
+        """The kinds of some of the features."""
+        return FeatureKinds(
+            tuple(name for name in self.numeric if name in features),
+            tuple(name for name in self.categorical if name in features),
+        )

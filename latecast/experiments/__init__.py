@@ -1 +1 @@
-"""The three experiments, from labelled trips to reports, a saved model and a logged run."""
+"""The three experiments, from labelled trips to saved results and a recorded run."""

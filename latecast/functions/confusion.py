@@ -1,6 +1,7 @@
 """Everything that follows from the four confusion counts ``tn``, ``fp``, ``fn`` and ``tp``.
 
-Class 1, a delayed trip, is the positive class, and a zero denominator gives 0.
+Class 1, a delayed trip, is the positive class, and a zero denominator gives 0. The formulas are
+SQL text, so that reports can compose them.
 """
 
 from __future__ import annotations
@@ -10,81 +11,72 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latecast.functions.values import ratio
-
 # The (label, predicted) pair that each count stands for.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 COUNTS = tuple(CELLS)
-COUNT_METRICS = ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "f1_macro")
-METRICS = (*COUNT_METRICS, "roc_auc")
 
 
-def count_cells() -> list[Column]:
-    """Aggregates that turn ``label`` and ``predicted`` into the four counts."""
-    return [
-        F.expr(f"count_if(label = {label} AND predicted = {predicted}) AS {cell}")
-        for cell, (label, predicted) in CELLS.items()
-    ]
+def ratio(part: str, whole: str) -> str:
+    """``part / whole``, or 0 where ``whole`` is 0."""
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
 @dataclass(frozen=True)
 class ClassCounts:
     """The confusion counts as seen from one class."""
 
-    correct: Column
-    support: Column
-    predicted: Column
+    correct: str
+    support: str
+    predicted: str
 
     @property
-    def occurs(self) -> Column:
-        return self.support + self.predicted > 0
+    def occurs(self) -> str:
+        return f"({self.support} + {self.predicted} > 0)"
 
     @property
-    def precision(self) -> Column:
+    def precision(self) -> str:
         return ratio(self.correct, self.predicted)
 
     @property
-    def recall(self) -> Column:
+    def recall(self) -> str:
         return ratio(self.correct, self.support)
 
     @property
-    def f1(self) -> Column:
-        return ratio(2 * self.correct, self.support + self.predicted)
-
-
-def class_counts() -> tuple[ClassCounts, ClassCounts]:
-    """The views of class 0 and class 1."""
-    tn, fp, fn, tp = map(F.col, COUNTS)
-    return ClassCounts(tn, tn + fp, tn + fn), ClassCounts(tp, tp + fn, tp + fp)
-
-
-def row_count() -> Column:
-    """The number of predictions behind the counts."""
-    return F.expr(" + ".join(COUNTS))
-
-
-def accuracy() -> Column:
-    """The share of correct predictions."""
-    return ratio(F.col("tn") + F.col("tp"), row_count())
+    def f1(self) -> str:
+        return ratio(f"2 * {self.correct}", f"{self.support} + {self.predicted}")
+
+
+ON_TIME = ClassCounts(correct="tn", support="(tn + fp)", predicted="(tn + fn)")
+LATE = ClassCounts(correct="tp", support="(tp + fn)", predicted="(tp + fp)")
+
+ROW_COUNT = "(tn + fp + fn + tp)"
+LABELLED_CLASSES = f"(sign({ON_TIME.support}) + sign({LATE.support}))"
+OCCURRING_CLASSES = f"(int({ON_TIME.occurs}) + int({LATE.occurs}))"
+PREDICTS_ONE_CLASS = f"(({ON_TIME.predicted} > 0) != ({LATE.predicted} > 0))"
+
+# The metrics that need no score. Class averages skip a class that does not occur.
+COUNT_METRICS = {
+    "accuracy": ratio("tn + tp", ROW_COUNT),
+    "balanced_accuracy": ratio(f"{ON_TIME.recall} + {LATE.recall}", LABELLED_CLASSES),
+    "precision": LATE.precision,
+    "recall": LATE.recall,
+    "f1": LATE.f1,
+    "f1_macro": ratio(f"{ON_TIME.f1} + {LATE.f1}", OCCURRING_CLASSES),
+}
+METRICS = (*COUNT_METRICS, "roc_auc")
+CV_METRICS = tuple(f"best_cv_{name}" for name in METRICS)
+# The metrics that a model cannot win by ignoring the rarer class, in order of importance.
+RANKING_METRICS = ("roc_auc", "f1_macro", "balanced_accuracy")
 
 
-def count_metrics() -> dict[str, Column]:
-    """The six metrics that need no score. Class averages skip a class that does not occur."""
-    on_time, late = class_counts()
-    labelled_classes = F.sign(on_time.support) + F.sign(late.support)
-    occurring_classes = on_time.occurs.cast("int") + late.occurs.cast("int")
-    recall, f1 = late.recall, late.f1
-    return {
-        "accuracy": accuracy(),
-        "balanced_accuracy": ratio(on_time.recall + recall, labelled_classes),
-        "precision": late.precision,
-        "recall": recall,
-        "f1": f1,
-        "f1_macro": ratio(on_time.f1 + f1, occurring_classes),
-    }
+def count_cells() -> list[Column]:
+    """Aggregates that turn ``label`` and ``predicted`` into the four counts."""
+    return [
+        F.expr(f"count_if(label = {label} AND predicted = {predicted}) AS {cell}")
+        for cell, (label, predicted) in CELLS.items()
+    ]
 
 
-def predicts_one_class() -> Column:
-    """True if exactly one class was ever predicted."""
-    on_time, late = class_counts()
-    return (on_time.predicted > 0) != (late.predicted > 0)
+def count_metrics() -> list[Column]:
+    """The six metrics that need no score, each under its name."""
+    return [F.expr(f"{formula} AS {name}") for name, formula in COUNT_METRICS.items()]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latecast.functions.values import finite
-
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -17,10 +17,11 @@ def is_json_number(text: Column) -> Column:
 
 def json_number(text: Column) -> Column:
     """The value of a JSON number that fits a double, else null."""
-    return F.when(is_json_number(text), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(is_json_number(text) & (F.abs(number) < math.inf), number)
 
 
-def to_json_text(value: Column) -> Column:
+def to_json_text(value: Column | str) -> Column:
     """Any value as JSON text. ``to_json`` takes no scalars, so it is given a list of one."""
     listed = F.to_json(F.array(value))
     return F.substr(listed, F.lit(2), F.length(listed) - 2)

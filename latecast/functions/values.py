@@ -1,9 +1,8 @@
-"""Missing values, safe division, rounding for comparisons, and repeatable random draws."""
+"""Missing values, rounding for comparisons, and repeatable random draws."""
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,29 +11,25 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 
 
-def finite(number: Column) -> Column:
-    """The number, or null for NaN and the infinities (Spark orders NaN above infinity)."""
-    return F.when(F.abs(number) < math.inf, number)
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def finite(name: str) -> Column:
+    """A column with NaN and the infinities as null (Spark orders NaN above infinity)."""
+    return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
 
 
 def as_number(name: str) -> Column:
     """A numeric or boolean column as a double that is finite or null."""
-    return finite(F.col(name).cast("double"))
+    number = f"double({quoted(name)})"
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
 def as_category(name: str) -> Column:
     """A column as exact text, with null counted as ``unknown``."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
-
-
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 where it is null."""
-    return F.coalesce(value, F.lit(0))
-
-
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 where ``whole`` is 0."""
-    return or_zero(F.try_divide(part, whole))
+    return F.expr(f"coalesce(string({quoted(name)}), '{UNKNOWN}')")
 
 
 def rounded(score: Column | str) -> Column:

@@ -1 +1,7 @@
-"""Model families, their training on Spark, and the searches over them."""
+"""Fitting, tuning, saving and applying delay models.
+
+Decision trees and random forests are Spark ML's. Spark ML has no extremely randomised trees and
+no boosting with Newton leaves or leaf-wise growth, and it needs a chain of jobs of its own for
+each of a search's hundreds of logistic fits. Those learners are written here as sums over the
+partitions of the training table, so that one pass serves all folds and candidates.
+"""

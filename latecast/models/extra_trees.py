@@ -1,0 +1,133 @@
+"""Class-balanced extremely randomised trees (Geurts, Ernst and Wehenkel, 2006).
+
+Every tree sees all rows. A node tries a random square root of the slots, each with one random
+threshold, and takes the best by Gini impurity. A pass counts by class the rows that each tried
+split would send right, for one whole level of all trees of all fits.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+
+from latecast.models.blocks import Measure
+from latecast.models.design import Fit, SlotMatrix
+from latecast.models.training_data import TrainingData
+from latecast.models.trees import DEEPEST, Forest, Tree, min_leaf_rows
+from latecast.operators.balance import ClassSizes
+
+# Drawn as well, and used only where none of the regular tries divides a node's rows.
+SPARE_TRIES = 3
+
+
+def fit_extra_trees(data: TrainingData, fits: Sequence[Fit]) -> list[Forest]:
+    """Grow the trees of all fits together, level by level."""
+    forests = [
+        [
+            _GrowingTree(fit, data.class_sizes[fit.design.fold], [data.coder.seed, index])
+            for index in range(fit.settings.trees)
+        ]
+        for fit in fits
+    ]
+    while growing := [tree for forest in forests for tree in forest if len(tree.open_nodes)]:
+        counted = data.blocks.sum([tree.draw_splits() for tree in growing])
+        for tree, right_counts in zip(growing, counted, strict=True):
+            tree.take_best_splits(right_counts)
+    return [Forest(tuple(growing.tree for growing in forest)) for forest in forests]
+
+
+class _GrowingTree:
+    """A tree, and for each of its open nodes the class counts and the range of every number."""
+
+    def __init__(self, fit: Fit, sizes: ClassSizes, seed: Sequence[int]) -> None:
+        self.design = design = fit.design
+        self.max_depth = fit.settings.max_depth or DEEPEST
+        self.min_leaf_rows = min_leaf_rows(sizes.total, fit.settings.max_depth)
+        self.regular_tries = math.isqrt(design.width)
+        self.class_weights = np.array(sizes.balanced_weights)
+        self.random = np.random.default_rng(seed)
+        self.counts = np.array([sizes], float)
+        self.ranges = np.array([[*map(design.standardised, (design.lowest, design.highest))]])
+        self.tree = Tree.leaves(self._delayed_share(self.counts))
+        self.open_nodes = np.zeros(1, np.intp)
+        self.slots = self.thresholds = None
+
+    def draw_splits(self) -> Measure:
+        """Draw the splits that each open node tries, and ask for their counts."""
+        nodes, width = len(self.open_nodes), self.design.width
+        tries = min(width, self.regular_tries + SPARE_TRIES)
+        # A run of places in a random order of the slots is a draw without replacement.
+        places = self.random.integers(width, size=(nodes, 1)) + np.arange(tries)
+        self.slots = self.random.permutation(width)[places % width]
+        self.thresholds = np.full(self.slots.shape, 0.5)
+        node, tried = np.nonzero(self.slots < self.design.numeric)
+        low, high = self.ranges[node, :, self.slots[node, tried]].T
+        self.thresholds[node, tried] = low + (high - low) * self.random.random(len(node))
+        count = partial(_count_right, self.tree, self.open_nodes, self.slots, self.thresholds)
+        return Measure(self.design.training_part, count, 2 * self.slots.size)
+
+    def take_best_splits(self, right_counts: np.ndarray) -> None:
+        """Split the open nodes, and open those of their children that can be split again."""
+        right = right_counts.reshape(*self.slots.shape, 2)
+        sides = np.stack([self.counts[:, None] - right, right], axis=2)
+        usable = sides.sum(axis=3).min(axis=2) >= self.min_leaf_rows
+        usable[usable[:, : self.regular_tries].any(axis=1), self.regular_tries :] = False
+        gains = self._impurity(self.counts)[:, None] - self._impurity(sides).sum(axis=2)
+        node = np.flatnonzero(usable.any(axis=1))
+        best = node, np.where(usable, gains, -np.inf)[node].argmax(axis=1)
+
+        slots, thresholds = self.slots[best], self.thresholds[best]
+        counts = sides[best].reshape(-1, 2)
+        children = len(self.tree.level) + np.arange(len(counts))
+        self.tree = self.tree.split(
+            self.open_nodes[node],
+            slots,
+            thresholds,
+            np.maximum(gains[best], 0),
+            self._delayed_share(counts),
+        )
+        ranges = np.repeat(self.ranges[node], 2, axis=0)
+        cut = np.flatnonzero(slots < self.design.numeric)
+        ranges[2 * cut, 1, slots[cut]] = ranges[2 * cut + 1, 0, slots[cut]] = thresholds[cut]
+
+        is_open = (
+            (counts.min(axis=1) > 0)
+            & (counts.sum(axis=1) >= 2 * self.min_leaf_rows)
+            & (self.tree.level[children] < self.max_depth)
+        )
+        self.open_nodes = children[is_open]
+        self.counts, self.ranges = counts[is_open], ranges[is_open]
+
+    def _delayed_share(self, counts: np.ndarray) -> np.ndarray:
+        weighted = counts * self.class_weights
+        return weighted[..., 1] / np.maximum(weighted.sum(axis=-1), np.finfo(float).tiny)
+
+    def _impurity(self, counts: np.ndarray) -> np.ndarray:
+        """The Gini impurity times the weight of the rows."""
+        return 2 * counts[..., 0] * self.class_weights[0] * self._delayed_share(counts)
+
+
+def _count_right(
+    tree: Tree,
+    open_nodes: np.ndarray,
+    slots: np.ndarray,
+    thresholds: np.ndarray,
+    part: tuple[SlotMatrix, np.ndarray],
+) -> np.ndarray:
+    """Per open node, tried split and class, the rows that would go right."""
+    matrix, labels = part
+    place_of_node = np.full(len(tree.level), -1)
+    place_of_node[open_nodes] = np.arange(len(open_nodes))
+    places = place_of_node.take(tree.route(matrix))
+    rows = np.flatnonzero(places >= 0)
+    places = places[rows]
+    tallies = 2 * places + labels[rows]
+    counts = np.empty((*slots.shape, 2))
+    for tried, (start, low, high) in enumerate(zip(*matrix.tests(slots.T, thresholds.T))):
+        values = matrix.cells.take(start.take(places) + rows)
+        goes_right = (values > low.take(places)) & (values <= high.take(places))
+        counts[:, tried] = np.bincount(tallies[goes_right], None, 2 * len(slots)).reshape(-1, 2)
+    return counts

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.columns import LABEL, require_columns
-from latecast.functions.values import as_category, name_at, ratio
+from latecast.columns import FOLD, LABEL, require_columns
+from latecast.functions.values import as_category, name_at
 from latecast.operators.ordering import number_rows
-from latecast.operators.prepare import has_label
+from latecast.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +48,16 @@ class ClassSizes(NamedTuple):
 def label_counts() -> list[Column]:
     """Aggregates that count delayed, punctual and unlabelled trips."""
     return [
-        F.count_if(F.col(LABEL) == 1).alias("delayed_count"),
-        F.count_if(F.col(LABEL) == 0).alias("on_time_count"),
-        (F.count("*") - F.count_if(has_label())).alias("unlabelled_count"),
+        F.expr(f"count_if({LABEL} = 1) AS delayed_count"),
+        F.expr(f"count_if({LABEL} = 0) AS on_time_count"),
+        F.expr(f"count(*) - count_if({LABEL} IN (0, 1)) AS unlabelled_count"),
     ]
 
 
 def count_classes(trips: DataFrame) -> ClassSizes:
     """Count the classes and report their shares, and how many trips have no usable label."""
     require_columns(trips, [LABEL])
-    counts = trips.agg(*label_counts()).first()
+    [counts] = trips.agg(*label_counts()).collect()
     sizes = ClassSizes(counts.on_time_count, counts.delayed_count)
     for label, size in enumerate(sizes):
         log.info("%s = %d: %d trips, share %.4f", LABEL, label, size, size / max(sizes.total, 1))
@@ -70,36 +70,51 @@ def weight_by_label(weights: Sequence[float]) -> Column:
     return F.when(F.col(LABEL) == 1, weights[1]).otherwise(weights[0])
 
 
+def majority_of_other_folds(rows: DataFrame) -> DataFrame:
+    """Per fold, the ``majority`` label of the others, and the confusion counts of predicting it."""
+    folds = checkpoint(rows.groupBy(FOLD).agg(*label_counts()))
+    lead = F.expr("delayed_count - on_time_count")
+    majority = (folds.agg(F.sum(lead)).scalar() > lead).cast("int")
+    return folds.withColumn("majority", majority).selectExpr(
+        FOLD,
+        "majority",
+        "(1 - majority) * on_time_count AS tn",
+        "majority * on_time_count AS fp",
+        "(1 - majority) * delayed_count AS fn",
+        "majority * delayed_count AS tp",
+    )
+
+
 def label_shares(trips: DataFrame) -> DataFrame:
     """Count, share and rank of every label value, stray values included so that they are seen."""
     require_columns(trips, [LABEL])
-    counts = trips.dropna(subset=LABEL).groupBy(LABEL).agg(F.count("*").alias("trip_count"))
-    ranked = number_rows(counts, [F.desc("trip_count"), LABEL], "position")
-    total = ranked.agg(F.sum("trip_count")).scalar()
+    counts = trips.where(F.col(LABEL).isNotNull()).groupBy(LABEL).count()
+    ranked = number_rows(counts, [F.desc("count"), LABEL], "position")
     return ranked.select(
         LABEL,
-        "trip_count",
-        (F.col("trip_count") / total).alias("share"),
-        (F.col("position") + 1).cast("int").alias("rank"),
+        F.col("count").alias("trip_count"),
+        (F.col("count") / ranked.agg(F.sum("count")).scalar()).alias("share"),
+        F.expr("int(position + 1) AS rank"),
     )
 
 
 def delay_shares(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
-    """The delayed share of labelled rows per value of each condition, and its lift over all rows."""
+    """The delayed share of labelled rows per value of each condition, and its lift over all."""
     values = F.posexplode(F.array(*map(as_category, conditions))).alias("position", "category")
     counts = (
         rows.select(LABEL, values)
         .groupBy("position", "category")
-        .agg(F.count("*").alias("trip_count"), F.count_if(F.col(LABEL) == 1).alias("delayed_count"))
+        .agg(F.expr("count(*) AS trip_count"), F.expr(f"count_if({LABEL} = 1) AS delayed_count"))
     )
-    share = F.col("delayed_count") / F.col("trip_count")
+    share = F.expr("delayed_count / trip_count")
+    lift = F.try_divide(share, rows.agg(F.avg(LABEL)).scalar())
     return counts.select(
         name_at(conditions, "position").alias("feature"),
         "category",
         "trip_count",
         "delayed_count",
         share.alias("delayed_share"),
-        ratio(share, rows.agg(F.avg(LABEL)).scalar()).alias("lift"),
+        F.coalesce(lift, F.lit(0.0)).alias("lift"),
     )
 
 
@@ -107,11 +122,11 @@ def daily_balance(trips: DataFrame) -> DataFrame:
     """Class counts and the delayed share per service day, for real dates written yyyy-MM-dd."""
     written = F.col("trip_date")
     day = F.when(written.rlike(_ISO_DATE), written.try_cast("date"))
-    labelled_count = F.col("delayed_count") + F.col("on_time_count")
+    share = F.expr("try_divide(delayed_count, delayed_count + on_time_count)")
     return (
         trips.select(day.alias("trip_day"), LABEL)
         .dropna(subset="trip_day")
         .groupBy("trip_day")
         .agg(*label_counts())
-        .withColumn("delayed_share", F.try_divide("delayed_count", labelled_count))
+        .withColumn("delayed_share", share)
     )

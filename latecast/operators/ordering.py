@@ -1,125 +1,76 @@
 """Exact ranks and positions without sorting a whole group in one task.
 
 A window over a class or a feature would send a large share of the table to a single task. These
-operators cut the order into ranges instead, count the ranges, and sort only within them.
+operators cut the order into bands instead, count the bands, and sort only within them.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.functions.values import array_literal
-from latecast.session import local_frame
+from latecast.session import estimated_bytes
 from latecast.sources.storage import checkpoint
 
-RANGES_PER_PASS = 128
-MAX_SORTED_ROWS = 1_000_000
+MIN_BANDS = 64
+MAX_BANDS = 16_384
+BYTES_PER_BAND = 8 * 2**20
 
-RankChooser = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
 
+def band_count(rows: DataFrame) -> int:
+    """How many bands make each of them small enough to be sorted by one task."""
+    return min(MAX_BANDS, max(MIN_BANDS, estimated_bytes(rows) // BYTES_PER_BAND))
 
-def quantile_cuts(rows: DataFrame, value: str, ranges: int = RANGES_PER_PASS) -> list[float]:
-    """Ascending values that cut a numeric column into about equally full ranges.
 
-    A value that fills several ranges is listed that often. Cuts only balance the work: no result
-    depends on where they fall.
+def quantile_cuts(rows: DataFrame, value: str, bands: int | None = None) -> list[float]:
+    """Values that cut a numeric column into about equally full bands.
+
+    Cuts only balance the work: no exact result depends on where they fall.
     """
-    shares = [index / ranges for index in range(1, ranges)]
-    return rows.approxQuantile(value, shares, 0.25 / ranges)
+    bands = bands or band_count(rows)
+    return rows.approxQuantile(value, [index / bands for index in range(1, bands)], 0.25 / bands)
 
 
-def with_range(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add ``range``, a number that never falls as ``value`` rises and is null where it is null."""
+def with_band(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``band``, a number that never falls as ``value`` rises and is null where it is null."""
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="range", handleInvalid="keep")
-    return bucketizer.transform(rows).withColumn("range", F.col("range").cast("int"))
+    bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="band", handleInvalid="keep")
+    return bucketizer.transform(rows).withColumn("band", F.expr("int(band)"))
 
 
-def values_at_ranks(
-    rows: DataFrame, choose_ranks: RankChooser, cuts: Sequence[float] | None = None
-) -> dict[int, list]:
+def values_at_ranks(banded: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
     """Exact order statistics of a few, arbitrarily large groups.
 
-    ``rows`` has an integer ``group`` (a class or a feature, so there are few), a non-null
-    ``value`` that is distinct within its group, and the ``weight`` of rows that value stands for.
-    ``choose_ranks`` maps the groups' total weights to the wanted ranks, counted from 0. The result
-    lists each group's values at those ranks.
+    ``banded`` has a non-null ``value`` that is distinct within its group, its ``band``, and the
+    ``weight`` of rows it stands for. A value therefore covers the ranks from ``start`` up to, but
+    not including, ``stop``, out of the group's ``total``. The values are returned for which
+    ``wanted`` says, in terms of these three, that they cover a rank of interest.
 
-    Only ranges that hold a wanted rank are read again, and one that is too large to sort in a
-    task is first narrowed down the same way.
+    The same test first picks the bands to sort. They are broadcast, which is safe because
+    ``keys`` must name a fixed set of groups, such as the two classes or the features.
     """
-    ranged = with_range(rows, "value", quantile_cuts(rows, "value") if cuts is None else cuts)
-    targets = _locate_ranks(ranged, choose_ranks)
-    if not targets:
-        return {}
-    wanted = local_frame(
-        rows.sparkSession,
-        [(index, each.group, each.range, each.rank) for index, each in enumerate(targets)],
-        "target int, group int, range int, rank bigint",
-    )
-    nearby = ranged.join(F.broadcast(wanted), ["group", "range"]).select(
-        F.col("target").alias("group"), "value", "weight", "rank"
-    )
-    if any(each.needs_narrowing for each in targets):
-        ranks = {index: [each.rank] for index, each in enumerate(targets)}
-        found = values_at_ranks(checkpoint(nearby.drop("rank")), lambda _: ranks)
-    else:
-        found = _sort_and_pick(nearby)
-    values = defaultdict(list)
-    for index, each in enumerate(targets):
-        values[each.group].extend(found[index])
-    return dict(values)
-
-
-class _Target(NamedTuple):
-    """A wanted rank, restated as a rank within the range that holds it."""
-
-    group: int
-    range: int
-    rank: int
-    needs_narrowing: bool
-
-
-def _locate_ranks(ranged: DataFrame, choose_ranks: RankChooser) -> list[_Target]:
-    position = F.col("value").cast("double")
-    too_large = (F.count("*") > MAX_SORTED_ROWS) & (F.min(position) < F.max(position))
-    totals = ranged.groupBy("group", "range").agg(
-        F.sum("weight").alias("weight"), too_large.alias("too_large")
-    )
-    ranges = defaultdict(list)
-    for total in sorted(totals.collect()):
-        ranges[total.group].append(total)
-    starts = {
-        group: list(accumulate((total.weight for total in totals), initial=0))
-        for group, totals in ranges.items()
-    }
-    targets = []
-    for group, ranks in choose_ranks({group: each[-1] for group, each in starts.items()}).items():
-        for rank in ranks:
-            index = bisect_right(starts[group], rank) - 1
-            total = ranges[group][index]
-            targets.append(_Target(group, total.range, rank - starts[group][index], total.too_large))
-    return targets
-
-
-def _sort_and_pick(nearby: DataFrame) -> dict[int, list]:
-    reached = F.sum("weight").over(Window.partitionBy("group").orderBy("value"))
-    picked = (
-        nearby.withColumn("reached", reached)
-        .where(F.col("reached") > F.col("rank"))
-        .groupBy("group")
-        .agg(F.min("value"))
+    group = Window.partitionBy(*keys)
+    bands = (
+        banded.groupBy(*keys, "band")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"total": F.sum("weight").over(group), "offset": F.lit(0)})
     )
-    return {group: [value] for group, value in picked.collect()}
+    picked = _with_ranks(bands, keys, "band").where(wanted)
+    offsets = picked.selectExpr(*keys, "band", "total", "start AS offset")
+    nearby = banded.join(F.broadcast(offsets), [*keys, "band"])
+    return _with_ranks(nearby, [*keys, "band"], "value").where(wanted).drop("band", "offset")
+
+
+def _with_ranks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    stop = F.col("offset") + F.sum("weight").over(so_far)
+    return rows.withColumn("stop", stop).withColumn("start", F.expr("stop - weight"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -127,15 +78,24 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
 
     The sorted rows are checkpointed, so the partitions that are counted are the ones numbered.
     """
-    # The lower 33 bits of an increasing id are the row's position within its partition.
-    within_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    placed = checkpoint(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: within_partition})
-    )
-    sizes = dict(placed.groupBy("_part").count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    start = F.get(array_literal(starts, "bigint"), "_part")
-    return placed.withColumn(name, F.col(name) + start).drop("_part")
+    # An increasing id holds the partition above bit 33, and the position within it below.
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    if placed.rdd.getNumPartitions() <= 1:
+        return placed
+    partition, within = F.shiftright(name, 33), F.col(name).bitwiseAND(2**33 - 1)
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    start = F.get(array_literal(starts, "bigint"), partition.cast("int"))
+    return placed.withColumn(name, start + within)
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add ``rank`` from 1 within each group.
+
+    For groups of a bounded size, such as the models of a search, or when the caller keeps only
+    the first ranks, which Spark then picks before the shuffle.
+    """
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:

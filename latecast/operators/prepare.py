@@ -1,4 +1,4 @@
-"""From raw trips to model input. Every step is a projection or a filter, so it also streams."""
+"""From raw trips to model input. Every step works on tables and on streams alike."""
 
 from __future__ import annotations
 
@@ -7,7 +7,14 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.columns import FEATURE_SETS, LABEL, NEVER_FEATURES, ROW_ID, require_columns
+from latecast.columns import (
+    FEATURE_SETS,
+    LABEL,
+    MESSAGE_ID,
+    NEVER_FEATURES,
+    ROW_ID,
+    require_columns,
+)
 from latecast.functions.values import finite
 
 EVENT_TYPE = "event_type"
@@ -47,7 +54,7 @@ def prepare(trips: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """
     rows = trips.drop(*(name for name in NEVER_FEATURES if name not in keep))
     floating = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
-    return repair_attendance(rows).withColumns({name: finite(F.col(name)) for name in floating})
+    return repair_attendance(rows).withColumns({name: finite(name) for name in floating})
 
 
 def training_rows(trips: DataFrame) -> DataFrame:
@@ -55,6 +62,16 @@ def training_rows(trips: DataFrame) -> DataFrame:
     return prepare(labelled(trips), keep=[LABEL])
 
 
+def distinct_messages(forecasts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each forecast once, prepared and cut down to its id and ``columns``.
+
+    Deliveries that share an id are copies, so whole rows are compared: a hash aggregate, where
+    keeping the first row per id would need a sort.
+    """
+    require_columns(forecasts, columns)
+    return prepare(forecasts, keep=columns).select(MESSAGE_ID, *columns).distinct()
+
+
 def project_features(rows: DataFrame, feature_set: str | Sequence[str]) -> DataFrame:
     """Row id, features and label, for a named feature set or any ordered list of columns."""
     if isinstance(feature_set, str) and feature_set not in FEATURE_SETS:

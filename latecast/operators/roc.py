@@ -3,55 +3,124 @@
 The area is the share of (positive, negative) pairs in which the positive scores higher, ties
 counting half. No pair is formed. A slice of the score axis is summed up by its class counts and
 its ``lead``, the pairs that positives win minus those they lose. Adjacent slices combine into the
-summary of their union, so a group is sorted in many narrow bands and never in one task.
+summary of their union, so equal scores merge before the shuffle, and a group is sorted in many
+narrow bands instead of in one task.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions.values import array_literal
-from latecast.operators.ordering import quantile_cuts, with_range
+from latecast.operators.ordering import MIN_BANDS, band_count, quantile_cuts, with_band
+from latecast.session import is_small
+from latecast.sources.storage import checkpoint
 
-BAND_COLUMNS = ("band", "salt")
-BANDS_PER_SHUFFLE_PARTITION = 4
-MAX_BANDS = 16_384
+HISTOGRAM_BANDS = 2048
+HISTOGRAM_TOLERANCE = 0.005
 
-# With these, each class's distribution is off by at most 1/500 + 1/5000, and the area by twice that.
-SKETCH_QUANTILES = 250
-SKETCH_ACCURACY = 5000
+# Pairs are counted in doubles: in a large group there are more of them than a bigint holds.
+_PAIRS = "(double(positives) * negatives)"
+_AREA = f"if(unscored, NULL, try_divide({_PAIRS} + lead, 2 * {_PAIRS}))"
+_UNSCORED = "(score IS NULL OR isnan(score))"
 
 
-def clean_score() -> Column:
-    """``score`` with NaN as null and with one zero: adding 0.0 turns -0.0 into 0.0."""
-    return F.nanvl(F.col("score") + 0.0, F.lit(None))
+def class_tallies() -> list[Column]:
+    """Aggregates that turn ``label`` into ``positives`` and ``negatives``."""
+    return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
 
 
-def spread_over_bands(rows: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:
-    """Shuffle scored rows into about equally large cells of ``keys``, ``band`` and ``salt``.
+def with_even_band(rows: DataFrame, bands: int = MIN_BANDS) -> DataFrame:
+    """Add ``band`` as if the scores were probabilities, spread evenly."""
+    return rows.withColumn("band", F.expr(f"width_bucket(score, 0, 1, {bands})"))
 
-    Bands follow the order of ``score``. A score common enough to be a quantile gets a band of its
-    own, as do missing scores. No order is needed inside those, so they are salted by ``row_key``
-    in proportion to their size. Copies of a row always share a cell.
+
+def with_score_band(rows: DataFrame, scored: DataFrame, bands: int = MIN_BANDS) -> DataFrame:
+    """Add ``band`` to ``rows``, following the distribution of ``score`` in ``scored``.
+
+    A small table is not worth that extra pass, as even its fullest band is small.
+    """
+    if is_small(scored):
+        return with_even_band(rows, bands)
+    return with_band(rows, "score", quantile_cuts(scored, "score", max(bands, band_count(scored))))
+
+
+def area_from_tallies(
+    tallies: DataFrame, keys: Sequence[str], also_sum: Sequence[str] = ()
+) -> DataFrame:
+    """``positives``, ``negatives`` and the exact ``roc_auc`` of each group.
+
+    ``tallies`` has one row per group and ``score``, with its class counts and its ``band``. The
+    area is null for a group with one class, or with a score that is null or NaN.
+    """
+    slices = tallies.selectExpr("*", "0D AS lead", f"{_UNSCORED} AS unscored")
+    bands = _combine(slices, [*keys, "band"], "score", also_sum)
+    groups = _combine(bands, keys, "band", also_sum)
+    return groups.selectExpr(*keys, *also_sum, "positives", "negatives", f"{_AREA} AS roc_auc")
+
+
+def roc_auc(rows: DataFrame, keys: Sequence[str], scored: DataFrame | None = None) -> DataFrame:
+    """The exact area per group of rows with ``label`` and ``score``.
+
+    ``scored`` may name a cheaper source of the same scores, such as the rows before a shuffle.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = min(MAX_BANDS, BANDS_PER_SHUFFLE_PARTITION * partitions)
-    scored = rows.withColumn("score", clean_score())
-    # Every score gets a finite place on the axis; the outermost places hold only ties.
-    place = F.expr("nvl(least(greatest(score / 4, -6e307D), 6e307D) + 0 * sign(score), -9e307D)")
-    scored = scored.withColumn("place", place)
-    cuts = Counter(quantile_cuts(scored, "place", bands))
-    starts = sorted({-math.inf, 0.0, *cuts})
-    on_cut = F.col("place") == F.get(array_literal(starts, "double"), "range")
-    salts = F.get(array_literal((cuts[start] + 1 for start in starts), "int"), "range")
-    banded = with_range(scored, "place", starts).select(
-        *rows.columns,
-        (2 * F.col("range") - on_cut.cast("int")).alias("band"),
-        F.when(on_cut, F.pmod(F.xxhash64(row_key), salts)).otherwise(0).alias("salt"),
+    tallies = rows.groupBy(*keys, "score").agg(*class_tallies())
+    return area_from_tallies(with_score_band(tallies, rows if scored is None else scored), keys)
+
+
+def estimate_roc_auc(
+    rows: DataFrame,
+    keys: Sequence[str],
+    scored: DataFrame | None = None,
+    tolerance: float = HISTOGRAM_TOLERANCE,
+) -> DataFrame:
+    """Like ``roc_auc``, but read off a histogram of each group and right within ``tolerance``.
+
+    Pairs that share a band count as ties, so their number bounds the error. The groups for which
+    that bound is too wide, because their scores crowd into few bands, are computed exactly.
+    """
+    scored = rows if scored is None else scored
+    # Adding zero turns -0.0 into 0.0, so that the two cannot fall on either side of a cut.
+    histogram = (
+        with_score_band(rows.withColumn("score", F.expr("score + 0D")), scored, HISTOGRAM_BANDS)
+        .groupBy(*keys, "band")
+        .agg(
+            *class_tallies(),
+            F.expr(f"bool_or({_UNSCORED}) AS unscored"),
+            F.expr("min(score) < max(score) AS mixed"),
+        )
+        .selectExpr("*", "0D AS lead", f"if(mixed, {_PAIRS}, 0) AS undecided")
+    )
+    estimates = checkpoint(
+        _combine(histogram, keys, "band", ["undecided"]).selectExpr(
+            *keys,
+            "positives",
+            "negatives",
+            f"{_AREA} AS roc_auc",
+            f"NOT unscored AND undecided > {2 * tolerance:e} * {_PAIRS} AS too_rough",
+        )
+    )
+    good = estimates.where("NOT too_rough").drop("too_rough")
+    rough = estimates.where("too_rough")
+    if rough.isEmpty():
+        return good
+    return good.unionByName(roc_auc(rows.join(rough, list(keys), "semi"), keys, scored))
+
+
+def _combine(
+    slices: DataFrame, keys: Sequence[str], order: str, also_sum: Sequence[str]
+) -> DataFrame:
+    """Sum up consecutive slices. A slice's pairs with itself are both won and lost, and cancel."""
+    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    paired = slices.selectExpr(
+        "*",
+        f"double(positives) * sum(negatives) {so_far} AS won",
+        f"double(negatives) * sum(positives) {so_far} AS lost",
+    )
+    return paired.groupBy(*keys).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in (*also_sum, "positives", "negatives")),
+        F.expr("sum(lead + (won - lost)) AS lead"),
+        F.expr("bool_or(unscored) AS unscored"),
     )
-    return banded.repartition(*keys, *BAND_COLUMNS)

@@ -7,33 +7,30 @@ two narrow columns, and every trip is then placed by comparison: the table is ne
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.columns import FOLD, FOLDS, LABEL, ROW_ID, SEED, SPLIT, TEST_SHARE, TRIP_ID
 from latecast.functions.values import uniform_draw
-from latecast.operators.ordering import RANGES_PER_PASS, RankChooser, values_at_ranks
-from latecast.operators.prepare import has_label, labelled
+from latecast.operators.balance import ClassSizes, count_classes
+from latecast.operators.ordering import band_count, quantile_cuts, values_at_ranks, with_band
+from latecast.operators.prepare import labelled
 
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
-# Hashes are spread evenly over the 64-bit integers, so their quantiles are known in advance.
-_HASH_CUTS = [2.0**64 * (index / RANGES_PER_PASS - 0.5) for index in range(1, RANGES_PER_PASS)]
-
 
 def with_ordered_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold`` without shuffling: rank r of a class's m rows gets ``floor(folds * r / m)``."""
     _check_folds(folds)
-
-    def boundaries(sizes: Mapping[int, int]) -> dict[int, list[int]]:
-        return {label: _fold_starts(size, folds)[1:] for label, size in sizes.items()}
-
-    return rows.withColumn(FOLD, _boundaries_passed(rows, F.col(ROW_ID), boundaries))
+    ordered = _in_order(rows, ROW_ID)
+    banded = with_band(ordered, "value", quantile_cuts(ordered, "value"))
+    folds_begun = f"({folds} * (stop - 1)) DIV total - ({folds} * greatest(start - 1, 0)) DIV total"
+    return rows.withColumn(FOLD, F.expr(_parts_reached(banded, ROW_ID, folds_begun)))
 
 
 def with_holdout_and_folds(
@@ -47,20 +44,21 @@ def with_holdout_and_folds(
     """
     _check_folds(folds)
     _check_share(test_share)
-
-    def boundaries(sizes: Mapping[int, int]) -> dict[int, list[int]]:
-        quotas = holdout_quotas(sizes, test_share)
-        return {
-            label: [quotas[label] + start for start in _fold_starts(size - quotas[label], folds)]
-            for label, size in sizes.items()
-        }
-
-    # For one seed, xxhash64 maps 64-bit integers one to one, so the order has no ties.
-    shuffled = F.xxhash64(F.lit(seed), F.col(ROW_ID).cast("bigint"))
-    part = F.col(FOLD)
-    split = F.when(has_label(), F.when(part == 0, TEST).otherwise(TRAIN)).otherwise(UNLABELLED)
-    placed = rows.withColumn(FOLD, _boundaries_passed(rows, shuffled, boundaries, _HASH_CUTS))
-    return placed.select(*rows.columns, split.alias(SPLIT), F.when(part > 0, part - 1).alias(FOLD))
+    sizes = count_classes(rows)
+    on_time, late = (
+        _ranks_covered([quota + start for start in _fold_starts(size - quota, folds)])
+        for size, quota in zip(sizes, holdout_quotas(sizes, test_share), strict=True)
+    )
+    # For one seed, xxhash64 maps 64-bit integers one to one, so the order has no ties. It also
+    # spreads them evenly, so their leading bits are equally full bands.
+    order = f"xxhash64({seed:d}, bigint({ROW_ID}))"
+    ordered = _in_order(rows, order)
+    band = F.shiftright("value", 64 - band_count(ordered).bit_length())
+    parts_begun = f"if({LABEL} = 1, {late}, {on_time})"
+    part = _parts_reached(ordered.withColumn("band", band), order, parts_begun)
+    split = f"if({LABEL} IN (0, 1), if({FOLD} IS NULL, '{TEST}', '{TRAIN}'), '{UNLABELLED}')"
+    placed = rows.withColumn(FOLD, F.expr(f"nullif({part}, 0) - 1"))
+    return placed.withColumn(SPLIT, F.expr(split)).select(*rows.columns, SPLIT, FOLD)
 
 
 def with_stable_holdout(
@@ -74,32 +72,37 @@ def with_stable_holdout(
     return rows.withColumn(SPLIT, F.when(draw < test_share, TEST).otherwise(TRAIN))
 
 
-def holdout_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
+def holdout_quotas(sizes: ClassSizes, test_share: float) -> ClassSizes:
     """Test rows per class: ``ceil(share * n)`` in all, divided in the class proportions."""
-    total = sum(sizes.values())
-    test_rows = math.ceil(total * Fraction(str(test_share)))
-    late = round(Fraction(test_rows * sizes.get(1, 0), total)) if total else 0
-    return {0: test_rows - late, 1: late}
+    test_rows = math.ceil(sizes.total * Fraction(str(test_share)))
+    late = round(Fraction(test_rows * sizes.late, sizes.total)) if sizes.total else 0
+    return ClassSizes(test_rows - late, late)
+
+
+def _in_order(rows: DataFrame, order: str) -> DataFrame:
+    return labelled(rows).selectExpr(LABEL, f"{order} AS value", "1 AS weight")
 
 
 def _fold_starts(size: int, folds: int) -> list[int]:
-    """The first rank of each fold, as far as the rows reach."""
-    starts = (math.ceil(Fraction(fold * size, folds)) for fold in range(folds))
-    return [start for start in starts if start < size]
+    return [math.ceil(Fraction(fold * size, folds)) for fold in range(folds)]
 
 
-def _boundaries_passed(
-    rows: DataFrame, order: Column, boundaries: RankChooser, cuts: Sequence[float] | None = None
-) -> Column:
-    """How many of its class's boundary ranks a row has reached in ``order``."""
-    ranked = labelled(rows).select(
-        F.col(LABEL).cast("int").alias("group"), order.alias("value"), F.lit(1).alias("weight")
-    )
-    passed = F.lit(0)
-    for label, firsts in values_at_ranks(ranked, boundaries, cuts).items():
-        reached = sum((order >= first).cast("int") for first in firsts)
-        passed = F.when(F.col(LABEL) == label, reached).otherwise(passed)
-    return passed
+def _ranks_covered(ranks: Sequence[int]) -> str:
+    return " + ".join(f"int(start <= {rank} AND {rank} < stop)" for rank in ranks)
+
+
+def _parts_reached(banded: DataFrame, order: str, parts_begun: str) -> str:
+    """SQL for the number of its class's parts that have begun at or before a row.
+
+    ``parts_begun`` counts the parts that begin within a span of ranks. At most one row per class
+    and part is collected.
+    """
+    firsts = values_at_ranks(banded, [LABEL], F.expr(f"{parts_begun} > 0"))
+    reached = [
+        f"if({LABEL} = {label} AND {order} >= {first}, {begun}, 0)"
+        for label, first, begun in firsts.selectExpr(LABEL, "value", parts_begun).collect()
+    ]
+    return " + ".join(["0", *sorted(reached)])
 
 
 def _check_folds(folds: int) -> None:

@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# Up to this many bytes a table may be broadcast, and is not worth a pass to balance its sorting.
+SMALL_TABLE_SETTING = "spark.latecast.smallTableBytes"
+SMALL_TABLE_BYTES = 8 * 2**20
+
 
 def build_session(app_name: str = "latecast") -> SparkSession:
     """A session with the settings the jobs count on; sizing is left to ``spark-submit``."""
@@ -28,7 +32,24 @@ def build_session(app_name: str = "latecast") -> SparkSession:
     )
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table_bytes(spark: SparkSession) -> int:
+    """The size up to which this session treats a table as small."""
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size, made from its files without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is known to be small."""
+    return estimated_bytes(rows) <= small_table_bytes(rows.sparkSession)
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A small table of settings or statistics. Sent as Arrow, it needs no Python worker to scan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

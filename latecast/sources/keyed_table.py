@@ -40,7 +40,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        return latest_per_key(self._scan(self._live_parts()), self.keys, self.recency)
+        parts = self._live_parts()
+        rows = self._scan(parts)
+        return latest_per_key(rows, self.keys, self.recency) if len(parts) > 1 else rows
 
     def _live_parts(self) -> list[str]:
         """The newest snapshot and the changes written since."""

@@ -7,7 +7,7 @@ stops halfway leaves an unmarked folder behind, and readers go on seeing the las
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from latecast.sources.storage import exists, list_names, write_text
+from latecast.sources.storage import checkpoint, exists, list_names, write_text
 
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 _MARKER = "_COMMITTED"
@@ -34,6 +34,10 @@ class VersionedFolder:
             if exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 yield f"{self.path}/{name}"
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been published yet."""
+        return next(self.newest_first(), None) is None
+
     def latest(self) -> str:
         """The path of the current version."""
         version = next(self.newest_first(), None)
@@ -62,6 +66,16 @@ def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return spark.read.schema(rows.schema).parquet(version).select(*rows.columns)
 
 
+def publish_report(
+    rows: DataFrame, path: str, write: Callable[[DataFrame, str], None]
+) -> DataFrame:
+    """Compute ``rows`` once, ``write`` them as the current report at ``path``, and return them."""
+    computed = checkpoint(rows)
+    with VersionedFolder(rows.sparkSession, path).new_version() as version:
+        write(computed, version)
+    return computed
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table written by ``publish_table``."""
     return spark.read.parquet(VersionedFolder(spark, path).latest())
@@ -77,3 +91,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(nested).write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def write_json(rows: DataFrame, path: str) -> None:
+    """Write one JSON object per row and line, with nulls spelled out."""
+    rows.write.json(path, ignoreNullFields=False)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.columns import FEATURE_TYPES, LABEL, OUTCOME_COLUMNS, RAW_TIME_COLUMNS, TRIP_ID
 
+FILES_PER_BATCH = 1000
+
 PLANNED_TRIP_TYPES = {
     TRIP_ID: "string",
     **dict.fromkeys(RAW_TIME_COLUMNS, "string"),
@@ -18,30 +22,44 @@ EXPORT_TYPES = {
     for name, data_type in FINISHED_TRIP_TYPES.items()
 }
 
-STREAM_SCHEMAS = {
-    "trips": {"row_id": "bigint", **FINISHED_TRIP_TYPES},
-    "pending_trips": {"message_id": "bigint", "issued_at": "timestamp", **PLANNED_TRIP_TYPES},
-    "trip_files": {
-        "file_id": "bigint",
-        "file_name": "string",
-        "received_at": "timestamp",
-        "csv_text": "string",
-    },
-    "holdout_predictions": {
-        "search_id": "bigint",
-        "model_name": "string",
-        "row_id": "bigint",
-        "label": "int",
-        "predicted": "int",
-        "score": "double",
-    },
-    "resource_samples": {
-        "run_id": "bigint",
-        "sampled_at": "timestamp",
-        "cpu_percent": "double",
-        "memory_percent": "double",
-    },
+
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
+
+_PREDICTION = "row_id bigint, label int, predicted int, score double"
+
+SCHEMAS = {
+    "trips": f"row_id bigint, {_ddl(FINISHED_TRIP_TYPES)}",
+    "pending_trips": f"message_id bigint, issued_at timestamp, {_ddl(PLANNED_TRIP_TYPES)}",
+    "trip_files": "file_id bigint, file_name string, received_at timestamp, csv_text string",
+    "searches": (
+        "search_id bigint, experiment_id bigint, run_mode string, feature_set string, "
+        "features array<string>"
+    ),
+    "search_candidates": (
+        "search_id bigint, grid_index int, model_name string, selector_k string, params string"
+    ),
+    "cv_predictions": f"search_id bigint, grid_index int, fold int, {_PREDICTION}",
+    "holdout_predictions": f"search_id bigint, model_name string, {_PREDICTION}",
+    "runs": (
+        "run_id bigint, parent_run_id bigint, run_name string, run_status string, "
+        "started_at timestamp, ended_at timestamp"
+    ),
+    "run_log": (
+        "entry_id bigint, run_id bigint, entry_kind string, entry_name string, "
+        "entry_value string, logged_at timestamp"
+    ),
+    "selection_trials": (
+        "run_id bigint, step int, feature string, feature_pos int, fold int, score double"
+    ),
+    "resource_samples": (
+        "run_id bigint, sampled_at timestamp, cpu_percent double, memory_percent double"
+    ),
 }
+# These come from the operators. They are read with the columns they really have, so that an
+# absent one is noticed instead of being filled with nulls.
+_DELIVERED = ("trips", "pending_trips")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -49,21 +67,18 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def declared_schema(table: str) -> str:
-    """The DDL schema of a table that can be read as a stream."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in STREAM_SCHEMAS[table].items())
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with the columns it really has, so that an absent one is noticed, not nulled."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """One of the tables in ``SCHEMAS``; fails if it is absent."""
+    reader = spark.read if table in _DELIVERED else spark.read.schema(SCHEMAS[table])
+    return reader.parquet(table_path(data_dir, table))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A table as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(declared_schema(table))
+    """A table as a stream of its files, with the declared schema; fails if it is absent."""
+    schema = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)).schema
     # The file source takes a folder or a glob. This glob matches the table even if it is one file.
     glob = f"{data_dir}/{{{table}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(glob)

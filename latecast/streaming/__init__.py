@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables current as files arrive."""
+"""Jobs that keep tables up to date as files arrive."""

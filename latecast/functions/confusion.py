@@ -50,6 +50,7 @@ ON_TIME = ClassCounts(correct="tn", support="(tn + fp)", predicted="(tn + fn)")
 LATE = ClassCounts(correct="tp", support="(tp + fn)", predicted="(tp + fp)")
 
 ROW_COUNT = "(tn + fp + fn + tp)"
+CLASS_SIZES = (f"{LATE.support} AS positives", f"{ON_TIME.support} AS negatives")
 LABELLED_CLASSES = f"(sign({ON_TIME.support}) + sign({LATE.support}))"
 OCCURRING_CLASSES = f"(int({ON_TIME.occurs}) + int({LATE.occurs}))"
 PREDICTS_ONE_CLASS = f"(({ON_TIME.predicted} > 0) != ({LATE.predicted} > 0))"

@@ -20,6 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from latecast.sources.storage import checkpoint
 
 # Task code travels with the task, so executors need numpy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -32,7 +35,7 @@ CELLS_PER_PASS = 2**22
 CELLS_COLLECTED = 2**25
 FAN_IN = 32
 
-_SUMS_SCHEMA = "measure int, part int, sums binary"
+_SUMS_SCHEMA = StructType().add("measure", "integer").add("part", "integer").add("sums", "binary")
 
 
 class Measure(NamedTuple):
@@ -52,14 +55,28 @@ class Blocks:
 
     @classmethod
     def of(cls, rows: DataFrame, partitions: int) -> Blocks:
-        """Pack a table of doubles into arrays with one row per column."""
+        """Pack a table of doubles into lists of column arrays."""
         return cls(rows.mapInArrow(_pack_columns, "block binary"), partitions)
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
         """Other blocks, made of arrays and built-in containers, derived from these."""
-        changed = self.table.mapInArrow(partial(_change_blocks, change), self.table.schema)
+        changed = self.to_rows(lambda block: [_packed(change(block))], self.table.schema)
         return Blocks(changed, self.partitions)
 
+    def to_rows(
+        self, unpack: Callable[[Any], Iterable[pa.RecordBatch]], schema: str | StructType
+    ) -> DataFrame:
+        """An ordinary table with the rows that ``unpack`` makes of each block."""
+        return self.table.mapInArrow(partial(_unpack_blocks, unpack), schema)
+
+    def first(self) -> Blocks:
+        """The first block alone."""
+        return Blocks(self.table.where("spark_partition_id() = 0").limit(1), 1)
+
+    def checkpointed(self) -> Blocks:
+        """The same blocks, computed once into shared storage."""
+        return Blocks(checkpoint(self.table), self.partitions)
+
     def sum(self, measures: Sequence[Measure]) -> list[np.ndarray]:
         """Each measure summed over all blocks, flattened, in as few passes as their size allows."""
         passes = in_batches(measures, lambda measure: measure.cells, CELLS_PER_PASS)
@@ -94,9 +111,16 @@ def in_batches(
         yield batch
 
 
-def as_block(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Arrow columns of doubles as the rows of an array, with NaN for null."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+def as_block(columns: Iterable[pa.Array | pa.ChunkedArray]) -> list[np.ndarray]:
+    """Arrow columns of doubles as arrays, with NaN for null."""
+    return [column.to_numpy(zero_copy_only=False) for column in columns]
+
+
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    """The values in the shortest floats that hold them exactly, as every pass has to move them."""
+    with np.errstate(over="ignore"):
+        shorter = (values.astype(kind) for kind in (np.float16, np.float32))
+        return next((each for each in shorter if np.array_equal(each, values, True)), values)
 
 
 def _packed(block: Any) -> pa.RecordBatch:
@@ -108,12 +132,12 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
 
 
 def _pack_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while parts := [as_block(batch.columns) for batch in islice(batches, BATCHES_PER_BLOCK)]:
-        yield _packed(np.hstack(parts))
+    while parts := list(islice(batches, BATCHES_PER_BLOCK)):
+        yield _packed([*map(_narrowest, as_block(pa.Table.from_batches(parts).columns))])
 
 
-def _change_blocks(change: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_packed(change(block)) for block in _unpacked(batches))
+def _unpack_blocks(unpack: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (rows for block in _unpacked(batches) for rows in unpack(block))
 
 
 def _measure_blocks(

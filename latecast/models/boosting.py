@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,15 +19,13 @@ from typing import NamedTuple
 import numpy as np
 
 from latecast.models.blocks import Measure
-from latecast.models.design import Design, Fit, SlotMatrix
+from latecast.models.design import Block, Design, Fit, SlotMatrix
 from latecast.models.logistic import sigmoid
-from latecast.models.training_data import TrainingData
+from latecast.models.training_data import BINS, TrainingData
 from latecast.models.trees import BoostedTrees, Tree
 from latecast.operators.balance import ClassSizes
 from latecast.session import cached
-from latecast.sources.storage import checkpoint
 
-BINS = 255
 # Without a depth, a tree grows at its most promising leaf first, within these limits. Every level
 # is a pass over the rows, so even such a tree is not allowed to become a long chain.
 LEAVES = 31
@@ -47,7 +44,7 @@ _RESIDUAL, _CURVATURE, _ROWS = range(3)
 
 def fit_boosted_trees(data: TrainingData, fits: Sequence[Fit]) -> list[BoostedTrees]:
     """Boost all fits side by side: to their ``max_depth``, or leaf-wise if they have none."""
-    edges = _bin_edges(data, {fit.design for fit in fits})
+    edges = {fit.design: data.bin_edges(fit.design) for fit in fits}
     boosters = [
         _Booster(key, fit, data.class_sizes[fit.design.fold]) for key, fit in enumerate(fits)
     ]
@@ -62,8 +59,7 @@ def fit_boosted_trees(data: TrainingData, fits: Sequence[Fit]) -> list[BoostedTr
             new_trees = {each.key: each.hand_over() for each in boosters if not each.finished}
             if not new_trees:
                 return [booster.model(edges[booster.design]) for booster in boosters]
-            updated = blocks.map(partial(_add_to_margins, new_trees))
-            blocks = replace(updated, table=checkpoint(updated.table))
+            blocks = blocks.map(partial(_add_to_margins, new_trees)).checkpointed()
 
 
 class _Limits(NamedTuple):
@@ -217,21 +213,8 @@ def _bin_count(numeric: int, width: int) -> int:
     return numeric * BINS + width - numeric + 1
 
 
-def _bin_edges(data: TrainingData, designs: set[Design]) -> dict[Design, list[np.ndarray]]:
-    raw = defaultdict(list)
-    for fold, column, value in sorted(data.counts.bin_edges(BINS).collect()):
-        raw[fold, column].append(value)
-    return {
-        design: [
-            design.standardised(np.array(raw[design.fold, column], float), slot)
-            for slot, column in enumerate(design.columns[: design.numeric])
-        ]
-        for design in designs
-    }
-
-
 def _bin_block(
-    designs: Sequence[Design], edges: Mapping[Design, Sequence[np.ndarray]], block: np.ndarray
+    designs: Sequence[Design], edges: Mapping[Design, Sequence[np.ndarray]], block: Block
 ) -> dict[int, tuple]:
     """Per fit: its binned rows, their labels and their margins. Fits of a design share the rows."""
     binned = {}
@@ -267,22 +250,22 @@ def _histograms(
     """The histograms of some leaves of the growing tree."""
     binned, labels, margins = state
     matrix = SlotMatrix(*binned)
-    place_of_node = np.full(len(growing.level), -1)
-    place_of_node[wanted] = np.arange(len(wanted))
-    places = place_of_node.take(growing.route(matrix))
-    rows = np.flatnonzero(places >= 0)
-    matrix, places = matrix.take(rows), places[rows]
-
-    scores = sigmoid(_margins_after(recent_trees, matrix, margins[rows]))
-    derivatives = np.rint(np.array([labels[rows] - scores, scores * (1 - scores)]) / _UNIT) * _UNIT
-    numeric, width = matrix.numeric, len(matrix.source)
-    sums = np.zeros((len(wanted), 3, _bin_count(numeric, width)))
-    for feature, cells in enumerate(matrix.cells):
-        # All categorical features share one run of bins, in which each has its own slots.
-        first, bins = (0, BINS) if feature < numeric else (numeric, width - numeric + 1)
-        start = min(feature, numeric) * BINS
-        index = places * bins + cells - first
-        for kind, weights in enumerate([*derivatives, None]):
-            counted = np.bincount(index, weights, len(wanted) * bins)
-            sums[:, kind, start : start + bins] += counted.reshape(len(wanted), bins)
-    return sums
+    places = 0
+    if len(growing.level) > 1:
+        rows, places = growing.rows_in(wanted, matrix)
+        matrix, labels, margins = matrix.take(rows), labels[rows], margins[rows]
+
+    scores = sigmoid(_margins_after(recent_trees, matrix, margins))
+    derivatives = np.rint(np.array([labels - scores, scores * (1 - scores)]) / _UNIT) * _UNIT
+    numeric, slots = matrix.numeric, len(matrix.source) + 1
+
+    def sums_per_bin(cells: np.ndarray, bins: int) -> np.ndarray:
+        index = places * bins + cells.astype(np.intp)
+        sums = [np.bincount(index, weights, len(wanted) * bins) for weights in (*derivatives, None)]
+        return np.reshape(sums, (3, len(wanted), bins))
+
+    numbers = [sums_per_bin(cells, BINS) for cells in matrix.numbers]
+    # All categorical features share one run of bins, in which each has its own slots.
+    nothing = np.zeros((3, len(wanted), slots))
+    categories = sum((sums_per_bin(cells, slots) for cells in matrix.cells[numeric:]), nothing)
+    return np.concatenate([*numbers, categories[:, :, numeric:]], axis=2).swapaxes(0, 1)

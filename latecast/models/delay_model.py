@@ -9,18 +9,19 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.columns import FEATURES, ROW_ID, SEED, FeatureKinds, require_columns
-from latecast.functions.values import name_at
+from latecast.functions.values import name_at, quoted
 from latecast.models.baselines import Baseline
 from latecast.models.blocks import as_block
 from latecast.models.design import Design, Fit, ModelSettings
-from latecast.models.evaluation import PREDICTED
+from latecast.models.evaluation import THRESHOLD
 from latecast.models.fitting import Model, fit_models
 from latecast.models.logistic import Linear
-from latecast.models.spark_ml import with_score
+from latecast.models.spark_ml import as_vectors, with_score
 from latecast.models.training_data import NUMERIC_STATISTICS, Coder, design_of, training_data
 from latecast.models.trees import BoostedTrees, Forest
 from latecast.operators.encoding import Vocabulary
@@ -65,18 +66,21 @@ class DelayModel:
         """Add ``score``, the probability of a delay, and the ``predicted`` class."""
         require_columns(rows, self.coder.kinds.in_slot_order)
         looked_up, coded = self.coder.look_up(rows, key)
+        carried = [*map(quoted, rows.columns)]
         design, model = self.design, self.model
-        if isinstance(model, Transformer):
-            packed = looked_up.select(F.struct(*rows.columns), *coded)
-            scored = with_score(packed.toDF("row", *self.coder.column_names), design, model)
-            return scored.select("row.*", "score", "predicted")
 
-        @F.arrow_udf("double")
-        def delay_probability(*columns: pa.Array) -> pa.Array:
+        def vectors(*columns: pa.Array) -> pa.Array:
+            return as_vectors(design.encode(as_block(columns)))
+
+        def scores(*columns: pa.Array) -> pa.Array:
             return pa.array(model.scores(design.encode(as_block(columns))))
 
-        scored = looked_up.select(*rows.columns, delay_probability(*coded).alias("score"))
-        return scored.withColumn("predicted", F.expr(PREDICTED))
+        if isinstance(model, Transformer):
+            features = F.arrow_udf(vectors, VectorUDT())(*coded)
+            return with_score(looked_up.select(*carried, features.alias("features")), model)
+        score = F.arrow_udf(scores, "double")(*coded)
+        scored = looked_up.select(*carried, score.alias("score"))
+        return scored.selectExpr("*", f"int(score > {THRESHOLD}) AS predicted")
 
     def slots(self) -> DataFrame:
         """The slots that the model uses, numbered in ``slot``, with their names and scaling."""

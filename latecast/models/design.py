@@ -7,6 +7,7 @@ from it and how it scales them, so trying another selection never encodes the ta
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ import numpy as np
 # A coded table ends with these columns. ``draw`` is a repeatable random number per row.
 DRAW, LABEL_COLUMN, FOLD_COLUMN = -3, -2, -1
 
+# Some rows of a coded table, column by column.
+Block = Sequence[np.ndarray]
+
 
 class SlotMatrix(NamedTuple):
     """Encoded rows without their zeros: ``cells`` has one row per feature, not per slot.
@@ -43,8 +47,13 @@ class SlotMatrix(NamedTuple):
     def take(self, rows: np.ndarray) -> SlotMatrix:
         return SlotMatrix(self.cells.take(rows, axis=1), self.numeric, self.source)
 
+    def is_above(self, slot: int, threshold: float) -> np.ndarray:
+        """Per row, whether a slot is above a threshold; that of a one-hot slot is one half."""
+        cells = self.cells[self.source[slot]]
+        return cells > cells.dtype.type(threshold) if slot < self.numeric else cells == slot
+
     def tests(self, slots: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``slot > threshold`` restated for row i as ``low < cells.flat[start + i] <= high``."""
+        """``is_above`` for many slots, restated as ``low < cells.flat[start + row] <= high``."""
         is_number = slots < self.numeric
         low = np.where(is_number, thresholds, slots - 1)
         return self.source[slots] * self.rows, low, np.where(is_number, np.inf, slots)
@@ -77,7 +86,7 @@ class Design:
     def standardised(self, values: np.ndarray, slot: int | slice = slice(None)) -> np.ndarray:
         return (values - self.mean[slot]) / self.scale[slot]
 
-    def encode(self, block: np.ndarray, rows: np.ndarray | slice = slice(None)) -> SlotMatrix:
+    def encode(self, block: Block, rows: np.ndarray | slice = slice(None)) -> SlotMatrix:
         """Some ``rows`` of a coded block, in this design's slots."""
         columns, source = np.unique(self.columns, return_inverse=True)
         draws = block[DRAW][rows]
@@ -85,25 +94,25 @@ class Design:
         beyond = self.codes.max(initial=0) + 1
         slot_of_code = np.full(beyond + 1, self.width, float)
         slot_of_code[self.codes] = np.arange(self.width)
-        for index, column in enumerate(columns):
-            values = block[column][rows]
+        for index, (values, column) in enumerate(zip(cells, columns, strict=True)):
+            values[:] = block[column][rows]
             if index < self.numeric:
-                filled = np.where(np.isnan(values), self.median[index], values)
-                cells[index] = self.standardised(filled, index)
+                values[~np.isfinite(values)] = self.median[index]
+                values[:] = self.standardised(values, index)
             else:
-                cells[index] = slot_of_code[np.fmin(values, beyond).astype(np.intp)]
+                values[:] = slot_of_code.take(np.fmin(values, beyond).astype(np.intp))
         return SlotMatrix(cells, self.numeric, source, draws)
 
-    def training_part(self, block: np.ndarray) -> tuple[SlotMatrix, np.ndarray]:
+    def training_part(self, block: Block) -> tuple[SlotMatrix, np.ndarray]:
         """The encoded rows of a block that the fit may see, and their labels."""
         folds = block[FOLD_COLUMN]
         return self._labelled(block, (folds != self.fold) | (self.fold < 0))
 
-    def left_out_part(self, block: np.ndarray) -> tuple[SlotMatrix, np.ndarray]:
+    def left_out_part(self, block: Block) -> tuple[SlotMatrix, np.ndarray]:
         """The encoded rows of the left-out fold, and their labels."""
         return self._labelled(block, block[FOLD_COLUMN] == self.fold)
 
-    def _labelled(self, block: np.ndarray, chosen: np.ndarray) -> tuple[SlotMatrix, np.ndarray]:
+    def _labelled(self, block: Block, chosen: np.ndarray) -> tuple[SlotMatrix, np.ndarray]:
         rows = np.flatnonzero(chosen)
         return self.encode(block, rows), block[LABEL_COLUMN][rows].astype(np.intp)
 

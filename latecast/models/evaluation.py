@@ -1,8 +1,18 @@
-"""Scoring many fitted models on the rows they did not see, in one pass and one aggregate."""
+"""Scoring many fitted models on the rows they did not see, in one pass.
+
+A search makes hundreds of predictions per trip. They are therefore not shuffled as rows. Each task
+counts the classes per distinct score, and sends one packed array per model and band of scores.
+The bands are summed up side by side and then combined like those of any other ROC AUC.
+
+A model scores the rows of the fold that it left out. Rows without a fold, such as the holdout,
+are scored by the models that left none out. Results number the models in the given order.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 
 import numpy as np
@@ -11,101 +21,132 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from latecast.columns import FOLD
-from latecast.functions.confusion import ROW_COUNT, count_cells
-from latecast.models.blocks import as_block
-from latecast.models.design import Design, Fit
+from latecast.functions.confusion import CLASS_SIZES, COUNTS, count_metrics
+from latecast.models.blocks import Blocks
+from latecast.models.design import Block, Design, Fit
 from latecast.models.fitting import Model
-from latecast.models.spark_ml import with_score
-from latecast.operators.ordering import MAX_BANDS, MIN_BANDS, quantile_cuts, with_band
-from latecast.operators.predictions import metrics_from_tallies
-from latecast.operators.roc import with_even_band
-from latecast.session import local_frame
-
-PREDICTED = "int(score > 0.5)"
-# One task may sort this many scores of a model.
+from latecast.models.spark_ml import labelled_vectors, with_score
+from latecast.operators.ordering import MAX_BANDS
+from latecast.operators.predictions import Predictions
+from latecast.operators.roc import area_from_bands
+
+# A trip is predicted late if its score is above this.
+THRESHOLD = 0.5
 SCORES_PER_BAND = 1_000_000
 _LEAST_LIKELY = 1e-15
 
+_BAND_SCHEMA = "model int, band int, tn bigint, fp bigint, fn bigint, tp bigint, wins double"
+
+_ByDesign = Mapping[Design, Mapping[int, Model]]
+
+
+def evaluate(blocks: Blocks, models: Mapping[Fit, Model], rows: int) -> dict[Fit, Row]:
+    """The rows of ``measure``, one per model at most, by fit."""
+    fits = list(models)
+    return {fits[row.model]: row for row in measure(blocks, models, rows).collect()}
 
-def predict_left_out(coded: DataFrame, models: Mapping[Fit, Model]) -> DataFrame:
-    """``label``, ``score`` and ``predicted`` of every ``model``, numbered in the given order.
 
-    A model scores the coded rows of the fold it left out. Rows without a fold, such as the
-    holdout, are scored by the models that left none out.
-    """
-    numbered = [(number, fit.design, model) for number, (fit, model) in enumerate(models.items())]
+def measure(blocks: Blocks, models: Mapping[Fit, Model], rows: int) -> DataFrame:
+    """The confusion counts and metrics of each ``model``; the blocks hold about ``rows`` rows."""
     parts = [
-        with_score(coded.where(f"{FOLD} = {design.fold}"), design, model).selectExpr(
-            f"{number} AS model", "int(label) AS label", "score", "predicted"
-        )
-        for number, design, model in numbered
+        _measure_outside(blocks, number, fit.design, model)
+        for number, (fit, model) in enumerate(models.items())
         if isinstance(model, Transformer)
     ]
-    if arrays := [each for each in numbered if not isinstance(each[-1], Transformer)]:
-        scored = coded.mapInArrow(partial(_score, arrays), "model int, label int, score double")
-        parts.append(scored.selectExpr("*", f"{PREDICTED} AS predicted"))
+    if own := _by_design(models):
+        cuts = _cuts(blocks, own, min(MAX_BANDS, math.ceil(rows / SCORES_PER_BAND)))
+        bands = (
+            blocks.to_rows(partial(_tally, own, cuts), "model int, band int, tallies binary")
+            .groupBy("model", "band")
+            .applyInArrow(_sum_up_band, f"{_BAND_SCHEMA}, unscored boolean")
+        )
+        areas = area_from_bands(bands.selectExpr("*", *CLASS_SIZES), ["model"], COUNTS)
+        parts.append(areas.select("model", *COUNTS, *count_metrics(), "roc_auc"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def measure(coded: DataFrame, models: Mapping[Fit, Model], rows: int) -> DataFrame:
-    """The confusion counts and metrics of each ``model`` that has left-out rows in ``coded``.
+def log_loss(blocks: Blocks, models: Mapping[Fit, Model]) -> DataFrame:
+    """The mean natural ``log_loss`` of each built-in ``model``."""
+    own = _by_design(models)
 
-    ``rows`` is about how many rows that table has.
-    """
-    tallies = predict_left_out(coded, models).groupBy("model", "score").agg(*count_cells())
-    if rows <= SCORES_PER_BAND:
-        return metrics_from_tallies(with_even_band(tallies), ["model"])
-    # The cuts only balance the sorting, so a few scores per band are enough to place them.
-    bands = min(MAX_BANDS, max(MIN_BANDS, rows * len(models) // SCORES_PER_BAND))
-    probe = predict_left_out(coded.where(f"draw < {100 * bands / rows:e}"), models)
-    cuts = quantile_cuts(probe, "score", bands)
-    return metrics_from_tallies(with_band(tallies, "score", cuts), ["model"])
+    def losses(block: Block) -> Iterator[pa.RecordBatch]:
+        for number, labels, scores in _predictions(own, block):
+            likelihoods = np.maximum(np.where(labels, scores, 1 - scores), _LEAST_LIKELY)
+            row = {"model": number, "rows": len(labels), "loss": -np.log(likelihoods).sum()}
+            yield pa.RecordBatch.from_pylist([row])
 
+    sums = blocks.to_rows(losses, "model bigint, rows bigint, loss double")
+    return sums.groupBy("model").agg(F.expr("sum(loss) / sum(rows) AS log_loss"))
 
-def evaluate(coded: DataFrame, models: Mapping[Fit, Model], rows: int) -> dict[Fit, Row]:
-    """The rows of ``measure``, one per model at most, by fit."""
-    fits = list(models)
-    return {fits[row.model]: row for row in measure(coded, models, rows).collect()}
-
-
-def learning_curve(
-    training: DataFrame, holdout: DataFrame, models: Mapping[Fit, Model], rows: int
-) -> DataFrame:
-    """Per ensemble size: the log loss on two coded tables without folds, and the holdout AUC."""
-
-    def log_loss(coded: DataFrame, name: str) -> DataFrame:
-        loss = f"avg(-ln(greatest(if(label = 1, score, 1 - score), {_LEAST_LIKELY:e}))) AS {name}"
-        return predict_left_out(coded, models).groupBy("model").agg(F.expr(loss))
-
-    sizes = [(number, fit.settings.trees) for number, fit in enumerate(models)]
-    return (
-        local_frame(training.sparkSession, sizes, "model int, rounds int")
-        .join(log_loss(training, "train_log_loss"), "model", "left")
-        .join(log_loss(holdout, "test_log_loss"), "model", "left")
-        .join(measure(holdout, models, rows), "model", "left")
-        .selectExpr(
-            "rounds",
-            "train_log_loss",
-            "test_log_loss",
-            "roc_auc AS test_roc_auc",
-            f"coalesce({ROW_COUNT}, 0) AS test_rows",
-        )
-    )
+
+def _measure_outside(blocks: Blocks, number: int, design: Design, model: Transformer) -> DataFrame:
+    scored = with_score(labelled_vectors(blocks, design.left_out_part), model)
+    return Predictions.of(scored.withColumn("model", F.lit(number)), ["model"]).metrics()
 
 
-def _score(
-    models: Sequence[tuple[int, Design, Model]], batches: Iterable[pa.RecordBatch]
+def _by_design(models: Mapping[Fit, Model]) -> _ByDesign:
+    grouped = defaultdict(dict)
+    for number, (fit, model) in enumerate(models.items()):
+        if not isinstance(model, Transformer):
+            grouped[fit.design][number] = model
+    return grouped
+
+
+def _cuts(blocks: Blocks, models: _ByDesign, bands: int) -> dict[int, list[float]]:
+    """Per model, scores that cut its predictions into about equal bands, judging by one block."""
+    if bands <= 1:
+        return {}
+
+    def quantiles(block: Block) -> Iterator[pa.RecordBatch]:
+        for number, _, scores in _predictions(models, block):
+            cuts = np.unique(np.quantile(scores, np.arange(1, bands) / bands))
+            yield pa.record_batch({"model": [number], "cuts": [cuts]})
+
+    return dict(blocks.first().to_rows(quantiles, "model bigint, cuts array<double>").collect())
+
+
+def _predictions(
+    models: _ByDesign, block: Block
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for design, numbered in models.items():
+        matrix, labels = design.left_out_part(block)
+        if matrix.rows:
+            yield from ((number, labels, each.scores(matrix)) for number, each in numbered.items())
+
+
+def _merge_ties(scores: np.ndarray, negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
+    """A row per distinct score, ascending, with its negatives and its positives."""
+    distinct, index = np.unique(scores, return_inverse=True)
+    return np.column_stack([distinct, np.bincount(index, negatives), np.bincount(index, positives)])
+
+
+def _tally(
+    models: _ByDesign, cuts: Mapping[int, list[float]], block: Block
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        block = as_block(batch.columns)
-        for design in dict.fromkeys(design for _, design, _ in models):
-            matrix, labels = design.left_out_part(block)
-            for number, its_design, model in models:
-                if its_design is design:
-                    columns = {
-                        "model": np.full(matrix.rows, number, np.int32),
-                        "label": labels.astype(np.int32),
-                        "score": model.scores(matrix),
-                    }
-                    yield pa.record_batch(columns)
+    for number, labels, scores in _predictions(models, block):
+        tallies = _merge_ties(scores, 1 - labels, labels)
+        band_of_score = np.searchsorted(cuts.get(number, []), tallies[:, 0])
+        bands, starts = np.unique(band_of_score, return_index=True)
+        yield pa.record_batch(
+            {
+                "model": np.full(len(bands), number, np.int32),
+                "band": bands.astype(np.int32),
+                "tallies": [part.tobytes() for part in np.split(tallies, starts[1:])],
+            }
+        )
+
+
+def _sum_up_band(band: pa.Table) -> pa.Table:
+    tallies = np.frombuffer(b"".join(band["tallies"].to_pylist())).reshape(-1, 3)
+    scores, negatives, positives = _merge_ties(*tallies.T).T
+    late = scores > THRESHOLD
+    counts = (rows[side].sum() for rows in (negatives, positives) for side in (~late, late))
+    return pa.table(
+        {
+            "model": band["model"][:1],
+            "band": band["band"][:1],
+            **{name: [int(count)] for name, count in zip(COUNTS, counts, strict=True)},
+            "wins": [positives @ (negatives.cumsum() - negatives / 2)],
+            "unscored": [np.isnan(scores[-1])],
+        }
+    )

@@ -60,13 +60,13 @@ class _GrowingTree:
         nodes, width = len(self.open_nodes), self.design.width
         tries = min(width, self.regular_tries + SPARE_TRIES)
         # A run of places in a random order of the slots is a draw without replacement.
-        places = self.random.integers(width, size=(nodes, 1)) + np.arange(tries)
-        self.slots = self.random.permutation(width)[places % width]
+        order, starts = self.random.permutation(width), self.random.integers(width, size=nodes)
+        self.slots = order[(starts[:, None] + np.arange(tries)) % width]
         self.thresholds = np.full(self.slots.shape, 0.5)
         node, tried = np.nonzero(self.slots < self.design.numeric)
         low, high = self.ranges[node, :, self.slots[node, tried]].T
         self.thresholds[node, tried] = low + (high - low) * self.random.random(len(node))
-        count = partial(_count_right, self.tree, self.open_nodes, self.slots, self.thresholds)
+        count = partial(_count_right, self.tree, self.open_nodes, order, starts, self.thresholds)
         return Measure(self.design.training_part, count, 2 * self.slots.size)
 
     def take_best_splits(self, right_counts: np.ndarray) -> None:
@@ -113,21 +113,33 @@ class _GrowingTree:
 def _count_right(
     tree: Tree,
     open_nodes: np.ndarray,
-    slots: np.ndarray,
+    order: np.ndarray,
+    starts: np.ndarray,
     thresholds: np.ndarray,
     part: tuple[SlotMatrix, np.ndarray],
 ) -> np.ndarray:
-    """Per open node, tried split and class, the rows that would go right."""
+    """Per open node, tried split and class, the rows that would go right.
+
+    A row has one slot per feature, so it is asked which try, if any, each of those is at its node.
+    """
     matrix, labels = part
-    place_of_node = np.full(len(tree.level), -1)
-    place_of_node[open_nodes] = np.arange(len(open_nodes))
-    places = place_of_node.take(tree.route(matrix))
-    rows = np.flatnonzero(places >= 0)
-    places = places[rows]
-    tallies = 2 * places + labels[rows]
-    counts = np.empty((*slots.shape, 2))
-    for tried, (start, low, high) in enumerate(zip(*matrix.tests(slots.T, thresholds.T))):
-        values = matrix.cells.take(start.take(places) + rows)
-        goes_right = (values > low.take(places)) & (values <= high.take(places))
-        counts[:, tried] = np.bincount(tallies[goes_right], None, 2 * len(slots)).reshape(-1, 2)
+    rows, nodes = tree.rows_in(open_nodes, matrix)
+    width, tries = len(order), thresholds.shape[1]
+    place_of_slot, start_of_row = np.argsort(order), starts.take(nodes)
+    tallies = 2 * tries * nodes + labels[rows]
+    counts = np.zeros(2 * thresholds.size)
+    for feature, cells in enumerate(matrix.cells):
+        if feature < matrix.numeric:
+            tried = (place_of_slot[feature] - starts) % width
+            limits = thresholds[np.arange(len(starts)), tried % tries]
+            limits[tried >= tries] = np.inf
+            hits = np.flatnonzero(cells.take(rows) > limits.take(nodes))
+            tried = tried.take(nodes.take(hits))
+        else:
+            slots = cells.take(rows).astype(np.intp)
+            tried = place_of_slot.take(slots, mode="clip") - start_of_row
+            tried += width * (tried < 0)
+            hits = np.flatnonzero((tried < tries) & (slots < width))
+            tried = tried.take(hits)
+        counts += np.bincount(tallies.take(hits) + 2 * tried, None, len(counts))
     return counts

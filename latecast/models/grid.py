@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import product
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,13 +93,13 @@ GRIDS = {"standard": STANDARD_GRID, "quick": QUICK_GRID}
 
 def expand_grid(searches: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """One row per search and candidate, for the number of ``features`` that the search has."""
-    settings = ("model_name", "c", "max_depth", "trees", "learning_rate")
+    spelled_out = attrgetter("model_name", "c", "max_depth", "trees", "learning_rate")
     # Beyond the largest selection the number of features makes no difference.
     largest = max(SELECTION_SIZES)
     variants = local_frame(
         searches.sparkSession,
         [
-            (count, each.grid_index, *(getattr(each.settings, s) for s in settings), each.selector_k)
+            (count, each.grid_index, *spelled_out(each.settings), each.selector_k)
             for count in range(largest + 1)
             for each in grid.candidates(count)
         ],

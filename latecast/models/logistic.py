@@ -1,7 +1,7 @@
 """Class-balanced logistic regression with a squared-weight penalty.
 
 The objective is half the squared weights, intercept excluded, plus C times the weighted log loss.
-Newton's method reaches its minimum in about six passes, where a gradient method needs sixty or
+Newton's method reaches its minimum in about five passes, where a gradient method needs sixty or
 more, and all models of a search share those passes. Its curvature matrix grows with the square of
 the slots, so wider designs go to Spark ML's solver instead.
 """
@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 
 MAX_NEWTON_SLOTS = 1000
 MAX_NEWTON_PASSES = 50
-# Close to the minimum each step squares the error, so the one after this would be about 1e-6.
-LAST_STEP = 1e-3
+# Close to the minimum each step squares the error, so the one after this would be under 1e-4.
+LAST_STEP = 1e-2
 MAX_GRADIENT_PASSES = 1000
 
 
@@ -51,7 +51,7 @@ class Linear(NamedTuple):
             margins += weight * values
         weights_or_none = np.append(self.weights, 0.0)
         for slots in matrix.ones:
-            margins += weights_or_none[slots]
+            margins += weights_or_none.take(slots)
         return margins
 
     def scores(self, matrix: SlotMatrix) -> np.ndarray:
@@ -115,7 +115,7 @@ class _NewtonSolver:
         self.converged = False
 
     def model(self) -> Linear:
-        # Rounding gives categories with equal counts the exactly equal weights that they should have.
+        # Rounding gives categories with equal counts exactly equal weights, so their scores tie.
         coefficients = self.coefficients.round(11)
         return Linear(coefficients[0], coefficients[1:])
 
@@ -151,9 +151,9 @@ def _derivatives(
     number of features, not of slots.
     """
     matrix, labels = part
-    margins, weights = model.margins(matrix), row_weights[labels]
+    margins, weights = model.margins(matrix), row_weights.take(labels)
     scores = sigmoid(margins)
-    loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+    loss = weights @ (np.log1p(np.exp(-np.abs(margins))) + margins * ((margins > 0) - labels))
     slopes, bends = weights * (scores - labels), weights * scores * (1 - scores)
 
     dense = np.vstack([np.ones(matrix.rows), matrix.numbers])

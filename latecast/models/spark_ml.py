@@ -8,15 +8,17 @@ from functools import partial
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from latecast.columns import FOLD, NO_FOLD
-from latecast.functions.values import array_literal
-from latecast.models.design import Design, Fit
+from latecast.functions.values import quoted
+from latecast.models.blocks import Blocks
+from latecast.models.design import Block, Design, Fit, SlotMatrix
 from latecast.models.training_data import TrainingData
 from latecast.session import cached, run_together
 
@@ -26,34 +28,41 @@ Fitted = TypeVar("Fitted")
 DESIGNS_AT_ONCE = 6
 # Weights are multiples of this, so that their sums are exact in whatever order they are taken.
 _WEIGHT_UNIT = 2**-20
+_SPARSE = 0
 
 
-def with_vector(coded: DataFrame, design: Design) -> DataFrame:
-    """Add ``features``, the design's slots as a Spark ML vector."""
-    numbers = {
-        f"_slot_{slot}": F.expr(f"(coalesce(x{column}, {median}D) - {mean}D) / {scale}D")
-        for slot, (column, median, mean, scale) in enumerate(
-            zip(design.columns, design.median, design.mean, design.scale)
-        )
-    }
-    indexes, one_hot = {}, []
-    for column in np.unique(design.columns[design.numeric :]):
-        codes = design.codes[design.columns == column]
-        # A category without a slot gets the extra last index, which the encoder turns into zeros.
-        index_of_code = np.full(codes[-1] + 1, len(codes))
-        index_of_code[codes] = np.arange(len(codes))
-        found = F.get(array_literal(index_of_code.tolist(), "int"), F.expr(f"int(x{column})"))
-        levels = {"ml_attr": {"type": "nominal", "num_vals": len(codes) + 1}}
-        name = f"_index_{column}"
-        indexes[name] = F.coalesce(found, F.lit(len(codes))).alias(name, metadata=levels)
-        one_hot.append(f"_one_hot_{column}")
-    rows = coded.withColumns(numbers).select("*", *indexes.values())
-    if indexes:
-        rows = OneHotEncoder(inputCols=[*indexes], outputCols=one_hot).fit(rows).transform(rows)
-    rows = VectorAssembler(inputCols=[*numbers, *one_hot], outputCol="features").transform(rows)
-    # The assembler's metadata names every slot, and would be sent along with every task.
-    size_only = {"ml_attr": {"num_attrs": design.width}}
-    return rows.select(*coded.columns, F.col("features").alias("features", metadata=size_only))
+def as_vectors(matrix: SlotMatrix) -> pa.StructArray:
+    """Encoded rows as sparse Spark ML vectors, in the form that Arrow carries them in."""
+    width, slots = len(matrix.source), matrix.ones.T
+    numeric_slots = np.tile(np.arange(matrix.numeric), (matrix.rows, 1))
+    indices = np.hstack([numeric_slots, slots]).astype(np.int32)
+    values = np.hstack([matrix.numbers.T, np.ones(slots.shape)])
+    present = indices < width
+    offsets = np.append(0, present.sum(axis=1).cumsum()).astype(np.int32)
+    fields = [
+        np.full(matrix.rows, _SPARSE, np.int8),
+        np.full(matrix.rows, width, np.int32),
+        pa.ListArray.from_arrays(offsets, indices[present]),
+        pa.ListArray.from_arrays(offsets, values[present]),
+    ]
+    return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)
+
+
+def labelled_vectors(
+    blocks: Blocks,
+    part: Callable[[Block], tuple[SlotMatrix, np.ndarray]],
+    class_weights: Sequence[float] = (1.0, 1.0),
+) -> DataFrame:
+    """``features``, ``label`` and ``weight`` of the rows that ``part`` takes from each block."""
+    weights = np.rint(np.divide(class_weights, _WEIGHT_UNIT)) * _WEIGHT_UNIT
+
+    def unpack(block: Block) -> list[pa.RecordBatch]:
+        matrix, labels = part(block)
+        columns = [as_vectors(matrix), labels.astype(float), weights[labels]]
+        return [pa.record_batch(columns, ["features", "label", "weight"])]
+
+    schema = StructType().add("features", VectorUDT()).add("label", "double")
+    return blocks.to_rows(unpack, schema.add("weight", "double"))
 
 
 def fit_on_vectors(
@@ -65,13 +74,8 @@ def fit_on_vectors(
         by_design[fit.design].append(fit)
 
     def learn_all(design: Design) -> dict[Fit, Fitted]:
-        rows = data.coded
-        if design.fold != NO_FOLD:
-            rows = rows.where(f"{FOLD} != {design.fold}")
-        balanced = data.class_sizes[design.fold].balanced_weights
-        on_time, late = (round(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT for weight in balanced)
-        weight = f"if(label = 1, {late}D, {on_time}D) AS weight"
-        with cached(with_vector(rows, design).selectExpr("features", "label", weight)) as vectors:
+        weights = data.class_sizes[design.fold].balanced_weights
+        with cached(labelled_vectors(data.blocks, design.training_part, weights)) as vectors:
             return {fit: learn(fit, vectors) for fit in by_design[design]}
 
     actions = [partial(learn_all, design) for design in by_design]
@@ -79,13 +83,13 @@ def fit_on_vectors(
     return [learned[fit.design][fit] for fit in fits]
 
 
-def with_score(coded: DataFrame, design: Design, model: Transformer) -> DataFrame:
-    """Add a classifier's ``predicted`` class and its ``score``.
+def with_score(vectors: DataFrame, model: Transformer) -> DataFrame:
+    """Replace ``features`` with a classifier's ``score`` and its ``predicted`` class.
 
-    That is the probability of delay, else the decision value, and null for a model with neither.
+    The score is the probability of delay, else the decision value, or null if there is neither.
     """
-    scored = model.transform(with_vector(coded, design))
+    scored = model.transform(vectors)
     outputs = [name for name in ("probability", "rawPrediction") if name in scored.columns]
     score = vector_to_array(F.col(outputs[0]))[1] if outputs else F.lit(None).cast("double")
-    predicted = F.expr("int(prediction) AS predicted")
-    return scored.select(*coded.columns, score.alias("score"), predicted)
+    carried = (quoted(name) for name in vectors.columns if name != "features")
+    return scored.select(*carried, score.alias("score"), F.expr("int(prediction) AS predicted"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -13,14 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.columns import FEATURES, FOLD, LABEL, NO_FOLD, ROW_ID, SEED, FeatureKinds
-from latecast.functions.values import as_number, significant, uniform_draw
+from latecast.functions.values import quoted, significant, uniform_draw
 from latecast.models.blocks import Blocks
 from latecast.models.design import Design
 from latecast.operators.balance import ClassSizes
 from latecast.operators.encoding import Vocabulary
 from latecast.operators.statistics import ValueCounts
 from latecast.session import cached, run_together
-from latecast.sources.storage import checkpoint
 
 # A model holds a few numbers per slot in memory. A column that needs more slots is an identifier.
 MAX_SLOTS = 2**22
@@ -30,6 +31,7 @@ ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 8
 MIN_ROWS_PER_PARTITION = 8000
 
+BINS = 255
 NUMERIC_STATISTICS = ("median", "mean", "scale", "lowest", "highest")
 
 
@@ -46,36 +48,31 @@ class Coder:
     vocabulary: Vocabulary
     seed: int
 
-    @property
-    def column_names(self) -> list[str]:
-        """The coded columns, all doubles: the features as ``x0`` onwards, draw, label and fold."""
-        features = (f"x{index}" for index in range(len(self.kinds.in_slot_order)))
-        return [*features, "draw", "label", FOLD]
-
     def look_up(self, rows: DataFrame, key: str) -> tuple[DataFrame, list[Column]]:
         """``rows`` with their categories looked up, and the coded columns to select from them."""
-        categorical = self.kinds.categorical
+        looked_up, codes = self.vocabulary.look_up(rows, self.kinds.categorical, key)
         label = LABEL if LABEL in rows.columns else "NULL"
         fold = FOLD if FOLD in rows.columns else "NULL"
         columns = [
-            *map(as_number, self.kinds.numeric),
-            *(F.expr(f"double(codes[{index}])") for index in range(len(categorical))),
+            *(F.expr(f"double({quoted(name)})") for name in self.kinds.numeric),
+            *(code.cast("double") for code in codes),
             baseline_draw(self.seed, key),
             F.expr(f"double({label})"),
             F.expr(f"double(coalesce({fold}, {NO_FOLD}))"),
         ]
-        return self.vocabulary.with_codes(rows, categorical, key), columns
+        return looked_up, columns
 
-    def lay_out(self, rows: DataFrame, partitions: int) -> DataFrame:
+    def lay_out(self, rows: DataFrame, partitions: int) -> Blocks:
         """The coded table of some trips, stored in an order that depends on their row ids alone.
 
-        Models therefore come out the same however the input was stored, and no feature value,
-        however frequent, can unbalance the partitions.
+        Models therefore come out the same however the input was stored, every block is a fair
+        sample of the rows, and no feature value, however frequent, can unbalance the partitions.
         """
         rows, columns = self.look_up(rows, ROW_ID)
-        coded = rows.select(ROW_ID, *columns).toDF(ROW_ID, *self.column_names)
-        spread = coded.repartition(partitions, ROW_ID).sortWithinPartitions(ROW_ID)
-        return checkpoint(spread.drop(ROW_ID))
+        names = [f"column_{index}" for index in range(len(columns))]
+        coded = rows.select(F.xxhash64(ROW_ID), *columns).toDF("place", *names)
+        spread = coded.repartition(partitions, "place").sortWithinPartitions("place")
+        return Blocks.of(spread.drop("place"), partitions).checkpointed()
 
 
 @dataclass(frozen=True)
@@ -84,16 +81,19 @@ class TrainingData:
 
     coder: Coder
     counts: ValueCounts
-    coded: DataFrame
     blocks: Blocks
     slots: pd.DataFrame
-    class_sizes: dict[int, ClassSizes]
     _requested: dict[tuple, Design] = field(default_factory=dict)
     _distinct: dict[tuple, Design] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
-        return self.coded.sparkSession
+        return self.blocks.table.sparkSession
+
+    @property
+    def class_sizes(self) -> dict[int, ClassSizes]:
+        """By the fold that a fit leaves out, the rows of each class that it sees."""
+        return self.counts.class_sizes
 
     @property
     def row_count(self) -> int:
@@ -127,6 +127,20 @@ class TrainingData:
             self._requested[fold, positions, best] = shared
         return self._requested[fold, positions, best]
 
+    def bin_edges(self, design: Design) -> list[np.ndarray]:
+        """For each numeric slot of a design, the values that cut it into at most ``BINS`` bins."""
+        return [
+            design.standardised(np.array(self._raw_edges[design.fold, column], float), slot)
+            for slot, column in enumerate(design.columns[: design.numeric])
+        ]
+
+    @cached_property
+    def _raw_edges(self) -> dict[tuple[int, int], list[float]]:
+        edges = defaultdict(list)
+        for fold, column, value in sorted(self.counts.bin_edges(BINS).collect()):
+            edges[fold, column].append(value)
+        return edges
+
 
 def design_of(slots: pd.DataFrame, fold: int = NO_FOLD) -> Design:
     """The design with these slots, which come in the order of their codes."""
@@ -144,26 +158,17 @@ def training_data(
     rows: DataFrame, features: Sequence[str] = FEATURES, folds: int = 0, seed: int = SEED
 ) -> Iterator[TrainingData]:
     """Make prepared, labelled rows ready for fitting; with ``folds`` they need a fold column."""
-    spark = rows.sparkSession
     kinds = FeatureKinds.of(rows, features)
-    left_out = [NO_FOLD, *range(folds)]
-    counts = ValueCounts.of(rows, kinds, left_out)
-    vocabulary, counted = run_together(
-        spark, [lambda: Vocabulary.fit(counts, len(kinds.numeric)), counts.class_sizes().collect]
+    counts = ValueCounts.of(rows, kinds, [NO_FOLD, *range(folds)])
+    coder = Coder(kinds, Vocabulary.fit(counts, len(kinds.numeric)), seed)
+    if sum(coder.vocabulary.sizes.values()) > MAX_SLOTS:
+        raise ValueError(f"More than {MAX_SLOTS} categories to encode: {coder.vocabulary.sizes}")
+    partitions = _partition_count(counts.class_sizes[NO_FOLD].total)
+    blocks, slots = run_together(
+        rows.sparkSession, [lambda: coder.lay_out(rows, partitions), lambda: _varying_slots(counts)]
     )
-    if sum(vocabulary.sizes.values()) > MAX_SLOTS:
-        raise ValueError(f"More than {MAX_SLOTS} categories to encode: {vocabulary.sizes}")
-    sizes = dict.fromkeys(left_out, ClassSizes())
-    sizes.update((fold, ClassSizes(on_time, late)) for fold, on_time, late in counted)
-
-    coder = Coder(kinds, vocabulary, seed)
-    partitions = _partition_count(sizes[NO_FOLD].total)
-    coded, slots = run_together(
-        spark, [lambda: coder.lay_out(rows, partitions), lambda: _varying_slots(counts, vocabulary)]
-    )
-    blocks = Blocks.of(coded, partitions)
     with cached(blocks.table):
-        yield TrainingData(coder, counts, coded, blocks, slots, sizes)
+        yield TrainingData(coder, counts, blocks, slots)
 
 
 def _partition_count(rows: int) -> int:
@@ -171,19 +176,11 @@ def _partition_count(rows: int) -> int:
     return max(2, at_least, math.ceil(rows / ROWS_PER_PARTITION))
 
 
-def _varying_slots(counts: ValueCounts, vocabulary: Vocabulary) -> pd.DataFrame:
+def _varying_slots(counts: ValueCounts) -> pd.DataFrame:
     """A few numbers per fit and slot. The texts of the categories stay in the vocabulary."""
-    codes = vocabulary.table.select("position", "category", "code")
-    slots = (
-        counts.slot_statistics()
-        .where("varies")
-        .join(codes, ["position", "category"], "left")
-        .select(
-            FOLD,
-            "position",
-            F.expr("coalesce(code, position) AS code"),
-            significant("f_score").alias("f_score"),
-            *NUMERIC_STATISTICS,
-        )
-    )
-    return slots.toArrow().to_pandas().sort_values("code")
+    in_order = counts.slot_statistics().orderBy("position", "category")
+    f_score = significant("f_score").alias("f_score")
+    numbers = in_order.select(FOLD, "position", "varies", f_score, *NUMERIC_STATISTICS)
+    slots = numbers.toArrow().to_pandas()
+    # Every fit lists all slots, varying or not, so a slot's place in that list is its code.
+    return slots.assign(code=slots.groupby(FOLD).cumcount())[slots["varies"]]

@@ -7,6 +7,7 @@ search fits only the largest, and all candidates are scored together in one pass
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ DEEPEST = 30
 # A tree must fit in memory however many rows it is grown on.
 MAX_LEAVES = 2**16
 BYTES_PER_NODE = 40
+_SWEPT_NODES = np.iinfo(np.int8).max
 
 
 def min_leaf_rows(rows: int, max_depth: int | None) -> int:
@@ -29,7 +31,7 @@ def min_leaf_rows(rows: int, max_depth: int | None) -> int:
 
 
 class Tree(NamedTuple):
-    """One entry per node, the root first. A leaf is its own ``left`` and ``right``.
+    """One entry per node, parents first. A leaf is its own ``left`` and ``right``.
 
     A row goes right where its ``slot`` is above ``threshold``. Inner nodes also have the ``value``
     they would have as leaves, and ``gain`` is the impurity that their split removes.
@@ -83,6 +85,8 @@ class Tree(NamedTuple):
 
     def route(self, matrix: SlotMatrix) -> np.ndarray:
         """The leaf that each row ends up in."""
+        if len(self.level) <= _SWEPT_NODES:
+            return self._route_node_by_node(matrix)
         start, low, high = matrix.tests(self.slot, self.threshold)
         children = np.column_stack([self.left, self.right]).astype(np.intp).ravel()
         cells, rows = matrix.cells.ravel(), np.arange(matrix.rows)
@@ -91,11 +95,28 @@ class Tree(NamedTuple):
             values = cells.take(start.take(nodes) + rows)
             goes_right = (values > low.take(nodes)) & (values <= high.take(nodes))
             nodes = children.take(2 * nodes + goes_right)
-        return np.broadcast_to(nodes, matrix.rows)
+        return nodes
+
+    def rows_in(self, leaves: Sequence[int], matrix: SlotMatrix) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that end up in one of ``leaves``, and for each the place of its leaf there."""
+        place_of_node = np.full(len(self.level), -1)
+        place_of_node[leaves] = np.arange(len(leaves))
+        places = place_of_node.take(self.route(matrix))
+        rows = np.flatnonzero(places >= 0)
+        return rows, places[rows]
 
     def predict(self, matrix: SlotMatrix) -> np.ndarray:
         return self.value.take(self.route(matrix))
 
+    def _route_node_by_node(self, matrix: SlotMatrix) -> np.ndarray:
+        """In a small tree, testing all rows at every node beats looking up each row's test."""
+        nodes = np.zeros(matrix.rows, np.int8)
+        for node in np.flatnonzero(self.left != self.right).tolist():
+            goes_right = matrix.is_above(int(self.slot[node]), self.threshold[node]).view(np.int8)
+            left, right = int(self.left[node]), int(self.right[node])
+            nodes += (nodes == node).view(np.int8) * (goes_right * (right - left) + (left - node))
+        return nodes
+
 
 @dataclass(frozen=True)
 class Ensemble:

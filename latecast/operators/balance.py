@@ -55,14 +55,17 @@ def label_counts() -> list[Column]:
 
 
 def count_classes(trips: DataFrame) -> ClassSizes:
-    """Count the classes and report their shares, and how many trips have no usable label."""
+    """The number of punctual and of delayed trips."""
     require_columns(trips, [LABEL])
     [counts] = trips.agg(*label_counts()).collect()
-    sizes = ClassSizes(counts.on_time_count, counts.delayed_count)
+    return ClassSizes(counts.on_time_count, counts.delayed_count)
+
+
+def log_classes(sizes: ClassSizes, unlabelled: int) -> None:
+    """Report the class counts and shares, and how many trips have no usable label."""
     for label, size in enumerate(sizes):
         log.info("%s = %d: %d trips, share %.4f", LABEL, label, size, size / max(sizes.total, 1))
-    log.info("Set aside without a usable label: %d trips", counts.unlabelled_count)
-    return sizes
+    log.info("Set aside without a usable label: %d trips", unlabelled)
 
 
 def weight_by_label(weights: Sequence[float]) -> Column:

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.columns import FOLD, MESSAGE_ID, NO_FOLD, TRIP_ID
-from latecast.functions.values import as_category, as_number, name_at
+from latecast.functions.values import array_literal, as_category, as_number, name_at, quoted
 from latecast.operators.ordering import number_rows
 from latecast.operators.prepare import distinct_messages
-from latecast.operators.statistics import ValueCounts
-from latecast.session import small_table_bytes
+from latecast.operators.statistics import BYTES_PER_ENTRY, ValueCounts
+from latecast.session import local_frame, small_table_bytes
 
 # Beyond the most frequent so many categories, none can hold more than that fraction of the rows.
 FREQUENT_CATEGORIES = 1000
-_BYTES_PER_ENTRY = 32
 
 
 class Scaler(NamedTuple):
@@ -46,57 +47,79 @@ def fit_scalers(counts: ValueCounts) -> list[Scaler]:
 class Vocabulary:
     """The categories seen in training: ``feature``, ``category``, ``trip_count`` and ``code``.
 
-    It stays a table, as nothing limits the number of categories, and is broadcast only after its
-    size has been measured.
+    Nothing limits the number of categories, so the vocabulary is a table. The features that are
+    measured to have few are also ``listed``, and looked up without a join.
     """
 
     table: DataFrame
     sizes: dict[str, int]
-    fits_in_memory: bool
+    listed: dict[str, dict[str, int]]
 
     @classmethod
     def fit(cls, counts: ValueCounts, first_code: int = 0) -> Vocabulary:
         """Number the categories, feature by feature and then by code point."""
         seen = counts.categories().where(f"{FOLD} = {NO_FOLD}")
         seen = seen.selectExpr("position", "feature", "category", "n0 + n1 AS trip_count")
-        numbered = number_rows(seen, ["position", "category"], "code")
-        return cls.of(numbered.withColumn("code", F.expr(f"int(code + {first_code})")))
+        if not counts.is_small:
+            numbered = number_rows(seen, ["position", "category"], "code")
+            return cls.of(numbered.withColumn("code", F.expr(f"int(code + {first_code})")))
+        entries = [
+            (row.feature, row.category, code, row.trip_count)
+            for code, row in enumerate(sorted(seen.collect()), first_code)
+        ]
+        schema = "feature string, category string, code int, trip_count bigint"
+        listed = _by_feature(entries)
+        sizes = {feature: len(codes) for feature, codes in listed.items()}
+        return cls(local_frame(seen.sparkSession, entries, schema), sizes, listed)
 
     @classmethod
     def of(cls, table: DataFrame) -> Vocabulary:
         """Measure a stored table of categories."""
-        size = F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
+        size = F.sum(F.octet_length("category") + BYTES_PER_ENTRY)
         features = table.groupBy("feature").agg(F.count("*"), size).collect()
-        fits = sum(size for _, _, size in features) <= small_table_bytes(table.sparkSession)
-        return cls(table, {feature: count for feature, count, _ in features}, fits)
-
-    def with_codes(self, rows: DataFrame, features: Sequence[str], key: str) -> DataFrame:
-        """Add ``codes``: the code of each feature's category, or null for an unseen one."""
-        found = [f"_code_{index}" for index in range(len(features))]
-        for feature, code in zip(features, found, strict=True):
-            entries = self.table.where(F.col("feature") == feature)
-            looking = rows.withColumn("_category", as_category(feature))
-            if self.fits_in_memory:
-                entries = entries.selectExpr("category AS _category", f"code AS {code}")
-                rows = looking.join(F.broadcast(entries), "_category", "left")
+        few = [name for name, _, size in features if size <= small_table_bytes(table.sparkSession)]
+        entries = table.where(F.col("feature").isin(few)).select("feature", "category", "code")
+        return cls(table, {name: n for name, n, _ in features}, _by_feature(entries.collect()))
+
+    def look_up(
+        self, rows: DataFrame, features: Sequence[str], key: str
+    ) -> tuple[DataFrame, list[Column]]:
+        """``rows`` with helper columns, and from those each feature's code, null if unseen."""
+        texts = {f"_category_{index}": as_category(name) for index, name in enumerate(features)}
+        found, codes = rows.withColumns(texts), []
+        for feature, text in zip(features, texts, strict=True):
+            index = f"{text}_index"
+            if known := self.listed.get(feature):
+                indexer = StringIndexerModel.from_labels([*known], text, index, "keep")
+                found = indexer.transform(found)
+                its_codes = array_literal(known.values(), "int")
+                codes.append(F.get(its_codes, F.expr(f"int({index})")))
             else:
-                rows = _look_up_in_large(looking, entries, key, code)
-        codes = F.array(*found).cast("array<int>")
-        return rows.withColumn("codes", codes).drop("_category", *found)
+                entries = self.table.where(F.col("feature") == feature)
+                found = _join_codes(found, entries, text, key, index)
+                codes.append(F.col(index))
+        return found, codes
 
 
-def _look_up_in_large(rows: DataFrame, entries: DataFrame, key: str, code: str) -> DataFrame:
+def _by_feature(entries: Iterable[Sequence]) -> dict[str, dict[str, int]]:
+    listed = defaultdict(dict)
+    for feature, category, code, *_ in entries:
+        listed[feature][category] = code
+    return dict(listed)
+
+
+def _join_codes(rows: DataFrame, entries: DataFrame, text: str, key: str, code: str) -> DataFrame:
     """Frequent categories are broadcast, and their rows scattered before the join for the rest.
 
     That leaves a frequent category that training never saw, which adaptive execution splits.
     """
     frequent = entries.orderBy(F.desc("trip_count"), "code").limit(FREQUENT_CATEGORIES)
-    frequent = frequent.selectExpr("category AS _category", "code AS _frequent")
-    rare = entries.selectExpr("category AS _category", "0L AS _salt", "code AS _rare")
+    frequent = frequent.selectExpr(f"category AS {text}", "code AS _frequent")
+    rare = entries.selectExpr(f"category AS {text}", "0L AS _salt", "code AS _rare")
     return (
-        rows.join(F.broadcast(frequent), "_category", "left")
+        rows.join(F.broadcast(frequent), text, "left")
         .withColumn("_salt", F.when(F.isnull("_frequent"), 0).otherwise(F.xxhash64(key)))
-        .join(rare.hint("merge"), ["_category", "_salt"], "left")
+        .join(rare.hint("merge"), [text, "_salt"], "left")
         .withColumn(code, F.coalesce("_frequent", "_rare"))
         .drop("_frequent", "_rare", "_salt")
     )
@@ -106,17 +129,17 @@ def one_hot_rows(
     rows: DataFrame, vocabulary: Vocabulary, features: Sequence[str], key: str
 ) -> DataFrame:
     """The ones of the one-hot encoding, a row each; an unseen category has none."""
+    coded, codes = vocabulary.look_up(rows, features, key)
     ones, first_code = [], 0
-    for index, feature in enumerate(features):
+    for feature, code in zip(features, codes, strict=True):
         ones.append(
             F.struct(
                 F.lit(feature).alias("feature"),
-                F.expr(f"codes[{index}] - {first_code} AS category_index"),
+                (code - first_code).alias("category_index"),
                 F.concat(F.lit(f"{feature}_"), as_category(feature)).alias("slot_name"),
             )
         )
         first_code += vocabulary.sizes.get(feature, 0)
-    coded = vocabulary.with_codes(rows, features, key)
     return coded.select(key, F.inline(F.array(*ones))).where("category_index IS NOT NULL")
 
 
@@ -124,15 +147,14 @@ def sparse_vectors(rows: DataFrame, counts: ValueCounts, key: str) -> DataFrame:
     """Add the encoding of training rows as ``slot_count``, ``slot_indexes`` and ``slot_values``."""
     scalers = [scaler for scaler in fit_scalers(counts) if scaler.median is not None]
     vocabulary = Vocabulary.fit(counts, first_code=len(scalers))
-    categorical = counts.kinds.categorical
-    numeric_slots = F.array(*map(F.lit, range(len(scalers))))
-    values = [*(scaler.standardised() for scaler in scalers), *[F.lit(1.0)] * len(categorical)]
-    encoding = {
-        "slot_count": F.lit(len(scalers) + sum(vocabulary.sizes.values())),
-        "slot_indexes": F.concat(numeric_slots, "codes"),
-        "slot_values": F.array(*values).cast("array<double>"),
-    }
-    return vocabulary.with_codes(rows, categorical, key).withColumns(encoding).drop("codes")
+    coded, codes = vocabulary.look_up(rows, counts.kinds.categorical, key)
+    values = [*(scaler.standardised() for scaler in scalers), *[F.lit(1.0)] * len(codes)]
+    return coded.select(
+        *map(quoted, rows.columns),
+        F.lit(len(scalers) + sum(vocabulary.sizes.values())).alias("slot_count"),
+        F.array(*map(F.lit, range(len(scalers))), *codes).alias("slot_indexes"),
+        F.array(*values).alias("slot_values"),
+    )
 
 
 def slot_table(counts: ValueCounts) -> DataFrame:
@@ -159,12 +181,13 @@ def unseen_categories(
     slot = ["position", "category"]
     values = F.posexplode(F.array(*map(as_category, features))).alias(*slot)
     messages = distinct_messages(forecasts, [TRIP_ID, *features])
-    reach = messages.select(TRIP_ID, values).groupBy(*slot)
     seen = training.select(values).distinct().withColumn("seen", F.lit(True))
     all_messages = forecasts.agg(F.count_distinct(MESSAGE_ID)).scalar()
     # Spark may move an anti join below the aggregate, where frequent categories are still hot.
     return (
-        reach.agg(F.count("*").alias("message_count"), F.count_distinct(TRIP_ID).alias("trip_count"))
+        messages.select(TRIP_ID, values)
+        .groupBy(*slot)
+        .agg(F.count("*").alias("message_count"), F.count_distinct(TRIP_ID).alias("trip_count"))
         .join(seen, slot, "left")
         .where("seen IS NULL")
         .select(

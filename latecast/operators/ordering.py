@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latecast.columns import SEED
 from latecast.functions.values import array_literal
 from latecast.session import estimated_bytes
 from latecast.sources.storage import checkpoint
@@ -21,6 +22,8 @@ from latecast.sources.storage import checkpoint
 MIN_BANDS = 64
 MAX_BANDS = 16_384
 BYTES_PER_BAND = 8 * 2**20
+_PROBED_BYTES_PER_BAND = 4096
+_LEAST_PROBED_SHARE = 1e-5
 
 
 def band_count(rows: DataFrame) -> int:
@@ -28,13 +31,16 @@ def band_count(rows: DataFrame) -> int:
     return min(MAX_BANDS, max(MIN_BANDS, estimated_bytes(rows) // BYTES_PER_BAND))
 
 
-def quantile_cuts(rows: DataFrame, value: str, bands: int | None = None) -> list[float]:
+def quantile_cuts(rows: DataFrame, value: str, at_least: int = MIN_BANDS) -> list[float]:
     """Values that cut a numeric column into about equally full bands.
 
-    Cuts only balance the work: no exact result depends on where they fall.
+    Cuts only balance the work, and no exact result depends on where they fall. Like Spark's own
+    range partitioning, this therefore looks at a sample.
     """
-    bands = bands or band_count(rows)
-    return rows.approxQuantile(value, [index / bands for index in range(1, bands)], 0.25 / bands)
+    bands = max(at_least, band_count(rows))
+    share = bands * _PROBED_BYTES_PER_BAND / max(1, estimated_bytes(rows))
+    probe = rows.select(value).sample(min(1.0, max(_LEAST_PROBED_SHARE, share)), SEED)
+    return probe.approxQuantile(value, [index / bands for index in range(1, bands)], 0.25 / bands)
 
 
 def with_band(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
@@ -44,33 +50,38 @@ def with_band(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
     return bucketizer.transform(rows).withColumn("band", F.expr("int(band)"))
 
 
-def values_at_ranks(banded: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+def values_at_ranks(
+    values: DataFrame, keys: Sequence[str], wanted: Column, is_small: bool = False
+) -> DataFrame:
     """Exact order statistics of a few, arbitrarily large groups.
 
-    ``banded`` has a non-null ``value`` that is distinct within its group, its ``band``, and the
-    ``weight`` of rows it stands for. A value therefore covers the ranks from ``start`` up to, but
-    not including, ``stop``, out of the group's ``total``. The values are returned for which
-    ``wanted`` says, in terms of these three, that they cover a rank of interest.
+    ``values`` has a non-null ``value`` that is distinct within its group, and the ``weight`` of
+    rows it stands for. A value therefore covers the ranks from ``start`` up to, but not including,
+    ``stop``, out of the group's ``total``. The values are returned for which ``wanted`` says, in
+    terms of these three, that they cover a rank of interest.
 
-    The same test first picks the bands to sort. They are broadcast, which is safe because
-    ``keys`` must name a fixed set of groups, such as the two classes or the features.
+    Unless the table ``is_small``, the same test first picks the bands that need sorting. They are
+    broadcast, so ``keys`` must name a fixed set of groups, such as the features.
     """
-    group = Window.partitionBy(*keys)
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns({"total": F.sum("weight").over(group), "offset": F.lit(0)})
-    )
-    picked = _with_ranks(bands, keys, "band").where(wanted)
+    whole = {"total": F.sum("weight").over(Window.partitionBy(*keys)), "offset": F.lit(0)}
+    if is_small:
+        return _with_ranks(values.withColumns(whole), keys, "value").where(wanted)
+    banded = with_band(values, "value", quantile_cuts(values, "value"))
+    bands = banded.groupBy(*keys, "band").agg(F.sum("weight").alias("weight"))
+    picked = _with_ranks(bands.withColumns(whole), keys, "band").where(wanted)
     offsets = picked.selectExpr(*keys, "band", "total", "start AS offset")
     nearby = banded.join(F.broadcast(offsets), [*keys, "band"])
-    return _with_ranks(nearby, [*keys, "band"], "value").where(wanted).drop("band", "offset")
+    return _with_ranks(nearby, [*keys, "band"], "value").where(wanted)
 
 
 def _with_ranks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    stop = F.col("offset") + F.sum("weight").over(so_far)
-    return rows.withColumn("stop", stop).withColumn("start", F.expr("stop - weight"))
+    stop = f"offset + sum(weight) {running(keys, order)} AS stop"
+    return rows.selectExpr("*", stop).selectExpr("*", "stop - weight AS start")
+
+
+def running(keys: Sequence[str], order: str) -> str:
+    """The SQL window from the first row of a group up to the current one."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:

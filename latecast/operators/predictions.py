@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from latecast.columns import ROW_ID
-from latecast.functions.confusion import COUNTS, LATE, ON_TIME, count_cells, count_metrics
+from latecast.functions.confusion import CLASS_SIZES, COUNTS, count_cells, count_metrics
 from latecast.functions.values import as_category
 from latecast.operators import roc
 
@@ -49,7 +49,9 @@ class Predictions:
     def metrics(self) -> DataFrame:
         """The confusion counts and the seven metrics of each group."""
         tallies = self.rows.groupBy(*self.keys, "score").agg(*count_cells())
-        return metrics_from_tallies(roc.with_score_band(tallies, self.scored), self.keys)
+        banded = roc.with_score_band(tallies.selectExpr("*", *CLASS_SIZES), self.scored)
+        areas = roc.area_from_tallies(banded, self.keys, COUNTS)
+        return areas.select(*self.keys, *COUNTS, *count_metrics(), "roc_auc")
 
     def roc_auc(self) -> DataFrame:
         """The class counts and the exact ROC AUC of each group."""
@@ -58,12 +60,3 @@ class Predictions:
     def estimated_roc_auc(self, tolerance: float = roc.HISTOGRAM_TOLERANCE) -> DataFrame:
         """The class counts of each group, and its ROC AUC within ``tolerance``."""
         return roc.estimate_roc_auc(self.rows, self.keys, self.scored, tolerance)
-
-
-def metrics_from_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts and metrics per group, from the confusion counts of each banded, distinct score."""
-    classes = tallies.selectExpr(
-        "*", f"{LATE.support} AS positives", f"{ON_TIME.support} AS negatives"
-    )
-    areas = roc.area_from_tallies(classes, keys, COUNTS)
-    return areas.select(*keys, *COUNTS, *count_metrics(), "roc_auc")

@@ -2,9 +2,9 @@
 
 The area is the share of (positive, negative) pairs in which the positive scores higher, ties
 counting half. No pair is formed. A slice of the score axis is summed up by its class counts and
-its ``lead``, the pairs that positives win minus those they lose. Adjacent slices combine into the
-summary of their union, so equal scores merge before the shuffle, and a group is sorted in many
-narrow bands instead of in one task.
+by the pairs within it that positives win. Adjacent slices combine into the summary of their union,
+so equal scores merge before the shuffle, and a group is sorted in many narrow bands instead of in
+one task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.operators.ordering import MIN_BANDS, band_count, quantile_cuts, with_band
+from latecast.operators.ordering import MIN_BANDS, quantile_cuts, running, with_band
 from latecast.session import is_small
 from latecast.sources.storage import checkpoint
 
@@ -23,7 +23,8 @@ HISTOGRAM_TOLERANCE = 0.005
 
 # Pairs are counted in doubles: in a large group there are more of them than a bigint holds.
 _PAIRS = "(double(positives) * negatives)"
-_AREA = f"if(unscored, NULL, try_divide({_PAIRS} + lead, 2 * {_PAIRS}))"
+_AREA = f"if(unscored, NULL, try_divide(wins, {_PAIRS}))"
+_ALL_TIED = f"{_PAIRS} / 2 AS wins"
 _UNSCORED = "(score IS NULL OR isnan(score))"
 
 
@@ -32,19 +33,14 @@ def class_tallies() -> list[Column]:
     return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
 
 
-def with_even_band(rows: DataFrame, bands: int = MIN_BANDS) -> DataFrame:
-    """Add ``band`` as if the scores were probabilities, spread evenly."""
-    return rows.withColumn("band", F.expr(f"width_bucket(score, 0, 1, {bands})"))
-
-
 def with_score_band(rows: DataFrame, scored: DataFrame, bands: int = MIN_BANDS) -> DataFrame:
     """Add ``band`` to ``rows``, following the distribution of ``score`` in ``scored``.
 
-    A small table is not worth that extra pass, as even its fullest band is small.
+    A small table is not worth that extra pass, and is cut into equally wide bands from 0 to 1.
     """
     if is_small(scored):
-        return with_even_band(rows, bands)
-    return with_band(rows, "score", quantile_cuts(scored, "score", max(bands, band_count(scored))))
+        return rows.withColumn("band", F.expr(f"width_bucket(score, 0, 1, {bands})"))
+    return with_band(rows, "score", quantile_cuts(scored, "score", bands))
 
 
 def area_from_tallies(
@@ -55,8 +51,12 @@ def area_from_tallies(
     ``tallies`` has one row per group and ``score``, with its class counts and its ``band``. The
     area is null for a group with one class, or with a score that is null or NaN.
     """
-    slices = tallies.selectExpr("*", "0D AS lead", f"{_UNSCORED} AS unscored")
-    bands = _combine(slices, [*keys, "band"], "score", also_sum)
+    slices = tallies.selectExpr("*", _ALL_TIED, f"{_UNSCORED} AS unscored")
+    return area_from_bands(_combine(slices, [*keys, "band"], "score", also_sum), keys, also_sum)
+
+
+def area_from_bands(bands: DataFrame, keys: Sequence[str], also_sum: Sequence[str]) -> DataFrame:
+    """The same from one row per ``band``, with class counts, ``wins`` and an ``unscored`` flag."""
     groups = _combine(bands, keys, "band", also_sum)
     return groups.selectExpr(*keys, *also_sum, "positives", "negatives", f"{_AREA} AS roc_auc")
 
@@ -91,7 +91,7 @@ def estimate_roc_auc(
             F.expr(f"bool_or({_UNSCORED}) AS unscored"),
             F.expr("min(score) < max(score) AS mixed"),
         )
-        .selectExpr("*", "0D AS lead", f"if(mixed, {_PAIRS}, 0) AS undecided")
+        .selectExpr("*", _ALL_TIED, f"if(mixed, {_PAIRS}, 0) AS undecided")
     )
     estimates = checkpoint(
         _combine(histogram, keys, "band", ["undecided"]).selectExpr(
@@ -112,15 +112,10 @@ def estimate_roc_auc(
 def _combine(
     slices: DataFrame, keys: Sequence[str], order: str, also_sum: Sequence[str]
 ) -> DataFrame:
-    """Sum up consecutive slices. A slice's pairs with itself are both won and lost, and cancel."""
-    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    paired = slices.selectExpr(
-        "*",
-        f"double(positives) * sum(negatives) {so_far} AS won",
-        f"double(negatives) * sum(positives) {so_far} AS lost",
-    )
-    return paired.groupBy(*keys).agg(
+    """Sum up consecutive slices; a slice's positives beat all negatives of the earlier ones."""
+    beaten = f"sum(negatives) {running(keys, order)} - negatives AS beaten"
+    return slices.selectExpr("*", beaten).groupBy(*keys).agg(
         *(F.expr(f"sum({name}) AS {name}") for name in (*also_sum, "positives", "negatives")),
-        F.expr("sum(lead + (won - lost)) AS lead"),
+        F.expr("sum(wins + double(positives) * beaten) AS wins"),
         F.expr("bool_or(unscored) AS unscored"),
     )

@@ -7,30 +7,43 @@ two narrow columns, and every trip is then placed by comparison: the table is ne
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.columns import FOLD, FOLDS, LABEL, ROW_ID, SEED, SPLIT, TEST_SHARE, TRIP_ID
+from latecast.columns import (
+    FOLD,
+    FOLDS,
+    LABEL,
+    ROW_ID,
+    SEED,
+    SPLIT,
+    TEST_SHARE,
+    TRIP_ID,
+    require_columns,
+)
 from latecast.functions.values import uniform_draw
-from latecast.operators.balance import ClassSizes, count_classes
-from latecast.operators.ordering import band_count, quantile_cuts, values_at_ranks, with_band
-from latecast.operators.prepare import labelled
+from latecast.operators.balance import ClassSizes, log_classes
+from latecast.operators.ordering import band_count, quantile_cuts, with_band
+from latecast.operators.prepare import has_label
 
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
+_NO_CLASS = -1
 
 
 def with_ordered_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold`` without shuffling: rank r of a class's m rows gets ``floor(folds * r / m)``."""
     _check_folds(folds)
     ordered = _in_order(rows, ROW_ID)
-    banded = with_band(ordered, "value", quantile_cuts(ordered, "value"))
-    folds_begun = f"({folds} * (stop - 1)) DIV total - ({folds} * greatest(start - 1, 0)) DIV total"
-    return rows.withColumn(FOLD, F.expr(_parts_reached(banded, ROW_ID, folds_begun)))
+    ranks = _ClassRanks(with_band(ordered, "value", quantile_cuts(ordered, "value")), ROW_ID)
+    later_folds = [_fold_starts(size, folds)[1:] for size in ranks.sizes]
+    return rows.withColumn(FOLD, _last_reached(["true", *ranks.reached(later_folds)]))
 
 
 def with_holdout_and_folds(
@@ -44,21 +57,21 @@ def with_holdout_and_folds(
     """
     _check_folds(folds)
     _check_share(test_share)
-    sizes = count_classes(rows)
-    on_time, late = (
-        _ranks_covered([quota + start for start in _fold_starts(size - quota, folds)])
-        for size, quota in zip(sizes, holdout_quotas(sizes, test_share), strict=True)
-    )
     # For one seed, xxhash64 maps 64-bit integers one to one, so the order has no ties. It also
     # spreads them evenly, so their leading bits are equally full bands.
     order = f"xxhash64({seed:d}, bigint({ROW_ID}))"
     ordered = _in_order(rows, order)
     band = F.shiftright("value", 64 - band_count(ordered).bit_length())
-    parts_begun = f"if({LABEL} = 1, {late}, {on_time})"
-    part = _parts_reached(ordered.withColumn("band", band), order, parts_begun)
-    split = f"if({LABEL} IN (0, 1), if({FOLD} IS NULL, '{TEST}', '{TRAIN}'), '{UNLABELLED}')"
-    placed = rows.withColumn(FOLD, F.expr(f"nullif({part}, 0) - 1"))
-    return placed.withColumn(SPLIT, F.expr(split)).select(*rows.columns, SPLIT, FOLD)
+    ranks = _ClassRanks(ordered.withColumn("band", band), order)
+    log_classes(ranks.sizes, ranks.unlabelled)
+    starts = [
+        [quota + start for start in _fold_starts(size - quota, folds)]
+        for size, quota in zip(ranks.sizes, holdout_quotas(ranks.sizes, test_share), strict=True)
+    ]
+    reached = ranks.reached(starts)
+    split = f"if({LABEL} IN (0, 1), if({reached[0]}, '{TRAIN}', '{TEST}'), '{UNLABELLED}')"
+    fold = F.when(has_label(), _last_reached(reached))
+    return rows.withColumns({SPLIT: F.expr(split), FOLD: fold})
 
 
 def with_stable_holdout(
@@ -80,29 +93,67 @@ def holdout_quotas(sizes: ClassSizes, test_share: float) -> ClassSizes:
 
 
 def _in_order(rows: DataFrame, order: str) -> DataFrame:
-    return labelled(rows).selectExpr(LABEL, f"{order} AS value", "1 AS weight")
+    require_columns(rows, [ROW_ID, LABEL])
+    label = f"if({LABEL} IN (0, 1), int({LABEL}), {_NO_CLASS}) AS label"
+    return rows.selectExpr(label, f"{order} AS value")
 
 
 def _fold_starts(size: int, folds: int) -> list[int]:
     return [math.ceil(Fraction(fold * size, folds)) for fold in range(folds)]
 
 
-def _ranks_covered(ranks: Sequence[int]) -> str:
-    return " + ".join(f"int(start <= {rank} AND {rank} < stop)" for rank in ranks)
+def _last_reached(conditions: Sequence[str]) -> Column:
+    cases = [f"WHEN {condition} THEN {index}" for index, condition in enumerate(conditions)]
+    return F.expr(f"CASE {' '.join(reversed(cases))} END")
 
 
-def _parts_reached(banded: DataFrame, order: str, parts_begun: str) -> str:
-    """SQL for the number of its class's parts that have begun at or before a row.
+class _ClassRanks:
+    """Finds the rows at given ranks of each class, from the sizes of the bands of their order.
 
-    ``parts_begun`` counts the parts that begin within a span of ranks. At most one row per class
-    and part is collected.
+    Only those sizes are collected, and only the few bands that hold a wanted rank are sorted.
     """
-    firsts = values_at_ranks(banded, [LABEL], F.expr(f"{parts_begun} > 0"))
-    reached = [
-        f"if({LABEL} = {label} AND {order} >= {first}, {begun}, 0)"
-        for label, first, begun in firsts.selectExpr(LABEL, "value", parts_begun).collect()
-    ]
-    return " + ".join(["0", *sorted(reached)])
+
+    def __init__(self, banded: DataFrame, order: str) -> None:
+        self.banded, self.order = banded, order
+        self.bands, self.starts = defaultdict(list), defaultdict(lambda: [0])
+        for label, band, size in sorted(banded.groupBy("label", "band").count().collect()):
+            self.bands[label].append(band)
+            self.starts[label].append(self.starts[label][-1] + size)
+        self.sizes = ClassSizes(self.starts[0][-1], self.starts[1][-1])
+        self.unlabelled = self.starts[_NO_CLASS][-1]
+
+    def reached(self, ranks_by_label: Sequence[Sequence[int]]) -> list[str]:
+        """For each pair of ranks, one per class and from 0: SQL for a row being at or past it."""
+        places = {
+            (label, rank): self._place(label, rank)
+            for label, ranks in enumerate(ranks_by_label)
+            for rank in ranks
+            if rank < self.sizes[label]
+        }
+        values = self._values_at([*places.values()]) if places else {}
+
+        def value(label: int, rank: int) -> str:
+            return f"{values[places[label, rank]]}L" if (label, rank) in places else "NULL"
+
+        return [
+            f"{self.order} >= if({LABEL} = 1, {value(1, late)}, {value(0, on_time)})"
+            for on_time, late in zip(*ranks_by_label, strict=True)
+        ]
+
+    def _place(self, label: int, rank: int) -> tuple[int, int, int]:
+        """A rank as its class, its band, and its row number within that band."""
+        index = bisect_right(self.starts[label], rank) - 1
+        return label, self.bands[label][index], rank - self.starts[label][index] + 1
+
+    def _values_at(self, places: Sequence[tuple[int, int, int]]) -> dict[tuple, int]:
+        number = "row_number() OVER (PARTITION BY label, band ORDER BY value) AS number"
+        wanted = ("(label = {} AND band = {} AND number = {})".format(*place) for place in places)
+        found = (
+            self.banded.where(F.col("band").isin({band for _, band, _ in places}))
+            .selectExpr("label", "band", number, "value")
+            .where(" OR ".join(wanted))
+        )
+        return {tuple(place): value for *place, value in found.collect()}
 
 
 def _check_folds(folds: int) -> None:

@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.columns import FOLD, LABEL, NO_FOLD, FeatureKinds
 from latecast.functions.values import as_category, as_number, name_at, significant
-from latecast.operators.ordering import quantile_cuts, values_at_ranks, with_band, with_rank
-from latecast.session import is_small, local_frame
+from latecast.operators.balance import ClassSizes
+from latecast.operators.ordering import values_at_ranks, with_rank
+from latecast.session import small_table_bytes
 from latecast.sources.storage import checkpoint
 
+BYTES_PER_ENTRY = 64
+
 _FIT = [FOLD, "position"]
 
 
@@ -31,37 +33,43 @@ class ValueCounts:
     """Per ``fold``, feature ``position`` and ``value`` or ``category``: class sizes ``n0``, ``n1``.
 
     Positions follow the slot order of ``kinds``. Missing numbers are counted under a null value.
+    ``is_small`` is measured, not estimated: even a huge input may have few distinct values.
     """
 
     table: DataFrame
     kinds: FeatureKinds
+    class_sizes: dict[int, ClassSizes]
+    is_small: bool
 
     @classmethod
     def of(
         cls, rows: DataFrame, kinds: FeatureKinds, left_out: Sequence[int] = (NO_FOLD,)
     ) -> ValueCounts:
         """Count prepared, labelled rows, once for each fold in ``left_out``."""
+        spark = rows.sparkSession
         # Empty counts make sure that a numeric feature is reported even if there are no rows.
-        nothing = [(fold, index, 0, 0) for fold in left_out for index in range(len(kinds.numeric))]
-        parts = [
-            local_frame(
-                rows.sparkSession,
-                [(*row, None, None) for row in nothing],
-                f"{FOLD} int, position int, n0 bigint, n1 bigint, value double, category string",
-            )
-        ]
-        if kinds.numeric:
-            parts.append(_count(rows, [*map(as_number, kinds.numeric)], "value", 0, left_out))
-        if kinds.categorical:
-            categories = [*map(as_category, kinds.categorical)]
-            parts.append(_count(rows, categories, "category", len(kinds.numeric), left_out))
-        table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return cls(checkpoint(table), kinds)
-
-    def class_sizes(self) -> DataFrame:
-        """Per fold, the rows of each class. Every feature counts them all; the first is asked."""
-        per_fold = self.table.where("position = 0").groupBy(FOLD)
-        return per_fold.agg(F.expr("sum(n0) AS n0"), F.expr("sum(n1) AS n1"))
+        table = spark.range(len(kinds.numeric), numPartitions=1).selectExpr(
+            f"explode(array({', '.join(map(str, left_out))})) AS {FOLD}",
+            *("int(id) AS position", "double(NULL) AS value", "string(NULL) AS category"),
+            *("0L AS n0", "0L AS n1"),
+        )
+        for name, values, first in (
+            ("value", [*map(as_number, kinds.numeric)], 0),
+            ("category", [*map(as_category, kinds.categorical)], len(kinds.numeric)),
+        ):
+            if values:
+                counted = _count(rows, values, name, first, left_out)
+                table = table.unionByName(counted, allowMissingColumns=True)
+        table = checkpoint(table)
+
+        # Every feature counts all rows of a fit, so the first gives the class sizes.
+        sizes = (f"struct({_class_size(fold, 0)}, {_class_size(fold, 1)})" for fold in left_out)
+        size_in_bytes = f"sum({BYTES_PER_ENTRY} + coalesce(octet_length(category), 0))"
+        [(size, *classes)] = table.selectExpr(size_in_bytes, *sizes).collect()
+        is_small = (size or 0) <= small_table_bytes(spark)
+        class_sizes = {fold: ClassSizes(*pair) for fold, pair in zip(left_out, classes)}
+        # In one partition a small table is grouped and sorted without any further shuffle.
+        return cls(table.coalesce(1) if is_small else table, kinds, class_sizes, is_small)
 
     def categories(self) -> DataFrame:
         """One row per fold and category, even where only the left-out fold has the category."""
@@ -88,10 +96,12 @@ class ValueCounts:
         Numeric slots also have the columns of ``numeric_statistics``. ``trip_count`` counts the
         rows that have the number or the category, and ``n0`` and ``n1`` all rows of the fit.
         """
+        by_fold = (f"{fold}, array({n0}L, {n1}L)" for fold, (n0, n1) in self.class_sizes.items())
+        sizes = f"map({', '.join(by_fold)})[{FOLD}]"
         indicators = (
             self.categories()
             .withColumnsRenamed({"n0": "sum0", "n1": "sum1"})
-            .join(F.broadcast(self.class_sizes()), FOLD)
+            .selectExpr("*", f"{sizes}[0] AS n0", f"{sizes}[1] AS n1")
             .selectExpr(
                 "*",
                 "sum0 + sum1 AS trip_count",
@@ -110,22 +120,18 @@ class ValueCounts:
         The bins are as equally full as ties allow, so there may be fewer of them.
         """
         closes_bin = F.expr(f"({bins} * stop) DIV total > ({bins} * start) DIV total")
-        edges = values_at_ranks(self._banded_values, _FIT, closes_bin)
-        return edges.where("stop < total").select(*_FIT, "value")
+        return self._values_at_ranks(closes_bin).where("stop < total").select(*_FIT, "value")
 
-    @cached_property
-    def _banded_values(self) -> DataFrame:
-        values = self.table.where("value IS NOT NULL AND n0 + n1 > 0")
-        values = values.selectExpr(*_FIT, "value", "n0 + n1 AS weight")
-        if is_small(values):
-            return values.withColumn("band", F.expr("int(sign(value))"))
-        return with_band(values, "value", quantile_cuts(values, "value"))
+    def _values_at_ranks(self, wanted: Column) -> DataFrame:
+        present = self.table.where("value IS NOT NULL AND n0 + n1 > 0")
+        values = present.selectExpr(*_FIT, "value", "n0 + n1 AS weight")
+        return values_at_ranks(values, _FIT, wanted, self.is_small)
 
     def _numeric_moments(self) -> DataFrame:
         """Sums are taken around the median, which is close enough to the mean to lose no digits."""
         middle = F.expr("2 * start <= total AND total <= 2 * stop")
         medians = (
-            values_at_ranks(self._banded_values, _FIT, middle)
+            self._values_at_ranks(middle)
             .groupBy(*_FIT)
             .agg(F.expr("min(value) / 2 + max(value) / 2 AS median"))
         )
@@ -181,6 +187,10 @@ def _count(
     )
 
 
+def _class_size(fold: int, label: int) -> str:
+    return f"coalesce(sum(n{label}) FILTER (WHERE {FOLD} = {fold} AND position = 0), 0)"
+
+
 def _with_spread(moments: DataFrame) -> DataFrame:
     """Add ``variance`` and ``f_score`` to each class's size, sum and sum of squares."""
     n = "double(n0 + n1)"

@@ -47,8 +47,9 @@ WITH fitted AS {rows}, numbers AS (
            share * (1 - share)
     FROM slots
     JOIN (SELECT fit, delayed, count(*) AS n FROM fitted GROUP BY ALL) USING (fit)
-    LEFT JOIN (SELECT fit, delayed, feature, category, count(*) AS ones FROM categories GROUP BY ALL)
-        USING (fit, delayed, feature, category)
+    LEFT JOIN (
+        SELECT fit, delayed, feature, category, count(*) AS ones FROM categories GROUP BY ALL
+    ) USING (fit, delayed, feature, category)
     WHERE category IS NOT NULL
 ), anova AS (
     SELECT fit, slot_name, feature, slot_index,

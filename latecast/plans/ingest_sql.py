@@ -35,7 +35,8 @@ def _typed(name: str, data_type: str) -> str:
     field = f"fields[list_position(header, '{name}')]"
     if data_type == "string":
         return f"nullif({field}, '') AS {name}"
-    return f"(CASE WHEN regexp_full_match({field}, '{_DECIMAL}') THEN {field} END)::{data_type} {name}"
+    number = f"CASE WHEN regexp_full_match({field}, '{_DECIMAL}') THEN {field} END"
+    return f"({number})::{data_type} AS {name}"
 
 
 INGESTED_TRIPS = f"""{_LINES}

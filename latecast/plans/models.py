@@ -8,21 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.columns import (
-    FEATURES,
-    FOLD,
-    LABEL,
-    MESSAGE_ID,
-    ROW_ID,
-    SEED,
-    SPLIT,
-    TRIP_ID,
-)
+from latecast.columns import FEATURES, FOLD, LABEL, MESSAGE_ID, ROW_ID, SEED, SPLIT, TRIP_ID
 from latecast.functions.confusion import ROW_COUNT, count_metrics
 from latecast.models import families
 from latecast.models.delay_model import DelayModel
 from latecast.models.design import Fit, ModelSettings
-from latecast.models.evaluation import learning_curve
+from latecast.models.evaluation import log_loss, measure
 from latecast.models.fitting import fit_models
 from latecast.models.training_data import baseline_draw, training_data
 from latecast.operators.balance import count_classes, majority_of_other_folds
@@ -126,7 +117,16 @@ def boosting_rounds_curve(
         settings = (families.GRADIENT_BOOSTING.settings(trees=size, **shape) for size in sizes)
         models = fit_models(data, [Fit(data.design(), each) for each in settings])
         holdout = data.coder.lay_out(rows.where(F.col(SPLIT) == TEST), data.blocks.partitions)
-    return learning_curve(data.coded, holdout, models, data.row_count)
+    listed = local_frame(spark, enumerate(dict.fromkeys(sizes)), "model int, rounds int")
+    return (
+        listed.join(log_loss(data.blocks, models).toDF("model", "train_log_loss"), "model", "left")
+        .join(log_loss(holdout, models).toDF("model", "test_log_loss"), "model", "left")
+        .join(measure(holdout, models, data.row_count), "model", "left")
+        .selectExpr(
+            *("rounds", "train_log_loss", "test_log_loss", "roc_auc AS test_roc_auc"),
+            f"coalesce({ROW_COUNT}, 0) AS test_rows",
+        )
+    )
 
 
 def logistic_coefficients(

@@ -5,9 +5,8 @@ from latecast.plans.shared_sql import FOLDED, SEVEN_METRICS, metrics
 _MAJORITY_PREDICTIONS = f"""(
     SELECT fold, delayed AS label, majority, majority AS predicted, majority::DOUBLE AS score
     FROM (
-        SELECT *, (sum(2 * delayed - 1) OVER () > sum(2 * delayed - 1) OVER (PARTITION BY fold))::INT
-                      AS majority
-        FROM {FOLDED}
+        SELECT *, (sum(vote) OVER () > sum(vote) OVER (PARTITION BY fold))::INT AS majority
+        FROM (SELECT *, 2 * delayed - 1 AS vote FROM {FOLDED})
     )
 )"""
 

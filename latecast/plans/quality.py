@@ -74,7 +74,8 @@ def holdout_metrics_by_route(
     spark: SparkSession, data_dir: str, condition: str = "route_id"
 ) -> DataFrame:
     """Each model's metrics per route, or per value of any other column of the trips."""
-    sliced = holdout_predictions(spark, data_dir).by(read_table(spark, data_dir, "trips"), condition)
+    trips = read_table(spark, data_dir, "trips")
+    sliced = holdout_predictions(spark, data_dir).by(trips, condition)
     return sliced.metrics().selectExpr(*sliced.keys, f"{ROW_COUNT} AS trip_count", *METRICS)
 
 

@@ -40,7 +40,7 @@ def update_table(totals: DataFrame, folder: str, keys: Sequence[str]) -> DataFra
 
 
 def for_each_batch(rows: DataFrame, folder: str, write: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch and its number to ``write``, which must tolerate seeing the last one again."""
+    """Hand each batch and its number to ``write``, which may see the last one again."""
     _catch_up(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write), folder)
 
 

@@ -87,7 +87,7 @@ class Blocks:
         parts, cells = self.partitions, sum(measure.cells for measure in measures)
         while parts > 1 and parts * cells > CELLS_COLLECTED:
             neighbours = sums.groupBy("measure", (sums.part / FAN_IN).cast("int"))
-            sums = neighbours.applyInArrow(partial(_merge_parts, FAN_IN), _SUMS_SCHEMA)
+            sums = neighbours.applyInArrow(_merge_parts, _SUMS_SCHEMA)
             parts = -(-parts // FAN_IN)
         totals = [np.zeros(measure.cells) for measure in measures]
         # Adding in the order of the partitions makes the rounding the same in every run.
@@ -157,10 +157,10 @@ def _measure_blocks(
     yield from _sums_table(range(len(totals)), part, totals).to_batches()
 
 
-def _merge_parts(fan_in: int, parts: pa.Table) -> pa.Table:
+def _merge_parts(parts: pa.Table) -> pa.Table:
     rows = parts.sort_by("part").to_pylist()
     total = sum(np.frombuffer(row["sums"]) for row in rows)
-    return _sums_table([rows[0]["measure"]], rows[0]["part"] // fan_in, [total])
+    return _sums_table([rows[0]["measure"]], rows[0]["part"] // FAN_IN, [total])
 
 
 def _sums_table(measures: Sequence[int], part: int, totals: Sequence[np.ndarray]) -> pa.Table:

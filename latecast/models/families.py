@@ -27,9 +27,10 @@ class Family:
     choices: Mapping[str, Sequence] = field(default_factory=dict)
 
     def settings(self, **values: float | None) -> ModelSettings:
-        """One model of this family. Only ``max_depth`` may be left out, and is then unlimited."""
+        """One model of this family. A setting that can be unlimited may be left out."""
         given = {name for name, value in values.items() if value is not None}
-        if not set(self.choices) - {"max_depth"} <= given <= set(self.choices):
+        required = {name for name, choices in self.choices.items() if None not in choices}
+        if not required <= given <= set(self.choices):
             raise ValueError(f"{self.name} takes {list(self.choices)}, not {sorted(given)}")
         return ModelSettings(self.name, **values)
 

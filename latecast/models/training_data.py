@@ -128,16 +128,20 @@ class TrainingData:
         return self._requested[fold, positions, best]
 
     def bin_edges(self, design: Design) -> list[np.ndarray]:
-        """For each numeric slot of a design, the values that cut it into at most ``BINS`` bins."""
+        """For each numeric slot of a design, the values that cut it into at most ``BINS`` bins.
+
+        They are quantiles of the present values, and the median that fills the missing ones.
+        """
+        quantiles = (self._raw_edges[design.fold, column] for column in design.columns)
         return [
-            design.standardised(np.array(self._raw_edges[design.fold, column], float), slot)
-            for slot, column in enumerate(design.columns[: design.numeric])
+            design.standardised(np.union1d(edges, [median]), slot)
+            for slot, (median, edges) in enumerate(zip(design.median, quantiles))
         ]
 
     @cached_property
     def _raw_edges(self) -> dict[tuple[int, int], list[float]]:
         edges = defaultdict(list)
-        for fold, column, value in sorted(self.counts.bin_edges(BINS).collect()):
+        for fold, column, value in sorted(self.counts.bin_edges(BINS - 1).collect()):
             edges[fold, column].append(value)
         return edges
 

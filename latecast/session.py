@@ -19,17 +19,20 @@ Result = TypeVar("Result")
 SMALL_TABLE_SETTING = "spark.latecast.smallTableBytes"
 SMALL_TABLE_BYTES = 8 * 2**20
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Boosting checkpoints its margins again and again, and needs only the latest.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A search repeats more than the default hundred generated classes, which would be recompiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(app_name: str = "latecast") -> SparkSession:
-    """A session with the settings the jobs count on; sizing is left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """A session with ``SESSION_SETTINGS``; sizing is left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def small_table_bytes(spark: SparkSession) -> int:

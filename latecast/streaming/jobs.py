@@ -63,7 +63,8 @@ def stream_latest_trip_scores(
     model = DelayModel.load(spark, model_dir)
 
     def scored(messages: DataFrame) -> DataFrame:
-        scores = model.score(messages.where(F.isnotnull(TRIP_ID)), MESSAGE_ID)
+        about_a_trip = prepare(messages.where(F.isnotnull(TRIP_ID)), keep=[TRIP_ID])
+        scores = model.score(about_a_trip, MESSAGE_ID)
         return scores.select(TRIP_ID, MESSAGE_ID, "issued_at", "score", "predicted")
 
     def table(name: str, like: DataFrame, key: str) -> KeyedTable:

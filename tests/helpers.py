@@ -112,3 +112,13 @@ def pairwise_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     late, on_time = scores[labels == 1][:, None], scores[labels == 0]
     return ((late > on_time).sum() + (late == on_time).sum() / 2) / (late.size * on_time.size)
+
+
+def frame(spark, table: str, rows: list[dict]):
+    """Rows of one of the input tables as a DataFrame."""
+    return spark.createDataFrame(arrow_table(table, rows))
+
+
+def column(rows, name: str, order: str = "row_id") -> np.ndarray:
+    """One column of a DataFrame, in the order of another."""
+    return rows.toArrow().sort_by(order)[name].to_numpy()

@@ -30,9 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 Item = TypeVar("Item")
 
 BATCHES_PER_BLOCK = 4
-# The numbers that one task may return, and that all tasks together may return without a shuffle.
+# The numbers that one task may return, and that all tasks together may. Beyond that, or with more
+# partitions, the sums of neighbouring partitions are first merged on the executors.
 CELLS_PER_PASS = 2**22
 CELLS_COLLECTED = 2**25
+PARTS_COLLECTED = 1024
 FAN_IN = 32
 
 _SUMS_SCHEMA = StructType().add("measure", "integer").add("part", "integer").add("sums", "binary")
@@ -85,7 +87,7 @@ class Blocks:
     def _sum_in_one_pass(self, measures: Sequence[Measure]) -> list[np.ndarray]:
         sums = self.table.mapInArrow(partial(_measure_blocks, measures), _SUMS_SCHEMA)
         parts, cells = self.partitions, sum(measure.cells for measure in measures)
-        while parts > 1 and parts * cells > CELLS_COLLECTED:
+        while parts > max(1, min(PARTS_COLLECTED, CELLS_COLLECTED // cells)):
             neighbours = sums.groupBy("measure", (sums.part / FAN_IN).cast("int"))
             sums = neighbours.applyInArrow(_merge_parts, _SUMS_SCHEMA)
             parts = -(-parts // FAN_IN)

@@ -151,7 +151,7 @@ class DelayModel:
         }
         with VersionedFolder(spark, path).new_version() as version:
             writes = [
-                lambda: self.slots().write.parquet(f"{version}/slots"),
+                lambda: self.slots().coalesce(1).write.parquet(f"{version}/slots"),
                 lambda: self._write_parameters(f"{version}/parameters"),
             ]
             run_together(spark, writes)

@@ -2,7 +2,8 @@
 
 A search makes hundreds of predictions per trip. They are therefore not shuffled as rows. Each task
 counts the classes per distinct score, and sends one packed array per model and band of scores.
-The bands are summed up side by side and then combined like those of any other ROC AUC.
+The bands are summed up side by side and then combined like those of any other ROC AUC. Only where
+there would be too many bands for packing to pay, and for outside models, are predictions rows.
 
 A model scores the rows of the fold that it left out. Rows without a fold, such as the holdout,
 are scored by the models that left none out. Results number the models in the given order.
@@ -26,15 +27,16 @@ from latecast.models.blocks import Blocks
 from latecast.models.design import Block, Design, Fit
 from latecast.models.fitting import Model
 from latecast.models.spark_ml import labelled_vectors, with_score
-from latecast.operators.ordering import MAX_BANDS
 from latecast.operators.predictions import Predictions
 from latecast.operators.roc import area_from_bands
 
 # A trip is predicted late if its score is above this.
 THRESHOLD = 0.5
 SCORES_PER_BAND = 1_000_000
+MAX_PACKED_BANDS = 1000
 _LEAST_LIKELY = 1e-15
 
+_PREDICTION_SCHEMA = "model int, label int, predicted int, score double"
 _BAND_SCHEMA = "model int, band int, tn bigint, fp bigint, fn bigint, tp bigint, wins double"
 
 _ByDesign = Mapping[Design, Mapping[int, Model]]
@@ -48,20 +50,18 @@ def evaluate(blocks: Blocks, models: Mapping[Fit, Model], rows: int) -> dict[Fit
 
 def measure(blocks: Blocks, models: Mapping[Fit, Model], rows: int) -> DataFrame:
     """The confusion counts and metrics of each ``model``; the blocks hold about ``rows`` rows."""
-    parts = [
-        _measure_outside(blocks, number, fit.design, model)
+    own, bands = _by_design(models), math.ceil(rows / SCORES_PER_BAND)
+    packed = bands <= MAX_PACKED_BANDS
+    parts = [_measure_packed(blocks, own, bands)] if own and packed else []
+    as_rows = [
+        _outside_predictions(blocks, number, fit.design, model)
         for number, (fit, model) in enumerate(models.items())
         if isinstance(model, Transformer)
     ]
-    if own := _by_design(models):
-        cuts = _cuts(blocks, own, min(MAX_BANDS, math.ceil(rows / SCORES_PER_BAND)))
-        bands = (
-            blocks.to_rows(partial(_tally, own, cuts), "model int, band int, tallies binary")
-            .groupBy("model", "band")
-            .applyInArrow(_sum_up_band, f"{_BAND_SCHEMA}, unscored boolean")
-        )
-        areas = area_from_bands(bands.selectExpr("*", *CLASS_SIZES), ["model"], COUNTS)
-        parts.append(areas.select("model", *COUNTS, *count_metrics(), "roc_auc"))
+    if own and not packed:
+        as_rows.append(blocks.to_rows(partial(_prediction_rows, own), _PREDICTION_SCHEMA))
+    if as_rows:
+        parts.append(Predictions.of(reduce(DataFrame.union, as_rows), ["model"]).metrics())
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -79,9 +79,28 @@ def log_loss(blocks: Blocks, models: Mapping[Fit, Model]) -> DataFrame:
     return sums.groupBy("model").agg(F.expr("sum(loss) / sum(rows) AS log_loss"))
 
 
-def _measure_outside(blocks: Blocks, number: int, design: Design, model: Transformer) -> DataFrame:
+def _measure_packed(blocks: Blocks, models: _ByDesign, bands: int) -> DataFrame:
+    tally = partial(_tally, models, _cuts(blocks, models, bands))
+    summaries = (
+        blocks.to_rows(tally, "model int, band int, tallies binary")
+        .groupBy("model", "band")
+        .applyInArrow(_sum_up_band, f"{_BAND_SCHEMA}, unscored boolean")
+    )
+    areas = area_from_bands(summaries.selectExpr("*", *CLASS_SIZES), ["model"], COUNTS)
+    return areas.select("model", *COUNTS, *count_metrics(), "roc_auc")
+
+
+def _outside_predictions(
+    blocks: Blocks, number: int, design: Design, model: Transformer
+) -> DataFrame:
     scored = with_score(labelled_vectors(blocks, design.left_out_part), model)
-    return Predictions.of(scored.withColumn("model", F.lit(number)), ["model"]).metrics()
+    return scored.selectExpr(f"{number} AS model", "int(label) AS label", "predicted", "score")
+
+
+def _prediction_rows(models: _ByDesign, block: Block) -> Iterator[pa.RecordBatch]:
+    for number, labels, scores in _predictions(models, block):
+        whole = np.array([np.full(len(labels), number), labels, scores > THRESHOLD], np.int32)
+        yield pa.record_batch([*whole, scores], ["model", "label", "predicted", "score"])
 
 
 def _by_design(models: Mapping[Fit, Model]) -> _ByDesign:

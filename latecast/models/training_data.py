@@ -27,6 +27,7 @@ from latecast.session import cached, run_together
 MAX_SLOTS = 2**22
 
 ROWS_PER_PARTITION = 250_000
+MAX_PARTITIONS = 2**17
 # Smaller tables are still spread over some partitions, as long as each gets enough rows.
 MIN_PARTITIONS = 8
 MIN_ROWS_PER_PARTITION = 8000
@@ -177,7 +178,7 @@ def training_data(
 
 def _partition_count(rows: int) -> int:
     at_least = min(MIN_PARTITIONS, math.ceil(rows / MIN_ROWS_PER_PARTITION))
-    return max(2, at_least, math.ceil(rows / ROWS_PER_PARTITION))
+    return min(MAX_PARTITIONS, max(2, at_least, math.ceil(rows / ROWS_PER_PARTITION)))
 
 
 def _varying_slots(counts: ValueCounts) -> pd.DataFrame:

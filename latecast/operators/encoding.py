@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from latecast.columns import FOLD, MESSAGE_ID, NO_FOLD, TRIP_ID
 from latecast.functions.values import array_literal, as_category, as_number, name_at, quoted
 from latecast.operators.ordering import number_rows
-from latecast.operators.prepare import distinct_messages
 from latecast.operators.statistics import BYTES_PER_ENTRY, ValueCounts
 from latecast.session import local_frame, small_table_bytes
 
@@ -115,13 +114,15 @@ def _join_codes(rows: DataFrame, entries: DataFrame, text: str, key: str, code:
     """
     frequent = entries.orderBy(F.desc("trip_count"), "code").limit(FREQUENT_CATEGORIES)
     frequent = frequent.selectExpr(f"category AS {text}", "code AS _frequent")
-    rare = entries.selectExpr(f"category AS {text}", "0L AS _salt", "code AS _rare")
+    rare = entries.selectExpr("concat('category ', category) AS _sought", "code AS _rare")
+    scattered = f"concat('row ', {quoted(key)})"
+    sought = F.expr(f"if(_frequent IS NULL, concat('category ', {text}), {scattered})")
     return (
         rows.join(F.broadcast(frequent), text, "left")
-        .withColumn("_salt", F.when(F.isnull("_frequent"), 0).otherwise(F.xxhash64(key)))
-        .join(rare.hint("merge"), [text, "_salt"], "left")
+        .withColumn("_sought", sought)
+        .join(rare.hint("merge"), "_sought", "left")
         .withColumn(code, F.coalesce("_frequent", "_rare"))
-        .drop("_frequent", "_rare", "_salt")
+        .drop("_frequent", "_rare", "_sought")
     )
 
 
@@ -175,26 +176,18 @@ def slot_table(counts: ValueCounts) -> DataFrame:
 
 
 def unseen_categories(
-    forecasts: DataFrame, training: DataFrame, features: Sequence[str]
+    forecasts: DataFrame, vocabulary: Vocabulary, features: Sequence[str]
 ) -> DataFrame:
-    """The categories in forecasts that no training row has, and how many forecasts have them."""
-    slot = ["position", "category"]
-    values = F.posexplode(F.array(*map(as_category, features))).alias(*slot)
-    messages = distinct_messages(forecasts, [TRIP_ID, *features])
-    seen = training.select(values).distinct().withColumn("seen", F.lit(True))
-    all_messages = forecasts.agg(F.count_distinct(MESSAGE_ID)).scalar()
-    # Spark may move an anti join below the aggregate, where frequent categories are still hot.
-    return (
-        messages.select(TRIP_ID, values)
-        .groupBy(*slot)
+    """The categories in forecasts that the vocabulary lacks, and how many messages have them."""
+    coded, codes = vocabulary.look_up(forecasts, features, MESSAGE_ID)
+    if_unseen = [F.when(code.isNull(), as_category(name)) for name, code in zip(features, codes)]
+    values = F.posexplode(F.array(*if_unseen)).alias("position", "category")
+    unseen = (
+        coded.select(MESSAGE_ID, TRIP_ID, values)
+        .where("category IS NOT NULL")
+        .distinct()
+        .groupBy(name_at(features, "position").alias("feature"), "category")
         .agg(F.count("*").alias("message_count"), F.count_distinct(TRIP_ID).alias("trip_count"))
-        .join(seen, slot, "left")
-        .where("seen IS NULL")
-        .select(
-            name_at(features, "position").alias("feature"),
-            "category",
-            "message_count",
-            "trip_count",
-            (F.col("message_count") / all_messages).alias("share"),
-        )
     )
+    all_messages = forecasts.agg(F.count_distinct(MESSAGE_ID)).scalar()
+    return unseen.withColumn("share", F.col("message_count") / all_messages)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.columns import LABEL, FeatureKinds
+from latecast.columns import FeatureKinds
 from latecast.functions.values import UNKNOWN, as_category, as_number, name_at, quoted
 from latecast.operators import roc
 from latecast.operators.prepare import ATTENDANCE, EVENT_TYPE, is_no_event
+from latecast.operators.statistics import ValueCounts
 from latecast.session import local_frame
 
 # Ranks are off by at most one part in this many.
@@ -43,10 +45,13 @@ def attendance_repairs(trips: DataFrame) -> DataFrame:
 
 def single_column_auc(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How well each numeric column alone ranks the label, over the rows where it is present."""
-    values = F.posexplode(F.array(*map(as_number, columns))).alias("position", "score")
-    scored = rows.select(F.col(LABEL).alias("label"), values).where("score IS NOT NULL")
+    counts = ValueCounts.of(rows, FeatureKinds(numeric=tuple(columns)))
+    tallies = counts.table.where("value IS NOT NULL").selectExpr(
+        "position", "value AS score", "n1 AS positives", "n0 AS negatives"
+    )
+    areas = roc.area_from_tallies(roc.with_score_band(tallies, tallies), ["position"])
     names = local_frame(rows.sparkSession, enumerate(columns), "position int, column_name string")
-    return names.join(roc.roc_auc(scored, ["position"]), "position", "left").selectExpr(
+    return names.join(areas, "position", "left").selectExpr(
         "column_name",
         "coalesce(positives, 0) AS delayed_rows",
         "coalesce(negatives, 0) AS on_time_rows",
@@ -85,7 +90,7 @@ def estimate_slot_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def encoding_widths(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per feature set: its features by kind, the slots they need, and the cells to be filled."""
     kinds = {name: FeatureKinds.of(rows, features) for name, features in feature_sets.items()}
-    every = FeatureKinds.of(rows, list(dict.fromkeys(sum(map(list, feature_sets.values()), []))))
+    every = FeatureKinds.of(rows, list(dict.fromkeys(chain(*feature_sets.values()))))
     # Which number a cell holds does not matter here, only whether it holds one.
     cells = [
         *(F.when(as_number(name).isNotNull(), "") for name in every.numeric),

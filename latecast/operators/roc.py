@@ -20,6 +20,8 @@ from latecast.sources.storage import checkpoint
 
 HISTOGRAM_BANDS = 2048
 HISTOGRAM_TOLERANCE = 0.005
+# The keys of this many groups may be broadcast to pick their rows; beyond it all groups are redone.
+MAX_ROUGH_GROUPS = 100_000
 
 # Pairs are counted in doubles: in a large group there are more of them than a bigint holds.
 _PAIRS = "(double(positives) * negatives)"
@@ -103,10 +105,14 @@ def estimate_roc_auc(
         )
     )
     good = estimates.where("NOT too_rough").drop("too_rough")
-    rough = estimates.where("too_rough")
-    if rough.isEmpty():
+    rough = estimates.where("too_rough").select(*keys)
+    rough_groups = rough.count()
+    if rough_groups == 0:
         return good
-    return good.unionByName(roc_auc(rows.join(rough, list(keys), "semi"), keys, scored))
+    if rough_groups > MAX_ROUGH_GROUPS:
+        return roc_auc(rows, keys, scored)
+    their_rows = rows.join(F.broadcast(rough), list(keys), "semi")
+    return good.unionByName(roc_auc(their_rows, keys, scored))
 
 
 def _combine(

@@ -48,10 +48,12 @@ class ValueCounts:
         """Count prepared, labelled rows, once for each fold in ``left_out``."""
         spark = rows.sparkSession
         # Empty counts make sure that a numeric feature is reported even if there are no rows.
+        nothing = ", ".join(f"struct({fold} AS {FOLD}, 0L AS n0, 0L AS n1)" for fold in left_out)
         table = spark.range(len(kinds.numeric), numPartitions=1).selectExpr(
-            f"explode(array({', '.join(map(str, left_out))})) AS {FOLD}",
-            *("int(id) AS position", "double(NULL) AS value", "string(NULL) AS category"),
-            *("0L AS n0", "0L AS n1"),
+            "int(id) AS position",
+            "double(NULL) AS value",
+            "string(NULL) AS category",
+            f"array({nothing}) AS fits",
         )
         for name, values, first in (
             ("value", [*map(as_number, kinds.numeric)], 0),
@@ -60,7 +62,7 @@ class ValueCounts:
             if values:
                 counted = _count(rows, values, name, first, left_out)
                 table = table.unionByName(counted, allowMissingColumns=True)
-        table = checkpoint(table)
+        table = checkpoint(table).selectExpr("position", "value", "category", "inline(fits)")
 
         # Every feature counts all rows of a fit, so the first gives the class sizes.
         sizes = (f"struct({_class_size(fold, 0)}, {_class_size(fold, 1)})" for fold in left_out)
@@ -183,7 +185,7 @@ def _count(
         rows.select(*carried, F.posexplode(F.array(*values)).alias("position", name))
         .groupBy("position", name)
         .agg(F.expr(f"array({', '.join(map(class_sizes, left_out))}) AS fits"))
-        .selectExpr(f"position + {first} AS position", name, "inline(fits)")
+        .selectExpr(f"position + {first} AS position", name, "fits")
     )
 
 

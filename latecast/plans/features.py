@@ -82,9 +82,9 @@ def encode_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in pending forecasts that training never saw, and models silently ignore."""
-    rows = read_training_rows(spark, data_dir)
+    counts = _count_categories(read_training_rows(spark, data_dir))
     forecasts = read_table(spark, data_dir, "pending_trips")
-    return encoding.unseen_categories(forecasts, rows, FeatureKinds.of(rows).categorical)
+    return encoding.unseen_categories(forecasts, Vocabulary.fit(counts), counts.kinds.categorical)
 
 
 def preprocessing_summary(

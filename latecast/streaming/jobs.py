@@ -25,6 +25,7 @@ from latecast.sources.outputs import VersionedFolder
 from latecast.sources.storage import output_folder
 from latecast.sources.tables import read_table, stream_table
 from latecast.streaming import sinks
+from latecast.streaming.copies import without_nearby_copies
 
 
 def stream_csv_ingest(
@@ -41,7 +42,8 @@ def stream_prepare_pending_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Prepare forecasts as they arrive, passing each message on once."""
-    messages = prepare(stream_table(spark, data_dir, "pending_trips")).dropDuplicates([MESSAGE_ID])
+    forecasts = without_nearby_copies(prepare(stream_table(spark, data_dir, "pending_trips")))
+    messages = forecasts.dropDuplicates([MESSAGE_ID])
     return sinks.append_to_table(messages, output_folder(spark, output_dir, "prepared_forecasts"))
 
 
@@ -94,9 +96,9 @@ def stream_holdout_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, floor: float = QUALITY_FLOOR
 ) -> DataFrame:
     """Keep each model's counts, metrics and warnings current while its predictions arrive."""
-    log = stream_table(spark, data_dir, "holdout_predictions")
+    log = without_nearby_copies(stream_table(spark, data_dir, "holdout_predictions").drop("score"))
     quality = (
-        Predictions.from_log(log.drop("score"), MODEL)
+        Predictions.from_log(log, MODEL)
         .counts()
         .select("*", *count_metrics(), F.expr(f"{PREDICTS_ONE_CLASS} AS single_class_prediction"))
         .withColumn("f1_below_floor", is_below("f1", floor))
@@ -109,6 +111,7 @@ def stream_resource_windows(
 ) -> DataFrame:
     """Keep the processor and memory load of every run, minute by minute."""
     minute = F.date_trunc("minute", "sampled_at").alias("window_start")
-    load = machine_load(stream_table(spark, data_dir, "resource_samples"), "run_id", minute)
+    samples = without_nearby_copies(stream_table(spark, data_dir, "resource_samples"))
+    load = machine_load(samples, "run_id", minute)
     folder = output_folder(spark, output_dir, "resource_windows")
     return sinks.update_table(load, folder, ["run_id", "window_start"])

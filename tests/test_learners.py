@@ -17,8 +17,9 @@ TRIPS = [
 ]
 X, Y = by_hand.matrix(TRIPS, TRIPS), by_hand.labels(TRIPS)
 WEIGHTS = by_hand.balanced_weights(Y)
-# The same rows with every slot as a number, so that models can be applied without Spark.
-DENSE = SlotMatrix(X.T.copy(), X.shape[1], np.arange(X.shape[1]))
+# The same rows with every slot as a number, so that models can be applied without Spark. A bin edge
+# is one of the values, and this encoding's last digits must not lift that value above it.
+DENSE = SlotMatrix(X.T.copy() - 1e-12, X.shape[1], np.arange(X.shape[1]))
 
 ONE_OF_EACH = [
     families.LOGISTIC.settings(c=1.0),
@@ -156,8 +157,9 @@ def test_models_too_large_to_hold_together_come_in_batches(data, monkeypatch):
     assert [list(batch) for batch in fit_in_batches(data, fits)] == [fits[:1], fits[1:]]
 
 
-@pytest.mark.parametrize("scores_per_band", [10, 10_000])
+@pytest.mark.parametrize("scores_per_band", [1, 10, 10_000])
 def test_evaluation_is_exact_in_any_number_of_bands(data, monkeypatch, scores_per_band):
+    monkeypatch.setattr(evaluation, "MAX_PACKED_BANDS", 100)
     monkeypatch.setattr(evaluation, "SCORES_PER_BAND", scores_per_band)
     settings = [families.MOST_FREQUENT.settings(), ONE_OF_EACH[0], ONE_OF_EACH[2]]
     models = fit_models(data, [Fit(data.design(), each) for each in settings])

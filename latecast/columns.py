@@ -51,6 +51,18 @@ FEATURES = tuple(FEATURE_TYPES)
 CALENDAR_FEATURES = ("holiday", "peak_hour", "weekday")
 STATION_FEATURES = ("origin_station", "destination_station")
 
+PLANNED_TRIP_TYPES = {
+    TRIP_ID: "string",
+    **dict.fromkeys(RAW_TIME_COLUMNS, "string"),
+    **FEATURE_TYPES,
+}
+FINISHED_TRIP_TYPES = {**PLANNED_TRIP_TYPES, **dict.fromkeys(OUTCOME_COLUMNS, "int"), LABEL: "int"}
+# CSV writers put a decimal point into whole numbers at will, so every measure is read as a double.
+EXPORT_TYPES = {
+    name: "double" if data_type == "int" and name != LABEL else data_type
+    for name, data_type in FINISHED_TRIP_TYPES.items()
+}
+
 
 def _features_without(*left_out: str) -> tuple[str, ...]:
     return tuple(name for name in FEATURES if name not in left_out)

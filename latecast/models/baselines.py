@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from latecast.models.design import Fit, SlotMatrix
+from latecast.models.design import SlotMatrix
+from latecast.models.settings import Fit
 from latecast.models.training_data import TrainingData
 
 

@@ -19,8 +19,9 @@ from typing import NamedTuple
 import numpy as np
 
 from latecast.models.blocks import Measure
-from latecast.models.design import Block, Design, Fit, SlotMatrix
+from latecast.models.design import Block, Design, SlotMatrix
 from latecast.models.logistic import sigmoid
+from latecast.models.settings import Fit
 from latecast.models.training_data import BINS, TrainingData
 from latecast.models.trees import BoostedTrees, Tree
 from latecast.operators.balance import ClassSizes

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -17,10 +17,12 @@ from latecast.columns import FEATURES, ROW_ID, SEED, FeatureKinds, require_colum
 from latecast.functions.values import name_at, quoted
 from latecast.models.baselines import Baseline
 from latecast.models.blocks import as_block
-from latecast.models.design import Design, Fit, ModelSettings
+from latecast.models.design import Design
 from latecast.models.evaluation import THRESHOLD
 from latecast.models.fitting import Model, fit_models
+from latecast.models.grid import NO_SELECTION
 from latecast.models.logistic import Linear
+from latecast.models.settings import Fit, ModelSettings
 from latecast.models.spark_ml import as_vectors, with_score
 from latecast.models.training_data import NUMERIC_STATISTICS, Coder, design_of, training_data
 from latecast.models.trees import BoostedTrees, Forest
@@ -41,9 +43,8 @@ class DelayModel:
 
     coder: Coder
     design: Design
-    settings: ModelSettings
     model: Model
-    selector_k: str | None = None
+    params: Mapping[str, str]
 
     @classmethod
     def fit(
@@ -56,7 +57,7 @@ class DelayModel:
         """Fit the encoding and one model on prepared, labelled rows."""
         with training_data(rows, features, seed=seed) as data:
             fit = Fit(data.design(), settings)
-            return cls(data.coder, *fit, fit_models(data, [fit])[fit])
+            return cls(data.coder, fit.design, fit_models(data, [fit])[fit], settings.as_text())
 
     @property
     def spark(self) -> SparkSession:
@@ -128,15 +129,16 @@ class DelayModel:
 
     def summary(self) -> dict:
         """What happens to a row on its way to the model, in words."""
-        selection = {"name": "highest ANOVA F", "k": self.selector_k}
+        kept = self.params.get("selector_k", NO_SELECTION)
+        selection = {"name": "highest ANOVA F", "k": kept}
         return {
             "numeric_features": self.coder.kinds.numeric,
             "categorical_features": self.coder.kinds.categorical,
             **PREPROCESSING_STEPS,
             "slot_filter": "drop the slots that are constant in training",
-            "selector": selection if self.selector_k else {"name": "passthrough"},
+            "selector": {"name": "passthrough"} if kept == NO_SELECTION else selection,
             "slots": self.design.width,
-            "model": self.settings.short_name,
+            "model": self.params["model"],
         }
 
     def save(self, path: str) -> str:
@@ -144,8 +146,7 @@ class DelayModel:
         spark = self.spark
         description = {
             "kind": type(self.model).__name__,
-            "settings": asdict(self.settings),
-            "selector_k": self.selector_k,
+            "params": self.params,
             "features": asdict(self.coder.kinds),
             "seed": self.coder.seed,
         }
@@ -177,9 +178,8 @@ class DelayModel:
         return cls(
             Coder(kinds, vocabulary, description["seed"]),
             design_of(listed.sort_by("code").to_pandas()),
-            ModelSettings(**description["settings"]),
             model,
-            description["selector_k"],
+            description["params"],
         )
 
     def limited_to(self, features: Sequence[str]) -> DelayModel:

@@ -1,4 +1,4 @@
-"""What a model is fitted on, and with which settings.
+"""The slots that a model is fitted on.
 
 All folds, feature sets and slot selections read the same *coded* table, which has one column per
 feature: the raw number, or the code of the category. A ``Design`` says which slots one fit takes
@@ -8,7 +8,7 @@ from it and how it scales them, so trying another selection never encodes the ta
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -115,37 +115,3 @@ class Design:
     def _labelled(self, block: Block, chosen: np.ndarray) -> tuple[SlotMatrix, np.ndarray]:
         rows = np.flatnonzero(chosen)
         return self.encode(block, rows), block[LABEL_COLUMN][rows].astype(np.intp)
-
-
-@dataclass(frozen=True)
-class ModelSettings:
-    """A model family and its settings; None means unlimited, or that the family has no such one."""
-
-    model_name: str
-    c: float | None = None
-    max_depth: int | None = None
-    trees: int | None = None
-    learning_rate: float | None = None
-    leaves: int | None = None
-
-    def __post_init__(self) -> None:
-        for name, value in self.chosen().items():
-            if value <= 0:
-                raise ValueError(f"{name} must be positive, not {value}")
-
-    @property
-    def short_name(self) -> str:
-        """The family without its variant, as run names show it."""
-        return self.model_name.partition("_")[0]
-
-    def chosen(self) -> dict[str, float]:
-        """The settings that have a value."""
-        values = asdict(self).items()
-        return {name: value for name, value in values if name != "model_name" and value is not None}
-
-
-class Fit(NamedTuple):
-    """One model to be fitted."""
-
-    design: Design
-    settings: ModelSettings

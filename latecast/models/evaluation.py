@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from latecast.functions.confusion import CLASS_SIZES, COUNTS, count_metrics
 from latecast.models.blocks import Blocks
-from latecast.models.design import Block, Design, Fit
+from latecast.models.design import Block, Design
 from latecast.models.fitting import Model
+from latecast.models.settings import Fit
 from latecast.models.spark_ml import labelled_vectors, with_score
 from latecast.operators.predictions import Predictions
 from latecast.operators.roc import area_from_bands

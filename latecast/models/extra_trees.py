@@ -14,7 +14,8 @@ from functools import partial
 import numpy as np
 
 from latecast.models.blocks import Measure
-from latecast.models.design import Fit, SlotMatrix
+from latecast.models.design import SlotMatrix
+from latecast.models.settings import Fit
 from latecast.models.training_data import TrainingData
 from latecast.models.trees import DEEPEST, Forest, Tree, min_leaf_rows
 from latecast.operators.balance import ClassSizes
@@ -60,13 +61,14 @@ class _GrowingTree:
         nodes, width = len(self.open_nodes), self.design.width
         tries = min(width, self.regular_tries + SPARE_TRIES)
         # A run of places in a random order of the slots is a draw without replacement.
-        order, starts = self.random.permutation(width), self.random.integers(width, size=nodes)
+        shuffle, starts = self.random.integers(2**63), self.random.integers(width, size=nodes)
+        order = np.argsort(_places_of_slots(shuffle, width))
         self.slots = order[(starts[:, None] + np.arange(tries)) % width]
         self.thresholds = np.full(self.slots.shape, 0.5)
         node, tried = np.nonzero(self.slots < self.design.numeric)
         low, high = self.ranges[node, :, self.slots[node, tried]].T
         self.thresholds[node, tried] = low + (high - low) * self.random.random(len(node))
-        count = partial(_count_right, self.tree, self.open_nodes, order, starts, self.thresholds)
+        count = partial(_count_right, self.tree, self.open_nodes, shuffle, starts, self.thresholds)
         return Measure(self.design.training_part, count, 2 * self.slots.size)
 
     def take_best_splits(self, right_counts: np.ndarray) -> None:
@@ -110,10 +112,15 @@ class _GrowingTree:
         return 2 * counts[..., 0] * self.class_weights[0] * self._delayed_share(counts)
 
 
+def _places_of_slots(shuffle: int, width: int) -> np.ndarray:
+    """A random order of the slots, which tasks can rebuild from one number."""
+    return np.random.default_rng(shuffle).permutation(width)
+
+
 def _count_right(
     tree: Tree,
     open_nodes: np.ndarray,
-    order: np.ndarray,
+    shuffle: int,
     starts: np.ndarray,
     thresholds: np.ndarray,
     part: tuple[SlotMatrix, np.ndarray],
@@ -124,8 +131,8 @@ def _count_right(
     """
     matrix, labels = part
     rows, nodes = tree.rows_in(open_nodes, matrix)
-    width, tries = len(order), thresholds.shape[1]
-    place_of_slot, start_of_row = np.argsort(order), starts.take(nodes)
+    width, tries = len(matrix.source), thresholds.shape[1]
+    place_of_slot, start_of_row = _places_of_slots(shuffle, width), starts.take(nodes)
     tallies = 2 * tries * nodes + labels[rows]
     counts = np.zeros(2 * thresholds.size)
     for feature, cells in enumerate(matrix.cells):

@@ -2,69 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import product
-
-from latecast.models.baselines import fit_most_frequent, fit_stratified
+from latecast.models.baselines import Baseline, fit_most_frequent, fit_stratified
 from latecast.models.boosting import fit_boosted_trees
-from latecast.models.design import Fit, ModelSettings
 from latecast.models.extra_trees import fit_extra_trees
 from latecast.models.forests import fit_forests
-from latecast.models.logistic import fit_logistic
-from latecast.models.outside import OutsideLearner
-from latecast.models.training_data import TrainingData
-
-Learner = Callable[[TrainingData, Sequence[Fit]], list]
-
-
-@dataclass(frozen=True, eq=False)
-class Family:
-    """A learner, and the values to try per setting; later settings vary faster."""
-
-    name: str
-    learn: Learner
-    choices: Mapping[str, Sequence] = field(default_factory=dict)
-
-    def settings(self, **values: float | None) -> ModelSettings:
-        """One model of this family. A setting that can be unlimited may be left out."""
-        given = {name for name, value in values.items() if value is not None}
-        required = {name for name, choices in self.choices.items() if None not in choices}
-        if not required <= given <= set(self.choices):
-            raise ValueError(f"{self.name} takes {list(self.choices)}, not {sorted(given)}")
-        return ModelSettings(self.name, **values)
-
-    def combinations(self) -> list[ModelSettings]:
-        values = product(*self.choices.values())
-        return [self.settings(**dict(zip(self.choices, each, strict=True))) for each in values]
-
+from latecast.models.logistic import Linear, fit_logistic
+from latecast.models.outside import outside_family
+from latecast.models.settings import Family
+from latecast.models.trees import BoostedTrees, Forest
 
 ENSEMBLE_SIZES = (10, 30, 50, 70, 100, 200)
 LEARNING_RATES = (0.05, 0.1)
-_FOREST_CHOICES = {"max_depth": (None, 8, 16), "trees": ENSEMBLE_SIZES}
 
 # The names are those under which the families appear in the logged searches and runs.
-MOST_FREQUENT = Family("DummyClassifier_most_frequent", fit_most_frequent)
-STRATIFIED = Family("DummyClassifier_stratified", fit_stratified)
-LOGISTIC = Family("LogisticRegression_balanced", fit_logistic, {"c": (0.1, 1.0, 10.0)})
+MOST_FREQUENT = Family("DummyClassifier_most_frequent", fit_most_frequent, Baseline)
+STRATIFIED = Family("DummyClassifier_stratified", fit_stratified, Baseline)
+LOGISTIC = Family(
+    "LogisticRegression_balanced",
+    fit_logistic,
+    Linear,
+    {"c": (0.1, 1.0, 10.0)},
+    balanced=True,
+)
 DECISION_TREE = Family(
-    "DecisionTreeClassifier_balanced", fit_forests, {"max_depth": (None, 4, 8, 16)}
+    "DecisionTreeClassifier_balanced",
+    fit_forests,
+    Forest,
+    {"max_depth": (None, 4, 8, 16)},
+    balanced=True,
+)
+RANDOM_FOREST = Family(
+    "RandomForestClassifier_balanced",
+    fit_forests,
+    Forest,
+    {"max_depth": (None, 8, 16), "trees": ENSEMBLE_SIZES},
+    balanced=True,
+)
+EXTRA_TREES = Family(
+    "ExtraTreesClassifier_balanced",
+    fit_extra_trees,
+    Forest,
+    RANDOM_FOREST.choices,
+    balanced=True,
 )
-RANDOM_FOREST = Family("RandomForestClassifier_balanced", fit_forests, _FOREST_CHOICES)
-EXTRA_TREES = Family("ExtraTreesClassifier_balanced", fit_extra_trees, _FOREST_CHOICES)
 GRADIENT_BOOSTING = Family(
     "GradientBoostingClassifier",
     fit_boosted_trees,
+    BoostedTrees,
     {"learning_rate": LEARNING_RATES, "max_depth": (2, 3), "trees": ENSEMBLE_SIZES},
 )
 HISTOGRAM_BOOSTING = Family(
     "HistGradientBoostingClassifier",
     fit_boosted_trees,
+    BoostedTrees,
     {"learning_rate": LEARNING_RATES, "trees": ENSEMBLE_SIZES},
 )
 
-DEFAULT_MODEL = LOGISTIC.settings(c=1.0)
-
 BASELINES = (MOST_FREQUENT, STRATIFIED)
 FAMILIES = (
     *BASELINES,
@@ -76,38 +69,34 @@ FAMILIES = (
     HISTOGRAM_BOOSTING,
 )
 
+DEFAULT_MODEL = LOGISTIC.settings(c=1.0)
+
 OUTSIDE_BOOSTERS = (
-    Family(
+    outside_family(
         "CatBoostClassifier",
-        OutsideLearner(
-            "catboost_spark",
-            "CatBoostClassifier",
-            {"max_depth": "depth", "learning_rate": "learningRate", "seed": "randomSeed"},
-        ),
+        "catboost_spark.CatBoostClassifier",
         {"max_depth": (4, 6), "learning_rate": LEARNING_RATES},
+        {"max_depth": "depth", "learning_rate": "learningRate", "seed": "randomSeed"},
     ),
-    Family(
+    outside_family(
         "XGBClassifier",
-        OutsideLearner(
-            "xgboost.spark",
-            "SparkXGBClassifier",
-            {"max_depth": "max_depth", "trees": "n_estimators", "seed": "random_state"},
-        ),
+        "xgboost.spark.SparkXGBClassifier",
         {"max_depth": (3, 5), "trees": ENSEMBLE_SIZES},
+        {
+            "max_depth": "max_depth",
+            "trees": "n_estimators",
+            "seed": "random_state",
+            "workers": "num_workers",
+        },
     ),
-    Family(
+    outside_family(
         "LGBMClassifier",
-        OutsideLearner(
-            "synapse.ml.lightgbm",
-            "LightGBMClassifier",
-            {"trees": "numIterations", "leaves": "numLeaves", "seed": "seed"},
-        ),
+        "synapse.ml.lightgbm.LightGBMClassifier",
         {"trees": ENSEMBLE_SIZES, "leaves": (15, 31)},
+        {"trees": "numIterations", "leaves": "numLeaves", "seed": "seed"},
     ),
 )
 
-FAMILY_BY_NAME = {family.name: family for family in (*FAMILIES, *OUTSIDE_BOOSTERS)}
-
 
 def installed_boosters() -> tuple[Family, ...]:
     """The outside boosters that can be imported."""

@@ -11,19 +11,8 @@ from pyspark.ml import Transformer
 
 from latecast.models.baselines import Baseline
 from latecast.models.blocks import in_batches
-from latecast.models.design import Fit
-from latecast.models.families import (
-    BASELINES,
-    DECISION_TREE,
-    EXTRA_TREES,
-    FAMILY_BY_NAME,
-    GRADIENT_BOOSTING,
-    HISTOGRAM_BOOSTING,
-    LOGISTIC,
-    RANDOM_FOREST,
-    Family,
-)
 from latecast.models.logistic import Linear
+from latecast.models.settings import Fit
 from latecast.models.training_data import TrainingData
 from latecast.models.trees import (
     BYTES_PER_NODE,
@@ -40,10 +29,6 @@ Model = Baseline | Linear | Forest | BoostedTrees | Transformer
 # The models that are held in memory, and sent to the executors, at one time.
 MODEL_BYTES_AT_ONCE = 2**29
 
-_FORESTS = (DECISION_TREE, RANDOM_FOREST, EXTRA_TREES)
-_BOOSTED = (GRADIENT_BOOSTING, HISTOGRAM_BOOSTING)
-_BALANCED = (LOGISTIC, *_FORESTS)
-
 
 def fit_models(data: TrainingData, fits: Iterable[Fit]) -> dict[Fit, Model]:
     """The model of every fit. If one fit fails, they all do."""
@@ -68,19 +53,15 @@ def fit_in_batches(data: TrainingData, fits: Iterable[Fit]) -> Iterator[dict[Fit
         }
 
 
-def _family(fit: Fit) -> Family:
-    return FAMILY_BY_NAME[fit.settings.model_name]
-
-
 def _learn(data: TrainingData, fits: Sequence[Fit]) -> dict[Fit, Model]:
     models, by_learner = {}, defaultdict(list)
     for fit in fits:
-        family, sizes = _family(fit), data.class_sizes[fit.design.fold]
-        if family in BASELINES or (fit.design.width and min(sizes)):
+        family, sizes = fit.settings.family, data.class_sizes[fit.design.fold]
+        if family.model_type is Baseline or (fit.design.width and min(sizes)):
             by_learner[family.learn].append(fit)
         else:
             # Without a varying slot or a second class, only the class shares can be learned.
-            models[fit] = Baseline(0.5 if min(sizes) and family in _BALANCED else sizes.late_share)
+            models[fit] = Baseline(0.5 if min(sizes) and family.balanced else sizes.late_share)
     actions = [partial(learn, data, its_fits) for learn, its_fits in by_learner.items()]
     for its_fits, learned in zip(by_learner.values(), run_together(data.spark, actions)):
         models.update(zip(its_fits, learned, strict=True))
@@ -88,11 +69,12 @@ def _learn(data: TrainingData, fits: Sequence[Fit]) -> dict[Fit, Model]:
 
 
 def _apart_from_size(data: TrainingData, fit: Fit) -> tuple:
+    """What fits must have in common for one of their models to contain the others."""
     design, settings = fit
-    if _family(fit) in _FORESTS:
+    if settings.family.model_type is Forest:
         rows = data.class_sizes[design.fold].total
-        return design, settings.model_name, min_leaf_rows(rows, settings.max_depth)
-    if _family(fit) in _BOOSTED:
+        return design, settings.family, min_leaf_rows(rows, settings.max_depth)
+    if settings.family.model_type is BoostedTrees:
         return design, replace(settings, trees=None)
     return fit
 
@@ -116,7 +98,7 @@ def _parts(model: Model, fits: Sequence[Fit]) -> dict[Fit, Model]:
 def _most_bytes(data: TrainingData, fit: Fit) -> int:
     design, settings = fit
     nodes = 0
-    if _family(fit) in _FORESTS:
+    if settings.family.model_type is Forest:
         rows = data.class_sizes[design.fold].total
         leaves = min(2 ** (settings.max_depth or DEEPEST), rows, MAX_LEAVES)
         nodes = 2 * leaves * (settings.trees or 1)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.models.design import Fit
+from latecast.models.settings import Fit
 from latecast.models.spark_ml import fit_on_vectors
 from latecast.models.training_data import TrainingData
 from latecast.models.trees import DEEPEST, Forest, Tree, min_leaf_rows

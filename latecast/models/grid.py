@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.models import families
-from latecast.models.design import ModelSettings
-from latecast.models.families import FAMILIES, FAMILY_BY_NAME, Family
+from latecast.models.families import FAMILIES
+from latecast.models.settings import Family, ModelSettings
 from latecast.session import local_frame
 
 SELECTION_SIZES = (5, 10)
 ALL_SLOTS = "all"
+NO_SELECTION = "none"
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,8 @@ class Candidate:
 
     @property
     def params(self) -> dict[str, str]:
-        """The model, the settings that its family has, and the selection, all as text."""
-        names = FAMILY_BY_NAME[self.settings.model_name].choices
-        values = {name: str(getattr(self.settings, name) or "unlimited") for name in names}
-        selection = self.selector_k or "none"
-        return {"model": self.settings.short_name, **values, "selector_k": selection}
+        """The model, its settings and the selection, all as text."""
+        return {**self.settings.as_text(), "selector_k": self.selector_k or NO_SELECTION}
 
     @property
     def params_json(self) -> str:
@@ -48,7 +46,10 @@ class Candidate:
 
 @dataclass(frozen=True)
 class Grid:
-    """The candidates of ``families`` that pass ``keep``, numbered as if all were kept."""
+    """The candidates of ``families`` that pass ``keep``, numbered as if all were kept.
+
+    Without ``smaller_selections``, only the largest number of slots is tried.
+    """
 
     families: tuple[Family, ...] = FAMILIES
     keep: Callable[[ModelSettings], bool] | None = None
@@ -71,6 +72,7 @@ class Grid:
         ]
 
     def with_installed_boosters(self) -> Grid:
+        """This grid, followed by those outside boosters that are installed."""
         return replace(self, families=(*self.families, *families.installed_boosters()))
 
 
@@ -93,7 +95,7 @@ GRIDS = {"standard": STANDARD_GRID, "quick": QUICK_GRID}
 
 def expand_grid(searches: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """One row per search and candidate, for the number of ``features`` that the search has."""
-    spelled_out = attrgetter("model_name", "c", "max_depth", "trees", "learning_rate")
+    spelled_out = attrgetter("family.name", "c", "max_depth", "trees", "learning_rate")
     # Beyond the largest selection the number of features makes no difference.
     largest = max(SELECTION_SIZES)
     variants = local_frame(

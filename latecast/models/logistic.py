@@ -20,7 +20,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from latecast.models.blocks import Measure
-from latecast.models.design import Fit, SlotMatrix
+from latecast.models.design import SlotMatrix
+from latecast.models.settings import Fit
 from latecast.models.spark_ml import fit_on_vectors
 from latecast.models.training_data import TrainingData
 

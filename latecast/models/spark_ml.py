@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from latecast.functions.values import quoted
 from latecast.models.blocks import Blocks
-from latecast.models.design import Block, Design, Fit, SlotMatrix
+from latecast.models.design import Block, Design, SlotMatrix
+from latecast.models.settings import Fit
 from latecast.models.training_data import TrainingData
 from latecast.session import cached, run_together
 

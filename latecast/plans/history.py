@@ -69,6 +69,14 @@ def forward_selection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.replay_selections(read_table(spark, data_dir, "selection_trials"))
 
 
+def forward_selection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archived forward selection ended with: its features, their number and score."""
+    last_steps = forward_selection_replay(spark, data_dir).where("is_last")
+    return last_steps.join(read_table(spark, data_dir, "runs"), "run_id", "left").selectExpr(
+        "run_id", "run_status", "step AS feature_count", "selected_features", "cv_score"
+    )
+
+
 def resource_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor and memory load of every top-level run; all zero without samples."""
     runs = read_table(spark, data_dir, "runs").where("parent_run_id IS NULL").select("run_id")

@@ -87,6 +87,13 @@ SELECT run_id, step, chosen[-1] AS selected_feature, cv_score, gain,
 FROM walk WHERE step > 0
 """
 
+SELECTION_OUTCOMES = f"""
+SELECT run_id, run_status, count(*)::INT AS feature_count,
+       string_agg(selected_feature, ', ' ORDER BY step) AS selected_features,
+       arg_max(cv_score, step) AS cv_score
+FROM ({SELECTION_STEPS}) LEFT JOIN runs USING (run_id) GROUP BY 1, 2
+"""
+
 LOAD_PER_RUN = f"""
 SELECT run_id, count(sampled_at) AS sample_count, {LOAD_SUMMARY}
 FROM runs LEFT JOIN (SELECT DISTINCT * FROM resource_samples) USING (run_id)

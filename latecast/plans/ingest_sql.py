@@ -1,7 +1,6 @@
 """The results of the jobs in ``ingest``, stated in DuckDB SQL."""
 
-from latecast.columns import FEATURES
-from latecast.sources.tables import EXPORT_TYPES
+from latecast.columns import EXPORT_TYPES, FEATURES
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"

@@ -12,9 +12,9 @@ from latecast.columns import FEATURES, FOLD, LABEL, MESSAGE_ID, ROW_ID, SEED, SP
 from latecast.functions.confusion import ROW_COUNT, count_metrics
 from latecast.models import families
 from latecast.models.delay_model import DelayModel
-from latecast.models.design import Fit, ModelSettings
 from latecast.models.evaluation import log_loss, measure
 from latecast.models.fitting import fit_models
+from latecast.models.settings import Fit, ModelSettings
 from latecast.models.training_data import baseline_draw, training_data
 from latecast.operators.balance import count_classes, majority_of_other_folds
 from latecast.operators.prepare import distinct_messages
@@ -137,8 +137,8 @@ def logistic_coefficients(
     with training_data(read_training_rows(spark, data_dir)) as data:
         fits = [Fit(data.design(), families.LOGISTIC.settings(c=c)) for c in strengths]
         for fit, model in fit_models(data, fits if data.smaller_class else []).items():
-            coefficients = DelayModel(data.coder, *fit, model).coefficients()
-            tables.append(coefficients.withColumn("c", F.lit(float(fit.settings.c))))
+            fitted = DelayModel(data.coder, fit.design, model, fit.settings.as_text())
+            tables.append(fitted.coefficients().withColumn("c", F.lit(float(fit.settings.c))))
     return reduce(DataFrame.unionByName, tables)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.confusion import METRICS, ROW_COUNT
 from latecast.operators import reports
-from latecast.operators.comparison import CANDIDATE, CANDIDATE_FOLD, MODEL
+from latecast.operators.comparison import CANDIDATE, CANDIDATE_FOLD, MODEL, metrics_as_rows
 from latecast.operators.predictions import Predictions
 from latecast.operators.reports import QualityFloors
 from latecast.sources.outputs import publish_report, write_json
@@ -43,6 +43,11 @@ def holdout_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_report(holdout_predictions(spark, data_dir).metrics(), folder, write_json)
 
 
+def metric_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per model and holdout metric: the data behind metric bars and comparison lines."""
+    return metrics_as_rows(holdout_predictions(spark, data_dir).metrics(), MODEL)
+
+
 def classification_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -24,6 +24,11 @@ GROUP BY ALL
 
 HOLDOUT_METRICS = f"SELECT search_id, model_name, tn, fp, fn, tp, {SEVEN_METRICS} FROM {HOLDOUT}"
 
+METRIC_SERIES = f"""
+SELECT search_id, model_name, metric, metric_value
+FROM ({HOLDOUT_METRICS}) UNPIVOT INCLUDE NULLS (metric_value FOR metric IN ({SEVEN_METRICS}))
+"""
+
 REPORT_LINES = f"""{_WITH_CLASSES}, lines AS (
     SELECT search_id, model_name, class,
            count(*) FILTER (label = class AND predicted = class) AS correct,

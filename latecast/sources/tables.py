@@ -6,22 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.columns import FEATURE_TYPES, LABEL, OUTCOME_COLUMNS, RAW_TIME_COLUMNS, TRIP_ID
+from latecast.columns import FINISHED_TRIP_TYPES, PLANNED_TRIP_TYPES
 
 FILES_PER_BATCH = 1000
 
-PLANNED_TRIP_TYPES = {
-    TRIP_ID: "string",
-    **dict.fromkeys(RAW_TIME_COLUMNS, "string"),
-    **FEATURE_TYPES,
-}
-FINISHED_TRIP_TYPES = {**PLANNED_TRIP_TYPES, **dict.fromkeys(OUTCOME_COLUMNS, "int"), LABEL: "int"}
-# CSV writers put a decimal point into whole numbers at will, so every measure is read as a double.
-EXPORT_TYPES = {
-    name: "double" if data_type == "int" and name != LABEL else data_type
-    for name, data_type in FINISHED_TRIP_TYPES.items()
-}
-
 
 def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())

@@ -16,7 +16,8 @@ START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 # Two Unicode forms of one name, and two letters whose order differs between UTF-16 and code points.
-_NAMES = ["A", "a", " A", "", "unknown", None, "Café", "Café", "Ａ", "\U0001f68f"]
+_NAMES = ["A", "a", " A", "", "unknown", None, "Caf\u00e9", "Cafe\u0301", "\uff21", "\U0001f68f"]
+_EVENTS = ["None", "NONE\t", "\u00a0none\u3000", "none\u200b", "no ne", "", "Gig", None]
 _FEATURE_VALUES = {
     "transport_type": ["Bus"],
     "route_id": ["R1", "R1", "R1", "r1", "R2", None],
@@ -27,7 +28,7 @@ _FEATURE_VALUES = {
     "humidity_percent": NOT_FINITE,
     "wind_speed_kmh": [0.1, None],
     "precipitation_mm": [1e5 + step / 8 for step in range(9)],
-    "event_type": ["None", "NONE\t", " none　", "none​", "no ne", "", "Gig", None],
+    "event_type": _EVENTS,
     "event_attendance_est": [0, 500, 2**31 - 1, -5, None],
     "traffic_congestion_index": [*range(0, 101, 5), None],
     "holiday": [0, 1],
@@ -40,18 +41,18 @@ _DATES = ["2024-02-29", "2024-03-01", "2023-02-29", "1.3.2024", "2024-3-1", "202
 CSV_TEXTS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n",
     "\ndelayed\n1",
     "delayed",
     "delayed\n1\n\n0\n2\n 1\n1.0\n\"1\"\n\"\"",
     "Delayed,route_id\n1,R1\n1\n",
     '"delayed,route_id\n1,R1\n',
-    "﻿route_id,delayed,route_id,delayed\r\nR1,1,R2,x\r\n\r\nR3,x,R4,0\r\nR5,0,,\r",
+    "\ufeffroute_id,delayed,route_id,delayed\r\nR1,1,R2,x\r\n\r\nR3,x,R4,0\r\nR5,0,,\r",
     'event_type,event_attendance_est,delayed\nNone,500,1\n" none ",,0\n,70,1\nGig,5k,0',
     '"origin_station",delayed\n"a,b",1\n"say ""hi""",0\n"""",1\n"open,1\nx"y,0\n"x"y,1\n$1\\,0',
     "temperature_c,note,delayed\n"
-    + "".join(f"{v},n,1\n" for v in ("+1.5", "-0", ".5", "5.", "1e3", "nan", "n/a", " 1", "١"))
+    + "".join(f"{v},n,1\n" for v in ("+1.5", "-0", ".5", "5.", "1e3", "nan", "n/a", " 1", "\u0661"))
     + '"12,5",n,1\n"7",n,0\n1,n,1,extra\n1,n\ntemperature_c,note,delayed\n,,',
     "weekday,delayed\n" + "3,1\n4,0\n\n5,yes\n" * 1300,
     'note,delayed\n"' + 'long "" text, ' * 20_000 + '",1',

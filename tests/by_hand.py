@@ -1,4 +1,4 @@
-"""Slow, dense, textbook versions of the encoding and the learners, to test the real ones against."""
+"""Slow textbook versions of the encoding and the learners, to test the real ones against."""
 
 import math
 

@@ -28,7 +28,7 @@ NEW_TRIPS = [*learnable_trips(40, seed=2), {"row_id": -1}, {"row_id": -2, "route
         families.RANDOM_FOREST.settings(trees=3, max_depth=3),
         families.HISTOGRAM_BOOSTING.settings(trees=2, learning_rate=0.1),
     ],
-    ids=lambda settings: settings.model_name,
+    ids=lambda settings: settings.family.name,
 )
 def test_a_loaded_model_scores_exactly_as_the_fitted_one(spark, tmp_path, settings):
     fitted = DelayModel.fit(training_rows(frame(spark, "trips", TRIPS)), settings)
@@ -38,7 +38,7 @@ def test_a_loaded_model_scores_exactly_as_the_fitted_one(spark, tmp_path, settin
     scores = column(loaded.score(rows), "score")
     assert np.array_equal(scores, column(fitted.score(rows), "score"))
     assert len(set(scores)) > 1
-    assert loaded.settings == settings
+    assert loaded.params == settings.as_text()
 
     summary = json.loads(Path(version, "preprocessing.json").read_text())
     assert sorted(summary["numeric_features"] + summary["categorical_features"]) == sorted(FEATURES)

@@ -142,10 +142,12 @@ def test_a_column_outside_a_set_does_not_affect_it(spark, suite_dir, tmp_path):
     without = frame(spark, "trips", TRIPS).drop("route_id", "transport_type")
     settings = replace(SETTINGS, feature_sets={name: FEATURE_SETS[name]})
     alone = run_experiment(without, str(tmp_path), "ablation", settings).table
-    among_others = read_report(suite_dir, "ablation", "ablation")
-    assert dict(alone.select("model_name", "roc_auc").collect()) == {
-        row["model_name"]: float(row["roc_auc"]) for row in among_others if row["feature_set"] == name
+    among_others = {
+        row["model_name"]: float(row["roc_auc"])
+        for row in read_report(suite_dir, "ablation", "ablation")
+        if row["feature_set"] == name
     }
+    assert dict(alone.select("model_name", "roc_auc").collect()) == among_others
 
 
 def test_forward_selection_saves_a_model_of_the_chosen_columns(spark, trips, suite_dir, history):
@@ -201,8 +203,9 @@ def test_the_command_line_trains_from_a_csv_file(spark, tmp_path, monkeypatch, c
 
 def test_csv_input_is_typed_renamed_and_numbered(spark, tmp_path):
     # Made-up lines, damaged on purpose.
-    lines = ["date,temperature_C,holiday,event_type,delayed", *["x,n/a,True,None,1.0"] * 2, ",2,0,,.5"]
-    (tmp_path / "old.csv").write_text("﻿" + "\n".join(lines))
+    header = "date,temperature_C,holiday,event_type,delayed"
+    lines = [header, *["x,n/a,True,None,1.0"] * 2, ",2,0,,.5"]
+    (tmp_path / "old.csv").write_text("\ufeff" + "\n".join(lines))
     trips = read_trips(spark, f"{tmp_path}/old.csv")
     assert trips.columns[:3] == ["row_id", "trip_date", "temperature_c"]
     assert sorted(row["row_id"] for row in records(trips)) == [0, 1, 2]

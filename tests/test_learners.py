@@ -1,5 +1,7 @@
 """Every learner against a textbook version of itself, on the same few hundred trips."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -21,12 +23,11 @@ WEIGHTS = by_hand.balanced_weights(Y)
 # is one of the values, and this encoding's last digits must not lift that value above it.
 DENSE = SlotMatrix(X.T.copy() - 1e-12, X.shape[1], np.arange(X.shape[1]))
 
-ONE_OF_EACH = [
-    families.LOGISTIC.settings(c=1.0),
-    families.RANDOM_FOREST.settings(trees=3, max_depth=3),
-    families.EXTRA_TREES.settings(trees=3, max_depth=3),
-    families.GRADIENT_BOOSTING.settings(trees=2, learning_rate=0.1, max_depth=2),
-]
+LINEAR = families.LOGISTIC.settings(c=1.0)
+FOREST = families.RANDOM_FOREST.settings(trees=3, max_depth=3)
+RANDOMISED = families.EXTRA_TREES.settings(trees=3, max_depth=3)
+BOOSTED = families.GRADIENT_BOOSTING.settings(trees=2, learning_rate=0.1, max_depth=2)
+ONE_OF_EACH = [LINEAR, FOREST, RANDOMISED, BOOSTED]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +80,8 @@ def test_the_decision_tree_is_the_greedy_gini_tree(data):
 
 def test_gradient_boosting_matches_exhaustive_search(data, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
-    [model] = fit(data, families.GRADIENT_BOOSTING.settings(trees=5, learning_rate=0.3, max_depth=2))
+    settings = families.GRADIENT_BOOSTING.settings(trees=5, learning_rate=0.3, max_depth=2)
+    [model] = fit(data, settings)
     expected = by_hand.boosted_scores(X, Y, 5, 0.3, second_order=False, max_depth=2)
     assert model.scores(DENSE) == pytest.approx(expected, abs=1e-5)
 
@@ -112,8 +114,8 @@ def test_extra_trees_see_all_rows_and_draw_their_thresholds(data):
 @pytest.mark.parametrize(
     ("small", "large"),
     [
-        (ONE_OF_EACH[2], families.EXTRA_TREES.settings(trees=5, max_depth=5)),
-        (ONE_OF_EACH[3], families.GRADIENT_BOOSTING.settings(trees=4, learning_rate=0.1, max_depth=2)),
+        (RANDOMISED, replace(RANDOMISED, trees=5, max_depth=5)),
+        (BOOSTED, replace(BOOSTED, trees=4)),
     ],
 )
 def test_a_model_cut_from_a_larger_one_equals_its_own_fit(data, small, large):
@@ -130,16 +132,16 @@ def test_models_do_not_depend_on_how_the_input_is_stored(spark, data):
 
 
 def test_sums_too_large_to_collect_are_merged_by_shuffles(data, monkeypatch):
-    [direct] = fit(data, ONE_OF_EACH[2])
+    [direct] = fit(data, RANDOMISED)
     monkeypatch.setattr(blocks, "CELLS_COLLECTED", 1)
     monkeypatch.setattr(blocks, "CELLS_PER_PASS", 100)
-    [merged] = fit(data, ONE_OF_EACH[2])
+    [merged] = fit(data, RANDOMISED)
     assert np.array_equal(merged.scores(DENSE), direct.scores(DENSE))
 
 
 def test_boosting_survives_losing_its_cached_blocks(spark, data, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
-    [undisturbed] = fit(data, ONE_OF_EACH[3])
+    [undisturbed] = fit(data, BOOSTED)
     real_sum = blocks.Blocks.sum
 
     def sum_after_loss(self, measures):
@@ -147,7 +149,7 @@ def test_boosting_survives_losing_its_cached_blocks(spark, data, monkeypatch):
         return real_sum(self, measures)
 
     monkeypatch.setattr(blocks.Blocks, "sum", sum_after_loss)
-    [disturbed] = fit(data, ONE_OF_EACH[3])
+    [disturbed] = fit(data, BOOSTED)
     assert np.array_equal(disturbed.scores(DENSE), undisturbed.scores(DENSE))
 
 
@@ -161,7 +163,7 @@ def test_models_too_large_to_hold_together_come_in_batches(data, monkeypatch):
 def test_evaluation_is_exact_in_any_number_of_bands(data, monkeypatch, scores_per_band):
     monkeypatch.setattr(evaluation, "MAX_PACKED_BANDS", 100)
     monkeypatch.setattr(evaluation, "SCORES_PER_BAND", scores_per_band)
-    settings = [families.MOST_FREQUENT.settings(), ONE_OF_EACH[0], ONE_OF_EACH[2]]
+    settings = [families.MOST_FREQUENT.settings(), LINEAR, RANDOMISED]
     models = fit_models(data, [Fit(data.design(), each) for each in settings])
     results = evaluation.evaluate(data.blocks, models, data.row_count)
     losses = dict(evaluation.log_loss(data.blocks, models).collect())

@@ -12,13 +12,13 @@ from tests.helpers import records
 
 
 def test_ids_times_outcomes_and_label_go_and_may_be_absent(spark):
-    schema = "trip_id string, trip_date string, actual_arrival_delay_min int, delayed int, other int"
+    schema = "trip_id string, trip_date string, actual_arrival_delay_min int, delayed int, kept int"
     trips = local_frame(spark, [("T1", "2024-01-01", 5, 1, 3)], schema)
-    assert records(prepare(trips)) == [{"other": 3}]
+    assert records(prepare(trips)) == [{"kept": 3}]
 
 
 def test_attendance_is_zero_exactly_where_there_is_no_event(spark):
-    spellings = ["None", " NONE\t", " none", "nonesuch", "", None, "Concert"]
+    spellings = ["None", " NONE\t", "\u00a0none", "nonesuch", "", None, "Concert"]
     rows = [*((spelling, 500) for spelling in spellings), ("none", None)]
     trips = local_frame(spark, rows, "event_type string, event_attendance_est int")
     prepared = prepare(trips).toArrow().to_pydict()
@@ -56,7 +56,6 @@ def test_projection_keeps_the_asked_order_and_names_what_is_missing(spark, awkwa
 
 
 def test_numbers_and_booleans_are_numeric_and_all_else_is_categorical(spark):
-    rows = local_frame(
-        spark, [("a", True, datetime.date(2024, 1, 1), 1)], "text string, flag boolean, d date, n int"
-    )
+    schema = "text string, flag boolean, d date, n int"
+    rows = local_frame(spark, [("a", True, datetime.date(2024, 1, 1), 1)], schema)
     assert FeatureKinds.of(rows, rows.columns) == FeatureKinds(("flag", "n"), ("text", "d"))

@@ -55,6 +55,7 @@ SQL_OF = {
     tuning.candidate_grid: tuning_sql.STANDARD_CANDIDATES,
     quality.confusion_matrices: quality_sql.CONFUSION_CELLS,
     quality.holdout_metrics: quality_sql.HOLDOUT_METRICS,
+    quality.metric_chart_series: quality_sql.METRIC_SERIES,
     quality.classification_report: quality_sql.REPORT_LINES,
     quality.prediction_diagnostics: quality_sql.PREDICTED_CLASSES,
     quality.quality_gate: quality_sql.QUALITY_CHECKS,
@@ -76,6 +77,7 @@ SQL_OF = {
     history.flatten_comparison_metrics: history_sql.FLAT_METRICS,
     history.model_leaderboard: history_sql.LEADERBOARD,
     history.forward_selection_replay: history_sql.SELECTION_STEPS,
+    history.forward_selection_outcomes: history_sql.SELECTION_OUTCOMES,
     history.resource_usage_summary: history_sql.LOAD_PER_RUN,
     jobs.stream_csv_ingest: jobs_sql.TRAINING_ROWS,
     jobs.stream_prepare_pending_trips: jobs_sql.PREPARED_MESSAGES,

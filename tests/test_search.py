@@ -8,12 +8,12 @@ import pytest
 from latecast.columns import FEATURES
 from latecast.models import families
 from latecast.models.delay_model import DelayModel
-from latecast.models.families import Family
 from latecast.models.grid import QUICK_GRID, STANDARD_GRID, Grid
-from latecast.models.outside import OutsideLearner
+from latecast.models.outside import outside_family
 from latecast.models.search import SelectionRules, Validator
+from latecast.models.settings import Family
 from latecast.operators.prepare import training_rows
-from latecast.plans import tuning
+from latecast.plans import experiments, tuning
 from tests import by_hand
 from tests.helpers import add_file, column, frame, learnable_trips, pairwise_auc, records
 
@@ -38,8 +38,8 @@ def test_the_standard_grid_and_its_quick_subset():
     assert [len(STANDARD_GRID.candidates(count)) for count in (16, 6, 5, 1)] == [324, 324, 243, 243]
     quick = QUICK_GRID.candidates(16)
     assert set(quick) < set(STANDARD_GRID.candidates(16))
-    assert [(each.settings.model_name, each.selector_k) for each in quick] == [
-        (family.name, selection) for family in families.FAMILIES for selection in (None, "10", "all")
+    assert [(each.settings.family, each.selector_k) for each in quick] == [
+        (family, selection) for family in families.FAMILIES for selection in (None, "10", "all")
     ]
 
 
@@ -91,7 +91,7 @@ def test_a_class_under_three_trips_leaves_roc_auc_undefined(spark, tmp_path):
     assert metrics.collect() == [(None,) * 7] * 12
     assert dict(tuning.single_feature_cv_auc(spark, folder).collect()) == dict.fromkeys(FEATURES)
     with pytest.raises(ValueError, match="no feature"):
-        tuning.forward_selection_experiment(spark, folder)
+        experiments.forward_selection_experiment(spark, folder)
 
     grid = Grid((families.STRATIFIED, families.LOGISTIC))
     results = tuning.grid_search_results(spark, folder, grid).sort("grid_index").toPandas()
@@ -109,12 +109,11 @@ def test_the_grid_search_reports_every_candidate(spark, small_dir):
     assert metrics[0::3] == pytest.approx(metrics[2::3], abs=1e-12)
 
 
-def test_a_failed_fit_fails_the_search(spark, trips_dir, monkeypatch):
+def test_a_failed_fit_fails_the_search(spark, trips_dir):
     def fail(data, fits):
         raise RuntimeError("out of luck")
 
-    broken = Family("Broken", fail)
-    monkeypatch.setitem(families.FAMILY_BY_NAME, broken.name, broken)
+    broken = Family("Broken", fail, object)
     with pytest.raises(RuntimeError, match="out of luck"):
         tuning.grid_search_results(spark, trips_dir, Grid((families.MOST_FREQUENT, broken)))
 
@@ -122,23 +121,21 @@ def test_a_failed_fit_fails_the_search(spark, trips_dir, monkeypatch):
 @pytest.fixture
 def stand_in_boosters(monkeypatch):
     """Two of Spark's own classifiers play the outside ones; the second has no probabilities."""
-    module = "pyspark.ml.classification"
-    learners = {
-        "Trees": OutsideLearner(module, "GBTClassifier", {"trees": "maxIter", "seed": "seed"}),
-        "Margins": OutsideLearner(module, "LinearSVC", {"trees": "maxIter"}),
-        "Absent": OutsideLearner("no_such_module", "Booster", {}),
-    }
-    boosters = tuple(Family(name, learn, {"trees": (2,)}) for name, learn in learners.items())
+    module, choices = "pyspark.ml.classification", {"trees": (2,)}
+    boosters = (
+        outside_family("Trees", f"{module}.GBTClassifier", choices, {"trees": "maxIter"}),
+        outside_family("Margins", f"{module}.LinearSVC", choices, {"trees": "maxIter"}),
+        outside_family("Absent", "no_such_module.Booster", choices, {}),
+    )
     monkeypatch.setattr(families, "OUTSIDE_BOOSTERS", boosters)
-    for family in boosters:
-        monkeypatch.setitem(families.FAMILY_BY_NAME, family.name, family)
     return boosters
 
 
 @pytest.mark.usefixtures("stand_in_boosters")
 def test_installed_boosters_join_the_comparison(spark, trips_dir):
     grid = Grid(keep=lambda settings: settings.trees in (None, 2), smaller_selections=False)
-    rows = {r.model_name: r for r in tuning.optional_booster_families(spark, trips_dir, grid).collect()}
+    compared = experiments.optional_booster_families(spark, trips_dir, grid)
+    rows = {row.model_name: row for row in compared.collect()}
     assert (rows["Absent"].available, rows["Absent"].roc_auc) == (False, None)
     assert min(rows["Trees"].best_cv_roc_auc, rows["Margins"].best_cv_roc_auc) > 0.65
     assert {rows["Trees"].rank, rows["Margins"].rank} == {1, 2}

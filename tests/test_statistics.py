@@ -65,7 +65,8 @@ def test_a_large_vocabulary_finds_frequent_rare_and_unseen_categories(spark, mon
     assert not vocabulary.listed
 
     coded, [code] = vocabulary.look_up(rows, ["stop"], "id")
-    known = {name: code for code, name in enumerate(sorted({row.stop for row in training.collect()}))}
+    names = sorted({row.stop for row in training.collect()})
+    known = {name: code for code, name in enumerate(names)}
     found = coded.select("stop", code).collect()
     assert len(found) == 300
     assert all(code == known.get(name) for name, code in found)

@@ -47,7 +47,7 @@ def test_a_stopped_write_leaves_the_previous_table(spark, tmp_path, stop_before_
 
 def test_merging_keeps_the_newest_row_of_every_key(spark, tmp_path, stop_before_commit):
     batches = [
-        [("a", 2, "new"), ("b", 1, "untouched"), ("a", 2, "new")],
+        [("a", 2, "new"), ("b", 1, "kept"), ("a", 2, "new")],
         [("a", 1, "late"), ("c", 1, "old")],
         [],
         [("c", 2, None)],
@@ -59,7 +59,7 @@ def test_merging_keeps_the_newest_row_of_every_key(spark, tmp_path, stop_before_
     for batch in batches:
         table.merge(local_frame(spark, batch, ENTRIES))
     stop_before_commit(table.merge, local_frame(spark, [("a", 3, "lost")], ENTRIES))
-    assert sorted(table.read().collect()) == [("a", 2, "new"), ("b", 1, "untouched"), ("c", 2, None)]
+    assert sorted(table.read().collect()) == [("a", 2, "new"), ("b", 1, "kept"), ("c", 2, None)]
     assert len(list(tmp_path.glob("*/snapshot"))) == 1
 
 

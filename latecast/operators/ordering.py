@@ -91,8 +91,6 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     """
     # An increasing id holds the partition above bit 33, and the position within it below.
     placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    if placed.rdd.getNumPartitions() <= 1:
-        return placed
     partition, within = F.shiftright(name, 33), F.col(name).bitwiseAND(2**33 - 1)
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

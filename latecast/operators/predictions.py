@@ -11,6 +11,7 @@ from latecast.columns import ROW_ID
 from latecast.functions.confusion import CLASS_SIZES, COUNTS, count_cells, count_metrics
 from latecast.functions.values import as_category
 from latecast.operators import roc
+from latecast.session import is_small
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,9 @@ class Predictions:
 
     def by(self, trips: DataFrame, condition: str) -> Predictions:
         """Split each group by a column of the trips; a missing trip or value is ``unknown``."""
-        rows = self.rows.join(trips.select(ROW_ID, condition), ROW_ID, "left")
+        values = trips.select(ROW_ID, condition)
+        # Spark would take two well-compressed columns of millions of trips for a small table.
+        rows = self.rows.join(values if is_small(trips) else values.hint("merge"), ROW_ID, "left")
         labelled = rows.withColumn(condition, as_category(condition))
         return replace(self, rows=labelled, keys=(*self.keys, condition))
 

@@ -74,16 +74,15 @@ def estimate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def estimate_slot_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's nulls, and about how many one-hot slots it would need."""
-    summaries = [
-        # The sketch skips empty text, so it is given hashes.
-        f"""struct(
-            count_if({name} IS NULL) AS null_count,
-            hll_sketch_estimate(
-                hll_sketch_agg(xxhash64(coalesce({name}, '{UNKNOWN}')), {SKETCH_BITS})
-            ) AS approx_slots
-        )"""
-        for name in map(quoted, columns)
-    ]
+
+    def summary(name: str) -> str:
+        # The sketch skips empty text, so it is given hashes. Until it has been merged, if only with
+        # itself, its estimate also depends on the order of the rows.
+        sketch = f"hll_sketch_agg(xxhash64(coalesce({name}, '{UNKNOWN}')), {SKETCH_BITS})"
+        slots = f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+        return f"struct(count_if({name} IS NULL) AS null_count, {slots} AS approx_slots)"
+
+    summaries = [summary(quoted(name)) for name in columns]
     return _row_per_column(rows, columns, summaries, "column_name")
 
 

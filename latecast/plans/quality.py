@@ -34,7 +34,7 @@ def validation_predictions(spark: SparkSession, data_dir: str) -> Predictions:
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for every model of every search."""
-    return reports.confusion_cells(holdout_predictions(spark, data_dir).counts(), MODEL)
+    return reports.confusion_cells(_holdout_counts(spark, data_dir), MODEL)
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def classification_report(
 ) -> DataFrame:
     """Precision, recall, F1 and support per class and on average; also written as text."""
     counts = publish_report(
-        holdout_predictions(spark, data_dir).counts(),
+        _holdout_counts(spark, data_dir),
         output_folder(spark, output_dir, "classification_report"),
         lambda rows, path: reports.report_text(rows, MODEL).write.text(path),
     )
@@ -62,7 +62,7 @@ def classification_report(
 
 def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model predicts each class, with a warning where it is always the same."""
-    return reports.predicted_classes(holdout_predictions(spark, data_dir).counts(), MODEL)
+    return reports.predicted_classes(_holdout_counts(spark, data_dir), MODEL)
 
 
 def quality_gate(
@@ -100,5 +100,10 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumnRenamed("roc_auc", "approx_roc_auc")
 
 
+def _holdout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = read_table(spark, data_dir, "holdout_predictions").drop("score")
+    return Predictions.from_log(log, MODEL).counts()
+
+
 def _validation_scores(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> Predictions:
     return Predictions.from_log(read_table(spark, data_dir, "cv_predictions"), keys, ["label"])

@@ -6,6 +6,7 @@ import pytest
 from latecast.columns import FEATURES, FeatureKinds
 from latecast.operators import encoding
 from latecast.operators.encoding import Vocabulary
+from latecast.operators.profiling import estimate_slot_counts
 from latecast.operators.statistics import ValueCounts
 from latecast.plans import exploration
 from latecast.sources.tables import read_table
@@ -40,6 +41,13 @@ def test_estimated_slot_counts_are_within_five_percent(spark, data_dir):
         assert slots == pytest.approx(len({by_hand.category(t, name) for t in trips}), rel=0.05)
 
 
+def test_estimated_slot_counts_ignore_repeats_and_order(spark, medium_dir):
+    trips, columns = read_table(spark, medium_dir, "trips"), ["trip_id", "scheduled_arrival"]
+    once = estimate_slot_counts(trips, columns).drop("null_count").collect()
+    for others in (trips.union(trips).repartition(7), trips.sortWithinPartitions("route_id")):
+        assert estimate_slot_counts(others, columns).drop("null_count").collect() == once
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_bin_edges_are_exact_quantiles(spark, large, request):
     if large:

@@ -146,7 +146,7 @@ def _measure_blocks(
     measures: Sequence[Measure], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # A worker collects garbage after every task. Unless the objects of its imported modules are
-    # exempt, that takes longer than a short pass itself.
+    # exempt, that adds a fifth to the time of a short pass.
     if not gc.get_freeze_count():
         gc.freeze()
     totals = [np.zeros(measure.cells) for measure in measures]

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
 from latecast.columns import FEATURES, ROW_ID, SEED, FeatureKinds, require_columns
-from latecast.functions.values import name_at, quoted
+from latecast.functions.values import array_literal, name_at, quoted
 from latecast.models.baselines import Baseline
 from latecast.models.blocks import as_block
 from latecast.models.design import Design
@@ -67,19 +68,14 @@ class DelayModel:
         """Add ``score``, the probability of a delay, and the ``predicted`` class."""
         require_columns(rows, self.coder.kinds.in_slot_order)
         looked_up, coded = self.coder.look_up(rows, key)
-        carried = [*map(quoted, rows.columns)]
-        design, model = self.design, self.model
-
-        def vectors(*columns: pa.Array) -> pa.Array:
-            return as_vectors(design.encode(as_block(columns)))
-
-        def scores(*columns: pa.Array) -> pa.Array:
-            return pa.array(model.scores(design.encode(as_block(columns))))
-
+        carried, model = [*map(quoted, rows.columns)], self.model
         if isinstance(model, Transformer):
-            features = F.arrow_udf(vectors, VectorUDT())(*coded)
+            features = _on_slots(as_vectors, VectorUDT(), self.design)(*coded)
             return with_score(looked_up.select(*carried, features.alias("features")), model)
-        score = F.arrow_udf(scores, "double")(*coded)
+        if isinstance(model, Linear):
+            score = self._linear_score(coded)
+        else:
+            score = _on_slots(model.scores, DoubleType(), self.design)(*coded)
         scored = looked_up.select(*carried, score.alias("score"))
         return scored.selectExpr("*", f"int(score > {THRESHOLD}) AS predicted")
 
@@ -189,6 +185,20 @@ class DelayModel:
         design = replace(self.design, columns=new_column[self.design.columns])
         return replace(self, coder=replace(self.coder, kinds=kinds), design=design)
 
+    def _linear_score(self, coded: Sequence[Column]) -> Column:
+        """A logistic model as a plain expression, so that scoring needs no Python workers."""
+        design, weights = self.design, self.model.weights
+        slopes = weights[: design.numeric] / design.scale
+        numbers = zip(design.columns, design.median.tolist(), design.mean.tolist(), slopes.tolist())
+        terms = [
+            (F.coalesce(coded[column], F.lit(median)) - mean) * slope
+            for column, median, mean, slope in numbers
+        ]
+        by_code = array_literal(np.bincount(design.codes, weights).tolist(), "double")
+        for column in np.unique(design.columns[design.numeric :]):
+            terms.append(F.coalesce(F.get(by_code, coded[column].cast("int")), F.lit(0.0)))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(float(self.model.intercept)))))
+
     def _write_parameters(self, path: str) -> None:
         if isinstance(self.model, Transformer):
             PipelineModel([self.model]).save(path)
@@ -196,6 +206,15 @@ class DelayModel:
             self.spark.createDataFrame(self.model.parameters()).write.parquet(path)
 
 
+def _on_slots(function: Callable, returns: DataType, design: Design) -> Callable[..., Column]:
+    """A function of encoded rows as a vectorised function of the coded columns."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(function(design.encode(as_block(columns))))
+
+    return F.arrow_udf(apply, returns)
+
+
 def _read_parameters(spark: SparkSession, path: str, kind: str) -> Model:
     if kind not in _STORED_AS_TABLE:
         return PipelineModel.load(path)

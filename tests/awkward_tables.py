@@ -22,7 +22,7 @@ _FEATURE_VALUES = {
     "transport_type": ["Bus"],
     "route_id": ["R1", "R1", "R1", "r1", "R2", None],
     "origin_station": _NAMES,
-    "destination_station": ['Quay, "East"', "it's", "back\\slash", "x" * 3000],
+    "destination_station": ['Quay, "East"', "it's", "__unknown", "back\\slash", "x" * 3000],
     "weather_condition": [None],
     "temperature_c": [-99.9, -0.0, 0.0, 3.5, 20.25, *NOT_FINITE],
     "humidity_percent": NOT_FINITE,

@@ -9,7 +9,7 @@ from latecast.operators import deliveries
 from latecast.operators.encoding import Vocabulary
 from latecast.operators.roc import with_score_band
 from latecast.operators.statistics import ValueCounts
-from latecast.plans import datasets, features, history, quality, searches
+from latecast.plans import datasets, features, history, models, quality, searches
 from latecast.streaming.copies import without_nearby_copies
 
 
@@ -32,9 +32,10 @@ def largest_share(rows, group: str) -> float:
         datasets.balanced_row_weights,
         features.standardize_numeric_features,
         features.encode_feature_vectors,
+        models.logistic_regression_holdout,
     ],
 )
-def test_splitting_and_encoding_never_shuffle_the_trips(spark, small_dir, capsys, job):
+def test_splitting_encoding_and_linear_scoring_are_one_pass(spark, small_dir, capsys, job):
     assert not re.search("Exchange|Window|Python", plan_of(job(spark, small_dir), capsys))
 
 

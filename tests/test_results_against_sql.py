@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from latecast.plans import (
@@ -115,19 +117,27 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@for_jobs(SQL_OF)
-def test_on_delivered_tables(spark, small_dir, job):
-    check(spark, job, small_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results for all selected cases of ``test_job``, computed side by side to save time."""
+    items = (item for item in request.session.items if item.function is test_job)
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in items]
 
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
 
-@for_jobs(SQL_OF)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    check(spark, job, awkward_dir)
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (job, tables): pool.submit(run, job, request.getfixturevalue(tables))
+            for job, tables in cases
+        }
 
 
 @for_jobs(SQL_OF)
-def test_on_empty_tables(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_job(request, results, job, tables):
+    expected = run_sql(SQL_OF[job], request.getfixturevalue(tables))
+    assert_same_rows(results[job, tables].result(), expected)
 
 
 @for_jobs(SIZE_DEPENDENT)

@@ -121,7 +121,7 @@ class DelayModel:
         ranks = np.arange(1, len(best) + 1, dtype=np.int32)
         ranked = pa.table({"slot": best, "rank": ranks, "importance": shares[best]})
         named = self.spark.createDataFrame(ranked).join(self.slots(), "slot")
-        return named.select("rank", "slot_name", "feature", "importance")
+        return named.select("rank", "slot_name", "feature", "importance").orderBy("rank")
 
     def summary(self) -> dict:
         """What happens to a row on its way to the model, in words."""

@@ -33,7 +33,7 @@ BATCHES_PER_BLOCK = 4
 # The numbers that one task may return, and that all tasks together may. Beyond that, or with more
 # partitions, the sums of neighbouring partitions are first merged on the executors.
 CELLS_PER_PASS = 2**22
-CELLS_COLLECTED = 2**25
+CELLS_COLLECTED = 2**23
 PARTS_COLLECTED = 1024
 FAN_IN = 32
 

@@ -88,7 +88,9 @@ class Vocabulary:
         found, codes = rows.withColumns(texts), []
         for feature, text in zip(features, texts, strict=True):
             index = f"{text}_index"
-            if known := self.listed.get(feature):
+            if feature not in self.sizes:
+                codes.append(F.expr("int(NULL)"))
+            elif known := self.listed.get(feature):
                 indexer = StringIndexerModel.from_labels([*known], text, index, "keep")
                 found = indexer.transform(found)
                 its_codes = array_literal(known.values(), "int")

@@ -78,6 +78,14 @@ def test_a_dominant_category_is_scattered_for_the_vocabulary_join(spark):
     assert largest_share(coded, "spark_partition_id()") < 0.2
 
 
+def test_a_feature_of_which_no_category_was_kept_needs_no_join(spark, capsys):
+    rows = spark.range(10).selectExpr("id", "string(id) AS stop", "'Bus' AS kind", "1 AS delayed")
+    vocabulary = Vocabulary.fit(ValueCounts.of(rows, FeatureKinds((), ("stop",))))
+    coded, codes = vocabulary.look_up(rows, ["stop", "kind"], "id")
+    assert "Join" not in plan_of(coded.select(*codes), capsys)
+    assert coded.select(*codes).collect() == [(code, None) for code in range(10)]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_one_huge_file_is_parsed_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(deliveries, "LINES_PER_BLOCK", 10)

@@ -54,6 +54,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for tables that a lazy result still reads, removed when the application ends."""
+    folder = _unused_folder(spark, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, path = _locate(spark, location)

@@ -28,8 +28,6 @@ _KIND_COUNT = len(_KINDS) + 2
 _BLOCK_ROWS = 256
 _PARTITIONS_PER_SUM = 1024
 _WORDS_AT_ONCE = 65_536
-# Means are taken as if a text had this many more words with zero vectors, to steady short texts.
-_PRIOR_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,7 @@ class WordVectors:
         shape_counts = np.bincount(shapes - buckets, minlength=len(self.table) - buckets)
         shape_sum = shape_counts.astype(np.float32) @ self.table[buckets:]
         sums = np.concatenate([word_sum, shape_sum, [cohesion]])
-        return (sums / (len(words) + _PRIOR_WORDS)).astype(np.float32)
+        return (sums / max(len(words), 1)).astype(np.float32)
 
 
 def learn_word_vectors(

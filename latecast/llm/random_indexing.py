@@ -8,10 +8,10 @@ ends, gets a vector in the same way, which says something about words that are t
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 from pyspark import TaskContext
@@ -22,7 +22,7 @@ from latecast.llm.tasks import Records, map_groups, map_rows, utf8
 _TO_BLANK = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _BLANK = ord(" ")
 # The kinds of byte that make up a shape. All other ASCII is one further kind, and the rest another.
-_KINDS = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", "'\"()-")
+_KINDS = (" ", ascii_lowercase, ascii_uppercase, digits, ".,;:", "!?", "'\"()-")
 _KIND_COUNT = len(_KINDS) + 2
 
 _BLOCK_ROWS = 256

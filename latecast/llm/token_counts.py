@@ -22,7 +22,6 @@ from latecast.llm.tokenizing import SpanEncoder
 Rule = Literal["first", "last", "majority"]
 
 SENTENCE_END = r"[.!?]\s+|\n\s*"
-LINE_END = r"\n+"
 
 
 def count_section_tokens(

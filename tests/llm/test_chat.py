@@ -13,7 +13,7 @@ from latecast.session import local_frame
 from tests.llm.helpers import by_id
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-FRAGMENTS = [*"<>[]/s&#;=e\n🚋", "</s>", "[INST]", "<<SYS>>", "[SAYS]", "&#60;", "&#38;", "60", "=u"]
+FRAGMENTS = [*"<>[]/s&#;=e\n🚋", *"</s> [INST] <<SYS>> [SAYS] &#60; &#38; 60 =u".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 TURNS = st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | TEXTS, TEXTS))
 # Its closing mark overlaps with a text that ends in "=".

@@ -44,7 +44,8 @@ def awkward_corpus() -> list:
     texts += [" ".join(long), " ".join(long[:25_000]), " ".join(long[:20_000][::-1])]
     for _ in range(60):
         changed = rng.sample(range(80), rng.randrange(4))
-        texts.append(" ".join(f"x{rng.random()}" if at in changed else base[at] for at in range(80)))
+        words = (f"x{rng.random()}" if at in changed else base[at] for at in range(80))
+        texts.append(" ".join(words))
     # All quote one passage. The first ones are too long to link, so they head buckets in vain.
     passage = invented_words(rng, 64)
     for own_words in [30] * 40 + [16] * 20 + [9] * 15:
@@ -66,7 +67,8 @@ def test_the_job_equals_its_sql(spark, medium_dir):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(2, "a b"), (1, "A B"), (1, "A B"), (3, None), (4, None), (None, "c"), (5, "d"), (5, "e")]
+    rows = [(2, "a b"), (1, "A B"), (1, "A B"), (3, None), (4, None)]
+    rows += [(None, "c"), (5, "d"), (5, "e")]
     documents = texts_frame(spark, rows).withColumns({"row": F.lit("r"), "id": F.lit(0)})
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

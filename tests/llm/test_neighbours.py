@@ -75,7 +75,9 @@ def test_a_full_traversal_is_exact_with_ties_and_odd_rows(spark):
     broken = [None, [], [0.0] * 5, [None, 9.0], [math.nan, 9.0], [math.inf, 9.0]]
     rows += [*enumerate(broken, start=200), rows[0], (None, [9.0] * 5)]
     index = build_index(usable_vectors(local_frame(spark, rows, SCHEMA).withColumn("id", F.lit(0))))
-    result = nearest_neighbours(index, index.entries, 8, depth=90, shard_vectors=16, block_queries=32)
+    result = nearest_neighbours(
+        index, index.entries, 8, depth=90, shard_vectors=16, block_queries=32
+    )
     assert answers(result, vectors) == {key: by_brute_force(vectors, key, 8) for key in vectors}
 
 

@@ -41,7 +41,8 @@ def test_a_word_vector_sums_the_index_vectors_of_all_its_neighbours(spark, monke
     rows, own = SMALL_INDEX.rows(b"bus late tram")[0], np.zeros((3, 32), np.int32)
     SMALL_INDEX.add_index_vectors(own, np.arange(3), rows)
     bus, late, tram = own
-    assert vectors.table[rows[1]] == pytest.approx(unit(unit(2 * bus + tram) + unit(late)), abs=1e-6)
+    expected = unit(unit(2 * bus + tram) + unit(late))
+    assert vectors.table[rows[1]] == pytest.approx(expected, abs=1e-6)
 
     whole = vectors.pool(b"bus late tram " * 10)
     monkeypatch.setattr(random_indexing, "_WORDS_AT_ONCE", 7)
@@ -66,9 +67,10 @@ def test_odd_rows_and_labels(spark):
     rng = random.Random(9)
     # Every third text is deliberately corrupted.
     texts = [" ".join(invented_words(rng, 60)) for _ in range(90)]
-    texts = [text.upper().replace(" ", "!! ") if key % 3 == 0 else text for key, text in enumerate(texts)]
+    texts[::3] = [text.upper().replace(" ", "!! ") for text in texts[::3]]
     late_junk = texts[1] * 10 + texts[0] * 3000
-    rows = [*enumerate(texts), (1, texts[1]), (100, None), (101, ""), (None, texts[1]), (102, late_junk)]
+    rows = [*enumerate(texts), (1, texts[1]), (100, None), (101, "")]
+    rows += [(None, texts[1]), (102, late_junk)]
     marks = [(key, int(key % 3 > 0)) for key in range(60)]
     marks += [(0, 0), (1, 0), (61, None), (62, 7), (999, 1), (None, 1)]
     documents = texts_frame(spark, rows).withColumns({"score": F.lit("x"), "label": F.lit(1)})

@@ -45,7 +45,8 @@ def test_both_kinds_of_vocabulary_file_give_the_same_spans():
 
 
 def test_the_job_equals_offsets_from_the_other_library(spark, small_dir):
-    tokenizer, found = Tokenizer.from_file(DEFINITION), by_id(jobs.sentence_token_counts(spark, small_dir))
+    tokenizer = Tokenizer.from_file(DEFINITION)
+    found = by_id(jobs.sentence_token_counts(spark, small_dir))
     for document in corpus_sql("FROM documents", small_dir).to_pylist():
         row = found.pop(document["doc_id"])
         spans = tokenizer.encode(document["text"], add_special_tokens=False).offsets
@@ -70,9 +71,11 @@ def test_odd_rows(spark):
 
 
 def test_a_token_across_two_fields_goes_where_the_rule_says(spark):
-    rows = local_frame(spark, [(1, "the t", None, "rain")], "doc_id long, a string, b string, c string")
+    schema = "doc_id long, a string, b string, c string"
+    rows = local_frame(spark, [(1, "the t", None, "rain")], schema)
     for rule, expected in [("first", [2, 0, 0]), ("majority", [1, 0, 1])]:
         (row,) = count_field_tokens(rows, RANKS, ["a", "b", "c"], "", rule).collect()
-        assert (row.n_tokens, row.n_crossing, row.field_tokens) == (2, 1, dict(zip("abc", expected)))
+        assert (row.n_tokens, row.n_crossing) == (2, 1)
+        assert row.field_tokens == dict(zip("abc", expected))
     with pytest.raises(ValueError, match="rule"):
         count_field_tokens(rows, RANKS, ["a"], rule="middle")

@@ -17,8 +17,7 @@ from latecast.operators.ordering import number_rows
 from latecast.operators.statistics import BYTES_PER_ENTRY, ValueCounts
 from latecast.session import local_frame, small_table_bytes
 
-# Beyond the most frequent so many categories, none can hold more than that fraction of the rows.
-FREQUENT_CATEGORIES = 1000
+_SALTS_PER_PARTITION = 8
 
 
 class Scaler(NamedTuple):
@@ -85,7 +84,8 @@ class Vocabulary:
     ) -> tuple[DataFrame, list[Column]]:
         """``rows`` with helper columns, and from those each feature's code, null if unseen."""
         texts = {f"_category_{index}": as_category(name) for index, name in enumerate(features)}
-        found, codes = rows.withColumns(texts), []
+        found = with_texts = rows.withColumns(texts)
+        codes = []
         for feature, text in zip(features, texts, strict=True):
             index = f"{text}_index"
             if feature not in self.sizes:
@@ -97,7 +97,7 @@ class Vocabulary:
                 codes.append(F.get(its_codes, F.expr(f"int({index})")))
             else:
                 entries = self.table.where(F.col("feature") == feature)
-                found = _join_codes(found, entries, text, key, index)
+                found = _join_codes(found, with_texts, entries, text, key, index)
                 codes.append(F.col(index))
         return found, codes
 
@@ -109,23 +109,18 @@ def _by_feature(entries: Iterable[Sequence]) -> dict[str, dict[str, int]]:
     return dict(listed)
 
 
-def _join_codes(rows: DataFrame, entries: DataFrame, text: str, key: str, code: str) -> DataFrame:
-    """Frequent categories are broadcast, and their rows scattered before the join for the rest.
+def _join_codes(
+    rows: DataFrame, unjoined: DataFrame, entries: DataFrame, text: str, key: str, code: str
+) -> DataFrame:
+    """A salted join, so that no category, seen in training or not, meets in one task.
 
-    That leaves a frequent category that training never saw, which adaptive execution splits.
+    Each entry is copied only for the salts that ask for it, which ``unjoined`` tells cheaply.
     """
-    frequent = entries.orderBy(F.desc("trip_count"), "code").limit(FREQUENT_CATEGORIES)
-    frequent = frequent.selectExpr(f"category AS {text}", "code AS _frequent")
-    rare = entries.selectExpr("concat('category ', category) AS _sought", "code AS _rare")
-    scattered = f"concat('row ', {quoted(key)})"
-    sought = F.expr(f"if(_frequent IS NULL, concat('category ', {text}), {scattered})")
-    return (
-        rows.join(F.broadcast(frequent), text, "left")
-        .withColumn("_sought", sought)
-        .join(rare.hint("merge"), "_sought", "left")
-        .withColumn(code, F.coalesce("_frequent", "_rare"))
-        .drop("_frequent", "_rare", "_sought")
-    )
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = f"pmod(xxhash64({quoted(key)}), {salts}) AS _salt"
+    known = entries.selectExpr(f"category AS {text}", f"code AS {code}").hint("merge")
+    answers = unjoined.selectExpr(text, salt).distinct().join(known, text).hint("merge")
+    return rows.selectExpr("*", salt).join(answers, [text, "_salt"], "left").drop("_salt")
 
 
 def one_hot_rows(

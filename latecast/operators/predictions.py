@@ -60,6 +60,6 @@ class Predictions:
         """The class counts and the exact ROC AUC of each group."""
         return roc.roc_auc(self.rows, self.keys, self.scored)
 
-    def estimated_roc_auc(self, tolerance: float = roc.HISTOGRAM_TOLERANCE) -> DataFrame:
+    def estimated_roc_auc(self, tolerance: float = roc.ESTIMATE_TOLERANCE) -> DataFrame:
         """The class counts of each group, and its ROC AUC within ``tolerance``."""
-        return roc.estimate_roc_auc(self.rows, self.keys, self.scored, tolerance)
+        return roc.estimate_roc_auc(self.rows, self.keys, tolerance)

@@ -9,6 +9,7 @@ one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,8 @@ from pyspark.sql import functions as F
 
 from latecast.operators.ordering import MIN_BANDS, quantile_cuts, running, with_band
 from latecast.session import is_small
-from latecast.sources.storage import checkpoint
 
-HISTOGRAM_BANDS = 2048
-HISTOGRAM_TOLERANCE = 0.005
-# The keys of this many groups may be broadcast to pick their rows; beyond it all groups are redone.
-MAX_ROUGH_GROUPS = 100_000
+ESTIMATE_TOLERANCE = 0.005
 
 # Pairs are counted in doubles: in a large group there are more of them than a bigint holds.
 _PAIRS = "(double(positives) * negatives)"
@@ -54,11 +51,7 @@ def area_from_tallies(
     area is null for a group with one class, or with a score that is null or NaN.
     """
     slices = tallies.selectExpr("*", _ALL_TIED, f"{_UNSCORED} AS unscored")
-    return area_from_bands(_combine(slices, [*keys, "band"], "score", also_sum), keys, also_sum)
-
-
-def area_from_bands(bands: DataFrame, keys: Sequence[str], also_sum: Sequence[str]) -> DataFrame:
-    """The same from one row per ``band``, with class counts, ``wins`` and an ``unscored`` flag."""
+    bands = _combine(slices, [*keys, "band"], "score", also_sum)
     groups = _combine(bands, keys, "band", also_sum)
     return groups.selectExpr(*keys, *also_sum, "positives", "negatives", f"{_AREA} AS roc_auc")
 
@@ -73,46 +66,39 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], scored: DataFrame | None = Non
 
 
 def estimate_roc_auc(
-    rows: DataFrame,
-    keys: Sequence[str],
-    scored: DataFrame | None = None,
-    tolerance: float = HISTOGRAM_TOLERANCE,
+    rows: DataFrame, keys: Sequence[str], tolerance: float = ESTIMATE_TOLERANCE
 ) -> DataFrame:
-    """Like ``roc_auc``, but read off a histogram of each group and right within ``tolerance``.
+    """Like ``roc_auc``, but from one quantile sketch per group and class, within ``tolerance``.
 
-    Pairs that share a band count as ties, so their number bounds the error. The groups for which
-    that bound is too wide, because their scores crowd into few bands, are computed exactly.
+    Each class is replaced by equally spaced quantiles of its own scores, however those are tied or
+    crowded. The area then moves by no more than the two distribution functions do: for each, half a
+    spacing plus the rank error of the sketch. Each of these four gets a quarter of the tolerance.
     """
-    scored = rows if scored is None else scored
-    # Adding zero turns -0.0 into 0.0, so that the two cannot fall on either side of a cut.
-    histogram = (
-        with_score_band(rows.withColumn("score", F.expr("score + 0D")), scored, HISTOGRAM_BANDS)
-        .groupBy(*keys, "band")
-        .agg(
-            *class_tallies(),
-            F.expr(f"bool_or({_UNSCORED}) AS unscored"),
-            F.expr("min(score) < max(score) AS mixed"),
-        )
-        .selectExpr("*", _ALL_TIED, f"if(mixed, {_PAIRS}, 0) AS undecided")
+    points = math.ceil(2 / tolerance)
+    shares = ", ".join(f"{(index + 0.5) / points}D" for index in range(points))
+    # Adding zero turns -0.0 into 0.0, so that the two tie.
+    classes = rows.groupBy(*keys, "label").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"bool_or({_UNSCORED}) AS unscored"),
+        F.expr(f"percentile_approx(score + 0D, array({shares}), {2 * points}) AS quantiles"),
     )
-    estimates = checkpoint(
-        _combine(histogram, keys, "band", ["undecided"]).selectExpr(
-            *keys,
-            "positives",
-            "negatives",
-            f"{_AREA} AS roc_auc",
-            f"NOT unscored AND undecided > {2 * tolerance:e} * {_PAIRS} AS too_rough",
-        )
+    groups = classes.groupBy(*keys).agg(
+        F.expr("sum(size * label) AS positives"),
+        F.expr("sum(size * (1 - label)) AS negatives"),
+        F.expr("bool_or(unscored) AS unscored"),
+        F.expr("max_by(quantiles, label) || min_by(quantiles, label) AS scores"),
     )
-    good = estimates.where("NOT too_rough").drop("too_rough")
-    rough = estimates.where("too_rough").select(*keys)
-    rough_groups = rough.count()
-    if rough_groups == 0:
-        return good
-    if rough_groups > MAX_ROUGH_GROUPS:
-        return roc_auc(rows, keys, scored)
-    their_rows = rows.join(F.broadcast(rough), list(keys), "semi")
-    return good.unionByName(roc_auc(their_rows, keys, scored))
+
+    def rank_sum(positive_mark: int) -> str:
+        """The places of the positives among all quantiles; their mark decides the order of ties."""
+        marks = f"array_repeat({positive_mark}, {points}) || array_repeat(0, {points})"
+        in_order = f"sort_array(arrays_zip(scores, {marks}))['1']"
+        places = f"transform({in_order}, (mark, place) -> abs(mark) * place)"
+        return f"aggregate({places}, 0L, (total, place) -> total + place)"
+
+    wins = f"({rank_sum(1)} + {rank_sum(-1)} - {points * (points - 1)}) / 2"
+    area = f"if(unscored OR least(positives, negatives) = 0, NULL, {wins} / {points**2})"
+    return groups.selectExpr(*keys, "positives", "negatives", f"{area} AS roc_auc")
 
 
 def _combine(

@@ -95,7 +95,7 @@ def out_of_fold_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate's ROC AUC per fold from a histogram of its scores, within 0.005."""
+    """Every candidate's ROC AUC per fold from quantiles of its scores, within 0.005."""
     estimates = _validation_scores(spark, data_dir, CANDIDATE_FOLD).estimated_roc_auc()
     return estimates.withColumnRenamed("roc_auc", "approx_roc_auc")
 

@@ -1,7 +1,13 @@
 """Fitting, tuning, saving and applying delay models.
 
-Decision trees and random forests are Spark ML's. Spark ML has no extremely randomised trees and
-no boosting with Newton leaves or leaf-wise growth, and it needs a chain of jobs of its own for
-each of a search's hundreds of logistic fits. Those learners are written here as sums over the
-partitions of the training table, so that one pass serves all folds and candidates.
+Spark ML stops trees at depth 30, has no random thresholds, Newton leaves or leaf-wise growth, and
+needs a chain of jobs of its own for each of a search's 972 fits. The learners are therefore written
+as Spark aggregates and groupings over one typed table, with small Arrow kernels inside. Their code
+is sent with the tasks, so executors need not install this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

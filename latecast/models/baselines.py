@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from latecast.models.design import SlotMatrix
 from latecast.models.settings import Fit
 from latecast.models.training_data import TrainingData
 
@@ -19,10 +19,8 @@ class Baseline(NamedTuple):
     share: float
     drawn: bool = False
 
-    def scores(self, matrix: SlotMatrix) -> np.ndarray:
-        if self.drawn:
-            return (matrix.draws < self.share).astype(float)
-        return np.full(matrix.rows, self.share)
+    def score(self, draw: Column) -> Column:
+        return (draw < self.share).cast("double") if self.drawn else F.lit(float(self.share))
 
     def parameters(self) -> pa.Table:
         return pa.Table.from_pylist([self._asdict()])

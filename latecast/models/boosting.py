@@ -1,272 +1,310 @@
 """Boosted trees on the log loss, with a Newton step in every leaf (Friedman, 2001).
 
-Numeric slots are cut into bins once. A pass then sums the loss derivatives per node and bin, for
-one more level of the current tree of every fit. Only the smaller of two siblings is summed, as the
-other is what remains of their parent, and a categorical feature costs one sum however many slots
-it has.
+A tree grows from histograms: the sums of the loss derivatives per node and bin. Only the smaller
+of two siblings is summed, as the other is what remains of their parent. One Spark aggregate serves
+the next level of all fits of a design. Where the training rows are no more than one task holds,
+there is nothing to add up between tasks, and each fit is one task instead of thousands of jobs.
+The sums are exact, so both plans give the same trees.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from latecast.models.blocks import Measure
-from latecast.models.design import Block, Design, SlotMatrix
+from latecast.models.design import Batch, Bins, Design, SlotMatrix
 from latecast.models.logistic import sigmoid
-from latecast.models.settings import Fit
-from latecast.models.training_data import BINS, TrainingData
-from latecast.models.trees import BoostedTrees, Tree
-from latecast.operators.balance import ClassSizes
+from latecast.models.passes import sum_per_model, task_per_group
+from latecast.models.settings import Fit, ModelSettings, per_design
+from latecast.models.training_data import TrainingData
+from latecast.models.trees import LEAF, NODE_TYPES, Nodes
 from latecast.session import cached
 
-# Without a depth, a tree grows at its most promising leaf first, within these limits. Every level
-# is a pass over the rows, so even such a tree is not allowed to become a long chain.
-LEAVES = 31
-MIN_LEAF_ROWS = 20
-LEAF_WISE_DEPTH = 6
-
-# This often the finished trees are added to the stored margins, which also cuts their lineage.
-PASSES_PER_CHECKPOINT = 30
+# This often the finished trees are added to the cached margins.
+PASSES_PER_REFRESH = 60
 # Derivatives are multiples of this, so that their sums are exact in whatever order they are taken.
 _UNIT = 2.0**-24
 _MIN_CURVATURE = 1e-3
+_LEAVES_AT_ONCE = 50_000
 
 # A histogram has these three rows: the sums of the residuals, of the curvatures, and of ones.
 _RESIDUAL, _CURVATURE, _ROWS = range(3)
 
 
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Trees that add up to the log odds of a delay. Tree 0 is a single leaf: the prior."""
+
+    nodes: Nodes
+
+    def margins(self, matrix: SlotMatrix, start: np.ndarray | float = 0.0) -> np.ndarray:
+        """``start`` plus the trees, one by one, so that equal rows get exactly equal sums."""
+        margins, roots = np.zeros(matrix.rows) + start, np.flatnonzero(self.nodes.level == 0)
+        at_once = 1 + _LEAVES_AT_ONCE // (1 + matrix.rows)
+        for first in range(0, len(roots), at_once):
+            for leaves in self.nodes.route(matrix, roots[first : first + at_once]):
+                margins += self.nodes.value.take(leaves)
+        return margins
+
+    def scores(self, matrix: SlotMatrix) -> np.ndarray:
+        return sigmoid(self.margins(matrix))
+
+    def cut(self, settings: ModelSettings) -> BoostedTrees:
+        """The model as it was after the rounds of ``settings``."""
+        return replace(self, nodes=self.nodes.take(self.nodes.tree <= settings.trees))
+
+    def gains(self, width: int) -> np.ndarray:
+        """The loss that the splits on each slot remove."""
+        return np.bincount(self.nodes.slot, self.nodes.gain, width)
+
+    def parameters(self) -> pa.Table:
+        """One row per node."""
+        return pa.table({"node": np.arange(self.nodes.size), **self.nodes._asdict()})
+
+    @classmethod
+    def from_parameters(cls, parameters: pa.Table) -> BoostedTrees:
+        in_order = parameters.sort_by("node")
+        return cls(Nodes(*(in_order[name].to_numpy() for name in Nodes._fields)))
+
+
 def fit_boosted_trees(data: TrainingData, fits: Sequence[Fit]) -> list[BoostedTrees]:
-    """Boost all fits side by side: to their ``max_depth``, or leaf-wise if they have none."""
-    edges = {fit.design: data.bin_edges(fit.design) for fit in fits}
-    boosters = [
-        _Booster(key, fit, data.class_sizes[fit.design.fold]) for key, fit in enumerate(fits)
-    ]
-    blocks = data.blocks.map(partial(_bin_block, [fit.design for fit in fits], edges))
-    while True:
-        with cached(blocks.table):
-            for _ in range(PASSES_PER_CHECKPOINT):
-                running = [booster for booster in boosters if not booster.finished]
-                histograms = blocks.sum([booster.measure() for booster in running])
-                for booster, sums in zip(running, histograms, strict=True):
-                    booster.advance(sums)
-            new_trees = {each.key: each.hand_over() for each in boosters if not each.finished}
-            if not new_trees:
-                return [booster.model(edges[booster.design]) for booster in boosters]
-            blocks = blocks.map(partial(_add_to_margins, new_trees)).checkpointed()
-
-
-class _Limits(NamedTuple):
-    depth: int
-    leaves: int
-    leaf_rows: int
-    # The sum that a side's squared residual is divided by when splits are compared.
-    weighed_by: int
-
-
-@dataclass(eq=False)
-class _Node:
-    """A set of rows. Once its histogram is known, so is its best split, if it has any."""
-
-    depth: int = 0
-    sums: np.ndarray | None = None
-    histogram: np.ndarray | None = None
-    children: tuple[_Node, ...] = ()
-    slot: int = 0
-    last_left_bin: int = 0
-    gain: float = 0.0
+    """Boost all fits: to their ``max_depth``, or leaf-wise if they have none."""
+
+    def boost(design: Design, its_fits: Sequence[Fit]) -> list[BoostedTrees]:
+        sizes = data.class_sizes[design.fold]
+        prior = math.log(sizes.late / sizes.on_time)
+        boosters = [_Booster(fit.settings, data.bins(fit), prior) for fit in its_fits]
+        plan = _task_per_fit if sizes.total <= data.rows_per_task else _pass_per_level
+        return plan(data.training_rows([design]), design, boosters)
+
+    return per_design(data, fits, boost)
+
+
+def _pass_per_level(
+    rows: DataFrame, design: Design, boosters: Sequence[_Booster]
+) -> list[BoostedTrees]:
+    while running := {key: each for key, each in enumerate(boosters) if not each.finished}:
+        included = {key: len(each.trees) for key, each in running.items()}
+        models = {key: each.model() for key, each in running.items()}
+        with cached(_with_margins(rows, design, models)) as with_margins:
+            for _ in range(PASSES_PER_REFRESH):
+                asked = {key: each.request(included[key]) for key, each in running.items()}
+                for key, sums in _measure(with_margins, design, asked).items():
+                    running[key].advance(sums)
+                    if running[key].finished:
+                        del running[key]
+                if not running:
+                    break
+    return [booster.model() for booster in boosters]
+
+
+def _with_margins(rows: DataFrame, design: Design, models: dict[int, BoostedTrees]) -> DataFrame:
+    """Add a column per model. It follows from the trees alone, so a lost cache costs one step."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = design.encode(batch)
+            for key, model in models.items():
+                batch = batch.append_column(f"margin_{key}", pa.array(model.margins(matrix)))
+            yield batch
+
+    added = rows.selectExpr("*", *(f"double(NULL) AS margin_{key}" for key in models))
+    return rows.mapInArrow(add, added.schema)
+
+
+def _measure(rows: DataFrame, design: Design, asked: dict[int, _Request]) -> dict[int, np.ndarray]:
+    def histograms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        binned = {bins: _Rows(design, bins, batch) for bins in {r.bins for r in asked.values()}}
+        for key, (bins, recent, growing, wanted) in asked.items():
+            part, margins = binned[bins], batch[f"margin_{key}"].to_numpy()
+            part.start_tree(recent.margins(part.matrix, margins) if recent else margins)
+            yield key, part.histograms(growing, wanted)
+
+    return sum_per_model(rows, histograms)
+
+
+def _task_per_fit(
+    rows: DataFrame, design: Design, boosters: Sequence[_Booster]
+) -> list[BoostedTrees]:
+    def boost(table: pa.Table) -> pa.Table:
+        booster = boosters[table["fit"][0].as_py()]
+        part, margins = _Rows(design, booster.bins, table), 0.0
+        while not booster.finished:
+            margins = BoostedTrees(booster.trees[-1]).margins(part.matrix, margins)
+            part.start_tree(margins)
+            while booster.advance(part.histograms(booster.growing, booster.wanted)):
+                pass
+        nodes = booster.model().parameters()
+        return nodes.append_column("fit", pa.repeat(table["fit"][0], nodes.num_rows))
+
+    copies = rows.selectExpr("*", f"explode(sequence(0, {len(boosters) - 1})) AS fit")
+    schema = f"node long, {', '.join(map(' '.join, NODE_TYPES.items()))}, fit int"
+    nodes = task_per_group(copies, "fit", len(boosters)).applyInArrow(boost, schema).toArrow()
+    of_each = (nodes.filter(pc.field("fit") == key) for key in range(len(boosters)))
+    return [BoostedTrees.from_parameters(its_nodes) for its_nodes in of_each]
+
+
+class _Request(NamedTuple):
+    """The leaves whose histograms are ``wanted``, and the ``recent`` trees that margins lack."""
+
+    bins: Bins
+    recent: BoostedTrees | None
+    growing: Nodes
+    wanted: list[int]
+
+
+class _Split(NamedTuple):
+    gain: float
+    last_bin: int
+    sides: np.ndarray
+
+
+class _Rows:
+    """Some training rows, binned, with their loss derivatives and their place in a growing tree."""
+
+    def __init__(self, design: Design, bins: Bins, batch: Batch) -> None:
+        self.matrix, self.labels = design.encode(batch), batch["label"].to_numpy()
+        self.bins, self.bin_count = bins.of(self.matrix), len(bins.slot) + 1
+        self.numbers = np.arange(batch.num_rows)
+        self.derivatives = self.leaves = None
+
+    def start_tree(self, margins: np.ndarray) -> None:
+        scores = sigmoid(margins)
+        derivatives = np.array([self.labels - scores, scores * (1 - scores)])
+        self.derivatives = np.rint(derivatives / _UNIT) * _UNIT
+        self.leaves = np.zeros_like(self.numbers)
+
+    def histograms(self, growing: Nodes, wanted: Sequence[int]) -> np.ndarray:
+        """The three sums (first axis) per wanted leaf and bin."""
+        self.leaves = growing.descend(self.matrix, self.numbers, self.leaves)
+        starts = np.full(growing.size, -1)
+        starts[wanted] = np.arange(len(wanted)) * self.bin_count
+        starts = starts.take(self.leaves)
+        rows = (starts >= 0).nonzero()[0]
+        cells = self.bins.take(rows, axis=0).ravel()
+        features, size = self.bins.shape[1], len(wanted) * self.bin_count
+        if len(wanted) > 1:
+            cells += starts.take(rows).repeat(features)
+        weights = (each.take(rows).repeat(features) for each in self.derivatives)
+        return np.array([np.bincount(cells, each, size) for each in (*weights, None)])
 
 
 class _Booster:
-    """The state of one fit. Its thresholds are bin numbers until the model is handed out."""
-
-    def __init__(self, key: int, fit: Fit, sizes: ClassSizes) -> None:
-        self.key, self.design, self.settings = key, fit.design, fit.settings
-        if depth := fit.settings.max_depth:
-            self.limits = _Limits(depth, 2**depth, 1, _ROWS)
-        else:
-            leaves = fit.settings.leaves or LEAVES
-            self.limits = _Limits(LEAF_WISE_DEPTH, leaves, MIN_LEAF_ROWS, _CURVATURE)
-        self.trees = [Tree.leaves([math.log(sizes.late / sizes.on_time)])]
-        self.trees_in_margins = 0
+    """The state of one fit: its finished trees, and every split explored for the next one."""
+
+    def __init__(self, settings: ModelSettings, bins: Bins, prior: float) -> None:
+        self.bins, self.rounds, self.rate = bins, settings.trees, settings.learning_rate
+        self.depth = settings.max_depth or math.inf
+        self.leaves, self.leaf_rows = settings.leaves or math.inf, settings.min_leaf_rows
+        # The sum that a side's squared residual is divided by when splits are compared.
+        self.weighed_by = _ROWS if settings.max_depth else _CURVATURE
+        self.trees = [Nodes.leaves(0, 0, [prior])]
         self._start_tree()
 
     @property
     def finished(self) -> bool:
-        return len(self.trees) > self.settings.trees
-
-    def measure(self) -> Measure:
-        """Ask for the histogram of the root, or of the smaller child of each pending split."""
-        wanted = [self.numbers[_smaller_first(node)[0]] for node in self.pending] or [0]
-        function = partial(_histograms, self.trees[self.trees_in_margins :], self.tree, wanted)
-        cells = len(wanted) * 3 * _bin_count(self.design.numeric, self.design.width)
-        return Measure(itemgetter(self.key), function, cells)
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Grow the tree with the measured histograms, and start the next when it is complete."""
-        histograms = sums.reshape(max(len(self.pending), 1), 3, -1)
-        if not self.pending:
+        return len(self.trees) > self.rounds
+
+    def model(self, first_tree: int = 0) -> BoostedTrees:
+        return BoostedTrees(Nodes.joined(self.trees[first_tree:]))
+
+    def request(self, trees_in_margins: int) -> _Request:
+        recent = self.model(trees_in_margins) if trees_in_margins < len(self.trees) else None
+        return _Request(self.bins, recent, self.growing, self.wanted)
+
+    def advance(self, sums: np.ndarray) -> bool:
+        """Take in the wanted histograms. False if that completed a tree."""
+        nodes, histograms = self.wanted, sums.reshape(3, len(self.wanted), -1)
+        if self.parents:
+            # The two children of a node have an odd and the next even number.
+            nodes = nodes + [node + 1 if node % 2 else node - 1 for node in nodes]
+            above = np.stack([self.histograms.pop(parent) for parent in self.parents], axis=1)
+            histograms = np.concatenate([histograms, above - histograms], axis=1)
+        else:
             # Every feature puts each row into exactly one of its bins.
-            features = len(np.unique(self.design.columns))
-            self.root.sums = histograms[0].sum(axis=1) / features
-            self._find_split(self.root, histograms[0])
-        for parent, histogram in zip(self.pending, histograms):
-            smaller, larger = _smaller_first(parent)
-            self._find_split(smaller, histogram)
-            self._find_split(larger, parent.histogram - histogram)
-        self._grow_best_first()
-        if not self.pending:
-            self.trees.append(self.tree)
-            self._start_tree()
-
-    def hand_over(self) -> list[Tree]:
-        """The finished trees that the stored margins lack, for the caller to add to them."""
-        first, self.trees_in_margins = self.trees_in_margins, len(self.trees)
-        return self.trees[first:]
-
-    def model(self, edges: Sequence[np.ndarray]) -> BoostedTrees:
-        def with_thresholds(tree: Tree) -> Tree:
-            thresholds = np.full(len(tree.slot), 0.5)
-            for node in np.flatnonzero((tree.left != tree.right) & (tree.slot < len(edges))):
-                thresholds[node] = edges[tree.slot[node]][int(tree.threshold[node])]
-            return tree._replace(threshold=thresholds)
-
-        return BoostedTrees(tuple(map(with_thresholds, self.trees)))
+            self.sums = histograms.sum(axis=2) / self.bins.features
+            self.growing.value[:] = self._steps(self.sums)
+        self._find_splits(nodes, histograms)
+        chosen = self._best_first()
+        self._explore([node for node in chosen if self.growing.left[node] == LEAF])
+        if self.wanted:
+            return True
+        self.trees.append(self._only(chosen))
+        self._start_tree()
+        return False
 
     def _start_tree(self) -> None:
-        self.root = _Node()
-        self.tree = Tree.leaves([0.0])
-        self.numbers = {self.root: 0}
-        self.pending: list[_Node] = []
-
-    def _find_split(self, node: _Node, histogram: np.ndarray) -> None:
-        node.histogram = histogram
-        numeric, whole = self.design.numeric, node.sums[:, None]
-        up_to_bin = histogram[:, : numeric * BINS].reshape(3, numeric, BINS).cumsum(axis=2)
-        without_category = whole - histogram[:, numeric * BINS : -1]
-        left = np.hstack([up_to_bin.reshape(3, -1), without_category])
-        right = whole - left
-        smaller = np.minimum(left, right)
-        usable = np.flatnonzero(
-            (smaller[_ROWS] >= self.limits.leaf_rows) & (smaller[_CURVATURE] >= _MIN_CURVATURE)
-        )
-        gains = self._merit(left[:, usable]) + self._merit(right[:, usable]) - self._merit(whole)
-        if gains.max(initial=0) <= _UNIT:
-            return
-        best, node.gain = usable[gains.argmax()], gains.max()
-        node.children = tuple(_Node(node.depth + 1, side[:, best].copy()) for side in (left, right))
-        if best < numeric * BINS:
-            node.slot, node.last_left_bin = divmod(best, BINS)
-        else:
-            node.slot = numeric + best - numeric * BINS
+        self.growing = Nodes.leaves(len(self.trees), 0, [0.0])
+        self.wanted, self.parents, self.sums = [0], [], None
+        self.histograms: dict[int, np.ndarray] = {}
+        self.splits: dict[int, _Split] = {}
+
+    def _find_splits(self, nodes: list[int], histograms: np.ndarray) -> None:
+        """One side of a split is the bins up to a number's bin, or the one bin of a category."""
+        whole, side = self.sums[:, nodes, None], histograms[:, :, :-1].copy()
+        for start, end in zip(self.bins.first, self.bins.first[1 : len(self.bins.tops) + 1]):
+            side[:, :, start:end].cumsum(axis=2, out=side[:, :, start:end])
+        rest = whole - side
+        smaller = np.minimum(side[_CURVATURE:], rest[_CURVATURE:])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gains = self._merit(side) + self._merit(rest) - self._merit(whole)
+        gains = np.where((smaller[0] >= _MIN_CURVATURE) & (smaller[1] >= self.leaf_rows), gains, 0)
+        for at, (node, best) in enumerate(zip(nodes, gains.argmax(axis=1))):
+            if gains[at, best] > _UNIT:
+                sides = np.array([side[:, at, best], rest[:, at, best]])
+                is_number = self.bins.slot[best] < len(self.bins.tops)
+                self.splits[node] = _Split(gains[at, best], best, sides[:: 1 if is_number else -1])
+                self.histograms[node] = histograms[:, at]
 
     def _merit(self, sums: np.ndarray) -> np.ndarray:
-        return sums[_RESIDUAL] ** 2 / sums[self.limits.weighed_by]
+        return sums[_RESIDUAL] ** 2 / sums[self.weighed_by]
+
+    def _steps(self, sums: np.ndarray) -> np.ndarray:
+        return self.rate * sums[_RESIDUAL] / np.maximum(sums[_CURVATURE], _MIN_CURVATURE)
 
-    def _grow_best_first(self) -> None:
-        """Rebuild the tree from the best known splits; those with unmeasured children are pending.
+    def _best_first(self) -> list[int]:
+        """The best known splits. One found later may displace one that was explored earlier.
 
-        A split found later may displace one taken earlier. When nothing is pending, this is the
-        tree that measuring one leaf at a time would have given.
+        Once all their children are measured, they are what splitting one leaf at a time gives.
         """
-        nodes, splits = [self.root], []
-        waiting = [(-self.root.gain, 0)] if self.root.children else []
-        while waiting and len(splits) < self.limits.leaves - 1:
-            splits.append(nodes[heapq.heappop(waiting)[1]])
-            for child in splits[-1].children:
-                if child.children:
-                    heapq.heappush(waiting, (-child.gain, len(nodes)))
-                nodes.append(child)
-        self.numbers = {node: number for number, node in enumerate(nodes)}
-        self.tree = self._as_tree(splits)
-        self.pending = [
-            node
-            for node in splits
-            if node.depth + 1 < self.limits.depth and node.children[0].histogram is None
-        ]
-
-    def _as_tree(self, splits: Sequence[_Node]) -> Tree:
-        sums = np.array([node.sums for node in self.numbers])
-        steps = sums[:, _RESIDUAL] / np.maximum(sums[:, _CURVATURE], _MIN_CURVATURE)
-        levels = [node.depth for node in self.numbers]
-        tree = Tree(*map(np.copy, Tree.leaves(self.settings.learning_rate * steps, levels)))
-        for node in splits:
-            at = self.numbers[node]
-            tree.left[at], tree.right[at] = (self.numbers[child] for child in node.children)
-            tree.slot[at], tree.threshold[at] = node.slot, node.last_left_bin
-            tree.gain[at] = node.gain
-        return tree
-
-
-def _smaller_first(parent: _Node) -> list[_Node]:
-    return sorted(parent.children, key=lambda child: child.sums[_ROWS])
-
-
-def _bin_count(numeric: int, width: int) -> int:
-    """The bins of all numeric slots, one per other slot, and one for categories without a slot."""
-    return numeric * BINS + width - numeric + 1
-
-
-def _bin_block(
-    designs: Sequence[Design], edges: Mapping[Design, Sequence[np.ndarray]], block: Block
-) -> dict[int, tuple]:
-    """Per fit: its binned rows, their labels and their margins. Fits of a design share the rows."""
-    binned = {}
-    for design in set(designs):
-        matrix, labels = design.training_part(block)
-        for values, slot_edges in zip(matrix.numbers, edges[design], strict=True):
-            values[:] = np.searchsorted(slot_edges, values)
-        cells = matrix.cells.astype(np.min_scalar_type(max(BINS, design.width)))
-        binned[design] = (cells, matrix.numeric, matrix.source), labels.astype(np.uint8)
-    return {
-        key: (*binned[design], np.zeros(len(binned[design][1])))
-        for key, design in enumerate(designs)
-    }
-
-
-def _add_to_margins(
-    new_trees: Mapping[int, Sequence[Tree]], block: Mapping[int, tuple]
-) -> dict[int, tuple]:
-    updated = {}
-    for key, trees in new_trees.items():
-        binned, labels, margins = block[key]
-        updated[key] = binned, labels, _margins_after(trees, SlotMatrix(*binned), margins)
-    return updated
-
-
-def _margins_after(trees: Sequence[Tree], matrix: SlotMatrix, margins: np.ndarray) -> np.ndarray:
-    return sum((tree.predict(matrix) for tree in trees), margins)
-
-
-def _histograms(
-    recent_trees: Sequence[Tree], growing: Tree, wanted: Sequence[int], state: tuple
-) -> np.ndarray:
-    """The histograms of some leaves of the growing tree."""
-    binned, labels, margins = state
-    matrix = SlotMatrix(*binned)
-    places = 0
-    if len(growing.level) > 1:
-        rows, places = growing.rows_in(wanted, matrix)
-        matrix, labels, margins = matrix.take(rows), labels[rows], margins[rows]
-
-    scores = sigmoid(_margins_after(recent_trees, matrix, margins))
-    derivatives = np.rint(np.array([labels - scores, scores * (1 - scores)]) / _UNIT) * _UNIT
-    numeric, slots = matrix.numeric, len(matrix.source) + 1
-
-    def sums_per_bin(cells: np.ndarray, bins: int) -> np.ndarray:
-        index = places * bins + cells.astype(np.intp)
-        sums = [np.bincount(index, weights, len(wanted) * bins) for weights in (*derivatives, None)]
-        return np.reshape(sums, (3, len(wanted), bins))
-
-    numbers = [sums_per_bin(cells, BINS) for cells in matrix.numbers]
-    # All categorical features share one run of bins, in which each has its own slots.
-    nothing = np.zeros((3, len(wanted), slots))
-    categories = sum((sums_per_bin(cells, slots) for cells in matrix.cells[numeric:]), nothing)
-    return np.concatenate([*numbers, categories[:, :, numeric:]], axis=2).swapaxes(0, 1)
+        chosen, left = [], self.growing.left.tolist()
+        waiting = [(0.0, 0)] if self.splits else []
+        while waiting and len(chosen) < self.leaves - 1:
+            chosen.append(heapq.heappop(waiting)[1])
+            first = left[chosen[-1]]
+            for child in (first, first + 1) if first != LEAF else ():
+                if child in self.splits:
+                    heapq.heappush(waiting, (-self.splits[child].gain, child))
+        return chosen
+
+    def _explore(self, nodes: list[int]) -> None:
+        """Split nodes, and want the smaller child of each whose children might split again."""
+        self.wanted, self.parents = [], []
+        if not nodes:
+            return
+        gains, bins, sides = map(np.array, zip(*(self.splits[node] for node in nodes)))
+        children = sides.reshape(-1, 3).T
+        self.sums = np.hstack([self.sums, children])
+        self.growing = self.growing.split(
+            np.array(nodes), self.bins.slot[bins], self.bins.top[bins], gains, self._steps(children)
+        )
+        for node, (left, right) in zip(nodes, sides[:, :, _ROWS].tolist()):
+            if self.growing.level[node] + 1 < self.depth and max(left, right) >= 2 * self.leaf_rows:
+                self.wanted.append(int(self.growing.left[node]) + (right < left))
+                self.parents.append(node)
+
+    def _only(self, chosen: list[int]) -> Nodes:
+        """The tree without the splits that were explored in vain."""
+        firsts = self.growing.left[chosen]
+        kept = np.append(0, np.column_stack([firsts, firsts + 1]))
+        left = np.full(self.growing.size, LEAF, np.int32)
+        left[chosen] = 1 + 2 * np.arange(len(chosen))
+        return self.growing._replace(left=left, gain=self.growing.gain * (left != LEAF)).take(kept)

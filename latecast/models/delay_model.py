@@ -3,39 +3,40 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
 
 from latecast.columns import FEATURES, ROW_ID, SEED, FeatureKinds, require_columns
 from latecast.functions.values import array_literal, name_at, quoted
 from latecast.models.baselines import Baseline
-from latecast.models.blocks import as_block
-from latecast.models.design import Design
-from latecast.models.evaluation import THRESHOLD
+from latecast.models.boosting import BoostedTrees
+from latecast.models.design import Design, coded_name, inputs_of
+from latecast.models.evaluation import PREDICTED
 from latecast.models.fitting import Model, fit_models
+from latecast.models.forests import Forest, forest_scores
 from latecast.models.grid import NO_SELECTION
 from latecast.models.logistic import Linear
 from latecast.models.settings import Fit, ModelSettings
-from latecast.models.spark_ml import as_vectors, with_score
+from latecast.models.spark_ml import standardised, with_features, with_score
 from latecast.models.training_data import NUMERIC_STATISTICS, Coder, design_of, training_data
-from latecast.models.trees import BoostedTrees, Forest
 from latecast.operators.encoding import Vocabulary
 from latecast.operators.profiling import PREPROCESSING_STEPS
 from latecast.session import run_together
 from latecast.sources.outputs import VersionedFolder
-from latecast.sources.storage import read_text, write_text
+from latecast.sources.storage import checkpoint, read_text, write_text
 
 TOP_IMPORTANCES = 20
 
-_STORED_AS_TABLE = {kind.__name__: kind for kind in (Baseline, Linear, Forest, BoostedTrees)}
+# Up to this many codes, a logistic model's weights are a constant in the plan.
+_CODES_IN_PLAN = 10_000
+_SLOTS_PER_FILE = 100_000
+_STORED_AS_TABLE = {kind.__name__: kind for kind in (Baseline, Linear, BoostedTrees)}
 
 
 @dataclass(frozen=True)
@@ -65,19 +66,23 @@ class DelayModel:
         return self.coder.vocabulary.table.sparkSession
 
     def score(self, rows: DataFrame, key: str = ROW_ID) -> DataFrame:
-        """Add ``score``, the probability of a delay, and the ``predicted`` class."""
+        """Add ``score``, the probability of a delay, and the ``predicted`` class.
+
+        A forest is joined to the rows, so it scores a stream only batch by batch.
+        """
         require_columns(rows, self.coder.kinds.in_slot_order)
-        looked_up, coded = self.coder.look_up(rows, key)
-        carried, model = [*map(quoted, rows.columns)], self.model
-        if isinstance(model, Transformer):
-            features = _on_slots(as_vectors, VectorUDT(), self.design)(*coded)
-            return with_score(looked_up.select(*carried, features.alias("features")), model)
-        if isinstance(model, Linear):
-            score = self._linear_score(coded)
+        coded = self.coder.code(rows, key, F.struct(*map(quoted, rows.columns)).alias("row"))
+        if isinstance(self.model, Transformer):
+            vectors = with_features(coded, self.design).select("row", "features")
+            return with_score(vectors, self.model).select("row.*", "score", "predicted")
+        if isinstance(self.model, Forest):
+            numbering = {"key": F.monotonically_increasing_id(), "label": F.lit(0)}
+            coded = checkpoint(coded.withColumns(numbering))
+            scores = forest_scores(coded, self.design, [self.model], coded.count())
+            scored = coded.join(scores, "key").selectExpr("row", "scores[0] AS score")
         else:
-            score = _on_slots(model.scores, DoubleType(), self.design)(*coded)
-        scored = looked_up.select(*carried, score.alias("score"))
-        return scored.selectExpr("*", f"int(score > {THRESHOLD}) AS predicted")
+            scored = coded.select("row", self._score_column().alias("score"))
+        return scored.selectExpr("row.*", "score", PREDICTED)
 
     def slots(self) -> DataFrame:
         """The slots that the model uses, numbered in ``slot``, with their names and scaling."""
@@ -116,7 +121,8 @@ class DelayModel:
     def importances(self, top: int = TOP_IMPORTANCES) -> DataFrame:
         """The ``top`` slots by their share of what the splits gain; all 0 without any split."""
         width = self.design.width
-        shares = self.model.importances(width) if self.has_importances else np.zeros(width)
+        gains = self.model.gains(width) if self.has_importances else np.zeros(width)
+        shares = gains / (gains.sum() or 1)
         best = np.argsort(-shares, kind="stable")[:top]
         ranks = np.arange(1, len(best) + 1, dtype=np.int32)
         ranked = pa.table({"slot": best, "rank": ranks, "importance": shares[best]})
@@ -146,9 +152,10 @@ class DelayModel:
             "features": asdict(self.coder.kinds),
             "seed": self.coder.seed,
         }
+        files = 1 + self.design.width // _SLOTS_PER_FILE
         with VersionedFolder(spark, path).new_version() as version:
             writes = [
-                lambda: self.slots().coalesce(1).write.parquet(f"{version}/slots"),
+                lambda: self.slots().coalesce(files).write.parquet(f"{version}/slots"),
                 lambda: self._write_parameters(f"{version}/parameters"),
             ]
             run_together(spark, writes)
@@ -185,37 +192,37 @@ class DelayModel:
         design = replace(self.design, columns=new_column[self.design.columns])
         return replace(self, coder=replace(self.coder, kinds=kinds), design=design)
 
-    def _linear_score(self, coded: Sequence[Column]) -> Column:
+    def _score_column(self) -> Column:
+        design, model, inputs = self.design, self.model, inputs_of([self.design])
+        if isinstance(model, Baseline):
+            return model.score(F.col("draw"))
+        if isinstance(model, Linear) and design.codes[-1] < _CODES_IN_PLAN:
+            return self._linear_score()
+
+        def score(*columns: pa.Array) -> pa.Array:
+            return pa.array(model.scores(design.encode(pa.record_batch(list(columns), inputs))))
+
+        return F.arrow_udf(score, "double")(*inputs)
+
+    def _linear_score(self) -> Column:
         """A logistic model as a plain expression, so that scoring needs no Python workers."""
         design, weights = self.design, self.model.weights
-        slopes = weights[: design.numeric] / design.scale
-        numbers = zip(design.columns, design.median.tolist(), design.mean.tolist(), slopes.tolist())
-        terms = [
-            (F.coalesce(coded[column], F.lit(median)) - mean) * slope
-            for column, median, mean, slope in numbers
-        ]
+        terms = [value * weight for value, weight in zip(standardised(design), weights.tolist())]
         by_code = array_literal(np.bincount(design.codes, weights).tolist(), "double")
         for column in np.unique(design.columns[design.numeric :]):
-            terms.append(F.coalesce(F.get(by_code, coded[column].cast("int")), F.lit(0.0)))
+            terms.append(F.coalesce(F.get(by_code, coded_name(column)), F.lit(0.0)))
         return 1 / (1 + F.exp(-sum(terms, F.lit(float(self.model.intercept)))))
 
     def _write_parameters(self, path: str) -> None:
         if isinstance(self.model, Transformer):
             PipelineModel([self.model]).save(path)
+        elif isinstance(self.model, Forest):
+            self.model.save(path)
         else:
             self.spark.createDataFrame(self.model.parameters()).write.parquet(path)
 
 
-def _on_slots(function: Callable, returns: DataType, design: Design) -> Callable[..., Column]:
-    """A function of encoded rows as a vectorised function of the coded columns."""
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(function(design.encode(as_block(columns))))
-
-    return F.arrow_udf(apply, returns)
-
-
 def _read_parameters(spark: SparkSession, path: str, kind: str) -> Model:
-    if kind not in _STORED_AS_TABLE:
-        return PipelineModel.load(path)
-    return _STORED_AS_TABLE[kind].from_parameters(spark.read.parquet(path).toArrow())
+    if kind in _STORED_AS_TABLE:
+        return _STORED_AS_TABLE[kind].from_parameters(spark.read.parquet(path).toArrow())
+    return Forest.load(spark, path) if kind == Forest.__name__ else PipelineModel.load(path)

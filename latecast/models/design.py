@@ -1,23 +1,29 @@
 """The slots that a model is fitted on.
 
-All folds, feature sets and slot selections read the same *coded* table, which has one column per
-feature: the raw number, or the code of the category. A ``Design`` says which slots one fit takes
-from it and how it scales them, so trying another selection never encodes the table again.
+All folds, feature sets and slot selections read the same *coded* Parquet table, which has one
+column per feature: the raw number, or the code of the category. A ``Design`` says which slots one
+fit takes from it and how it scales them, so trying another selection never encodes the table again.
+
+Beside the features, a coded row has its ``label``, its ``fold``, a ``key`` hashed from its id, and
+the ``draw`` of the stratified baseline.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+Batch = pa.RecordBatch | pa.Table
 
-# A coded table ends with these columns. ``draw`` is a repeatable random number per row.
-DRAW, LABEL_COLUMN, FOLD_COLUMN = -3, -2, -1
 
-# Some rows of a coded table, column by column.
-Block = Sequence[np.ndarray]
+def coded_name(position: int) -> str:
+    """The column that holds the feature at a position of the slot order."""
+    return f"x{position}"
 
 
 class SlotMatrix(NamedTuple):
@@ -30,7 +36,6 @@ class SlotMatrix(NamedTuple):
     cells: np.ndarray
     numeric: int
     source: np.ndarray
-    draws: np.ndarray | None = None
 
     @property
     def rows(self) -> int:
@@ -44,19 +49,25 @@ class SlotMatrix(NamedTuple):
     def ones(self) -> np.ndarray:
         return self.cells[self.numeric :].astype(np.intp)
 
-    def take(self, rows: np.ndarray) -> SlotMatrix:
-        return SlotMatrix(self.cells.take(rows, axis=1), self.numeric, self.source)
+    def tests(self, slots: np.ndarray, thresholds: np.ndarray) -> Tests:
+        """The questions whether slots are above thresholds; that of a one-hot slot is one half."""
+        is_number = slots < self.numeric
+        low, high = np.where(is_number, thresholds, slots - 1), np.where(is_number, np.inf, slots)
+        return Tests(self.cells.ravel(), self.source.take(slots) * self.rows, low, high)
+
 
-    def is_above(self, slot: int, threshold: float) -> np.ndarray:
-        """Per row, whether a slot is above a threshold; that of a one-hot slot is one half."""
-        cells = self.cells[self.source[slot]]
-        return cells > cells.dtype.type(threshold) if slot < self.numeric else cells == slot
+class Tests(NamedTuple):
+    """Splits restated as ``low < cells[start + row] <= high``, which suits both kinds of slot."""
 
-    def tests(self, slots: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``is_above`` for many slots, restated as ``low < cells.flat[start + row] <= high``."""
-        is_number = slots < self.numeric
-        low = np.where(is_number, thresholds, slots - 1)
-        return self.source[slots] * self.rows, low, np.where(is_number, np.inf, slots)
+    cells: np.ndarray
+    start: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def passed(self, rows: np.ndarray, tests: np.ndarray) -> np.ndarray:
+        """Whether each of ``rows`` goes right at the test with the corresponding number."""
+        values = self.cells.take(self.start.take(tests) + rows)
+        return (values > self.low.take(tests)) & (values <= self.high.take(tests))
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +83,6 @@ class Design:
     median: np.ndarray
     mean: np.ndarray
     scale: np.ndarray
-    lowest: np.ndarray
     highest: np.ndarray
 
     @property
@@ -83,35 +93,64 @@ class Design:
     def numeric(self) -> int:
         return len(self.median)
 
-    def standardised(self, values: np.ndarray, slot: int | slice = slice(None)) -> np.ndarray:
+    def standardised(self, values: np.ndarray, slot: int) -> np.ndarray:
         return (values - self.mean[slot]) / self.scale[slot]
 
-    def encode(self, block: Block, rows: np.ndarray | slice = slice(None)) -> SlotMatrix:
-        """Some ``rows`` of a coded block, in this design's slots."""
+    def encode(self, batch: Batch) -> SlotMatrix:
+        """Coded rows in this design's slots."""
         columns, source = np.unique(self.columns, return_inverse=True)
-        draws = block[DRAW][rows]
-        cells = np.empty((len(columns), len(draws)))
+        cells = np.empty((len(columns), batch.num_rows))
         beyond = self.codes.max(initial=0) + 1
         slot_of_code = np.full(beyond + 1, self.width, float)
         slot_of_code[self.codes] = np.arange(self.width)
         for index, (values, column) in enumerate(zip(cells, columns, strict=True)):
-            values[:] = block[column][rows]
+            values[:] = batch[coded_name(column)].to_numpy(zero_copy_only=False)
             if index < self.numeric:
                 values[~np.isfinite(values)] = self.median[index]
                 values[:] = self.standardised(values, index)
             else:
                 values[:] = slot_of_code.take(np.fmin(values, beyond).astype(np.intp))
-        return SlotMatrix(cells, self.numeric, source, draws)
+        return SlotMatrix(cells, self.numeric, source)
+
+
+def inputs_of(designs: Iterable[Design]) -> list[str]:
+    """The coded columns that some designs read."""
+    positions = {column for design in designs for column in np.unique(design.columns)}
+    return [coded_name(position) for position in sorted(positions)]
 
-    def training_part(self, block: Block) -> tuple[SlotMatrix, np.ndarray]:
-        """The encoded rows of a block that the fit may see, and their labels."""
-        folds = block[FOLD_COLUMN]
-        return self._labelled(block, (folds != self.fold) | (self.fold < 0))
 
-    def left_out_part(self, block: Block) -> tuple[SlotMatrix, np.ndarray]:
-        """The encoded rows of the left-out fold, and their labels."""
-        return self._labelled(block, block[FOLD_COLUMN] == self.fold)
+@dataclass(frozen=True, eq=False)
+class Bins:
+    """One run of bins for a design: those of each numeric slot, then one for each other slot.
+
+    ``tops`` has the largest value of every bin of every numeric slot, and ``merged`` says in which
+    slots a bin may hold several values. One more bin, the last, is for categories without a slot.
+    """
 
-    def _labelled(self, block: Block, chosen: np.ndarray) -> tuple[SlotMatrix, np.ndarray]:
-        rows = np.flatnonzero(chosen)
-        return self.encode(block, rows), block[LABEL_COLUMN][rows].astype(np.intp)
+    tops: list[np.ndarray]
+    merged: list[bool]
+    width: int
+    features: int
+
+    @cached_property
+    def first(self) -> np.ndarray:
+        """The first bin of each slot, and the last bin."""
+        return np.cumsum([0, *map(len, self.tops), *[1] * (self.width - len(self.tops))])
+
+    @cached_property
+    def slot(self) -> np.ndarray:
+        """The slot of each bin but the last."""
+        return np.repeat(np.arange(self.width), np.diff(self.first))
+
+    @cached_property
+    def top(self) -> np.ndarray:
+        """The threshold that splits after each bin but the last."""
+        return np.concatenate([*self.tops, np.full(self.width - len(self.tops), 0.5)])
+
+    def of(self, matrix: SlotMatrix) -> np.ndarray:
+        """The bin of each row (first axis) in each feature."""
+        numbers = [
+            first + np.searchsorted(tops[:-1], values)
+            for first, tops, values in zip(self.first, self.tops, matrix.numbers)
+        ]
+        return np.column_stack([*numbers, *self.first.take(matrix.ones)])

@@ -1,9 +1,4 @@
-"""Scoring many fitted models on the rows they did not see, in one pass.
-
-A search makes hundreds of predictions per trip. They are therefore not shuffled as rows. Each task
-counts the classes per distinct score, and sends one packed array per model and band of scores.
-The bands are summed up side by side and then combined like those of any other ROC AUC. Only where
-there would be too many bands for packing to pay, and for outside models, are predictions rows.
+"""Scoring many fitted models on the rows they did not see, as one table of predictions.
 
 A model scores the rows of the fold that it left out. Rows without a fold, such as the holdout,
 are scored by the models that left none out. Results number the models in the given order.
@@ -11,10 +6,10 @@ are scored by the models that left none out. Results number the models in the gi
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from functools import partial, reduce
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,151 +17,101 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from latecast.functions.confusion import CLASS_SIZES, COUNTS, count_metrics
-from latecast.models.blocks import Blocks
-from latecast.models.design import Block, Design
+from latecast.functions.values import array_literal
+from latecast.models.baselines import Baseline
+from latecast.models.design import Design, inputs_of
 from latecast.models.fitting import Model
+from latecast.models.forests import Forest, forest_scores
 from latecast.models.settings import Fit
-from latecast.models.spark_ml import labelled_vectors, with_score
+from latecast.models.spark_ml import with_features, with_score
 from latecast.operators.predictions import Predictions
-from latecast.operators.roc import area_from_bands
+from latecast.session import is_small
+from latecast.sources.storage import scratch_folder
 
-# A trip is predicted late if its score is above this.
-THRESHOLD = 0.5
-SCORES_PER_BAND = 1_000_000
-MAX_PACKED_BANDS = 1000
+# A trip is predicted late if its score is above one half.
+PREDICTED = "int(score > 0.5) AS predicted"
 _LEAST_LIKELY = 1e-15
 
-_PREDICTION_SCHEMA = "model int, label int, predicted int, score double"
-_BAND_SCHEMA = "model int, band int, tn bigint, fp bigint, fn bigint, tp bigint, wins double"
 
-_ByDesign = Mapping[Design, Mapping[int, Model]]
+class _Numbered(NamedTuple):
+    number: int
+    design: Design
+    model: Model
+
+
+def evaluate(coded: DataFrame, models: Mapping[Fit, Model], rows: int) -> dict[Fit, Row]:
+    """The confusion counts and metrics of every model that has rows to score, by fit."""
+    fits, predicted = list(models), predict(coded, models, rows)
+    if is_small(coded):
+        results = Predictions(predicted, ("model",), scored=coded).metrics().collect()
+    else:
+        # Placing the bands of a large table takes a pass of its own, which should not score again.
+        with scratch_folder(coded.sparkSession, "predictions") as folder:
+            predicted.write.parquet(f"{folder}/rows")
+            written = coded.sparkSession.read.schema(predicted.schema).parquet(f"{folder}/rows")
+            results = Predictions.of(written, ["model"]).metrics().collect()
+    return {fits[row.model]: row for row in results}
 
 
-def evaluate(blocks: Blocks, models: Mapping[Fit, Model], rows: int) -> dict[Fit, Row]:
-    """The rows of ``measure``, one per model at most, by fit."""
-    fits = list(models)
-    return {fits[row.model]: row for row in measure(blocks, models, rows).collect()}
+def log_loss(predictions: DataFrame) -> dict[int, float]:
+    """The mean natural log loss of each model, by its number."""
+    loss = F.expr(f"avg(-ln(greatest(if(label = 1, score, 1 - score), {_LEAST_LIKELY})))")
+    return dict(predictions.groupBy("model").agg(loss).collect())
 
 
-def measure(blocks: Blocks, models: Mapping[Fit, Model], rows: int) -> DataFrame:
-    """The confusion counts and metrics of each ``model``; the blocks hold about ``rows`` rows."""
-    own, bands = _by_design(models), math.ceil(rows / SCORES_PER_BAND)
-    packed = bands <= MAX_PACKED_BANDS
-    parts = [_measure_packed(blocks, own, bands)] if own and packed else []
-    as_rows = [
-        _outside_predictions(blocks, number, fit.design, model)
-        for number, (fit, model) in enumerate(models.items())
-        if isinstance(model, Transformer)
+def predict(coded: DataFrame, models: Mapping[Fit, Model], rows: int) -> DataFrame:
+    """``model``, ``label``, ``score`` and ``predicted`` for a coded table of about ``rows``."""
+    scored_together = defaultdict(list)
+    for number, (fit, model) in enumerate(models.items()):
+        if isinstance(model, Forest):
+            way = _by_forest, id(model.top)
+        elif isinstance(model, Transformer):
+            way = _by_spark_ml, number
+        else:
+            way = _by_baselines if isinstance(model, Baseline) else _by_small_models, None
+        scored_together[(fit.design.fold, *way)].append(_Numbered(number, fit.design, model))
+    parts = [
+        way(coded.where(f"fold = {fold}"), group, rows)
+        for (fold, way, _), group in scored_together.items()
     ]
-    if own and not packed:
-        as_rows.append(blocks.to_rows(partial(_prediction_rows, own), _PREDICTION_SCHEMA))
-    if as_rows:
-        parts.append(Predictions.of(reduce(DataFrame.union, as_rows), ["model"]).metrics())
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.union, parts)
 
 
-def log_loss(blocks: Blocks, models: Mapping[Fit, Model]) -> DataFrame:
-    """The mean natural ``log_loss`` of each built-in ``model``."""
-    own = _by_design(models)
+def _by_baselines(coded: DataFrame, group: Sequence[_Numbered], _rows: int) -> DataFrame:
+    scores = F.array(*(each.model.score(F.col("draw")) for each in group))
+    return _one_per_row(coded.withColumn("scores", scores), group)
 
-    def losses(block: Block) -> Iterator[pa.RecordBatch]:
-        for number, labels, scores in _predictions(own, block):
-            likelihoods = np.maximum(np.where(labels, scores, 1 - scores), _LEAST_LIKELY)
-            row = {"model": number, "rows": len(labels), "loss": -np.log(likelihoods).sum()}
-            yield pa.RecordBatch.from_pylist([row])
 
-    sums = blocks.to_rows(losses, "model bigint, rows bigint, loss double")
-    return sums.groupBy("model").agg(F.expr("sum(loss) / sum(rows) AS log_loss"))
+def _by_forest(coded: DataFrame, group: Sequence[_Numbered], rows: int) -> DataFrame:
+    scores = forest_scores(coded, group[0].design, [each.model for each in group], rows)
+    return _one_per_row(scores, group)
 
 
-def _measure_packed(blocks: Blocks, models: _ByDesign, bands: int) -> DataFrame:
-    tally = partial(_tally, models, _cuts(blocks, models, bands))
-    summaries = (
-        blocks.to_rows(tally, "model int, band int, tallies binary")
-        .groupBy("model", "band")
-        .applyInArrow(_sum_up_band, f"{_BAND_SCHEMA}, unscored boolean")
-    )
-    areas = area_from_bands(summaries.selectExpr("*", *CLASS_SIZES), ["model"], COUNTS)
-    return areas.select("model", *COUNTS, *count_metrics(), "roc_auc")
+def _by_spark_ml(coded: DataFrame, group: Sequence[_Numbered], _rows: int) -> DataFrame:
+    [(number, design, model)] = group
+    scored = with_score(with_features(coded, design).select("label", "features"), model)
+    return scored.selectExpr(f"{number} AS model", "label", "score", "predicted")
 
 
-def _outside_predictions(
-    blocks: Blocks, number: int, design: Design, model: Transformer
-) -> DataFrame:
-    scored = with_score(labelled_vectors(blocks, design.left_out_part), model)
-    return scored.selectExpr(f"{number} AS model", "int(label) AS label", "predicted", "score")
+def _by_small_models(coded: DataFrame, group: Sequence[_Numbered], _rows: int) -> DataFrame:
+    by_design = defaultdict(dict)
+    for number, design, model in group:
+        by_design[design][number] = model
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for design, numbered in by_design.items():
+                matrix = design.encode(batch)
+                for number, model in numbered.items():
+                    numbers, scores = np.full(matrix.rows, number, np.int32), model.scores(matrix)
+                    yield pa.record_batch([numbers, batch["label"], scores], names)
 
-def _prediction_rows(models: _ByDesign, block: Block) -> Iterator[pa.RecordBatch]:
-    for number, labels, scores in _predictions(models, block):
-        whole = np.array([np.full(len(labels), number), labels, scores > THRESHOLD], np.int32)
-        yield pa.record_batch([*whole, scores], ["model", "label", "predicted", "score"])
+    names = ["model", "label", "score"]
+    needed = coded.select("label", *inputs_of(by_design))
+    return needed.mapInArrow(score, "model int, label int, score double").selectExpr("*", PREDICTED)
 
 
-def _by_design(models: Mapping[Fit, Model]) -> _ByDesign:
-    grouped = defaultdict(dict)
-    for number, (fit, model) in enumerate(models.items()):
-        if not isinstance(model, Transformer):
-            grouped[fit.design][number] = model
-    return grouped
-
-
-def _cuts(blocks: Blocks, models: _ByDesign, bands: int) -> dict[int, list[float]]:
-    """Per model, scores that cut its predictions into about equal bands, judging by one block."""
-    if bands <= 1:
-        return {}
-
-    def quantiles(block: Block) -> Iterator[pa.RecordBatch]:
-        for number, _, scores in _predictions(models, block):
-            cuts = np.unique(np.quantile(scores, np.arange(1, bands) / bands))
-            yield pa.record_batch({"model": [number], "cuts": [cuts]})
-
-    return dict(blocks.first().to_rows(quantiles, "model bigint, cuts array<double>").collect())
-
-
-def _predictions(
-    models: _ByDesign, block: Block
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for design, numbered in models.items():
-        matrix, labels = design.left_out_part(block)
-        if matrix.rows:
-            yield from ((number, labels, each.scores(matrix)) for number, each in numbered.items())
-
-
-def _merge_ties(scores: np.ndarray, negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    """A row per distinct score, ascending, with its negatives and its positives."""
-    distinct, index = np.unique(scores, return_inverse=True)
-    return np.column_stack([distinct, np.bincount(index, negatives), np.bincount(index, positives)])
-
-
-def _tally(
-    models: _ByDesign, cuts: Mapping[int, list[float]], block: Block
-) -> Iterator[pa.RecordBatch]:
-    for number, labels, scores in _predictions(models, block):
-        tallies = _merge_ties(scores, 1 - labels, labels)
-        band_of_score = np.searchsorted(cuts.get(number, []), tallies[:, 0])
-        bands, starts = np.unique(band_of_score, return_index=True)
-        yield pa.record_batch(
-            {
-                "model": np.full(len(bands), number, np.int32),
-                "band": bands.astype(np.int32),
-                "tallies": [part.tobytes() for part in np.split(tallies, starts[1:])],
-            }
-        )
-
-
-def _sum_up_band(band: pa.Table) -> pa.Table:
-    tallies = np.frombuffer(b"".join(band["tallies"].to_pylist())).reshape(-1, 3)
-    scores, negatives, positives = _merge_ties(*tallies.T).T
-    late = scores > THRESHOLD
-    counts = (rows[side].sum() for rows in (negatives, positives) for side in (~late, late))
-    return pa.table(
-        {
-            "model": band["model"][:1],
-            "band": band["band"][:1],
-            **{name: [int(count)] for name, count in zip(COUNTS, counts, strict=True)},
-            "wins": [positives @ (negatives.cumsum() - negatives / 2)],
-            "unscored": [np.isnan(scores[-1])],
-        }
-    )
+def _one_per_row(scored: DataFrame, group: Sequence[_Numbered]) -> DataFrame:
+    numbers = array_literal([each.number for each in group], "int")
+    listed = scored.selectExpr("label", "posexplode(scores) AS (at, score)")
+    return listed.select(numbers[F.col("at")].alias("model"), "label", "score", F.expr(PREDICTED))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from latecast.models.baselines import Baseline, fit_most_frequent, fit_stratified
-from latecast.models.boosting import fit_boosted_trees
-from latecast.models.extra_trees import fit_extra_trees
-from latecast.models.forests import fit_forests
+from latecast.models.boosting import BoostedTrees, fit_boosted_trees
+from latecast.models.forests import Forest, fit_forests
 from latecast.models.logistic import Linear, fit_logistic
 from latecast.models.outside import outside_family
 from latecast.models.settings import Family
-from latecast.models.trees import BoostedTrees, Forest
 
 ENSEMBLE_SIZES = (10, 30, 50, 70, 100, 200)
 LEARNING_RATES = (0.05, 0.1)
+TREE_DEFAULTS = {"min_leaf_rows": 1, "bins": 255}
 
 # The names are those under which the families appear in the logged searches and runs.
 MOST_FREQUENT = Family("DummyClassifier_most_frequent", fit_most_frequent, Baseline)
@@ -29,20 +30,23 @@ DECISION_TREE = Family(
     fit_forests,
     Forest,
     {"max_depth": (None, 4, 8, 16)},
+    TREE_DEFAULTS,
     balanced=True,
 )
 RANDOM_FOREST = Family(
     "RandomForestClassifier_balanced",
-    fit_forests,
+    partial(fit_forests, resample=True),
     Forest,
     {"max_depth": (None, 8, 16), "trees": ENSEMBLE_SIZES},
+    TREE_DEFAULTS,
     balanced=True,
 )
 EXTRA_TREES = Family(
     "ExtraTreesClassifier_balanced",
-    fit_extra_trees,
+    partial(fit_forests, random_thresholds=True),
     Forest,
     RANDOM_FOREST.choices,
+    TREE_DEFAULTS,
     balanced=True,
 )
 GRADIENT_BOOSTING = Family(
@@ -50,12 +54,14 @@ GRADIENT_BOOSTING = Family(
     fit_boosted_trees,
     BoostedTrees,
     {"learning_rate": LEARNING_RATES, "max_depth": (2, 3), "trees": ENSEMBLE_SIZES},
+    TREE_DEFAULTS,
 )
 HISTOGRAM_BOOSTING = Family(
     "HistGradientBoostingClassifier",
     fit_boosted_trees,
     BoostedTrees,
     {"learning_rate": LEARNING_RATES, "trees": ENSEMBLE_SIZES},
+    {**TREE_DEFAULTS, "leaves": 31, "min_leaf_rows": 20},
 )
 
 BASELINES = (MOST_FREQUENT, STRATIFIED)

@@ -2,55 +2,40 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Transformer
 
 from latecast.models.baselines import Baseline
-from latecast.models.blocks import in_batches
+from latecast.models.boosting import BoostedTrees
+from latecast.models.forests import Forest
 from latecast.models.logistic import Linear
 from latecast.models.settings import Fit
 from latecast.models.training_data import TrainingData
-from latecast.models.trees import (
-    BYTES_PER_NODE,
-    DEEPEST,
-    MAX_LEAVES,
-    BoostedTrees,
-    Forest,
-    min_leaf_rows,
-)
 from latecast.session import run_together
 
 Model = Baseline | Linear | Forest | BoostedTrees | Transformer
 
-# The models that are held in memory, and sent to the executors, at one time.
-MODEL_BYTES_AT_ONCE = 2**29
-
 
 def fit_models(data: TrainingData, fits: Iterable[Fit]) -> dict[Fit, Model]:
-    """The model of every fit. If one fit fails, they all do."""
-    return {fit: model for batch in fit_in_batches(data, fits) for fit, model in batch.items()}
-
-
-def fit_in_batches(data: TrainingData, fits: Iterable[Fit]) -> Iterator[dict[Fit, Model]]:
-    """Like ``fit_models``, in batches whose models are known beforehand to fit in memory.
+    """The model of every fit, in the order of the fits. If one fit fails, they all do.
 
-    Of the fits that differ only in size, the largest is learned and the others are cut from it.
+    Of the fits that differ only in size, the largest is learned and the others are cut from it,
+    which gives exactly the models that they would have been on their own.
     """
-    nested = defaultdict(list)
-    for fit in dict.fromkeys(fits):
-        nested[_apart_from_size(data, fit)].append(fit)
+    models, nested = dict.fromkeys(fits), defaultdict(list)
+    for fit in models:
+        nested[_apart_from_size(fit)].append(fit)
     contained = {_largest(group): group for group in nested.values()}
-    for batch in in_batches(contained, partial(_most_bytes, data), MODEL_BYTES_AT_ONCE):
-        learned = _learn(data, batch)
-        yield {
-            fit: part
-            for largest in batch
-            for fit, part in _parts(learned[largest], contained[largest]).items()
-        }
+    for largest, model in _learn(data, [*contained]).items():
+        is_ensemble = isinstance(model, Forest | BoostedTrees)
+        for fit in contained[largest]:
+            models[fit] = model.cut(fit.settings) if is_ensemble else model
+    return models
 
 
 def _learn(data: TrainingData, fits: Sequence[Fit]) -> dict[Fit, Model]:
@@ -68,38 +53,17 @@ def _learn(data: TrainingData, fits: Sequence[Fit]) -> dict[Fit, Model]:
     return models
 
 
-def _apart_from_size(data: TrainingData, fit: Fit) -> tuple:
+def _apart_from_size(fit: Fit) -> Fit:
     """What fits must have in common for one of their models to contain the others."""
     design, settings = fit
     if settings.family.model_type is Forest:
-        rows = data.class_sizes[design.fold].total
-        return design, settings.family, min_leaf_rows(rows, settings.max_depth)
+        return Fit(design, replace(settings, trees=None, max_depth=None))
     if settings.family.model_type is BoostedTrees:
-        return design, replace(settings, trees=None)
+        return Fit(design, replace(settings, trees=None))
     return fit
 
 
 def _largest(fits: Sequence[Fit]) -> Fit:
-    deepest = max(fits, key=lambda fit: fit.settings.max_depth or DEEPEST)
+    deepest = max(fits, key=lambda fit: fit.settings.max_depth or math.inf)
     trees = max(fit.settings.trees or 0 for fit in fits) or None
     return Fit(deepest.design, replace(deepest.settings, trees=trees))
-
-
-def _parts(model: Model, fits: Sequence[Fit]) -> dict[Fit, Model]:
-    if isinstance(model, Forest):
-        depths = {fit.settings.max_depth for fit in fits}
-        cut = {depth: model.cut(depth or DEEPEST) for depth in depths}
-        return {fit: cut[fit.settings.max_depth].first(fit.settings.trees) for fit in fits}
-    if isinstance(model, BoostedTrees):
-        return {fit: model.first(fit.settings.trees) for fit in fits}
-    return dict.fromkeys(fits, model)
-
-
-def _most_bytes(data: TrainingData, fit: Fit) -> int:
-    design, settings = fit
-    nodes = 0
-    if settings.family.model_type is Forest:
-        rows = data.class_sizes[design.fold].total
-        leaves = min(2 ** (settings.max_depth or DEEPEST), rows, MAX_LEAVES)
-        nodes = 2 * leaves * (settings.trees or 1)
-    return BYTES_PER_NODE * (nodes + design.width)

@@ -1,80 +1,304 @@
-"""Class-balanced decision trees and random forests, grown by Spark ML.
+"""Class-balanced decision trees, random forests and extremely randomised trees, of any depth.
 
-Its regressors are used on the 0/1 label. Their variance is half the Gini impurity, so the splits
-are those of a classifier. Its classifiers, though, merge sibling leaves that predict the same
-class, which throws away the ranking that ROC AUC measures.
+The work is divided as in PLANET (Panda et al., 2009). Nodes with more samples than a task holds
+are split level by level: Spark sums their tallies, executors choose the splits, and only those are
+collected. That gives the small *top* of the forest. The open nodes below it are packed into
+*patches* of bounded size, the rows are grouped by patch, and each task grows its subtrees whole.
+
+The patches are nearly all of a forest, and they stay a table. To be scored, rows are joined to the
+patches that the top sends them to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from latecast.columns import NO_FOLD
+from latecast.functions.values import array_literal
+from latecast.models.design import Batch, Design, SlotMatrix, inputs_of
+from latecast.models.growing import (
+    Grower,
+    OpenNodes,
+    Samples,
+    Splits,
+    Tallies,
+    bootstrap_copies,
+    tree_hashes,
+)
+from latecast.models.passes import sum_per_model, task_per_group
+from latecast.models.settings import Fit, ModelSettings, per_design
+from latecast.models.training_data import TrainingData, rows_per_task
+from latecast.models.trees import LEAF, NODE_TYPES, Nodes
+from latecast.session import local_frame
+from latecast.sources.storage import stored
+
+# Leaves of the top that will not split belong to this patch, which has no nodes.
+_FINISHED = 0
+# Scores are sums of multiples of this, which are exact in whatever order they are taken.
+_UNIT = 2.0**-40
+
+_PATCHES = "patch int, " + ", ".join(f"{name} array<{kind}>" for name, kind in NODE_TYPES.items())
+_TALLIES = "at long, bin long, on_time long, late long"
+_SPLITS = "at long, slot long, on_time long, late long, threshold double, gain double"
+
+
+class Top(NamedTuple):
+    """The top of every tree; node t is the root of tree t.
+
+    Each leaf has the ``patch`` that continues it and the ``share`` of the training rows in it.
+    The first nodes of a patch are the leaves that it continues, in their order here.
+    """
+
+    nodes: Nodes
+    patch: np.ndarray
+    share: np.ndarray
+
+    def leaves_of(self, patch: int) -> np.ndarray:
+        return np.flatnonzero((self.patch == patch) & (self.nodes.left == LEAF))
+
+    def send_to_patches(self, rows: DataFrame, design: Design) -> DataFrame:
+        """Each row once for every ``patch`` that it reaches in any tree."""
+        if (self.nodes.left == LEAF).all():
+            every_patch = array_literal(np.unique(self.patch).tolist(), "int")
+            return rows.withColumn("patch", F.explode(every_patch))
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                roots, count = np.flatnonzero(self.nodes.level == 0), batch.num_rows
+                reached = self.patch.take(self.nodes.route(design.encode(batch), roots))
+                reached.sort(axis=0)
+                is_new = np.diff(reached, axis=0, prepend=-1) != 0
+                sent = batch.take(np.flatnonzero(is_new) % count)
+                yield sent.append_column("patch", pa.array(reached[is_new], pa.int32()))
+
+        return rows.mapInArrow(send, rows.selectExpr("*", "int(NULL) AS patch").schema)
 
-from latecast.models.settings import Fit
-from latecast.models.spark_ml import fit_on_vectors
-from latecast.models.training_data import TrainingData
-from latecast.models.trees import DEEPEST, Forest, Tree, min_leaf_rows
-from latecast.sources.storage import scratch_folder
-
-THRESHOLDS_PER_SLOT = 100
-
-_SAVED_NODES = """treeID int, nodeData struct<
-    id: int, prediction: double, impurityStats: array<double>, gain: double,
-    leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
->"""
-
-
-def fit_forests(data: TrainingData, fits: Sequence[Fit]) -> list[Forest]:
-    """Fit a random forest, or, where no number of trees is set, one tree on all rows and slots."""
-    return fit_on_vectors(data, fits, partial(_fit_forest, data))
-
-
-def _fit_forest(data: TrainingData, fit: Fit, vectors: DataFrame) -> Forest:
-    settings = fit.settings
-    is_forest = settings.trees is not None
-    rows = data.class_sizes[fit.design.fold].total
-    estimator = RandomForestRegressor(
-        weightCol="weight",
-        numTrees=settings.trees or 1,
-        bootstrap=is_forest,
-        featureSubsetStrategy="sqrt" if is_forest else "all",
-        maxDepth=min(settings.max_depth or DEEPEST, DEEPEST),
-        minInstancesPerNode=min_leaf_rows(rows, settings.max_depth),
-        maxBins=THRESHOLDS_PER_SLOT,
-        seed=data.coder.seed,
-    )
-    return _read_back(data.spark, estimator.fit(vectors))
-
-
-def _read_back(spark: SparkSession, model: RandomForestRegressionModel) -> Forest:
-    """PySpark does not show the nodes of a tree, but a saved model lists them in a table."""
-    with scratch_folder(spark, "forest") as folder:
-        model.save(f"{folder}/model")
-        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/model/data")
-        nodes = saved.select("treeID", "nodeData.*").selectExpr(
-            "treeID AS tree",
-            "id AS node",
-            "0 AS level",
-            "if(leftChild < 0, id, leftChild) AS left",
-            "if(leftChild < 0, id, rightChild) AS right",
-            "greatest(split.featureIndex, 0) AS slot",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "prediction AS value",
-            "if(leftChild < 0, 0D, gain * impurityStats[0]) AS gain",
+
+@dataclass(frozen=True)
+class Forest:
+    """The first ``trees`` trees down to ``depth``; the score is their mean delayed share."""
+
+    top: Top
+    patches: DataFrame
+    trees: int
+    depth: int | None
+
+    def cut(self, settings: ModelSettings) -> Forest:
+        """The smaller forest that ``settings`` would have grown."""
+        return replace(self, trees=settings.trees or 1, depth=settings.max_depth)
+
+    def gains(self, width: int) -> np.ndarray:
+        """The impurity that the splits on each slot remove."""
+        below = self.patches.selectExpr("inline(arrays_zip(tree, level, slot, gain))")
+        nodes = below.union(self._top_table().select(*below.columns))
+        counted = nodes.where(f"tree < {self.trees} AND level < {self.depth or 2**31}")
+        totals = counted.groupBy("slot").agg(F.expr("double(sum(cast(gain AS decimal(30, 12))))"))
+        slots, gains = (column.to_numpy() for column in totals.toArrow().columns)
+        return np.bincount(slots, gains, width)
+
+    def save(self, path: str) -> None:
+        extent = (f"{self.trees} AS trees", f"int({self.depth or 'NULL'}) AS depth")
+        self._top_table().selectExpr("*", *extent).write.parquet(f"{path}/top")
+        self.patches.write.parquet(f"{path}/patches")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forest:
+        table = spark.read.parquet(f"{path}/top").toArrow().sort_by("node")
+        nodes = Nodes(*(table[name].to_numpy() for name in Nodes._fields))
+        top = Top(nodes, table["patch"].to_numpy(), table["share"].to_numpy())
+        patches = spark.read.schema(_PATCHES).parquet(f"{path}/patches")
+        return cls(top, patches, table["trees"][0].as_py(), table["depth"][0].as_py())
+
+    def _top_table(self) -> DataFrame:
+        nodes, patch, share = self.top
+        columns = {"node": np.arange(nodes.size), **nodes._asdict(), "patch": patch, "share": share}
+        return self.patches.sparkSession.createDataFrame(pa.table(columns))
+
+
+def fit_forests(
+    data: TrainingData, fits: Sequence[Fit], resample: bool = False, random_thresholds: bool = False
+) -> list[Forest]:
+    """Fit forests, or, where no number of trees is set, one tree that tries all slots."""
+    resampled = _resample_sizes(data, max(fit.settings.trees for fit in fits)) if resample else {}
+
+    def fit_one(fit: Fit) -> Forest:
+        design, settings = fit
+        sizes = data.class_sizes[design.fold]
+        grower = Grower(
+            data.bins(fit),
+            tuple(sizes.balanced_weights),
+            math.isqrt(design.width) if settings.trees else design.width,
+            settings.max_depth or math.inf,
+            settings.min_leaf_rows,
+            resample,
+            random_thresholds,
+            data.coder.seed,
         )
-        forest = Forest.from_parameters(nodes.toArrow())
-    return Forest(tuple(map(_with_levels, forest.trees)))
+        rows, trees = data.training_rows([design], "key"), settings.trees or 1
+        root_sizes = resampled[design.fold][:trees] if resample else np.tile(sizes, (trees, 1))
+        top, waiting = _grow_top(rows, design, grower, root_sizes, data.rows_per_task)
+        patches = _grow_patches(rows, design, grower, top, waiting)
+        return Forest(top, patches, trees, settings.max_depth)
+
+    return per_design(data, fits, lambda _, its_fits: [fit_one(fit) for fit in its_fits])
+
+
+def forest_scores(rows: DataFrame, design: Design, cuts: Sequence[Forest], count: int) -> DataFrame:
+    """``key``, ``label`` and the ``scores`` of some ``cuts`` of one forest.
+
+    The coded rows, about ``count`` of them, must have distinct keys. A patch that many of them
+    reach is copied to several tasks.
+    """
+    top, extents = cuts[0].top, [(cut.trees, cut.depth) for cut in cuts]
+    loads = np.minimum(np.bincount(top.patch, top.share), 1) * count
+    first_tasks = np.cumsum([0, *(1 + loads // rows_per_task(rows.sparkSession))]).astype(int)
+    starts = array_literal(first_tasks.tolist(), "int")
+    first, end = starts[F.col("patch")], starts[F.col("patch") + 1]
+    sent = top.send_to_patches(rows.select("key", "label", *inputs_of([design])), design)
+    sent = sent.withColumn("task", (first + F.pmod("key", end - first)).cast("int"))
+    patches = cuts[0].patches.withColumn("task", F.explode(F.sequence(first, end - 1)))
+
+    def score(arrived: pa.Table, patch: pa.Table) -> pa.Table:
+        return _sum_in_patch(design, top, extents, arrived, patch)
+
+    sums = ", ".join(f"sum_{at} double" for at in range(len(cuts)))
+    by_task = partial(task_per_group, number="task", groups=int(first_tasks[-1]))
+    paired = by_task(sent).cogroup(by_task(patches))
+    parts = paired.applyInArrow(score, f"key long, label int, {sums}")
+    means = ", ".join(f"sum(sum_{at}) / {cut.trees}" for at, cut in enumerate(cuts))
+    return parts.groupBy("key", "label").agg(F.expr(f"array({means}) AS scores"))
+
+
+def _resample_sizes(data: TrainingData, trees: int) -> dict[int, np.ndarray]:
+    """By the fold left out, the class sizes of each tree's bootstrap resample."""
+    seed, cells = data.coder.seed, 2 * (1 + len(data.folds))
+
+    def count(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        keys, labels, folds = (column.to_numpy() for column in batch.columns)
+        copies = (bootstrap_copies(seed, tree, keys) for tree in range(trees))
+        yield 0, np.array([np.bincount((2 * folds + labels) % cells, n, cells) for n in copies])
+
+    sums = sum_per_model(data.coded.select("key", "label", "fold"), count)[0]
+    in_fold = sums.reshape(trees, -1, 2).astype(np.int64)
+    in_all = in_fold.sum(axis=1)
+    return {NO_FOLD: in_all} | {fold: in_all - in_fold[:, fold] for fold in data.folds}
+
+
+def _grow_top(
+    rows: DataFrame, design: Design, grower: Grower, root_sizes: np.ndarray, task_rows: int
+) -> tuple[Top, OpenNodes]:
+    """Split until every open node fits in a task, and pack those into patches tree by tree."""
+    trees = np.arange(len(root_sizes))
+    nodes = Nodes.leaves(trees, 0, grower.delayed_share(*root_sizes.T))
+    leaves = OpenNodes(trees, tree_hashes(grower.seed, trees), *root_sizes.T, np.zeros_like(trees))
+    leaves, small = leaves.take(grower.may_split(nodes, leaves)), []
+    while (is_large := leaves.sizes > task_rows).any():
+        small.append(leaves.take(~is_large))
+        large = leaves.take(is_large)
+        splits = _best_splits(rows, design, grower, nodes, large)
+        nodes, leaves, _ = grower.apply(nodes, large, splits)
+
+    waiting = OpenNodes(*map(np.concatenate, zip(leaves, *small)))
+    waiting = waiting.take(np.lexsort((waiting.node, nodes.tree[waiting.node])))
+    patch, share = np.full(nodes.size, _FINISHED, np.int32), (nodes.left == LEAF).astype(float)
+    patch[waiting.node] = 1 + (waiting.sizes.cumsum() - waiting.sizes) // task_rows
+    share[waiting.node] = waiting.sizes / max(root_sizes.sum(axis=1).mean(), 1)
+    return Top(nodes, patch, share), waiting.take(np.argsort(waiting.node))
+
+
+def _best_splits(
+    rows: DataFrame, design: Design, grower: Grower, nodes: Nodes, leaves: OpenNodes
+) -> Splits:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = design.encode(batch)
+            binned = np.ascontiguousarray(grower.bins.of(matrix).T)
+            for samples in _samples(grower, nodes, leaves.node, matrix, batch):
+                yield pa.record_batch(grower.tally(leaves, binned, samples)._asdict())
+
+    def choose(tallies: pa.Table) -> pa.Table:
+        return pa.table(grower.choose(leaves, _as(Tallies, tallies.sort_by("bin")))._asdict())
+
+    per_bin = rows.mapInArrow(tally, _TALLIES).groupBy("at", "bin")
+    totals = per_bin.agg(*(F.sum(name).alias(name) for name in ("on_time", "late")))
+    return _as(Splits, totals.groupBy("at").applyInArrow(choose, _SPLITS).toArrow().sort_by("at"))
+
+
+def _grow_patches(
+    rows: DataFrame, design: Design, grower: Grower, top: Top, waiting: OpenNodes
+) -> DataFrame:
+    def grow(arrived: pa.Table) -> pa.Table:
+        leaves = waiting.take(top.patch[waiting.node] == arrived["patch"][0].as_py())
+        matrix = design.encode(arrived)
+        per_tree = _samples(grower, top.nodes, leaves.node, matrix, arrived)
+        samples = Samples(*map(np.concatenate, zip(*per_tree)))
+        renumbered = leaves._replace(node=np.arange(len(leaves.node)))
+        nodes = grower.grow(top.nodes.take(leaves.node), renumbered, matrix, samples)
+        columns = {name: [column] for name, column in nodes._asdict().items()}
+        return pa.table({"patch": arrived["patch"][:1], **columns})
+
+    if not len(waiting.node):
+        return local_frame(rows.sparkSession, [], _PATCHES)
+    sent = top.send_to_patches(rows, design).where(f"patch != {_FINISHED}")
+    groups = task_per_group(sent, "patch", int(top.patch.max()))
+    return stored(groups.applyInArrow(grow, _PATCHES), "forest")
+
+
+def _arrivals(nodes: Nodes, leaves: np.ndarray, matrix: SlotMatrix) -> Iterator[tuple]:
+    """Per tree: its number, the rows that reach one of ``leaves``, and the place of that leaf."""
+    place = np.full(nodes.size, -1)
+    place[leaves] = np.arange(len(leaves))
+    for tree in np.unique(nodes.tree[leaves]):
+        places = place.take(nodes.route(matrix, [tree])[0])
+        rows = np.flatnonzero(places >= 0)
+        yield tree, rows, places[rows]
+
+
+def _samples(
+    grower: Grower, nodes: Nodes, leaves: np.ndarray, matrix: SlotMatrix, batch: Batch
+) -> Iterator[Samples]:
+    keys, labels = batch["key"].to_numpy(), batch["label"].to_numpy()
+    for tree, rows, places in _arrivals(nodes, leaves, matrix):
+        copies = np.ones_like(rows)
+        if grower.resample:
+            copies = bootstrap_copies(grower.seed, tree, keys[rows])
+        yield Samples(*(each[copies > 0] for each in (rows, places, 2 * copies + labels[rows])))
+
+
+def _sum_in_patch(
+    design: Design, top: Top, extents: Sequence[tuple], arrived: pa.Table, patch: pa.Table
+) -> pa.Table:
+    """Per row and extent, the sum of its leaves' values in the trees that lead it to this patch."""
+    sums = np.zeros((len(extents), arrived.num_rows))
+    if arrived.num_rows:
+        matrix, nodes = design.encode(arrived), top.nodes
+        leaves = top.leaves_of(arrived["patch"][0].as_py())
+        if patch.num_rows:
+            below = Nodes(*(patch[name][0].values.to_numpy() for name in Nodes._fields))
+            nodes = Nodes.joined([top.nodes, below])
+            for column in nodes:
+                column[leaves] = column[top.nodes.size :][: len(leaves)]
+        trees, per_tree, _ = zip(*_arrivals(top.nodes, leaves, matrix))
+        rows, roots = np.concatenate(per_tree), np.repeat(trees, [*map(len, per_tree)])
+        reached, values = roots, {}
+        for depth in sorted({depth for _, depth in extents}, key=lambda each: each or math.inf):
+            reached = nodes.descend(matrix, rows, reached, depth)
+            values[depth] = np.rint(nodes.value.take(reached) / _UNIT) * _UNIT
+        for total, (tree_count, depth) in zip(sums, extents):
+            end = np.searchsorted(roots, tree_count)
+            total[:] = np.bincount(rows[:end], values[depth][:end], matrix.rows)
+    columns = {f"sum_{at}": total for at, total in enumerate(sums)}
+    return pa.table({"key": arrived["key"], "label": arrived["label"], **columns})
 
 
-def _with_levels(tree: Tree) -> Tree:
-    levels = np.zeros_like(tree.level)
-    nodes = np.zeros(1, int)
-    while len(inner := nodes[tree.left[nodes] != nodes]):
-        nodes = np.concatenate([tree.left[inner], tree.right[inner]])
-        levels[nodes] = levels[inner[0]] + 1
-    return tree._replace(level=levels)
+def _as(kind: type, table: pa.Table):
+    return kind(*(table[name].to_numpy() for name in kind._fields))

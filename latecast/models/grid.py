@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -20,6 +21,15 @@ SELECTION_SIZES = (5, 10)
 ALL_SLOTS = "all"
 NO_SELECTION = "none"
 
+CANDIDATE_TYPES = {
+    "model_name": "string",
+    "c": "double",
+    "max_depth": "int",
+    "trees": "int",
+    "learning_rate": "double",
+    "selector_k": "string",
+}
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -43,6 +53,12 @@ class Candidate:
     def params_json(self) -> str:
         return json.dumps(self.params)
 
+    @property
+    def spelled_out(self) -> tuple:
+        """The values of the columns ``CANDIDATE_TYPES``."""
+        searched = attrgetter("family.name", "c", "max_depth", "trees", "learning_rate")
+        return *searched(self.settings), self.selector_k
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -71,6 +87,16 @@ class Grid:
             if selector_k not in skipped and (self.keep is None or self.keep(settings))
         ]
 
+    def description(self) -> dict:
+        """The families, the number of candidates, and a digest that changes with any setting."""
+        listed = self.candidates(max(SELECTION_SIZES))
+        settings = [(each.grid_index, each.settings.family.name, each.params) for each in listed]
+        return {
+            "families": [family.name for family in self.families],
+            "candidates": len(listed),
+            "digest": hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:32],
+        }
+
     def with_installed_boosters(self) -> Grid:
         """This grid, followed by those outside boosters that are installed."""
         return replace(self, families=(*self.families, *families.installed_boosters()))
@@ -84,29 +110,27 @@ _QUICK_SETTINGS = {
     families.EXTRA_TREES.settings(max_depth=8, trees=10),
     families.GRADIENT_BOOSTING.settings(learning_rate=0.1, max_depth=3, trees=10),
     families.HISTOGRAM_BOOSTING.settings(learning_rate=0.1, trees=10),
-    *(family.combinations()[0] for family in families.OUTSIDE_BOOSTERS),
+    *(settings for family in families.OUTSIDE_BOOSTERS for settings in family.combinations()),
 }
 
 STANDARD_GRID = Grid()
-# One cheap setting per family, each without selection, with the ten best slots, and with all.
+# One cheap setting per built-in family: without selection, with the ten best slots, and with all.
 QUICK_GRID = Grid(keep=_QUICK_SETTINGS.__contains__, smaller_selections=False)
 GRIDS = {"standard": STANDARD_GRID, "quick": QUICK_GRID}
 
 
 def expand_grid(searches: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """One row per search and candidate, for the number of ``features`` that the search has."""
-    spelled_out = attrgetter("family.name", "c", "max_depth", "trees", "learning_rate")
     # Beyond the largest selection the number of features makes no difference.
     largest = max(SELECTION_SIZES)
     variants = local_frame(
         searches.sparkSession,
         [
-            (count, each.grid_index, *spelled_out(each.settings), each.selector_k)
+            (count, each.grid_index, *each.spelled_out)
             for count in range(largest + 1)
             for each in grid.candidates(count)
         ],
-        "variant int, grid_index int, model_name string, c double, max_depth int, trees int, "
-        "learning_rate double, selector_k string",
+        f"variant int, grid_index int, {', '.join(map(' '.join, CANDIDATE_TYPES.items()))}",
     )
     sized = searches.selectExpr("search_id", f"least(size(features), {largest}) AS variant")
     return sized.join(F.broadcast(variants), "variant").drop("variant")

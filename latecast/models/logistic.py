@@ -2,36 +2,35 @@
 
 The objective is half the squared weights, intercept excluded, plus C times the weighted log loss.
 Newton's method reaches its minimum in about five passes, where a gradient method needs sixty or
-more, and all models of a search share those passes. Its curvature matrix grows with the square of
-the slots, so wider designs go to Spark ML's solver instead.
+more, and all models of a search share those passes.
+
+A curvature matrix grows with the square of the slots. It is kept in full for the most frequent
+slots and as a diagonal for any others, and the L-BFGS recursion makes up for what that leaves out.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from functools import partial
+from collections import deque
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
 
-from latecast.models.blocks import Measure
-from latecast.models.design import SlotMatrix
+from latecast.models.design import Design, SlotMatrix
+from latecast.models.passes import sum_per_model
 from latecast.models.settings import Fit
-from latecast.models.spark_ml import fit_on_vectors
 from latecast.models.training_data import TrainingData
 
-log = logging.getLogger(__name__)
+FULL_CURVATURE_SLOTS = 512
+MAX_PASSES = 1000
 
-MAX_NEWTON_SLOTS = 1000
-MAX_NEWTON_PASSES = 50
-# Close to the minimum each step squares the error, so the one after this would be under 1e-4.
-LAST_STEP = 1e-2
-MAX_GRADIENT_PASSES = 1000
+# Close to the minimum each exact step squares the error, so the next would be under 1e-4.
+_LAST_EXACT_STEP = 1e-2
+_LAST_STEP = 1e-5
+_REMEMBERED_STEPS = 20
+_CELLS_PER_PASS = 2**22
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -70,107 +69,141 @@ class Linear(NamedTuple):
 
 
 def fit_logistic(data: TrainingData, fits: Sequence[Fit]) -> list[Linear]:
-    """Fit any number of logistic models, each with its own design and C."""
-    wide = [fit for fit in fits if fit.design.width > MAX_NEWTON_SLOTS]
-    models = dict(zip(wide, fit_on_vectors(data, wide, partial(_fit_wide, data)), strict=True))
-    solvers = {
-        fit: _NewtonSolver(fit, data.class_sizes[fit.design.fold].balanced_weights)
-        for fit in fits
-        if fit not in models
-    }
-    for _ in range(MAX_NEWTON_PASSES):
-        running = [solver for solver in solvers.values() if not solver.converged]
-        if not running:
-            break
-        sums = data.blocks.sum([solver.measure() for solver in running])
-        for solver, total in zip(running, sums, strict=True):
-            solver.advance(total)
-    else:
-        log.warning("Logistic regression was stopped after %d passes", MAX_NEWTON_PASSES)
-    return [models[fit] if fit in models else solvers[fit].model() for fit in fits]
-
-
-def _fit_wide(data: TrainingData, fit: Fit, vectors: DataFrame) -> Linear:
-    # Spark ML averages the loss over the weights, which add up to the number of rows.
-    rows = data.class_sizes[fit.design.fold].total
-    model = LogisticRegression(
-        regParam=1 / (fit.settings.c * rows),
-        weightCol="weight",
-        standardization=False,
-        maxIter=MAX_GRADIENT_PASSES,
-        tol=1e-9,
-    ).fit(vectors)
-    return Linear(model.intercept, model.coefficients.toArray())
-
-
-class _NewtonSolver:
-    """The state of one fit. Coefficient 0 is the intercept."""
-
-    def __init__(self, fit: Fit, class_weights: Sequence[float]) -> None:
-        self.design = fit.design
-        self.row_weights = fit.settings.c * np.array(class_weights)
-        self.size = fit.design.width + 1
-        self.coefficients = np.zeros(self.size)
-        self.step = np.zeros(self.size)
-        self.objective = np.inf
-        self.converged = False
+    """Fit any number of logistic models, each with its own design and C, or fail."""
+    solvers = [_Solver(data, fit) for fit in fits]
+    while waiting := [solver for solver in solvers if not solver.converged]:
+        cells = np.cumsum([solver.cells for solver in waiting])
+        running = waiting[: 1 + np.searchsorted(cells, _CELLS_PER_PASS)]
+        for number, sums in _measure(data, [solver.request() for solver in running]).items():
+            running[number].advance(sums)
+    return [solver.model() for solver in solvers]
+
+
+class _Request(NamedTuple):
+    """Where to take derivatives. The curvature is wanted only if there is a ``block``."""
+
+    design: Design
+    model: Linear
+    class_weights: np.ndarray
+    block: np.ndarray | None
+
+
+def _measure(data: TrainingData, requests: Sequence[_Request]) -> dict[int, np.ndarray]:
+    def derivatives(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        folds, design = batch["fold"].to_numpy(), None
+        for number, request in sorted(enumerate(requests), key=lambda each: id(each[1].design)):
+            if request.design is not design:
+                design = request.design
+                seen = batch.filter((folds != design.fold) | (design.fold < 0))
+                matrix, labels = design.encode(seen), seen["label"].to_numpy()
+            yield number, _derivatives(request, matrix, labels)
+
+    rows = data.training_rows([request.design for request in requests], "fold")
+    return sum_per_model(rows, derivatives)
+
+
+class _Solver:
+    """The state of one fit. Coefficient 0 is the intercept; those in ``block`` have full rows."""
+
+    def __init__(self, data: TrainingData, fit: Fit) -> None:
+        self.design = design = fit.design
+        balanced = data.class_sizes[design.fold].balanced_weights
+        self.class_weights = fit.settings.c * np.array(balanced)
+        self.size, dense = design.width + 1, design.numeric + 1
+        frequent = np.argsort(-data.trip_counts(design)[design.numeric :], kind="stable")
+        self.block = np.append(np.arange(dense), dense + np.sort(frequent[:FULL_CURVATURE_SLOTS]))
+        self.is_exact = len(self.block) == self.size
+        self.cells = 2 * self.size + len(self.block) ** 2 // 2
+        self.penalty = np.minimum(np.arange(self.size), 1.0)
+        self.coefficients, self.step, self.gradient = np.zeros((3, self.size))
+        self.diagonal = self.curvature = None
+        self.history = deque(maxlen=_REMEMBERED_STEPS)
+        self.objective, self.passes, self.steps, self.converged = np.inf, 0, 0, False
+
+    @property
+    def wants_curvature(self) -> bool:
+        """An incomplete curvature is renewed ever more rarely, as the recursion must start anew."""
+        return self.is_exact or self.steps in (0, 1, 2, 4, 8, 32, 128)
 
     def model(self) -> Linear:
         # Rounding gives categories with equal counts exactly equal weights, so their scores tie.
         coefficients = self.coefficients.round(11)
         return Linear(coefficients[0], coefficients[1:])
 
-    def measure(self) -> Measure:
-        derivatives = partial(_derivatives, self.model(), self.row_weights)
-        cells = 1 + self.size + self.size * (self.size + 1) // 2
-        return Measure(self.design.training_part, derivatives, cells)
+    def request(self) -> _Request:
+        if self.passes == MAX_PASSES:
+            raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes")
+        self.passes += 1
+        block = self.block if self.wants_curvature else None
+        return _Request(self.design, self.model(), self.class_weights, block)
 
     def advance(self, sums: np.ndarray) -> None:
         """Take the next step, or take back half of the last one if it overshot."""
-        penalty = np.minimum(np.arange(self.size), 1.0)
-        objective = sums[0] + penalty @ self.coefficients**2 / 2
-        if objective > self.objective * (1 + 1e-12):
+        loss, gradient, diagonal, triangle = np.split(sums, 1 + self.size * np.arange(3))
+        objective = loss[0] + self.penalty @ self.coefficients**2 / 2
+        if objective > self.objective * (1 + 1e-11):
             self.step /= 2
             self.coefficients -= self.step
             return
-        gradient = sums[1 : 1 + self.size] + penalty * self.coefficients
-        lower = np.zeros((self.size, self.size))
-        lower[np.tri(self.size, dtype=bool)] = sums[1 + self.size :]
-        curvature = lower + np.tril(lower, -1).T + np.diag(penalty)
-        self.objective = objective
-        self.step = -np.linalg.solve(curvature, gradient)
+        gradient = gradient + self.penalty * self.coefficients
+        if self.wants_curvature:
+            lower = np.zeros((len(self.block), len(self.block)))
+            lower[np.tri(len(self.block), dtype=bool)] = triangle
+            self.curvature = lower + np.tril(lower, -1).T + np.diag(self.penalty[self.block])
+            self.diagonal = diagonal + 1
+            self.history.clear()
+        elif self.step @ (gradient - self.gradient) > 0:
+            self.history.append((self.step, gradient - self.gradient))
+        self.objective, self.gradient, self.steps = objective, gradient, self.steps + 1
+        self.step = -self._solved(gradient, [*self.history])
         self.coefficients += self.step
-        self.converged = np.abs(self.step).max() < LAST_STEP
+        last_step = _LAST_EXACT_STEP if self.is_exact else _LAST_STEP
+        self.converged = np.abs(self.step).max() < last_step
+
+    def _solved(self, vector: np.ndarray, history: list[tuple]) -> np.ndarray:
+        """The inverse curvature times a vector, corrected by earlier steps (Nocedal, 1980)."""
+        if not history:
+            result = vector / self.diagonal
+            result[self.block] = np.linalg.solve(self.curvature, vector[self.block])
+            return result
+        step, change = history[-1]
+        along = step @ vector / (step @ change)
+        result = self._solved(vector - along * change, history[:-1])
+        return result + step * (along - change @ result / (step @ change))
 
 
-def _derivatives(
-    model: Linear, row_weights: np.ndarray, part: tuple[SlotMatrix, np.ndarray]
-) -> np.ndarray:
-    """The weighted loss of some rows, its gradient, and the lower triangle of its curvature.
+def _derivatives(request: _Request, matrix: SlotMatrix, labels: np.ndarray) -> np.ndarray:
+    """The loss of some rows, its gradient, and the diagonal and lower block of its curvature.
 
     A product with a one-hot slot is a sum over the rows of its category, so the cost follows the
     number of features, not of slots.
     """
-    matrix, labels = part
-    margins, weights = model.margins(matrix), row_weights.take(labels)
+    _, model, class_weights, block = request
+    margins, weights = model.margins(matrix), class_weights.take(labels)
     scores = sigmoid(margins)
     loss = weights @ (np.log1p(np.exp(-np.abs(margins))) + margins * ((margins > 0) - labels))
     slopes, bends = weights * (scores - labels), weights * scores * (1 - scores)
 
-    dense = np.vstack([np.ones(matrix.rows), matrix.numbers])
-    bent, ones = dense * bends, matrix.ones + 1
     # One more than the coefficients: the last place takes the rows in which no slot is 1.
     size = len(model.weights) + 2
-    gradient, curvature = np.zeros(size), np.zeros((size, size))
+    dense, ones = np.vstack([np.ones(matrix.rows), matrix.numbers]), matrix.ones + 1
+    gradient, diagonal = (
+        sum((np.bincount(slots, values, size) for slots in ones), np.zeros(size))[:-1]
+        for values in (slopes, bends)
+    )
     gradient[: len(dense)] = dense @ slopes
-    curvature[: len(dense), : len(dense)] = bent @ dense.T
+    if block is None:
+        return np.append(loss, gradient)
+
+    place, side = np.full(size, len(block)), len(block) + 1
+    place[block] = np.arange(len(block))
+    bent, ones, curvature = dense * bends, place.take(ones), np.zeros((side, side))
     for slots in ones:
-        gradient += np.bincount(slots, slopes, size)
         for index, values in enumerate(bent):
-            curvature[:, index] += np.bincount(slots, values, size)
+            curvature[:, index] += np.bincount(slots, values, side)
     for earlier, later in combinations(ones, 2):
-        np.add.at(curvature.reshape(-1), later * size + earlier, bends)
-    one_hot = np.arange(len(dense), size)
-    curvature[one_hot, one_hot] = curvature[one_hot, 0]
-    lower = curvature[:-1, :-1][np.tri(size - 1, dtype=bool)]
-    return np.concatenate([[loss], gradient[:-1], lower])
+        np.add.at(curvature.reshape(-1), later * side + earlier, bends)
+    np.fill_diagonal(curvature, diagonal[block])
+    curvature[: len(dense), : len(dense)] = bent @ dense.T
+    lower = curvature[:-1, :-1][np.tri(len(block), dtype=bool)]
+    return np.concatenate([[loss], gradient, diagonal, lower])

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import product
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 from latecast.models.design import Design
-from latecast.models.training_data import TrainingData
+from latecast.session import run_together
+
+if TYPE_CHECKING:
+    from latecast.models.training_data import TrainingData
+
+DESIGNS_AT_ONCE = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -16,6 +23,7 @@ class Family:
     """A way of learning, and the values to try per setting; later settings vary faster.
 
     ``learn`` takes all fits at once and returns their models, which are of ``model_type``.
+    ``defaults`` are the further settings that a caller may change but the search does not vary.
     A ``balanced`` family weighs both classes equally in total.
     """
 
@@ -23,6 +31,7 @@ class Family:
     learn: Callable[[TrainingData, Sequence[Fit]], list] = field(repr=False)
     model_type: type = field(repr=False)
     choices: Mapping[str, Sequence] = field(default_factory=dict, repr=False)
+    defaults: Mapping[str, int] = field(default_factory=dict, repr=False)
     balanced: bool = False
 
     @property
@@ -30,15 +39,19 @@ class Family:
         """The name without its variant, as run names show it."""
         return self.name.partition("_")[0]
 
+    @property
+    def setting_names(self) -> list[str]:
+        return [*{**self.choices, **self.defaults}]
+
     def settings(self, **values: float | None) -> ModelSettings:
         """One model of this family. A setting that can be unlimited may be left out."""
-        given = {name for name, value in values.items() if value is not None}
+        given = {name: value for name, value in values.items() if value is not None}
         required = {name for name, choices in self.choices.items() if None not in choices}
-        if not required <= given <= set(self.choices):
-            raise ValueError(f"{self.name} takes {list(self.choices)}, not {sorted(given)}")
-        if any(values[name] <= 0 for name in given):
+        if not required <= set(given) <= set(self.setting_names):
+            raise ValueError(f"{self.name} takes {self.setting_names}, not {sorted(given)}")
+        if any(value <= 0 for value in given.values()):
             raise ValueError(f"Settings must be positive: {values}")
-        return ModelSettings(self, **values)
+        return ModelSettings(self, **{**self.defaults, **given})
 
     def combinations(self) -> list[ModelSettings]:
         values = product(*self.choices.values())
@@ -47,7 +60,10 @@ class Family:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """None means unlimited, or that the family has no such setting."""
+    """None means unlimited, or that the family has no such setting.
+
+    Trees split a number only between ``bins`` bins; one with no more values than that keeps all.
+    """
 
     family: Family
     c: float | None = None
@@ -55,10 +71,13 @@ class ModelSettings:
     trees: int | None = None
     learning_rate: float | None = None
     leaves: int | None = None
+    min_leaf_rows: int | None = None
+    bins: int | None = None
 
     def as_text(self) -> dict[str, str]:
         """The model and each setting that its family has, as they are logged and saved."""
-        values = {name: str(getattr(self, name) or "unlimited") for name in self.family.choices}
+        names = self.family.setting_names
+        values = {name: str(getattr(self, name) or "unlimited") for name in names}
         return {"model": self.family.short_name, **values}
 
 
@@ -67,3 +86,15 @@ class Fit(NamedTuple):
 
     design: Design
     settings: ModelSettings
+
+
+def per_design(
+    data: TrainingData, fits: Sequence[Fit], learn: Callable[[Design, Sequence[Fit]], list]
+) -> list:
+    """The models of ``fits``, learned design by design, a few designs side by side."""
+    grouped = defaultdict(list)
+    for fit in fits:
+        grouped[fit.design].append(fit)
+    actions = [partial(learn, design, its_fits) for design, its_fits in grouped.items()]
+    learned = dict(zip(grouped, map(iter, run_together(data.spark, actions, DESIGNS_AT_ONCE))))
+    return [next(learned[fit.design]) for fit in fits]

@@ -2,86 +2,44 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import TypeVar
-
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from latecast.functions.values import quoted
-from latecast.models.blocks import Blocks
-from latecast.models.design import Block, Design, SlotMatrix
-from latecast.models.settings import Fit
-from latecast.models.training_data import TrainingData
-from latecast.session import cached, run_together
-
-Fitted = TypeVar("Fitted")
 
-# Each running fit caches its own copy of the rows.
-DESIGNS_AT_ONCE = 6
-# Weights are multiples of this, so that their sums are exact in whatever order they are taken.
-_WEIGHT_UNIT = 2**-20
-_SPARSE = 0
+from latecast.functions.values import array_literal, quoted
+from latecast.models.design import Design, coded_name
 
 
-def as_vectors(matrix: SlotMatrix) -> pa.StructArray:
-    """Encoded rows as sparse Spark ML vectors, in the form that Arrow carries them in."""
-    width, slots = len(matrix.source), matrix.ones.T
-    numeric_slots = np.tile(np.arange(matrix.numeric), (matrix.rows, 1))
-    indices = np.hstack([numeric_slots, slots]).astype(np.int32)
-    values = np.hstack([matrix.numbers.T, np.ones(slots.shape)])
-    present = indices < width
-    offsets = np.append(0, present.sum(axis=1).cumsum()).astype(np.int32)
-    fields = [
-        np.full(matrix.rows, _SPARSE, np.int8),
-        np.full(matrix.rows, width, np.int32),
-        pa.ListArray.from_arrays(offsets, indices[present]),
-        pa.ListArray.from_arrays(offsets, values[present]),
+def standardised(design: Design) -> list[Column]:
+    """The numeric slots of a design, as expressions over a coded table."""
+    statistics = (values.tolist() for values in (design.median, design.mean, design.scale))
+    return [
+        (F.coalesce(coded_name(column), F.lit(median)) - mean) / scale
+        for column, median, mean, scale in zip(design.columns, *statistics)
     ]
-    return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)
-
-
-def labelled_vectors(
-    blocks: Blocks,
-    part: Callable[[Block], tuple[SlotMatrix, np.ndarray]],
-    class_weights: Sequence[float] = (1.0, 1.0),
-) -> DataFrame:
-    """``features``, ``label`` and ``weight`` of the rows that ``part`` takes from each block."""
-    weights = np.rint(np.divide(class_weights, _WEIGHT_UNIT)) * _WEIGHT_UNIT
-
-    def unpack(block: Block) -> list[pa.RecordBatch]:
-        matrix, labels = part(block)
-        columns = [as_vectors(matrix), labels.astype(float), weights[labels]]
-        return [pa.record_batch(columns, ["features", "label", "weight"])]
-
-    schema = StructType().add("features", VectorUDT()).add("label", "double")
-    return blocks.to_rows(unpack, schema.add("weight", "double"))
-
-
-def fit_on_vectors(
-    data: TrainingData, fits: Sequence[Fit], learn: Callable[[Fit, DataFrame], Fitted]
-) -> list[Fitted]:
-    """Call ``learn`` with each fit's ``features``, ``label`` and class-balancing ``weight``."""
-    by_design = defaultdict(list)
-    for fit in fits:
-        by_design[fit.design].append(fit)
 
-    def learn_all(design: Design) -> dict[Fit, Fitted]:
-        weights = data.class_sizes[design.fold].balanced_weights
-        with cached(labelled_vectors(data.blocks, design.training_part, weights)) as vectors:
-            return {fit: learn(fit, vectors) for fit in by_design[design]}
 
-    actions = [partial(learn_all, design) for design in by_design]
-    learned = dict(zip(by_design, run_together(data.spark, actions, DESIGNS_AT_ONCE), strict=True))
-    return [learned[fit.design][fit] for fit in fits]
+def with_features(coded: DataFrame, design: Design) -> DataFrame:
+    """Add ``features``, the slots of a design as a Spark ML vector, without leaving the JVM."""
+    numbers = {f"_number_{slot}": value for slot, value in enumerate(standardised(design))}
+    places = {}
+    for column in np.unique(design.columns[design.numeric :]):
+        codes, name = design.codes[design.columns == column], f"_place_{column}"
+        place_of_code = np.full(codes[-1] - codes[0] + 1, len(codes))
+        place_of_code[codes - codes[0]] = np.arange(len(codes))
+        code = F.col(coded_name(column)) - int(codes[0])
+        place = F.get(array_literal(place_of_code.tolist(), "int"), code)
+        # The last place is for categories without a slot, and is the one that the encoder drops.
+        described = {"ml_attr": {"type": "nominal", "num_vals": len(codes) + 1}}
+        places[name] = F.coalesce(place, F.lit(len(codes))).alias(name, metadata=described)
+    rows, ones = coded.select("*", *places.values()), [f"{name}_ones" for name in places]
+    if places:
+        rows = OneHotEncoder(inputCols=[*places], outputCols=ones).fit(rows).transform(rows)
+    assembler = VectorAssembler(inputCols=[*numbers, *ones], outputCol="features")
+    return assembler.transform(rows.withColumns(numbers)).select(*coded.columns, "features")
 
 
 def with_score(vectors: DataFrame, model: Transformer) -> DataFrame:

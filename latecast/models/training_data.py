@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -15,25 +15,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.columns import FEATURES, FOLD, LABEL, NO_FOLD, ROW_ID, SEED, FeatureKinds
-from latecast.functions.values import quoted, significant, uniform_draw
-from latecast.models.blocks import Blocks
-from latecast.models.design import Design
+from latecast.functions.values import as_number, quoted, significant, uniform_draw
+from latecast.models.design import Bins, Design, coded_name, inputs_of
+from latecast.models.settings import Fit
 from latecast.operators.balance import ClassSizes
 from latecast.operators.encoding import Vocabulary
 from latecast.operators.statistics import ValueCounts
-from latecast.session import cached, run_together
+from latecast.session import run_together
+from latecast.sources.storage import scratch_folder
 
-# A model holds a few numbers per slot in memory. A column that needs more slots is an identifier.
+# A model holds a few numbers per slot in memory. A column that needs more is likely an identifier.
+MAX_SLOTS_SETTING = "spark.latecast.maxSlots"
 MAX_SLOTS = 2**22
+# The training rows that one task may hold in memory. No model depends on it.
+ROWS_PER_TASK_SETTING = "spark.latecast.rowsPerTask"
+ROWS_PER_TASK = 250_000
 
-ROWS_PER_PARTITION = 250_000
-MAX_PARTITIONS = 2**17
-# Smaller tables are still spread over some partitions, as long as each gets enough rows.
-MIN_PARTITIONS = 8
-MIN_ROWS_PER_PARTITION = 8000
+NUMERIC_STATISTICS = ("median", "mean", "scale", "highest")
 
-BINS = 255
-NUMERIC_STATISTICS = ("median", "mean", "scale", "lowest", "highest")
+_FEWEST_ROWS_PER_FILE = 4000
+_MOST_ROWS_PER_FILE = 2_000_000
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many training rows this session lets one task hold."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
 
 
 def baseline_draw(seed: int, key: str) -> Column:
@@ -49,47 +55,51 @@ class Coder:
     vocabulary: Vocabulary
     seed: int
 
-    def look_up(self, rows: DataFrame, key: str) -> tuple[DataFrame, list[Column]]:
-        """``rows`` with their categories looked up, and the coded columns to select from them."""
+    def code(self, rows: DataFrame, key: str, *carried: Column) -> DataFrame:
+        """The coded features of ``rows``, with ``key``, ``draw`` and the ``carried`` columns."""
         looked_up, codes = self.vocabulary.look_up(rows, self.kinds.categorical, key)
-        label = LABEL if LABEL in rows.columns else "NULL"
-        fold = FOLD if FOLD in rows.columns else "NULL"
-        columns = [
-            *(F.expr(f"double({quoted(name)})") for name in self.kinds.numeric),
-            *(code.cast("double") for code in codes),
-            baseline_draw(self.seed, key),
-            F.expr(f"double({label})"),
-            F.expr(f"double(coalesce({fold}, {NO_FOLD}))"),
-        ]
-        return looked_up, columns
-
-    def lay_out(self, rows: DataFrame, partitions: int) -> Blocks:
-        """The coded table of some trips, stored in an order that depends on their row ids alone.
-
-        Models therefore come out the same however the input was stored, every block is a fair
-        sample of the rows, and no feature value, however frequent, can unbalance the partitions.
-        """
-        rows, columns = self.look_up(rows, ROW_ID)
-        names = [f"column_{index}" for index in range(len(columns))]
-        coded = rows.select(F.xxhash64(ROW_ID), *columns).toDF("place", *names)
-        spread = coded.repartition(partitions, "place").sortWithinPartitions("place")
-        return Blocks.of(spread.drop("place"), partitions).checkpointed()
+        features = [*map(as_number, self.kinds.numeric), *codes]
+        return looked_up.select(
+            *(value.alias(coded_name(position)) for position, value in enumerate(features)),
+            F.xxhash64(quoted(key)).alias("key"),
+            baseline_draw(self.seed, key).alias("draw"),
+            *carried,
+        )
+
+    def write(self, trips: DataFrame, count: int, path: str) -> DataFrame:
+        """Store about ``count`` labelled trips as a coded table, in enough files for all cores."""
+        fold = f"coalesce({FOLD}, {NO_FOLD})" if FOLD in trips.columns else NO_FOLD
+        label = F.expr(f"int({LABEL}) AS label")
+        coded = self.code(trips, ROW_ID, label, F.expr(f"{fold} AS fold"))
+        spark = trips.sparkSession
+        per_core = math.ceil(count / spark.sparkContext.defaultParallelism)
+        per_file = min(max(per_core, _FEWEST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+        coded.write.option("maxRecordsPerFile", per_file).parquet(path)
+        return spark.read.schema(coded.schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The coded training rows, and the statistics of their varying ``slots`` in every fit."""
+    """The ``coded`` training rows, and the statistics of their varying ``slots`` in every fit."""
 
     coder: Coder
     counts: ValueCounts
-    blocks: Blocks
+    coded: DataFrame
     slots: pd.DataFrame
+    folder: str
     _requested: dict[tuple, Design] = field(default_factory=dict)
     _distinct: dict[tuple, Design] = field(default_factory=dict)
+    _edges: dict[int, dict] = field(default_factory=dict)
+    _bins: dict[tuple, Bins] = field(default_factory=dict)
+    _binning: threading.Lock = field(default_factory=threading.Lock)
 
     @property
     def spark(self) -> SparkSession:
-        return self.blocks.table.sparkSession
+        return self.coded.sparkSession
+
+    @property
+    def rows_per_task(self) -> int:
+        return rows_per_task(self.spark)
 
     @property
     def class_sizes(self) -> dict[int, ClassSizes]:
@@ -109,6 +119,17 @@ class TrainingData:
         """The number of rows in the rarer class."""
         return min(self.class_sizes[NO_FOLD])
 
+    def code_holdout(self, trips: DataFrame) -> DataFrame:
+        """Other labelled trips in the same coding, stored for as long as the training rows are."""
+        return self.coder.write(trips, self.row_count, f"{self.folder}/holdout")
+
+    def training_rows(self, designs: Sequence[Design], *also: str) -> DataFrame:
+        """The rows and columns that fits of ``designs`` read, with ``label``."""
+        folds, rows = {design.fold for design in designs}, self.coded
+        if len(folds) == 1 and NO_FOLD not in folds:
+            rows = rows.where(f"fold != {folds.pop()}")
+        return rows.select(*inputs_of(designs), "label", *also)
+
     def design(
         self, features: Sequence[str] | None = None, fold: int = NO_FOLD, best: int | None = None
     ) -> Design:
@@ -128,23 +149,28 @@ class TrainingData:
             self._requested[fold, positions, best] = shared
         return self._requested[fold, positions, best]
 
-    def bin_edges(self, design: Design) -> list[np.ndarray]:
-        """For each numeric slot of a design, the values that cut it into at most ``BINS`` bins.
-
-        They are quantiles of the present values, and the median that fills the missing ones.
-        """
-        quantiles = (self._raw_edges[design.fold, column] for column in design.columns)
-        return [
-            design.standardised(np.union1d(edges, [median]), slot)
-            for slot, (median, edges) in enumerate(zip(design.median, quantiles))
-        ]
-
-    @cached_property
-    def _raw_edges(self) -> dict[tuple[int, int], list[float]]:
-        edges = defaultdict(list)
-        for fold, column, value in sorted(self.counts.bin_edges(BINS - 1).collect()):
-            edges[fold, column].append(value)
-        return edges
+    def trip_counts(self, design: Design) -> np.ndarray:
+        """For each slot of a design, the training rows that have its number or category."""
+        own = (self.slots[FOLD] == design.fold) & self.slots["code"].isin(design.codes)
+        return self.slots.loc[own, "trip_count"].to_numpy()
+
+    def bins(self, fit: Fit) -> Bins:
+        """The bins of a fit. The median that fills gaps gets its own if one is left over."""
+        design, most = fit.design, fit.settings.bins
+        with self._binning:
+            if most not in self._edges:
+                edges = defaultdict(list)
+                for fold, column, value in self.counts.bin_edges(most).collect():
+                    edges[fold, column].append(value)
+                self._edges[most] = edges
+        tops, merged = [], []
+        for slot, (median, highest) in enumerate(zip(design.median, design.highest)):
+            values = [*self._edges[most][design.fold, design.columns[slot]], highest]
+            merged.append(len(values) == most)
+            values = np.array(values if merged[-1] else [*values, median])
+            tops.append(np.unique(design.standardised(values, slot)))
+        bins = Bins(tops, merged, design.width, len(inputs_of([design])))
+        return self._bins.setdefault((design, most), bins)
 
 
 def design_of(slots: pd.DataFrame, fold: int = NO_FOLD) -> Design:
@@ -163,29 +189,25 @@ def training_data(
     rows: DataFrame, features: Sequence[str] = FEATURES, folds: int = 0, seed: int = SEED
 ) -> Iterator[TrainingData]:
     """Make prepared, labelled rows ready for fitting; with ``folds`` they need a fold column."""
-    kinds = FeatureKinds.of(rows, features)
+    spark, kinds = rows.sparkSession, FeatureKinds.of(rows, features)
     counts = ValueCounts.of(rows, kinds, [NO_FOLD, *range(folds)])
     coder = Coder(kinds, Vocabulary.fit(counts, len(kinds.numeric)), seed)
-    if sum(coder.vocabulary.sizes.values()) > MAX_SLOTS:
-        raise ValueError(f"More than {MAX_SLOTS} categories to encode: {coder.vocabulary.sizes}")
-    partitions = _partition_count(counts.class_sizes[NO_FOLD].total)
-    blocks, slots = run_together(
-        rows.sparkSession, [lambda: coder.lay_out(rows, partitions), lambda: _varying_slots(counts)]
-    )
-    with cached(blocks.table):
-        yield TrainingData(coder, counts, blocks, slots)
-
-
-def _partition_count(rows: int) -> int:
-    at_least = min(MIN_PARTITIONS, math.ceil(rows / MIN_ROWS_PER_PARTITION))
-    return min(MAX_PARTITIONS, max(2, at_least, math.ceil(rows / ROWS_PER_PARTITION)))
+    sizes = coder.vocabulary.sizes
+    if sum(sizes.values()) > int(spark.conf.get(MAX_SLOTS_SETTING, str(MAX_SLOTS))):
+        raise ValueError(f"More categories than {MAX_SLOTS_SETTING} allows: {sizes}")
+    with scratch_folder(spark, "training") as folder:
+        steps = [
+            lambda: coder.write(rows, counts.class_sizes[NO_FOLD].total, f"{folder}/training"),
+            lambda: _varying_slots(counts),
+        ]
+        yield TrainingData(coder, counts, *run_together(spark, steps), folder)
 
 
 def _varying_slots(counts: ValueCounts) -> pd.DataFrame:
     """A few numbers per fit and slot. The texts of the categories stay in the vocabulary."""
     in_order = counts.slot_statistics().orderBy("position", "category")
     f_score = significant("f_score").alias("f_score")
-    numbers = in_order.select(FOLD, "position", "varies", f_score, *NUMERIC_STATISTICS)
-    slots = numbers.toArrow().to_pandas()
+    kept = (FOLD, "position", "varies", "trip_count", f_score, *NUMERIC_STATISTICS)
+    slots = in_order.select(*kept).toArrow().to_pandas()
     # Every fit lists all slots, varying or not, so a slot's place in that list is its code.
     return slots.assign(code=slots.groupby(FOLD).cumcount())[slots["varies"]]

@@ -1,57 +1,59 @@
-"""Fitted trees as plain arrays, whichever learner grew them.
-
-In this form a deep tree contains the shallower ones and a large ensemble the smaller ones, so a
-search fits only the largest, and all candidates are scored together in one pass.
-"""
+"""Trees as plain arrays, whichever learner grew them."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from latecast.models.design import SlotMatrix
-from latecast.models.logistic import sigmoid
-
-# What an unlimited depth comes to: the deepest tree that Spark ML can grow.
-DEEPEST = 30
-# A tree must fit in memory however many rows it is grown on.
-MAX_LEAVES = 2**16
-BYTES_PER_NODE = 40
-_SWEPT_NODES = np.iinfo(np.int8).max
 
+LEAF = -1
+NODE_TYPES = {
+    **dict.fromkeys(("tree", "level", "left", "slot"), "int"),
+    **dict.fromkeys(("threshold", "value", "gain"), "double"),
+}
 
-def min_leaf_rows(rows: int, max_depth: int | None) -> int:
-    """The leaf size that keeps a tree within ``MAX_LEAVES``; 1 unless it is deeper than 16."""
-    return 1 if 2 ** (max_depth or DEEPEST) <= MAX_LEAVES else max(1, math.ceil(rows / MAX_LEAVES))
 
-
-class Tree(NamedTuple):
-    """One entry per node, parents first. A leaf is its own ``left`` and ``right``.
+class Nodes(NamedTuple):
+    """One entry per node of one or more trees. Children lie side by side, from ``left``.
 
     A row goes right where its ``slot`` is above ``threshold``. Inner nodes also have the ``value``
-    they would have as leaves, and ``gain`` is the impurity that their split removes.
+    they would have as leaves, so a deep tree contains the shallower ones. ``gain`` is the impurity
+    that a split removes.
     """
 
+    tree: np.ndarray
     level: np.ndarray
     left: np.ndarray
-    right: np.ndarray
     slot: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
     gain: np.ndarray
 
     @classmethod
-    def leaves(cls, values: np.ndarray, levels: np.ndarray | int = 0, first: int = 0) -> Tree:
-        """Loose leaves, numbered from ``first``; a single one is a whole tree."""
-        count = len(values)
-        nodes = np.arange(first, first + count, dtype=np.int32)
-        zeros, levels = np.zeros(count), np.full(count, levels, np.int32)
-        return cls(levels, nodes, nodes, np.zeros_like(nodes), zeros, np.asarray(values), zeros)
+    def leaves(cls, trees: np.ndarray | int, levels: np.ndarray | int, values: Sequence) -> Nodes:
+        """Loose leaves; one of level 0 is a whole tree."""
+        whole = (np.full(len(values), each, np.int32) for each in (trees, levels, LEAF, 0))
+        return cls(*whole, np.zeros(len(values)), np.array(values, float), np.zeros(len(values)))
+
+    @classmethod
+    def joined(cls, parts: Sequence[Nodes]) -> Nodes:
+        """The nodes of all parts, one part after the other."""
+        starts = np.cumsum([0, *(part.size for part in parts)], dtype=np.int32)
+        moved = (
+            part._replace(left=np.where(part.left == LEAF, part.left, part.left + start))
+            for part, start in zip(parts, starts)
+        )
+        return cls(*map(np.concatenate, zip(*moved)))
+
+    @property
+    def size(self) -> int:
+        return len(self.left)
+
+    def take(self, nodes: np.ndarray) -> Nodes:
+        return Nodes(*(column[nodes] for column in self))
 
     def split(
         self,
@@ -60,127 +62,34 @@ class Tree(NamedTuple):
         thresholds: np.ndarray,
         gains: np.ndarray,
         child_values: np.ndarray,
-    ) -> Tree:
-        """The tree with some leaves split; their children are appended in pairs, left first."""
-        levels = np.repeat(self.level[nodes] + 1, 2)
-        children = Tree.leaves(np.ravel(child_values), levels, len(self.level))
-        tree = Tree(*map(np.concatenate, zip(self, children, strict=True)))
-        tree.left[nodes], tree.right[nodes] = children.left[::2], children.left[1::2]
-        tree.slot[nodes], tree.threshold[nodes], tree.gain[nodes] = slots, thresholds, gains
-        return tree
-
-    def cut(self, depth: int) -> Tree:
-        """The tree as it was when it had reached ``depth``."""
-        if self.level.max() <= depth:
-            return self
-        kept = self.level <= depth
-        number = np.cumsum(kept, dtype=np.int32) - 1
-        inner = self.level < depth
-        stopped = self._replace(
-            left=np.where(inner, number[self.left], number),
-            right=np.where(inner, number[self.right], number),
-            gain=self.gain * inner,
-        )
-        return Tree(*(column[kept] for column in stopped))
-
-    def route(self, matrix: SlotMatrix) -> np.ndarray:
-        """The leaf that each row ends up in."""
-        if len(self.level) <= _SWEPT_NODES:
-            return self._route_node_by_node(matrix)
-        start, low, high = matrix.tests(self.slot, self.threshold)
-        children = np.column_stack([self.left, self.right]).astype(np.intp).ravel()
-        cells, rows = matrix.cells.ravel(), np.arange(matrix.rows)
-        nodes = np.zeros(1, np.intp)
-        for _ in range(self.level.max()):
-            values = cells.take(start.take(nodes) + rows)
-            goes_right = (values > low.take(nodes)) & (values <= high.take(nodes))
-            nodes = children.take(2 * nodes + goes_right)
-        return nodes
-
-    def rows_in(self, leaves: Sequence[int], matrix: SlotMatrix) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that end up in one of ``leaves``, and for each the place of its leaf there."""
-        place_of_node = np.full(len(self.level), -1)
-        place_of_node[leaves] = np.arange(len(leaves))
-        places = place_of_node.take(self.route(matrix))
-        rows = np.flatnonzero(places >= 0)
-        return rows, places[rows]
-
-    def predict(self, matrix: SlotMatrix) -> np.ndarray:
-        return self.value.take(self.route(matrix))
-
-    def _route_node_by_node(self, matrix: SlotMatrix) -> np.ndarray:
-        """In a small tree, testing all rows at every node beats looking up each row's test."""
-        nodes = np.zeros(matrix.rows, np.int8)
-        for node in np.flatnonzero(self.left != self.right).tolist():
-            goes_right = matrix.is_above(int(self.slot[node]), self.threshold[node]).view(np.int8)
-            left, right = int(self.left[node]), int(self.right[node])
-            nodes += (nodes == node).view(np.int8) * (goes_right * (right - left) + (left - node))
-        return nodes
-
-
-@dataclass(frozen=True)
-class Ensemble:
-    """Trees whose values are added up."""
-
-    trees: tuple[Tree, ...]
-
-    def total(self, matrix: SlotMatrix) -> np.ndarray:
-        return sum(tree.predict(matrix) for tree in self.trees)
-
-    def parameters(self) -> pa.Table:
-        """One row per node."""
-        sizes = [len(tree.level) for tree in self.trees]
-        columns = map(np.concatenate, zip(*self.trees, strict=True))
-        return pa.table(
-            {
-                "tree": np.repeat(np.arange(len(sizes)), sizes),
-                "node": np.concatenate([*map(np.arange, sizes)]),
-                **dict(zip(Tree._fields, columns, strict=True)),
-            }
-        )
-
-    @classmethod
-    def from_parameters(cls, parameters: pa.Table) -> Ensemble:
-        nodes = parameters.sort_by([("tree", "ascending"), ("node", "ascending")])
-        roots = np.flatnonzero(nodes["node"].to_numpy() == 0)
-        columns = (np.split(nodes[name].to_numpy(), roots[1:]) for name in Tree._fields)
-        return cls(tuple(Tree(*arrays) for arrays in zip(*columns, strict=True)))
-
-
-class Forest(Ensemble):
-    """Independent trees whose leaves hold delayed shares; the score is their mean."""
-
-    def scores(self, matrix: SlotMatrix) -> np.ndarray:
-        return self.total(matrix) / len(self.trees)
-
-    def first(self, trees: int | None) -> Forest:
-        return Forest(self.trees[:trees])
-
-    def cut(self, depth: int) -> Forest:
-        return Forest(tuple(tree.cut(depth) for tree in self.trees))
-
-    def importances(self, width: int) -> np.ndarray:
-        """Each slot's share of the impurity removed, every tree counting the same."""
-        return _shares(sum(_shares(_gains(tree, width)) for tree in self.trees))
-
-
-class BoostedTrees(Ensemble):
-    """Trees that add up to the log odds of a delay. The first is a single leaf: the prior."""
-
-    def scores(self, matrix: SlotMatrix) -> np.ndarray:
-        return sigmoid(self.total(matrix))
-
-    def first(self, trees: int) -> BoostedTrees:
-        return BoostedTrees(self.trees[: trees + 1])
-
-    def importances(self, width: int) -> np.ndarray:
-        """Each slot's share of the loss removed."""
-        return _shares(sum(_gains(tree, width) for tree in self.trees))
-
-
-def _gains(tree: Tree, width: int) -> np.ndarray:
-    return np.bincount(tree.slot, tree.gain, width)
-
-
-def _shares(amounts: np.ndarray) -> np.ndarray:
-    return amounts / (amounts.sum() or 1)
+    ) -> Nodes:
+        """The trees with some leaves split; their children are appended in pairs, left first."""
+        parents = np.repeat(nodes, 2)
+        children = Nodes.leaves(self.tree[parents], self.level[parents] + 1, child_values)
+        grown = Nodes(*map(np.concatenate, zip(self, children)))
+        grown.left[nodes] = self.size + 2 * np.arange(len(nodes))
+        grown.slot[nodes], grown.threshold[nodes], grown.gain[nodes] = slots, thresholds, gains
+        return grown
+
+    def descend(
+        self, matrix: SlotMatrix, rows: np.ndarray, nodes: np.ndarray, depth: int | None = None
+    ) -> np.ndarray:
+        """Where ``rows`` end up from ``nodes``: in a leaf, or at the level ``depth``."""
+        tests, inner = matrix.tests(self.slot, self.threshold), self.left != LEAF
+        if depth:
+            inner &= self.level < depth
+        left, reached = self.left.astype(np.intp), nodes.astype(np.intp)
+        moving = inner.take(reached).nonzero()[0]
+        rows, nodes = rows.take(moving), reached.take(moving)
+        while len(moving):
+            reached[moving] = nodes = left.take(nodes) + tests.passed(rows, nodes)
+            onward = inner.take(nodes).nonzero()[0]
+            if len(onward) < len(moving):
+                moving, rows, nodes = moving.take(onward), rows.take(onward), nodes.take(onward)
+        return reached
+
+    def route(self, matrix: SlotMatrix, roots: Sequence[int] = (0,)) -> np.ndarray:
+        """The leaf of every row (second axis) under each of ``roots``."""
+        rows = np.tile(np.arange(matrix.rows), len(roots))
+        leaves = self.descend(matrix, rows, np.repeat(roots, matrix.rows))
+        return leaves.reshape(len(roots), matrix.rows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from latecast.columns import FOLD, LABEL, NO_FOLD, FeatureKinds
 from latecast.functions.values import as_category, as_number, name_at, significant
 from latecast.operators.balance import ClassSizes
-from latecast.operators.ordering import values_at_ranks, with_rank
+from latecast.operators.ordering import running, values_at_ranks, with_rank
 from latecast.session import small_table_bytes
 from latecast.sources.storage import checkpoint
 
@@ -119,21 +119,35 @@ class ValueCounts:
     def bin_edges(self, bins: int) -> DataFrame:
         """Per fold and numeric feature, the values that close all but the last of ``bins`` bins.
 
-        The bins are as equally full as ties allow, so there may be fewer of them.
+        With no more values than bins, each value closes one. Otherwise all bins are used: a value
+        that would overfill a bin counts as one bin's worth, and the others share the rest equally.
         """
+        values = self._values()
+        totals = values.groupBy(*_FIT).agg(F.sum("weight").alias("total"))
+        heaviest = with_rank(values, _FIT, [F.desc("weight")]).where(f"rank <= {bins}")
+        # If all heavier values have a bin each, the ``rest`` of the rows go into so many ``parts``.
+        options = heaviest.join(F.broadcast(totals), _FIT).selectExpr(
+            *_FIT,
+            f"total + weight - sum(weight) {running(_FIT, 'rank')} AS rest",
+            f"{bins + 1} - rank AS parts",
+        )
+        shares = options.groupBy(*_FIT).agg(F.expr("min_by((rest, parts), rest / parts) AS share"))
+        levelled = values.join(F.broadcast(shares), _FIT).selectExpr(
+            *_FIT, "value", "least(weight * share.parts, share.rest) AS weight"
+        )
         closes_bin = F.expr(f"({bins} * stop) DIV total > ({bins} * start) DIV total")
-        return self._values_at_ranks(closes_bin).where("stop < total").select(*_FIT, "value")
+        edges = values_at_ranks(levelled, _FIT, closes_bin, self.is_small)
+        return edges.where("stop < total").select(*_FIT, "value")
 
-    def _values_at_ranks(self, wanted: Column) -> DataFrame:
+    def _values(self) -> DataFrame:
         present = self.table.where("value IS NOT NULL AND n0 + n1 > 0")
-        values = present.selectExpr(*_FIT, "value", "n0 + n1 AS weight")
-        return values_at_ranks(values, _FIT, wanted, self.is_small)
+        return present.selectExpr(*_FIT, "value", "n0 + n1 AS weight")
 
     def _numeric_moments(self) -> DataFrame:
         """Sums are taken around the median, which is close enough to the mean to lose no digits."""
         middle = F.expr("2 * start <= total AND total <= 2 * stop")
         medians = (
-            self._values_at_ranks(middle)
+            values_at_ranks(self._values(), _FIT, middle, self.is_small)
             .groupBy(*_FIT)
             .agg(F.expr("min(value) / 2 + max(value) / 2 AS median"))
         )

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.columns import FEATURES, FOLD, LABEL, MESSAGE_ID, ROW_ID, SEED, SPLIT, TRIP_ID
-from latecast.functions.confusion import ROW_COUNT, count_metrics
+from latecast.functions.confusion import COUNTS, ROW_COUNT, count_metrics
 from latecast.models import families
 from latecast.models.delay_model import DelayModel
-from latecast.models.evaluation import log_loss, measure
+from latecast.models.evaluation import evaluate, log_loss, predict
 from latecast.models.fitting import fit_models
 from latecast.models.settings import Fit, ModelSettings
 from latecast.models.training_data import baseline_draw, training_data
@@ -116,17 +116,20 @@ def boosting_rounds_curve(
     with training_data(rows.where(F.col(SPLIT) == TRAIN)) as data:
         settings = (families.GRADIENT_BOOSTING.settings(trees=size, **shape) for size in sizes)
         models = fit_models(data, [Fit(data.design(), each) for each in settings])
-        holdout = data.coder.lay_out(rows.where(F.col(SPLIT) == TEST), data.blocks.partitions)
-    listed = local_frame(spark, enumerate(dict.fromkeys(sizes)), "model int, rounds int")
-    return (
-        listed.join(log_loss(data.blocks, models).toDF("model", "train_log_loss"), "model", "left")
-        .join(log_loss(holdout, models).toDF("model", "test_log_loss"), "model", "left")
-        .join(measure(holdout, models, data.row_count), "model", "left")
-        .selectExpr(
-            *("rounds", "train_log_loss", "test_log_loss", "roc_auc AS test_roc_auc"),
-            f"coalesce({ROW_COUNT}, 0) AS test_rows",
+        holdout = data.code_holdout(rows.where(F.col(SPLIT) == TEST))
+        losses = [log_loss(predict(part, models, data.row_count)) for part in (data.coded, holdout)]
+        tested = evaluate(holdout, models, data.row_count)
+    curve = [
+        (
+            fit.settings.trees,
+            *(of_part.get(number) for of_part in losses),
+            tested[fit].roc_auc if tested else None,
+            sum(tested[fit][count] for count in COUNTS) if tested else 0,
         )
-    )
+        for number, fit in enumerate(models)
+    ]
+    measures = "train_log_loss double, test_log_loss double, test_roc_auc double"
+    return local_frame(spark, curve, f"rounds int, {measures}, test_rows bigint")
 
 
 def logistic_coefficients(

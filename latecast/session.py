@@ -23,7 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Boosting checkpoints its margins again and again, and needs only the latest.
+    # A checkpoint is removed as soon as no table refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A search repeats more than the default hundred generated classes, which would be recompiled.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -6,6 +6,7 @@ stops halfway leaves an unmarked folder behind, and readers go on seeing the las
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from latecast.sources.storage import checkpoint, exists, list_names, write_text
+from latecast.session import local_frame
+from latecast.sources.storage import checkpoint, exists, list_names, read_text, write_text
 
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 _MARKER = "_COMMITTED"
@@ -23,40 +25,60 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A folder of numbered versions, ``v00000001`` onwards, with one writer at a time."""
+    """A folder of numbered versions, ``v00000001`` onwards, with one writer at a time.
+
+    A version's marker lists the earlier ones that were never completed. So one listing and the
+    newest marker name all whole versions, however many there are.
+    """
 
     spark: SparkSession
     path: str
 
-    def newest_first(self) -> Iterator[str]:
-        """The paths of the completely written versions."""
-        for name in reversed(self._started()):
-            if exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                yield f"{self.path}/{name}"
+    def versions(self) -> list[str]:
+        """The paths of the completely written versions, newest first."""
+        return [f"{self.path}/{name}" for name in self._whole(self._started())]
 
     def is_empty(self) -> bool:
         """Whether nothing has been published yet."""
-        return next(self.newest_first(), None) is None
+        return not self.versions()
 
     def latest(self) -> str:
         """The path of the current version."""
-        version = next(self.newest_first(), None)
-        if version is None:
+        if not (versions := self.versions()):
             raise FileNotFoundError(f"Nothing has been published to {self.path}")
-        return version
+        return versions[0]
+
+    def read_all(self, schema: str | StructType, table: str = "") -> DataFrame:
+        """The Parquet rows of all versions together, for a folder that is appended to."""
+        paths = [f"{version}/{table}" for version in self.versions()]
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
     def new_version(self) -> Iterator[str]:
         """A path to write to, which becomes the current version if the block succeeds."""
         started = self._started()
+        abandoned = sorted(set(started).difference(self._whole(started)))
         number = int(started[-1][1:]) + 1 if started else 1
         version = f"{self.path}/v{number:08d}"
         yield version
-        write_text(self.spark, f"{version}/{_MARKER}", "")
+        write_text(self.spark, f"{version}/{_MARKER}", json.dumps(abandoned))
 
     def _started(self) -> list[str]:
         return [name for name in list_names(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
 
+    def _whole(self, started: Sequence[str]) -> Iterator[str]:
+        names = reversed(started)
+        for name in names:
+            marker = f"{self.path}/{name}/{_MARKER}"
+            if exists(self.spark, marker):
+                yield name
+                # A marker may be empty, if its writer stopped just after creating it.
+                if listed := read_text(self.spark, marker):
+                    abandoned = set(json.loads(listed))
+                    yield from (earlier for earlier in names if earlier not in abandoned)
+
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the current Parquet table at ``path`` and return the stored copy."""

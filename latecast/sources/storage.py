@@ -63,6 +63,13 @@ def session_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as Parquet into a ``session_folder``, and return the stored copy."""
+    path = f"{session_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, path = _locate(spark, location)
@@ -89,7 +96,12 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a file made by ``write_text``."""
-    return spark.read.text(location, wholetext=True).first().value
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def _unused_folder(spark: SparkSession, purpose: str) -> str:

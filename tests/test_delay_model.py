@@ -144,7 +144,8 @@ def test_without_a_varying_slot_a_balanced_model_is_indifferent(spark, tmp_path)
     assert models.logistic_coefficients(spark, folder, [1.0]).collect() == [(1.0, "intercept", 0.0)]
 
 
-def test_a_column_of_identifiers_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(training_data, "MAX_SLOTS", 100)
+def test_a_column_of_identifiers_is_refused(spark):
+    session = spark.newSession()
+    session.conf.set(training_data.MAX_SLOTS_SETTING, 100)
     with pytest.raises(ValueError, match="trip_id"):
-        DelayModel.fit(frame(spark, "trips", TRIPS), families.DEFAULT_MODEL, ["trip_id"])
+        DelayModel.fit(frame(session, "trips", TRIPS), families.DEFAULT_MODEL, ["trip_id"])

@@ -1,26 +1,31 @@
 """Every learner against a textbook version of itself, on the same few hundred trips."""
 
+import math
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from latecast.models import blocks, boosting, evaluation, families, fitting, logistic
+from latecast.models import boosting, evaluation, families, logistic
+from latecast.models.delay_model import DelayModel
 from latecast.models.design import SlotMatrix
-from latecast.models.fitting import fit_in_batches, fit_models
+from latecast.models.fitting import fit_models
 from latecast.models.settings import Fit
-from latecast.models.training_data import training_data
+from latecast.models.spark_ml import with_features
+from latecast.models.training_data import ROWS_PER_TASK_SETTING, training_data
+from latecast.models.trees import LEAF, Nodes
 from latecast.operators.prepare import training_rows
 from tests import by_hand
-from tests.helpers import frame, learnable_trips, pairwise_auc
+from tests.helpers import column, frame, learnable_trips, pairwise_auc
 
-# Few enough different values that every one of them is a bin edge and a threshold.
+# Few enough different values that every one of them has a bin of its own.
 TRIPS = [
     trip | {"temperature_c": trip.get("temperature_c", 0) // 1} for trip in learnable_trips(240)
 ]
 X, Y = by_hand.matrix(TRIPS, TRIPS), by_hand.labels(TRIPS)
 WEIGHTS = by_hand.balanced_weights(Y)
-# The same rows with every slot as a number, so that models can be applied without Spark. A bin edge
+# The same rows with every slot as a number, so that trees can be applied without Spark. A bin edge
 # is one of the values, and this encoding's last digits must not lift that value above it.
 DENSE = SlotMatrix(X.T.copy() - 1e-12, X.shape[1], np.arange(X.shape[1]))
 
@@ -28,152 +33,262 @@ LINEAR = families.LOGISTIC.settings(c=1.0)
 FOREST = families.RANDOM_FOREST.settings(trees=3, max_depth=3)
 RANDOMISED = families.EXTRA_TREES.settings(trees=3, max_depth=3)
 BOOSTED = families.GRADIENT_BOOSTING.settings(trees=2, learning_rate=0.1, max_depth=2)
+LEAF_WISE = families.HISTOGRAM_BOOSTING.settings(trees=2, learning_rate=0.1)
 ONE_OF_EACH = [LINEAR, FOREST, RANDOMISED, BOOSTED]
 
 
 @pytest.fixture(scope="module")
 def data(spark):
-    with training_data(training_rows(frame(spark, "trips", TRIPS))) as ready:
+    with training_data(training_rows(frame(spark, "trips", TRIPS).coalesce(2))) as ready:
         yield ready
 
 
+@contextmanager
+def tasks_of(spark, rows: int):
+    spark.conf.set(ROWS_PER_TASK_SETTING, rows)
+    try:
+        yield
+    finally:
+        spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
 def fit(data, *settings) -> list:
     fits = [Fit(data.design(), each) for each in settings]
     models = fit_models(data, fits)
     return [models[each] for each in fits]
 
 
+def scores(data, model, rows=None) -> np.ndarray:
+    rows = training_rows(frame(data.spark, "trips", TRIPS).coalesce(2)) if rows is None else rows
+    return column(DelayModel(data.coder, data.design(), model, {}).score(rows), "score")
+
+
 def coefficients(model) -> np.ndarray:
     return np.append(model.intercept, model.weights)
 
 
+def only_patch(forest) -> Nodes:
+    [patch] = forest.patches.drop("patch").collect()
+    return Nodes(*map(np.array, patch))
+
+
 def test_logistic_regression_finds_the_minimum(data):
     strengths = families.LOGISTIC.choices["c"]
     for c, model in zip(strengths, fit(data, *families.LOGISTIC.combinations()), strict=True):
         assert coefficients(model) == pytest.approx(by_hand.logistic(X, Y, c), abs=1e-4)
 
 
-def test_a_design_too_wide_for_newton_gets_the_same_model(data, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_SLOTS", 5)
+def test_a_design_wider_than_its_full_curvature_gets_the_same_model(data, monkeypatch):
+    monkeypatch.setattr(logistic, "FULL_CURVATURE_SLOTS", 5)
     [model] = fit(data, families.LOGISTIC.settings(c=0.1))
     assert coefficients(model) == pytest.approx(by_hand.logistic(X, Y, 0.1), abs=1e-3)
 
 
+def test_a_logistic_fit_that_does_not_converge_fails(data, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit(data, LINEAR)
+
+
 def test_logistic_regression_converges_on_separable_rows_with_outliers(spark):
     trips = [
         trip | {"wind_speed_kmh": (trip["delayed"] - 0.5) * 1.1**index, "season": f"{index % 90}"}
         for index, trip in enumerate(TRIPS[:120])
     ]
-    with training_data(training_rows(frame(spark, "trips", trips))) as data:
+    with training_data(training_rows(frame(spark, "trips", trips).coalesce(2))) as data:
         [model] = fit(data, families.LOGISTIC.settings(c=1000.0))
     expected = by_hand.logistic(by_hand.matrix(trips, trips), by_hand.labels(trips), 1000.0)
     assert coefficients(model) == pytest.approx(expected, abs=1e-3)
 
 
 def test_the_decision_tree_is_the_greedy_gini_tree(data):
-    settings = [families.DECISION_TREE.settings(max_depth=depth) for depth in (3, None)]
-    shallow, unlimited = fit(data, *settings)
-    for rows in by_hand.best_first_leaves(X, WEIGHTS * Y, WEIGHTS, max_depth=3):
-        share = np.average(Y[rows], weights=WEIGHTS[rows])
-        assert shallow.scores(DENSE)[rows] == pytest.approx(share, abs=1e-5)
-    assert unlimited.scores(DENSE) == pytest.approx(Y)
-
-
-def test_gradient_boosting_matches_exhaustive_search(data, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
+    limits = [{"max_depth": 3}, {"max_depth": 3, "min_leaf_rows": 25}, {}]
+    *shallow, unlimited = fit(data, *(families.DECISION_TREE.settings(**each) for each in limits))
+    for tree, min_rows in zip(shallow, (1, 25)):
+        found = scores(data, tree)
+        for rows in by_hand.best_first_leaves(X, WEIGHTS * Y, WEIGHTS, 3, min_rows=min_rows):
+            share = np.average(Y[rows], weights=WEIGHTS[rows])
+            assert found[rows] == pytest.approx(share, abs=1e-5)
+    assert scores(data, unlimited) == pytest.approx(Y)
+
+
+def test_an_unlimited_tree_has_leaves_of_one_row_in_a_large_table(spark):
+    rows = spark.range(70_000, numPartitions=2).selectExpr(
+        "id AS row_id", "id % 50 AS a", "id DIV 50 % 40 AS b", "id DIV 2000 AS c"
+    )
+    rows = rows.selectExpr("*", "int(row_id != 33333) AS delayed")
+    with training_data(rows, ["a", "b", "c"]) as data:
+        [tree] = fit(data, families.DECISION_TREE.settings())
+        assert np.array_equal(scores(data, tree, rows), np.arange(70_000) != 33_333)
+
+
+def test_unlimited_extra_trees_reach_pure_leaves_on_a_wide_design(spark):
+    rows = spark.range(600, numPartitions=2).selectExpr(
+        "id AS row_id", "string(id % 300) AS stop", "int(id % 2) AS delayed"
+    )
+    with training_data(rows, ["stop"]) as data:
+        [forest] = fit(data, families.EXTRA_TREES.settings(trees=3))
+        assert np.array_equal(scores(data, forest, rows), np.arange(600) % 2)
+    assert only_patch(forest).level.max() >= 150
+
+
+def test_gradient_boosting_matches_exhaustive_search(data):
     settings = families.GRADIENT_BOOSTING.settings(trees=5, learning_rate=0.3, max_depth=2)
     [model] = fit(data, settings)
     expected = by_hand.boosted_scores(X, Y, 5, 0.3, second_order=False, max_depth=2)
     assert model.scores(DENSE) == pytest.approx(expected, abs=1e-5)
 
 
-def test_histogram_boosting_grows_best_first_within_its_limits(data, monkeypatch):
-    monkeypatch.setattr(boosting, "LEAVES", 6)
-    [model] = fit(data, families.HISTOGRAM_BOOSTING.settings(trees=4, learning_rate=0.3))
-    limits = {"max_depth": boosting.LEAF_WISE_DEPTH, "max_leaves": 6, "min_rows": 20}
+def test_histogram_boosting_grows_best_first_within_its_limits(data):
+    [model] = fit(data, replace(LEAF_WISE, trees=4, learning_rate=0.3, leaves=6))
+    limits = {"max_depth": math.inf, "max_leaves": 6, "min_rows": 20}
     expected = by_hand.boosted_scores(X, Y, 4, 0.3, second_order=True, **limits)
     assert model.scores(DENSE) == pytest.approx(expected, abs=1e-5)
-    assert [len(set(tree.route(DENSE))) for tree in model.trees] == [1, 6, 6, 6, 6]
+    assert np.bincount(model.nodes.tree[model.nodes.left == LEAF]).tolist() == [1, 6, 6, 6, 6]
+
+
+def test_a_leaf_wise_tree_has_no_limit_on_its_depth(spark):
+    trips = [
+        {"row_id": 100 * route + at, "route_id": f"R{route}", "delayed": int(at < route * 7 % 23)}
+        for route in range(40)
+        for at in range(24 + route)
+    ]
+    rows = training_rows(frame(spark, "trips", trips).coalesce(2))
+    with training_data(rows, ["route_id"]) as data:
+        [model] = fit(data, LEAF_WISE)
+        found = scores(data, model, rows)
+    x, y = by_hand.matrix(trips, trips, ["route_id"]), by_hand.labels(trips)
+    limits = {"max_depth": math.inf, "max_leaves": 31, "min_rows": 20}
+    assert found == pytest.approx(by_hand.boosted_scores(x, y, 2, 0.1, True, **limits), abs=1e-5)
+    assert model.nodes.level.max() == 30
+
+
+@pytest.mark.parametrize("rare", [0, 1])
+def test_both_boosters_split_off_a_rare_value(spark, rare):
+    rows = spark.range(20_000, numPartitions=2).selectExpr(
+        "id AS row_id",
+        f"if(id % 400 = 0, {rare}, {1 - rare}) AS flag",
+        "int(id % 400 > 0) AS delayed",
+    )
+    with training_data(rows, ["flag"]) as data:
+        for model in fit(data, BOOSTED, LEAF_WISE):
+            found = scores(data, model, rows).reshape(-1, 400)
+            assert found[:, 0].max() < 0.5 < found[:, 1:].min()
 
 
 def test_extra_trees_see_all_rows_and_draw_their_thresholds(data):
     [forest] = fit(data, families.EXTRA_TREES.settings(trees=12))
-    for tree in forest.trees:
-        leaves = tree.route(DENSE)
-        assert set(leaves) == set(np.flatnonzero(tree.left == tree.right))
+    nodes = only_patch(forest)
+    for tree, leaves in enumerate(nodes.route(DENSE, range(12))):
+        assert set(leaves) == set(np.flatnonzero((nodes.left == LEAF) & (nodes.tree == tree)))
         for leaf in set(leaves):
             share = np.average(Y[leaves == leaf], weights=WEIGHTS[leaves == leaf])
-            assert tree.value[leaf] == pytest.approx(share)
-        remaining = 2 * WEIGHTS @ (Y - tree.predict(DENSE)) ** 2
-        assert tree.gain.sum() == pytest.approx(len(Y) / 2 - remaining)
-    numeric = data.design().numeric
-    drawn = np.hstack([t.threshold[(t.left != t.right) & (t.slot < numeric)] for t in forest.trees])
+            assert nodes.value[leaf] == pytest.approx(share)
+        remaining = 2 * WEIGHTS @ (Y - nodes.value[leaves]) ** 2
+        assert nodes.gain[nodes.tree == tree].sum() == pytest.approx(len(Y) / 2 - remaining)
+    drawn = nodes.threshold[(nodes.left != LEAF) & (nodes.slot < data.design().numeric)]
     assert len(set(drawn)) == len(drawn) > 50
-    assert pairwise_auc(Y, forest.scores(DENSE)) > 0.99
+    assert np.array_equal(scores(data, forest), Y)
+
+
+def test_thresholds_never_fall_inside_a_bin(data):
+    [forest] = fit(data, families.EXTRA_TREES.settings(trees=4, max_depth=5, bins=4))
+    nodes = only_patch(forest)
+    for leaves in nodes.route(DENSE, range(4)):
+        shares = np.bincount(leaves, WEIGHTS * Y)[leaves] / np.bincount(leaves, WEIGHTS)[leaves]
+        assert nodes.value[leaves] == pytest.approx(shares)
+    assert len(set(nodes.threshold[(nodes.left != LEAF) & (nodes.slot == 0)])) <= 3
+
+
+def test_a_random_forest_resamples_the_rows_for_each_tree(data):
+    [forest] = fit(data, families.RANDOM_FOREST.settings(trees=40))
+    nodes = only_patch(forest)
+    right = nodes.value[nodes.route(DENSE, range(40))] == Y
+    # A tree is right about the 63 % of rows that it drew, and about some of the others.
+    assert 0.75 < right.mean() < 0.95 and not right.all(axis=1).any()
+    assert len(set(nodes.value[:40])) > 30
+    assert nodes.value[:40].mean() == pytest.approx(0.5, abs=0.02)
 
 
 @pytest.mark.parametrize(
     ("small", "large"),
     [
+        (FOREST, replace(FOREST, trees=5, max_depth=None)),
         (RANDOMISED, replace(RANDOMISED, trees=5, max_depth=5)),
         (BOOSTED, replace(BOOSTED, trees=4)),
     ],
 )
 def test_a_model_cut_from_a_larger_one_equals_its_own_fit(data, small, large):
     [alone], (cut, _) = fit(data, small), fit(data, small, large)
-    assert np.array_equal(cut.scores(DENSE), alone.scores(DENSE))
-    assert np.array_equal(cut.importances(X.shape[1]), alone.importances(X.shape[1]))
+    assert np.array_equal(scores(data, cut), scores(data, alone))
+    assert np.array_equal(cut.gains(X.shape[1]), alone.gains(X.shape[1]))
 
 
 def test_models_do_not_depend_on_how_the_input_is_stored(spark, data):
     reordered = training_rows(frame(spark, "trips", TRIPS[::-1]).repartition(5))
     with training_data(reordered) as other:
         for first, second in zip(fit(data, *ONE_OF_EACH), fit(other, *ONE_OF_EACH), strict=True):
-            assert first.scores(DENSE) == pytest.approx(second.scores(DENSE), abs=1e-9)
-
-
-def test_sums_too_large_to_collect_are_merged_by_shuffles(data, monkeypatch):
-    [direct] = fit(data, RANDOMISED)
-    monkeypatch.setattr(blocks, "CELLS_COLLECTED", 1)
-    monkeypatch.setattr(blocks, "CELLS_PER_PASS", 100)
-    [merged] = fit(data, RANDOMISED)
-    assert np.array_equal(merged.scores(DENSE), direct.scores(DENSE))
-
-
-def test_boosting_survives_losing_its_cached_blocks(spark, data, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
-    [undisturbed] = fit(data, BOOSTED)
-    real_sum = blocks.Blocks.sum
-
-    def sum_after_loss(self, measures):
-        spark.catalog.clearCache()
-        return real_sum(self, measures)
-
-    monkeypatch.setattr(blocks.Blocks, "sum", sum_after_loss)
-    [disturbed] = fit(data, BOOSTED)
-    assert np.array_equal(disturbed.scores(DENSE), undisturbed.scores(DENSE))
-
-
-def test_models_too_large_to_hold_together_come_in_batches(data, monkeypatch):
-    monkeypatch.setattr(fitting, "MODEL_BYTES_AT_ONCE", 1)
-    fits = [Fit(data.design(), family.settings()) for family in families.BASELINES]
-    assert [list(batch) for batch in fit_in_batches(data, fits)] == [fits[:1], fits[1:]]
-
-
-@pytest.mark.parametrize("scores_per_band", [1, 10, 10_000])
-def test_evaluation_is_exact_in_any_number_of_bands(data, monkeypatch, scores_per_band):
-    monkeypatch.setattr(evaluation, "MAX_PACKED_BANDS", 100)
-    monkeypatch.setattr(evaluation, "SCORES_PER_BAND", scores_per_band)
-    settings = [families.MOST_FREQUENT.settings(), LINEAR, RANDOMISED]
+            assert scores(data, first) == pytest.approx(scores(other, second), abs=1e-9)
+
+
+def test_forests_are_the_same_when_no_task_holds_all_rows(spark, data):
+    settings = [families.DECISION_TREE.settings(), replace(FOREST, max_depth=6), RANDOMISED]
+    expected = [scores(data, forest) for forest in fit(data, *settings)]
+    with tasks_of(spark, 70):
+        for forest, wanted in zip(fit(data, *settings), expected, strict=True):
+            assert forest.top.nodes.level.max() > 1
+            assert np.array_equal(scores(data, forest), wanted)
+
+
+def test_boosting_is_the_same_in_passes_that_lose_their_cache(spark, data, monkeypatch):
+    expected = fit(data, BOOSTED, LEAF_WISE)
+    real_sum, passes = boosting.sum_per_model, []
+
+    def sum_after_loss(rows, measure):
+        if len(passes) % 2:
+            spark.catalog.clearCache()
+        passes.append(real_sum(rows, measure))
+        return passes[-1]
+
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 3)
+    monkeypatch.setattr(boosting, "sum_per_model", sum_after_loss)
+    with tasks_of(spark, 70):
+        for model, wanted in zip(fit(data, BOOSTED, LEAF_WISE), expected, strict=True):
+            assert model.parameters().equals(wanted.parameters())
+    assert len(passes[0]) == 2
+
+
+def test_a_fit_reads_only_its_own_columns_and_folds(spark, capsys):
+    rows = training_rows(frame(spark, "trips", TRIPS)).selectExpr("*", "int(row_id % 3) AS fold")
+    with training_data(rows, folds=3) as data:
+        data.training_rows([data.design(["route_id"], fold=1)]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<x10:int,label:int,fold:int>" in plan
+    assert "Not(EqualTo(fold,1))" in plan and "Exchange" not in plan
+
+
+def test_vectors_for_spark_ml_are_built_without_python(data, capsys):
+    vectors = with_features(data.coded, data.design()).select("features")
+    found = [row.features.toArray().round(9).tolist() for row in vectors.collect()]
+    assert np.array(sorted(found)) == pytest.approx(np.array(sorted(X.round(9).tolist())))
+    vectors.explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_evaluation_is_exact(data, request, large):
+    if large:
+        request.getfixturevalue("nothing_is_small")
+    settings = [families.MOST_FREQUENT.settings(), LINEAR, RANDOMISED, replace(RANDOMISED, trees=2)]
     models = fit_models(data, [Fit(data.design(), each) for each in settings])
-    results = evaluation.evaluate(data.blocks, models, data.row_count)
-    losses = dict(evaluation.log_loss(data.blocks, models).collect())
+    results = evaluation.evaluate(data.coded, models, data.row_count)
+    losses = evaluation.log_loss(evaluation.predict(data.coded, models, data.row_count))
     for number, (each, model) in enumerate(models.items()):
-        scores, result = model.scores(DENSE), results[each]
-        counts = np.bincount(2 * Y + (scores > 0.5), minlength=4)
+        found, result = scores(data, model), results[each]
+        counts = np.bincount(2 * Y + (found > 0.5), minlength=4)
         assert [result.tn, result.fp, result.fn, result.tp] == counts.tolist()
-        assert result.roc_auc == pytest.approx(pairwise_auc(Y, scores), abs=1e-12)
-        assert losses[number] == pytest.approx(-np.log(abs(1 - Y - scores).clip(1e-15)).mean())
+        assert result.roc_auc == pytest.approx(pairwise_auc(Y, found), abs=1e-12)
+        assert losses[number] == pytest.approx(-np.log(abs(1 - Y - found).clip(1e-15)).mean())
 
 
 @pytest.mark.parametrize(
@@ -181,6 +296,7 @@ def test_evaluation_is_exact_in_any_number_of_bands(data, monkeypatch, scores_pe
     [
         (families.LOGISTIC, {}),
         (families.LOGISTIC, {"c": 0}),
+        (families.LOGISTIC, {"c": 1, "min_leaf_rows": 5}),
         (families.DECISION_TREE, {"trees": 5}),
         (families.RANDOM_FOREST, {"max_depth": 4}),
         (families.GRADIENT_BOOSTING, {"trees": 5, "learning_rate": 0.1}),

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from latecast.columns import FEATURES, FeatureKinds
-from latecast.operators import encoding
 from latecast.operators.encoding import Vocabulary
 from latecast.operators.profiling import estimate_slot_counts
 from latecast.operators.statistics import ValueCounts
@@ -49,12 +48,14 @@ def test_estimated_slot_counts_ignore_repeats_and_order(spark, medium_dir):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_bin_edges_are_exact_quantiles(spark, large, request):
+def test_bin_edges_are_quantiles_that_waste_no_bin_on_ties(spark, large, request):
     if large:
         request.getfixturevalue("nothing_is_small")
-    rows = spark.range(1, 1001).selectExpr("id AS x", "greatest(id, 900) AS y", "1 AS delayed")
-    edges = ValueCounts.of(rows, FeatureKinds(("x", "y"))).bin_edges(4)
-    assert sorted(edges.drop("fold").collect()) == [(0, 250), (0, 500), (0, 750), (1, 900)]
+    columns = ["id AS x", "greatest(id, 900) AS y", "least(id, 4) AS z", "1 AS delayed"]
+    rows = spark.range(1, 1001).selectExpr(*columns)
+    edges = sorted(ValueCounts.of(rows, FeatureKinds(("x", "y", "z"))).bin_edges(4).collect())
+    by_column = [[row.value for row in edges if row.position == at] for at in range(3)]
+    assert by_column == [[250, 500, 750], [900, 934, 967], [1, 2, 3]]
 
 
 def test_deviations_keep_their_digits_far_from_zero(spark):
@@ -64,8 +65,7 @@ def test_deviations_keep_their_digits_far_from_zero(spark):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_large_vocabulary_finds_frequent_rare_and_unseen_categories(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "FREQUENT_CATEGORIES", 3)
+def test_a_large_vocabulary_finds_frequent_rare_and_unseen_categories(spark):
     stop = "if(id % 3 = 0, 'hub', concat('stop ', id)) AS stop"
     rows = spark.range(300).selectExpr("id", stop, "1 AS delayed")
     training = rows.where("id < 200")

@@ -15,6 +15,9 @@ from latecast.sources.run_history import RunHistory
 from latecast.sources.storage import checkpoint, output_folder
 from latecast.sources.tables import read_table
 
+# Runs are numbered as they start, so a batch of entries touches few of these ranges.
+RUN_RANGE = "run_id DIV 100000"
+
 
 def publish_comparison_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -38,7 +41,7 @@ def run_history_upsert(
     log = read_table(spark, data_dir, "run_log")
     entries = log.select(*ENTRY, "entry_id", "entry_value", "logged_at")
     folder = VersionedFolder(spark, output_folder(spark, output_dir, "run_history_upsert"))
-    table = KeyedTable(folder, entries.schema, ENTRY, ENTRY_RECENCY)
+    table = KeyedTable(folder, entries.schema, ENTRY, ENTRY_RECENCY, key_range=RUN_RANGE)
     # Batches are ranges of ids, so each reads only the files that hold its part of the log.
     [(first, last)] = log.agg(F.min("entry_id"), F.max("entry_id")).fillna(0).collect()
     size = (last - first) // batches + 1
@@ -80,5 +83,6 @@ def forward_selection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor and memory load of every top-level run; all zero without samples."""
     runs = read_table(spark, data_dir, "runs").where("parent_run_id IS NULL").select("run_id")
-    load = tracking.machine_load(read_table(spark, data_dir, "resource_samples"), "run_id")
+    samples = read_table(spark, data_dir, "resource_samples").distinct()
+    load = tracking.machine_load(samples, "run_id")
     return runs.join(load, "run_id", "left").fillna(0)

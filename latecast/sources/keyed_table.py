@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latecast.operators.ordering import latest_per_key
 from latecast.session import local_frame
 from latecast.sources.outputs import VersionedFolder
-from latecast.sources.storage import exists
+from latecast.sources.storage import exists, list_names, read_text, write_text
+
+MOST_RANGES = 1024
+
+_RANGE = "key_range"
+_MANIFEST = "parts.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per ``keys``: the one that is highest in ``recency``, whenever it arrived.
 
-    A merge writes only its own rows, so it costs as much as the batch, not the table. After
-    ``compact_every`` versions it writes the whole table instead, which keeps reads short.
-    Merging a row again changes nothing, so a restart may replay its last batch.
+    The table is partitioned by ``key_range``, a SQL expression over the keys that is equal for keys
+    that tend to arrive together. A merge adds one part to each range that its batch touches, and
+    rewrites only the ranges that then have more than ``compact_every`` parts. A read compares rows
+    only within ranges of several parts. Merging a row again changes nothing, so a restart may
+    replay its last batch.
     """
 
     folder: VersionedFolder
@@ -28,32 +38,55 @@ class KeyedTable:
     keys: Sequence[str]
     recency: Sequence[str]
     compact_every: int = 16
+    key_range: str = "0"
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the new keys of ``batch`` and update those whose stored row is older."""
-        rows, kind = batch.select(*self.schema.names), "changes"
-        parts = self._live_parts()
-        if len(parts) >= self.compact_every:
-            rows, kind = rows.unionByName(self._scan(parts)), "snapshot"
+        parts, unranged = self._parts()
+        rows = batch.select(*self.schema.names)
+        if unranged:
+            rows = rows.unionByName(self._scan(unranged))
         with self.folder.new_version() as version:
-            latest_per_key(rows, self.keys, self.recency).write.parquet(f"{version}/{kind}")
+            for name, part in self._write(rows, version, "changes").items():
+                parts.setdefault(name, []).append(part)
+            if full := [each for each in parts.values() if len(each) > self.compact_every]:
+                compacted = self._write(self._scan(chain(*full)), version, "snapshot")
+                parts |= {name: [part] for name, part in compacted.items()}
+            write_text(self.folder.spark, f"{version}/{_MANIFEST}", json.dumps(parts))
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        parts = self._live_parts()
-        rows = self._scan(parts)
-        return latest_per_key(rows, self.keys, self.recency) if len(parts) > 1 else rows
-
-    def _live_parts(self) -> list[str]:
-        """The newest snapshot and the changes written since."""
-        parts = []
-        for version in self.folder.newest_first():
-            if exists(self.folder.spark, f"{version}/snapshot"):
-                return [*parts, f"{version}/snapshot"]
-            parts.append(f"{version}/changes")
-        return parts
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return local_frame(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*parts)
+        parts, unranged = self._parts()
+        settled = self._scan(each[0] for each in parts.values() if len(each) == 1)
+        changed = unranged + [part for each in parts.values() if len(each) > 1 for part in each]
+        if not changed:
+            return settled
+        return settled.union(latest_per_key(self._scan(changed), self.keys, self.recency))
+
+    def _parts(self) -> tuple[dict[str, list[str]], list[str]]:
+        """The live parts of each range, or else those of a table written without ranges."""
+        spark, unranged = self.folder.spark, []
+        for version in self.folder.versions():
+            if exists(spark, f"{version}/{_MANIFEST}"):
+                return json.loads(read_text(spark, f"{version}/{_MANIFEST}")), []
+            if exists(spark, f"{version}/snapshot"):
+                return {}, [*unranged, f"{_last_name(version)}/snapshot"]
+            unranged.append(f"{_last_name(version)}/changes")
+        return {}, unranged
+
+    def _write(self, rows: DataFrame, version: str, kind: str) -> dict[str, str]:
+        latest = latest_per_key(rows, self.keys, self.recency)
+        ranged = latest.withColumn(_RANGE, F.expr(f"pmod(hash({self.key_range}), {MOST_RANGES})"))
+        ranged.write.partitionBy(_RANGE).parquet(f"{version}/{kind}")
+        names = list_names(self.folder.spark, f"{version}/{kind}")
+        return {name: f"{_last_name(version)}/{kind}/{name}" for name in names if _RANGE in name}
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        spark, paths = self.folder.spark, [f"{self.folder.path}/{part}" for part in parts]
+        if not paths:
+            return local_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]

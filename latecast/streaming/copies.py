@@ -1,23 +1,18 @@
-"""Keeping a row that is delivered very often from swamping one task of a stream."""
+"""Counting a row once, however often and however late it is delivered again."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop the exact copies among the few thousand rows that are read together.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For update mode.
 
-    A stream's de-duplication, unlike a table's, reduces nothing before its shuffle, so all copies
-    of a row would meet in one task. This comes first and leaves only a few of them.
+    A stream's ``dropDuplicates`` reduces nothing before its shuffle, so all copies of a row would
+    meet in one task. An aggregate merges them in the tasks that read them. It remembers the time of
+    the first and the last batch that held a row, and a row is new while the two are equal.
     """
-
-    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            equal_rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from equal_rows.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")

@@ -16,16 +16,20 @@ from latecast.models.families import DEFAULT_MODEL
 from latecast.operators import deliveries
 from latecast.operators.balance import daily_balance
 from latecast.operators.comparison import MODEL
+from latecast.operators.ordering import latest_per_key
 from latecast.operators.predictions import Predictions
 from latecast.operators.prepare import prepare, repair_attendance, training_rows
 from latecast.operators.reports import is_below
 from latecast.operators.tracking import machine_load
+from latecast.session import cached, local_frame
 from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.outputs import VersionedFolder
 from latecast.sources.storage import output_folder
 from latecast.sources.tables import read_table, stream_table
 from latecast.streaming import sinks
-from latecast.streaming.copies import without_nearby_copies
+from latecast.streaming.copies import first_arrivals
+
+_MESSAGE_RECENCY = ("issued_at", MESSAGE_ID)
 
 
 def stream_csv_ingest(
@@ -42,9 +46,9 @@ def stream_prepare_pending_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Prepare forecasts as they arrive, passing each message on once."""
-    forecasts = without_nearby_copies(prepare(stream_table(spark, data_dir, "pending_trips")))
-    messages = forecasts.dropDuplicates([MESSAGE_ID])
-    return sinks.append_to_table(messages, output_folder(spark, output_dir, "prepared_forecasts"))
+    forecasts = prepare(stream_table(spark, data_dir, "pending_trips"))
+    folder = output_folder(spark, output_dir, "prepared_forecasts")
+    return sinks.append_new_keys(forecasts, folder, MESSAGE_ID)
 
 
 def stream_latest_trip_scores(
@@ -66,19 +70,21 @@ def stream_latest_trip_scores(
 
     def scored(messages: DataFrame) -> DataFrame:
         about_a_trip = prepare(messages.where(F.isnotnull(TRIP_ID)), keep=[TRIP_ID])
-        scores = model.score(about_a_trip, MESSAGE_ID)
+        scores = model.score(latest_per_key(about_a_trip, [TRIP_ID], _MESSAGE_RECENCY), MESSAGE_ID)
         return scores.select(TRIP_ID, MESSAGE_ID, "issued_at", "score", "predicted")
 
-    def table(name: str, like: DataFrame, key: str) -> KeyedTable:
+    def table(name: str, like: DataFrame, key: str, key_range: str) -> KeyedTable:
         versions = VersionedFolder(spark, f"{folder}/{name}")
-        return KeyedTable(versions, like.schema, [key], ["issued_at", MESSAGE_ID])
+        return KeyedTable(versions, like.schema, [key], _MESSAGE_RECENCY, key_range=key_range)
 
-    risks = table("table", scored(forecasts), TRIP_ID)
-    set_aside = table("without_trip_id", forecasts, MESSAGE_ID)
+    no_scores = scored(local_frame(spark, [], forecasts.schema))
+    risks = table("table", no_scores, TRIP_ID, f"left({TRIP_ID}, length({TRIP_ID}) - 6)")
+    set_aside = table("without_trip_id", forecasts, MESSAGE_ID, f"{MESSAGE_ID} DIV 100000000")
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        set_aside.merge(batch.where(F.isnull(TRIP_ID)))
-        risks.merge(scored(batch))
+        with cached(batch):
+            set_aside.merge(batch.where(F.isnull(TRIP_ID)))
+            risks.merge(scored(batch))
 
     sinks.for_each_batch(forecasts, folder, write)
     return risks.read()
@@ -96,9 +102,10 @@ def stream_holdout_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, floor: float = QUALITY_FLOOR
 ) -> DataFrame:
     """Keep each model's counts, metrics and warnings current while its predictions arrive."""
-    log = without_nearby_copies(stream_table(spark, data_dir, "holdout_predictions").drop("score"))
+    log = stream_table(spark, data_dir, "holdout_predictions").drop("score")
+    valid = log.where("label IN (0, 1) AND predicted IN (0, 1)")
     quality = (
-        Predictions.from_log(log, MODEL)
+        Predictions.of(first_arrivals(valid), MODEL)
         .counts()
         .select("*", *count_metrics(), F.expr(f"{PREDICTS_ONE_CLASS} AS single_class_prediction"))
         .withColumn("f1_below_floor", is_below("f1", floor))
@@ -111,7 +118,7 @@ def stream_resource_windows(
 ) -> DataFrame:
     """Keep the processor and memory load of every run, minute by minute."""
     minute = F.date_trunc("minute", "sampled_at").alias("window_start")
-    samples = without_nearby_copies(stream_table(spark, data_dir, "resource_samples"))
+    samples = first_arrivals(stream_table(spark, data_dir, "resource_samples"))
     load = machine_load(samples, "run_id", minute)
     folder = output_folder(spark, output_dir, "resource_windows")
     return sinks.update_table(load, folder, ["run_id", "window_start"])

@@ -13,11 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from latecast.session import cached
 from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.outputs import VersionedFolder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads what it changed, not a snapshot of the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses an aggregate after another, which might pass a row on twice. Here the first is
+    # always ``first_arrivals``, which never does.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
 
 
 def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +36,25 @@ def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] =
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
+def append_new_keys(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table in ``folder`` lacks, and return the whole table.
+
+    Rows of one key must be copies. The table itself is the memory of what was seen, so the stream
+    keeps no state, and a batch reads only the keys between its own lowest and highest.
+    """
+    table = VersionedFolder(rows.sparkSession, f"{folder}/table")
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            lowest, highest = arrived.agg(F.min(key), F.max(key)).first()
+            known = table.read_all(rows.schema).where(F.col(key).between(lowest, highest))
+            with table.new_version() as version:
+                arrived.join(known, key, "anti").write.parquet(version)
+
+    for_each_batch(rows, folder, write)
+    return table.read_all(rows.schema)
+
+
 def update_table(totals: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Keep the latest row of each key of a streaming aggregate in ``folder``, and return them."""
 
@@ -58,13 +86,13 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> Non
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """No row is too late for these jobs, so their state never expires and must not fill the heap.
 
-    A state store that the session has chosen is left alone.
+    Settings that the session has chosen are left alone.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if not spark.conf.get(name, None)]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -63,6 +63,42 @@ def test_merging_keeps_the_newest_row_of_every_key(spark, tmp_path, stop_before_
     assert len(list(tmp_path.glob("*/snapshot"))) == 1
 
 
+def test_only_the_ranges_that_merges_touch_are_compacted(spark, tmp_path, capsys):
+    folder, schema = VersionedFolder(spark, str(tmp_path)), local_frame(spark, [], ENTRIES).schema
+    table = KeyedTable(folder, schema, ["key"], ["version"], 2, key_range="left(key, 1)")
+    table.merge(local_frame(spark, [("a1", 1, "idle"), ("b1", 1, "busy")], ENTRIES))
+    for version in (2, 3):
+        table.merge(local_frame(spark, [("b1", version, "busy")], ENTRIES))
+    assert sorted(table.read().collect()) == [("a1", 1, "idle"), ("b1", 3, "busy")]
+    [snapshot] = tmp_path.glob("*/snapshot")
+    assert [row.key for row in spark.read.parquet(str(snapshot)).collect()] == ["b1"]
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_table_written_without_ranges_is_read_and_carried_on(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for kind, row in [("snapshot", ("a", 1, "old")), ("changes", ("a", 2, "new"))]:
+        with folder.new_version() as version:
+            local_frame(spark, [row], ENTRIES).write.parquet(f"{version}/{kind}")
+    table = KeyedTable(folder, local_frame(spark, [], ENTRIES).schema, ["key"], ["version"])
+    assert table.read().collect() == [("a", 2, "new")]
+    table.merge(local_frame(spark, [("b", 1, "added")], ENTRIES))
+    assert sorted(table.read().collect()) == [("a", 2, "new"), ("b", 1, "added")]
+
+
+def test_listing_versions_asks_for_one_marker(spark, tmp_path, monkeypatch):
+    folder, asked = VersionedFolder(spark, str(tmp_path)), []
+    for abandoned in ("v00000001", "v00000005"):
+        (tmp_path / abandoned).mkdir()
+        for _ in range(3):
+            with folder.new_version():
+                pass
+    monkeypatch.setattr(outputs, "exists", lambda _, marker: asked.append(marker) or True)
+    assert [int(path[-1]) for path in folder.versions()] == [8, 7, 6, 4, 3, 2]
+    assert len(asked) == 1
+
+
 def test_replaying_the_log_in_other_batches_changes_nothing(spark, small_dir, tmp_path):
     first = set(history.run_history_upsert(spark, small_dir, str(tmp_path)).collect())
     again = history.run_history_upsert(spark, small_dir, str(tmp_path), batches=3).collect()

@@ -62,7 +62,7 @@ def test_each_trip_keeps_the_score_of_its_latest_forecast(spark, tmp_path):
     found = {(row["trip_id"], row["message_id"]): row["score"] for row in records(scores)}
     assert found == pytest.approx(expected, abs=1e-4)
     assert len(list(tmp_path.glob("out/model/v*"))) == 1
-    set_aside = spark.read.parquet(f"{tmp_path}/out/without_trip_id/*/changes")
+    set_aside = spark.read.parquet(f"{tmp_path}/out/without_trip_id/*/changes/*/*.parquet")
     assert {row.message_id for row in set_aside.collect()} == {
         message["message_id"] for message in in_order if message["trip_id"] is None
     }

@@ -25,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--format", choices=FORMATS, help="default: csv for a .csv path, otherwise parquet")
     add("--grid", choices=GRIDS, default="standard")
     add("--outside-boosters", action="store_true", help="also search those that are installed")
-    add("--features", nargs="+", help="default: the standard features that the input has")
+    add("--features", nargs="+", help="default: every column but ids, raw times and outcomes")
     add("--test-share", type=float, default=TEST_SHARE)
     add("--folds", type=int, default=FOLDS)
     add("--seed", type=int, default=SEED)
@@ -44,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         folds=options.folds,
         seed=options.seed,
     )
-    trips = read_trips(build_session(), options.trips, options.format)
+    bad_lines_dir = f"{options.output}/bad_lines"
+    trips = read_trips(build_session(), options.trips, options.format, bad_lines_dir)
     if options.mode == ALL_MODES:
         table = run_suite(trips, options.output, settings=settings)
     else:

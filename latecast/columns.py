@@ -85,6 +85,21 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Missing columns: {', '.join(missing)}")
 
 
+def unambiguous_names(header: Iterable[str]) -> list[str]:
+    """Column names for those of a CSV header. Spark ignores case, so some get an underscore.
+
+    That is those that repeat an earlier name, or differ only in case from a known one.
+    """
+    known, names = (ROW_ID, *FINISHED_TRIP_TYPES), []
+    taken = {"", SPLIT, FOLD}
+    for name in header:
+        while name.lower() in taken or (name.lower() in known and name not in known):
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 @dataclass(frozen=True)
 class FeatureKinds:
     """Features by the way they are encoded, each kind in table order."""

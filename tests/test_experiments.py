@@ -1,16 +1,18 @@
 """The experiments from end to end, on a grid with every family at a tiny size."""
 
 import csv
+import inspect
 import json
 import logging
 from dataclasses import replace
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
 from latecast import __main__ as command_line
 from latecast.columns import FEATURE_SETS
-from latecast.experiments import runner
+from latecast.experiments import runner, train
 from latecast.experiments.runner import latest_runs, run_experiment, run_suite
 from latecast.experiments.workbench import ExperimentSettings
 from latecast.functions.confusion import METRICS
@@ -22,9 +24,12 @@ from latecast.operators import tracking
 from latecast.operators.prepare import training_rows
 from latecast.operators.reports import QualityFloors
 from latecast.operators.splits import with_holdout_and_folds
+from latecast.plans import experiments, monitoring, tuning
+from latecast.sources.outputs import read_published
 from latecast.sources.run_history import RunHistory
 from latecast.sources.trip_input import read_trips
-from tests.helpers import frame, learnable_trips, pairwise_auc, records
+from tests import by_hand
+from tests.helpers import add_file, frame, learnable_trips, pairwise_auc, records
 
 TRIPS = [*learnable_trips(401), {"row_id": -1}, {"row_id": -2, "delayed": 9}]
 _TINY = {"c": (1.0,), "max_depth": (2,), "trees": (2,), "learning_rate": (0.1,)}
@@ -89,6 +94,60 @@ def test_a_resumed_suite_has_one_run_per_mode(trips, suite_dir, history):
     assert history.runs().count() == 3 + 8 + 32 + 8
 
 
+def test_every_mode_writes_its_comparison_and_all_fold_results(spark, suite_dir, history):
+    for mode, sets in [("train", 1), ("ablation", 4), ("forward-selection", 1)]:
+        compared = spark.read.parquet(logged(history, mode, "artifact")["comparison"]).collect()
+        assert sorted(row.rank for row in compared) == [*range(1, 8 * sets + 1)]
+        assert all(f"{row.f1_macro:.2f}" in row.report_text for row in compared)
+        assert {row.single_class_prediction for row in compared} == {True, False}
+        assert len(read_report(suite_dir, mode, "fold_results")) == 24 * 3 * sets
+    params = logged(history, "train", "param")
+    assert (params["input"]["rows"], params["grid"]["candidates"]) == (len(TRIPS), 24)
+
+
+def test_another_input_seed_or_grid_never_returns_an_old_run(trips, tmp_path):
+    first = ExperimentSettings(Grid((families.MOST_FREQUENT,)))
+    for rows, settings in [
+        (trips, first),
+        (trips.repartition(3), first),
+        (trips.replace("Bus", "Coach"), first),
+        (trips, replace(first, seed=7)),
+        (trips, ExperimentSettings(Grid((families.STRATIFIED,)))),
+    ]:
+        latest = run_suite(rows, str(tmp_path), ["train"], settings)
+    assert latest.first().recall < 1
+    assert [len([*tmp_path.glob(f"{name}/v*")]) for name in ("history", "searches")] == [4, 4]
+
+
+def test_no_model_is_published_if_its_reports_fail(trips, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(train, "write_csv", fail)
+    with pytest.raises(OSError, match="disk full"):
+        run_experiment(trips, str(tmp_path), settings=ExperimentSettings(Grid(families.BASELINES)))
+    assert not (tmp_path / "train/model").exists() and not (tmp_path / "history").exists()
+
+
+def test_the_jobs_agree_with_the_report_of_the_suite(spark, tmp_path):
+    # With two columns that vary, forward selection has little to fit.
+    kept = ("row_id", "delayed", "route_id", "traffic_congestion_index")
+    data_dir = add_file(tmp_path, "trips", [{name: t.get(name) for name in kept} for t in TRIPS])
+    folder, grid = f"{tmp_path}/out", Grid((families.MOST_FREQUENT, TINY_GRID.families[2]))
+    trained = experiments.train_experiment(spark, data_dir, folder, grid).drop("is_best")
+    ablated = experiments.ablation_experiment(spark, data_dir, folder, grid).drop("feature_count")
+    report = experiments.experiment_comparison_report(spark, data_dir, folder, grid)
+    for mode, alone in [("train", trained), ("ablation", ablated)]:
+        reported = report.where(report.run_mode == mode).select(*alone.columns).sort("rank")
+        assert reported.collect() == alone.collect()
+    selected = report.where("feature_set = 'selected' AND rank = 1").first()
+    assert selected.features[:2] == ["traffic_congestion_index", "route_id"]
+    runs = experiments.experiment_suite(spark, data_dir, folder, grid)
+    assert runs.columns == ["run_mode", "run_name", "run_type", "child_runs", *METRICS]
+    assert sorted(row.child_runs for row in runs.collect()) == [2, 2, 8]
+    assert len([*tmp_path.glob("out/history/v*")]) == 3
+
+
 def test_training_alone_gives_what_the_suite_logged(trips, history, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "latecast"):
         demanding = replace(SETTINGS, floors=QualityFloors(f1=0.0, roc_auc=1.0))
@@ -186,19 +245,92 @@ def test_the_defaults_are_training_on_the_standard_grid():
     options = command_line.build_parser().parse_args(["trips.csv", "out"])
     assert (options.mode, command_line.GRIDS[options.grid]) == ("train", STANDARD_GRID)
     assert ExperimentSettings().grid == STANDARD_GRID
+    public = (value for name, value in vars(experiments).items() if not name.startswith("_"))
+    jobs = [job for job in public if inspect.getmodule(job) is experiments]
+    for job in (*jobs, tuning.grid_search_results):
+        assert inspect.signature(job).parameters["grid"].default == STANDARD_GRID
 
 
 def test_the_command_line_trains_from_a_csv_file(spark, tmp_path, monkeypatch, capsys):
     source = tmp_path / "trips.csv"
     with source.open("w", newline="") as file:
-        columns = ["trip_id", "route_id", "traffic_congestion_index", "delayed"]
+        columns = ["trip_id", "route_id", "queue.length m", "depot", "delayed"]
         writer = csv.DictWriter(file, columns, extrasaction="ignore")
         writer.writeheader()
-        writer.writerows(TRIPS)
+        for trip in TRIPS:
+            queue = trip.get("traffic_congestion_index", "n/a")
+            writer.writerow(trip | {"queue.length m": queue, "depot": trip.get("season", 1)})
+        # Made-up lines: too long, cut short, and with a line break inside quotes.
+        file.write('T1,R1,5,a,1,extra\nT2,R1\n"T\n3",R1,5,a,1\n')
     monkeypatch.setitem(command_line.GRIDS, "quick", LINEAR_GRID)
     command_line.main([str(source), f"{tmp_path}/out", "--grid", "quick", "--folds", "2"])
     assert "LogisticRegression_balanced" in capsys.readouterr().out
     assert latest_runs(RunHistory(spark, f"{tmp_path}/out/history")).first().roc_auc > 0.7
+    model = DelayModel.load(spark, f"{tmp_path}/out/train/model")
+    assert vars(model.coder.kinds) == {
+        "numeric": ("queue.length m",),
+        "categorical": ("route_id", "depot"),
+    }
+    assert model.design.scale[0] == pytest.approx(29, abs=3)
+    bad_lines = read_published(spark, f"{tmp_path}/out/bad_lines").collect()
+    reasons = sorted(row.reason for row in bad_lines)
+    assert reasons == ["2 fields instead of 5", "6 fields instead of 5", *["Broken quoting"] * 2]
+
+
+def delivery(file_id: int, month: int, columns: list, trips: list, more: str = "") -> dict:
+    """A made-up CSV file, received at the very start of a month."""
+    lines = [",".join(str(trip.get(name, "")) for name in columns) for trip in trips]
+    return {
+        "file_id": file_id,
+        "received_at": datetime(2025, month, 1, tzinfo=timezone.utc),
+        "csv_text": "\n".join([",".join(columns), *lines, more]),
+    }
+
+
+def test_an_open_schema_is_inferred_from_all_usable_lines(spark, tmp_path):
+    trips = [
+        trip | {"queue": trip.get("traffic_congestion_index", "n/a"), "fold": "x", "Delayed": 3}
+        for trip in TRIPS[:201]
+    ]
+    files = [
+        delivery(1, 1, ["trip_id", "queue", "weekday", "delayed"], trips[:100], "T,text,1,yes"),
+        delivery(2, 1, ["delayed", "Delayed", "fold", "queue"], trips[100:200], "1,2"),
+        delivery(3, 1, ["weekday", "delayed"], [trips[200] | {"weekday": "Monday"}]),
+        delivery(4, 1, ["unlabelled"], trips[:5]),
+    ]
+    data_dir, folder = add_file(tmp_path, "trip_files", files), f"{tmp_path}/out"
+    table = experiments.open_schema_experiment(spark, data_dir, folder, LINEAR_GRID)
+    best = table.where("is_best").first()
+    assert best.numeric_features == ["Delayed", "queue"]
+    assert best.categorical_features == ["fold", "weekday"]
+    assert (best.trip_count, best.test_rows, best.bad_lines) == (201, 41, 2) and best.roc_auc > 0.65
+    unlabelled_dir = add_file(tmp_path / "unlabelled", "trip_files", files[3:])
+    with pytest.raises(ValueError, match="delayed"):
+        experiments.open_schema_experiment(spark, unlabelled_dir)
+
+
+def test_a_saved_model_is_judged_month_by_month(spark, tmp_path, caplog):
+    columns, new_trips = [*FEATURE_SETS["all_features"], "delayed"], learnable_trips(160, seed=3)
+    new_trips = [{name: v for name, v in trip.items() if v != ""} for trip in new_trips]
+    reversed_labels = [trip | {"delayed": 1 - trip["delayed"]} for trip in new_trips[100:]]
+    months = {"2025-01": new_trips[:100] + new_trips[:10], "2025-02": reversed_labels}
+    files = [
+        delivery(1, 1, columns, new_trips[:100], "cut,short"),
+        delivery(2, 1, columns[::-1], new_trips[:10]),
+        delivery(3, 2, columns, reversed_labels),
+        delivery(4, 3, columns[:-1], new_trips),
+    ]
+    add_file(tmp_path, "trips", TRIPS)
+    found = monitoring.saved_model_monitoring(spark, add_file(tmp_path, "trip_files", files))
+    rows = found.sort("received_month").collect()
+    for row, (month, trips) in zip(rows, months.items(), strict=True):
+        scores, labels = by_hand.logistic_scores(TRIPS[:401], trips), by_hand.labels(trips)
+        assert row.received_month == month
+        assert (row.trip_count, row.delayed_count) == (len(trips), sum(labels))
+        assert (row.tp, row.fp) == (sum(scores[labels == 1] > 0.5), sum(scores[labels == 0] > 0.5))
+        assert row.roc_auc == pytest.approx(pairwise_auc(labels, scores))
+    assert [(row.file_count, row.roc_auc_passed) for row in rows] == [(2, True), (1, False)]
+    assert "ROC AUC below threshold of 0.6 for 1 month(s)" in caplog.text
 
 
 def test_csv_input_is_typed_renamed_and_numbered(spark, tmp_path):

@@ -10,7 +10,7 @@ from latecast.operators.encoding import Vocabulary
 from latecast.operators.roc import with_score_band
 from latecast.operators.statistics import ValueCounts
 from latecast.plans import datasets, features, history, models, quality, searches
-from latecast.streaming.copies import without_nearby_copies
+from latecast.streaming.copies import first_arrivals
 
 
 def plan_of(rows, capsys) -> str:
@@ -70,10 +70,11 @@ def test_scores_crowded_into_a_sliver_are_still_spread_over_bands(spark):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_dominant_category_is_scattered_for_the_vocabulary_join(spark):
+@pytest.mark.parametrize("trained_on", ["true", "stop != 'hub'"], ids=["seen", "unseen"])
+def test_a_dominant_category_is_scattered_for_the_vocabulary_join(spark, trained_on):
     stop = "if(id % 2 = 0, 'hub', string(id)) AS stop"
     rows = spark.range(4000).selectExpr("id", stop, "1 AS delayed")
-    vocabulary = Vocabulary.fit(ValueCounts.of(rows, FeatureKinds((), ("stop",))))
+    vocabulary = Vocabulary.fit(ValueCounts.of(rows.where(trained_on), FeatureKinds((), ("stop",))))
     coded, _ = vocabulary.look_up(rows, ["stop"], "id")
     assert largest_share(coded, "spark_partition_id()") < 0.2
 
@@ -94,6 +95,20 @@ def test_one_huge_file_is_parsed_by_many_tasks(spark, monkeypatch):
     assert largest_share(lines, "spark_partition_id()") < 0.25
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+def test_the_lines_of_small_files_stay_in_the_task_that_read_them(spark):
+    columns = ["id AS file_id", r"'delayed\n1' AS csv_text", "spark_partition_id() AS reader"]
+    files = spark.range(40, numPartitions=4).selectExpr(*columns)
+    lines = deliveries.read_lines(files, carried=["reader"])
+    assert lines.selectExpr("reader = spark_partition_id()").collect() == [(True,)] * 40
+
+
+def test_the_estimated_area_takes_one_scan_and_no_window(spark, small_dir, capsys):
+    plan = plan_of(quality.approx_roc_auc(spark, small_dir), capsys)
+    assert plan.count("ReadSchema") == 1 and not re.search("Window|Join|ExistingRDD", plan)
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, capsys):
     rows = spark.range(3000, numPartitions=2).selectExpr("id % 2 AS key", "double('nan') AS value")
-    assert without_nearby_copies(rows).count() == 4
+    plan = plan_of(first_arrivals(rows), capsys)
+    assert plan.index("partial_min") < plan.index("hashpartitioning") and "Arrow" not in plan
+    assert first_arrivals(rows).count() == 2

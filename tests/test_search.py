@@ -99,23 +99,50 @@ def test_a_class_under_three_trips_leaves_roc_auc_undefined(spark, tmp_path):
     assert results.index[results.is_best].tolist() == [results.f1_macro.round(9).idxmax()]
 
 
-def test_the_grid_search_reports_every_candidate(spark, small_dir):
-    results = tuning.grid_search_results(spark, small_dir).sort("grid_index").toPandas()
-    assert results.grid_index.tolist() == [each.grid_index for each in QUICK_GRID.candidates(16)]
-    assert results.index[results.is_best].tolist() == [results.roc_auc.idxmax()]
+def test_the_whole_grid_is_searched_and_no_score_depends_on_the_others(spark, trips_dir):
+    results = tuning.grid_search_results(spark, trips_dir).sort("grid_index").toPandas()
+    assert results.grid_index.tolist() == [*range(324)]
+    assert results.index[results.is_best].tolist() == [results.roc_auc.round(9).idxmax()]
     assert results.roc_auc[0] == results.balanced_accuracy[0] == 0.5
-    assert results.roc_auc[6:].min() > 0.6
+    assert results[8:].groupby("model_name").roc_auc.max().min() > 0.6
     metrics = results.loc[:, "accuracy":"roc_auc"].to_numpy()
-    assert metrics[0::3] == pytest.approx(metrics[2::3], abs=1e-12)
+    selections = np.array([str(each.selector_k) for each in STANDARD_GRID.candidates(16)])
+    assert metrics[selections == "None"] == pytest.approx(metrics[selections == "all"], abs=1e-12)
 
+    quick = tuning.grid_search_results(spark, trips_dir, QUICK_GRID).sort("grid_index").toPandas()
+    assert quick.grid_index.tolist() == [each.grid_index for each in QUICK_GRID.candidates(16)]
+    expected = metrics[quick.grid_index]
+    assert quick.loc[:, "accuracy":"roc_auc"].to_numpy() == pytest.approx(expected, abs=1e-12)
 
-def test_a_failed_fit_fails_the_search(spark, trips_dir):
-    def fail(data, fits):
-        raise RuntimeError("out of luck")
 
-    broken = Family("Broken", fail, object)
+def test_a_failed_fit_fails_the_search_and_a_restart_fits_only_the_rest(spark, trips_dir, tmp_path):
+    calls = Counter()
+
+    def counted(name: str, fails_at_first: bool) -> Family:
+        def learn(data, fits):
+            calls[name] += 1
+            if fails_at_first and calls[name] == 1:
+                raise RuntimeError("out of luck")
+            return families.MOST_FREQUENT.learn(data, fits)
+
+        return Family(name, learn, families.MOST_FREQUENT.model_type)
+
+    grid = Grid((counted("Steady", False), counted("Flaky", True)))
     with pytest.raises(RuntimeError, match="out of luck"):
-        tuning.grid_search_results(spark, trips_dir, Grid((families.MOST_FREQUENT, broken)))
+        experiments.resumable_search(spark, trips_dir, str(tmp_path), grid)
+    stored = experiments.resumable_search(spark, trips_dir, str(tmp_path), grid).collect()
+    assert calls == {"Steady": 1, "Flaky": 2}
+    assert sorted((row.grid_index, row.fold, row.attempt) for row in stored) == [
+        (index, fold, 1 + index // 4) for index in range(8) for fold in range(3)
+    ]
+
+
+def test_a_resumed_search_equals_an_uninterrupted_one(spark, trips_dir):
+    grid = Grid((families.LOGISTIC, families.STRATIFIED), smaller_selections=False)
+    resumed = experiments.resumable_search(spark, trips_dir, None, grid, [families.LOGISTIC])
+    whole = experiments.resumable_search(spark, trips_dir, None, grid, grid.families)
+    assert resumed.drop("attempt").collect() == whole.drop("attempt").collect()
+    assert [{row.attempt for row in rows.collect()} for rows in (resumed, whole)] == [{1, 2}, {1}]
 
 
 @pytest.fixture
@@ -133,7 +160,7 @@ def stand_in_boosters(monkeypatch):
 
 @pytest.mark.usefixtures("stand_in_boosters")
 def test_installed_boosters_join_the_comparison(spark, trips_dir):
-    grid = Grid(keep=lambda settings: settings.trees in (None, 2), smaller_selections=False)
+    grid = Grid(families.BASELINES, smaller_selections=False)
     compared = experiments.optional_booster_families(spark, trips_dir, grid)
     rows = {row.model_name: row for row in compared.collect()}
     assert (rows["Absent"].available, rows["Absent"].roc_auc) == (False, None)

@@ -65,23 +65,6 @@ class Top(NamedTuple):
     def leaves_of(self, patch: int) -> np.ndarray:
         return np.flatnonzero((self.patch == patch) & (self.nodes.left == LEAF))
 
-    def send_to_patches(self, rows: DataFrame, design: Design) -> DataFrame:
-        """Each row once for every ``patch`` that it reaches in any tree."""
-        if (self.nodes.left == LEAF).all():
-            every_patch = array_literal(np.unique(self.patch).tolist(), "int")
-            return rows.withColumn("patch", F.explode(every_patch))
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                roots, count = np.flatnonzero(self.nodes.level == 0), batch.num_rows
-                reached = self.patch.take(self.nodes.route(design.encode(batch), roots))
-                reached.sort(axis=0)
-                is_new = np.diff(reached, axis=0, prepend=-1) != 0
-                sent = batch.take(np.flatnonzero(is_new) % count)
-                yield sent.append_column("patch", pa.array(reached[is_new], pa.int32()))
-
-        return rows.mapInArrow(send, rows.selectExpr("*", "int(NULL) AS patch").schema)
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -163,7 +146,7 @@ def forest_scores(rows: DataFrame, design: Design, cuts: Sequence[Forest], count
     first_tasks = np.cumsum([0, *(1 + loads // rows_per_task(rows.sparkSession))]).astype(int)
     starts = array_literal(first_tasks.tolist(), "int")
     first, end = starts[F.col("patch")], starts[F.col("patch") + 1]
-    sent = top.send_to_patches(rows.select("key", "label", *inputs_of([design])), design)
+    sent = _send_to_patches(rows.select("key", "label", *inputs_of([design])), design, top)
     sent = sent.withColumn("task", (first + F.pmod("key", end - first)).cast("int"))
     patches = cuts[0].patches.withColumn("task", F.explode(F.sequence(first, end - 1)))
 
@@ -248,11 +231,29 @@ def _grow_patches(
 
     if not len(waiting.node):
         return local_frame(rows.sparkSession, [], _PATCHES)
-    sent = top.send_to_patches(rows, design).where(f"patch != {_FINISHED}")
+    sent = _send_to_patches(rows, design, top).where(f"patch != {_FINISHED}")
     groups = task_per_group(sent, "patch", int(top.patch.max()))
     return stored(groups.applyInArrow(grow, _PATCHES), "forest")
 
 
+def _send_to_patches(rows: DataFrame, design: Design, top: Top) -> DataFrame:
+    """Each row once for every ``patch`` that it reaches in any tree."""
+    if (top.nodes.left == LEAF).all():
+        every_patch = array_literal(np.unique(top.patch).tolist(), "int")
+        return rows.withColumn("patch", F.explode(every_patch))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            roots, count = np.flatnonzero(top.nodes.level == 0), batch.num_rows
+            reached = top.patch.take(top.nodes.route(design.encode(batch), roots))
+            reached.sort(axis=0)
+            is_new = np.diff(reached, axis=0, prepend=-1) != 0
+            sent = batch.take(np.flatnonzero(is_new) % count)
+            yield sent.append_column("patch", pa.array(reached[is_new], pa.int32()))
+
+    return rows.mapInArrow(send, rows.selectExpr("*", "int(NULL) AS patch").schema)
+
+
 def _arrivals(nodes: Nodes, leaves: np.ndarray, matrix: SlotMatrix) -> Iterator[tuple]:
     """Per tree: its number, the rows that reach one of ``leaves``, and the place of that leaf."""
     place = np.full(nodes.size, -1)

@@ -12,12 +12,13 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.llm.skew import SALT, salted
 from latecast.llm.staging import keep
-from latecast.llm.tasks import Records, broadcast, map_rows, utf8
+from latecast.llm.tasks import broadcast, utf8
 from latecast.llm.tokenizing import ID_TYPE, IdEncoder
 from latecast.session import local_frame
 
@@ -48,18 +49,22 @@ def cut_into_pieces(
     encoder = broadcast(documents.sparkSession, IdEncoder(tokenizer_path))
     ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
-    def cut(records: Records) -> Iterator[tuple]:
-        for record in records:
-            tokens = encoder.value.encode(record.text) + ending
-            for piece, start in enumerate(range(0, len(tokens) // width, capacity)):
-                ids = tokens[start * width : (start + capacity) * width]
-                yield record.id, piece, start, len(ids) // width, ids
-
-    texts = documents.select(
-        F.col(id_column).cast("long").alias("id"), utf8(text_column).alias("text")
+    @F.arrow_udf("binary")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return encoder.value.encode(texts)
+
+    tokens = F.concat(token_ids(utf8(text_column)), F.lit(ending))
+    whole = documents.select(F.col(id_column).cast("long").alias("id"), tokens.alias("tokens"))
+    first_bytes = F.sequence(F.lit(0), F.length("tokens") - 1, F.lit(capacity * width))
+    pieces = whole.select("*", F.posexplode(first_bytes).alias("piece", "first_byte"))
+    ids = F.substring("tokens", F.col("first_byte") + 1, F.lit(capacity * width))
+    return pieces.select(
+        F.col("id").alias(id_column),
+        "piece",
+        (F.col("piece").cast("long") * capacity).alias("start"),
+        (F.length(ids) / width).cast("long").alias("length"),
+        ids.alias("ids"),
     )
-    pieces = map_rows(texts, cut, "id long, piece int, start long, length long, ids binary")
-    return pieces.withColumnRenamed("id", id_column)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -24,7 +25,9 @@ BYTE_BPE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s+"
 )
 
-_REMEMBERED_WORDS = 1_000_000
+_TEXTS_AT_ONCE = 4096
+_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_BYTES = 2**27
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\x01"
 _SPACING_PROBE = " It's  3.5 km,\tisn't\vit\f?\r\n\nYes - é ok. "
@@ -42,6 +45,12 @@ def _whole_text_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _binaries(offsets: np.ndarray, data: np.ndarray | pa.Buffer) -> pa.BinaryArray:
+    """The stretches of ``data`` between byte ``offsets``, without copying it."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 class IdEncoder:
     """Token ids by a ``tokenizers`` JSON file, as little-endian 32-bit numbers.
 
@@ -51,32 +60,48 @@ class IdEncoder:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text, without added special tokens."""
-        if not self._drops_white_space:
-            return self._ids(text.decode(errors="replace")).tobytes()
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
+        self._words = self._word_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of whole texts, none of them null, without added special tokens."""
+        if not self._drops_white_space or not len(texts):
+            return self._one_by_one(texts)
+        starts = range(0, len(texts), _TEXTS_AT_ONCE)
+        return pa.concat_arrays([self._by_words(texts.slice(at, _TEXTS_AT_ONCE)) for at in starts])
+
+    def _by_words(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        ends = np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int32)
+        return _binaries(np.insert(ends, 0, 0)[words.offsets.to_numpy()], ids.buffers()[2])
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. Those not met before are encoded and remembered."""
+        if len(self._words) > _REMEMBERED_WORDS or self._word_ids.nbytes > _REMEMBERED_BYTES:
             # The words that were met last are the rarest.
-            while len(known) > _REMEMBERED_WORDS * 0.8:
-                known.popitem()
-        words = text.split()
-        new = list(set(words).difference(known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(some, self._encode_words(some)))
-        return b"".join(map(known.__getitem__, words))
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """One call for all words if a separator token tells them apart, else one call each."""
-        ids = self._ids(f" {_SEPARATOR} ".encode().join(words).decode(errors="replace"))
-        if len(self._separator) == 1:
-            cuts = np.flatnonzero(ids == self._separator[0]).tolist()
-            if len(cuts) == len(words) - 1:
-                return [ids[a + 1 : b].tobytes() for a, b in zip([-1, *cuts], [*cuts, len(ids)])]
-        return [self._ids(word.decode(errors="replace")).tobytes() for word in words]
+            kept = len(self._words) // 2
+            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._together, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(places)
+
+    def _together(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """One call for all words, provided that a separator token tells them apart."""
+        ids = self._ids(f" {_SEPARATOR} ".encode().join(words.to_pylist()).decode(errors="replace"))
+        cuts = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(cuts) != len(words) - 1:
+            return self._one_by_one(words)
+        ends = np.append(cuts, len(ids)) - np.arange(len(words))
+        return _binaries(np.append(0, ends) * ID_TYPE.itemsize, np.delete(ids, cuts))
+
+    def _one_by_one(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        ids = [self._ids(text.as_py().decode(errors="replace")).tobytes() for text in texts]
+        return pa.array(ids, pa.binary())
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

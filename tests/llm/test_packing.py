@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -71,13 +72,14 @@ def test_it_finds_the_packing_that_best_fit_decreasing_misses():
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_whole_text(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "_TEXTS_AT_ONCE", 2)
     path, rng = tokenizer_file(vocabulary), random.Random(4)
     encoder, tokenizer = IdEncoder(path), Tokenizer.from_file(path)
     parts = [*"aB'st1 \t\n\v\f\r\x01\x1c\x85 ́ΣİÉ🚋.!", "<|endoftext|>", "'ll", " the"]
-    for _ in range(400):
-        text = "".join(rng.choices(parts, k=rng.randrange(40)))
-        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)] + [""] * 3
+    for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.binary())), strict=True):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.as_py(), "<u4").tolist() == expected, repr(text)
 
 
 def test_odd_rows_survive_the_way_into_sequences(spark):
@@ -85,7 +87,8 @@ def test_odd_rows_survive_the_way_into_sequences(spark):
     rows = [(key, " ".join(invented_words(rng, rng.randrange(30)))) for key in range(40)]
     rows += [(50, None), (51, ""), (None, "no id"), rows[3], (52, "a " * 15), (53, "a " * 16)]
     rows += [(54, "the end " * 8000)]
-    pieces = cut_into_pieces(texts_frame(spark, rows).withColumn("ids", F.lit(1)), WORD_VOCABULARY, 16)
+    documents = texts_frame(spark, rows).withColumn("ids", F.lit(1))
+    pieces = cut_into_pieces(documents, WORD_VOCABULARY, 16)
     packed = pack_pieces(pieces.withColumns({"offset": F.lit(-1), "rank": F.lit("x")}), 16)
     found = records(packed)
     identities = [(row["doc_id"], row["piece"], row["start"], row["ids"]) for row in found]

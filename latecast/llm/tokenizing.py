@@ -25,7 +25,7 @@ BYTE_BPE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s+"
 )
 
-_TEXTS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 2048
 _REMEMBERED_WORDS = 2_000_000
 _REMEMBERED_BYTES = 2**27
 _WORDS_PER_CALL = 200
@@ -70,6 +70,7 @@ class IdEncoder:
         return pa.concat_arrays([self._by_words(texts.slice(at, _TEXTS_AT_ONCE)) for at in starts])
 
     def _by_words(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        pa.default_memory_pool().release_unused()
         words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
         coded = words.flatten().cast(pa.binary()).dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
@@ -82,7 +83,9 @@ class IdEncoder:
             # The words that were met last are the rarest.
             kept = len(self._words) // 2
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        # This way round the hash table holds the few words asked for, not the many remembered.
+        asked, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))

@@ -18,11 +18,15 @@ from latecast.llm.packing import cut_into_pieces, pack_pieces
 from latecast.llm.quality import QualityModel, fit_quality_model
 from latecast.llm.token_counts import count_section_tokens
 from latecast.llm.tokenizing import tokenizer_file
+from latecast.session import estimated_bytes
 from latecast.sources.tables import table_path
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 
+_BYTES_WORTH_A_TASK = 2**20
+_BYTES_SPLIT_BY_THE_SCAN = 2**27
+
 
 def _rotating_weights(sources: Sequence[Source]) -> list[int]:
     return list(islice(cycle((3, 1, 2)), len(sources)))
@@ -32,8 +36,15 @@ TRAINING_MIXTURE = Mixture(_rotating_weights, volume=1.5, max_copies=2)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``documents``, ``labels``, ``embeddings`` or ``conversations``; fails if it is absent."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """``documents``, ``labels``, ``embeddings`` or ``conversations``; fails if it is absent.
+
+    A few small files would each be processed by one core, so their rows are dealt out first.
+    """
+    rows = spark.read.parquet(table_path(data_dir, table))
+    size = estimated_bytes(rows)
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    is_lumped = size < _BYTES_SPLIT_BY_THE_SCAN and len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if is_lumped else rows
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

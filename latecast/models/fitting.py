@@ -21,24 +21,29 @@ from latecast.session import run_together
 Model = Baseline | Linear | Forest | BoostedTrees | Transformer
 
 
-def fit_models(data: TrainingData, fits: Iterable[Fit]) -> dict[Fit, Model]:
+def fit_models(data: TrainingData, fits: Iterable[Fit], lasting: bool = True) -> dict[Fit, Model]:
     """The model of every fit, in the order of the fits. If one fit fails, they all do.
 
     Of the fits that differ only in size, the largest is learned and the others are cut from it,
-    which gives exactly the models that they would have been on their own.
+    which gives exactly the models that they would have been on their own. Forests that are
+    scored only once need not be ``lasting``, which saves storing them.
     """
     models, nested = dict.fromkeys(fits), defaultdict(list)
     for fit in models:
         nested[_apart_from_size(fit)].append(fit)
     contained = {_largest(group): group for group in nested.values()}
-    for largest, model in _learn(data, [*contained]).items():
+    for largest, model in _learn(data, [*contained], lasting).items():
         is_ensemble = isinstance(model, Forest | BoostedTrees)
         for fit in contained[largest]:
             models[fit] = model.cut(fit.settings) if is_ensemble else model
     return models
 
 
-def _learn(data: TrainingData, fits: Sequence[Fit]) -> dict[Fit, Model]:
+def _learn(data: TrainingData, fits: Sequence[Fit], lasting: bool) -> dict[Fit, Model]:
+    def learn(its_fits: Sequence[Fit]) -> list[Model]:
+        learned = its_fits[0].settings.family.learn(data, its_fits)
+        return [each.stored() if lasting and isinstance(each, Forest) else each for each in learned]
+
     models, by_learner = {}, defaultdict(list)
     for fit in fits:
         family, sizes = fit.settings.family, data.class_sizes[fit.design.fold]
@@ -47,7 +52,7 @@ def _learn(data: TrainingData, fits: Sequence[Fit]) -> dict[Fit, Model]:
         else:
             # Without a varying slot or a second class, only the class shares can be learned.
             models[fit] = Baseline(0.5 if min(sizes) and family.balanced else sizes.late_share)
-    actions = [partial(learn, data, its_fits) for learn, its_fits in by_learner.items()]
+    actions = [partial(learn, its_fits) for its_fits in by_learner.values()]
     for its_fits, learned in zip(by_learner.values(), run_together(data.spark, actions)):
         models.update(zip(its_fits, learned, strict=True))
     return models

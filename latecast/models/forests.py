@@ -79,6 +79,10 @@ class Forest:
         """The smaller forest that ``settings`` would have grown."""
         return replace(self, trees=settings.trees or 1, depth=settings.max_depth)
 
+    def stored(self) -> Forest:
+        """Grow the patches now, once. Until then they are a plan over the training rows."""
+        return replace(self, patches=stored(self.patches, "forest"))
+
     def gains(self, width: int) -> np.ndarray:
         """The impurity that the splits on each slot remove."""
         below = self.patches.selectExpr("inline(arrays_zip(tree, level, slot, gain))")
@@ -233,7 +237,7 @@ def _grow_patches(
         return local_frame(rows.sparkSession, [], _PATCHES)
     sent = _send_to_patches(rows, design, top).where(f"patch != {_FINISHED}")
     groups = task_per_group(sent, "patch", int(top.patch.max()))
-    return stored(groups.applyInArrow(grow, _PATCHES), "forest")
+    return groups.applyInArrow(grow, _PATCHES)
 
 
 def _send_to_patches(rows: DataFrame, design: Design, top: Top) -> DataFrame:

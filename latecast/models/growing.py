@@ -18,8 +18,6 @@ import numpy as np
 from latecast.models.design import Bins, SlotMatrix
 from latecast.models.trees import Nodes
 
-# A sample's class and its copies in the bootstrap resample share these low bits of a sort key.
-_CODE_BITS = 5
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(15)])
 _MOST_ORDERS = 64
 _ORDER_CELLS = 2**22
@@ -103,11 +101,13 @@ class Grower:
         orders = (leaves.path_hash % np.uint64(len(self._places))).astype(np.intp)
         first_place = ((leaves.path_hash >> np.uint64(32)).astype(np.intp) + leaves.tried) % width
         start, reach = self._on_circle(first_place), self._on_circle(np.array(self.tries - 0.5))
+        # A sort key holds a sample's node, bin and code, from its high bits to its low ones.
         bin_bits = len(self.bins.slot).bit_length()
+        code_bits = int(samples.code.max(initial=1)).bit_length()
         if len(binned) > numeric:
             order_of_sample = (orders * self._places.shape[1]).take(samples.at)
             start_of_sample = start.take(samples.at)
-        prefixes, keys = samples.at << (bin_bits + _CODE_BITS) | samples.code, []
+        prefixes, keys = samples.at << (bin_bits + code_bits) | samples.code, []
         for feature, feature_bins in enumerate(binned):
             if feature < numeric:
                 is_tried = self._places[:, self.bins.first[feature]].take(orders) - start < reach
@@ -119,11 +119,11 @@ class Grower:
                 hits = (places - start_of_sample < reach).nonzero()[0]
                 hits = hits[bins.take(hits) < len(self.bins.slot)]
                 bins = bins.take(hits)
-            keys.append(prefixes.take(hits) | bins << _CODE_BITS)
+            keys.append(prefixes.take(hits) | bins << code_bits)
         keys = np.sort(np.concatenate(keys))
         distinct = _opens_run(keys).nonzero()[0]
         repeats, keys = np.diff(distinct, append=len(keys)), keys.take(distinct)
-        cells, copies = keys >> _CODE_BITS, repeats * ((keys & 2**_CODE_BITS - 1) >> 1)
+        cells, copies = keys >> code_bits, repeats * ((keys & 2**code_bits - 1) >> 1)
         firsts = _opens_run(cells).nonzero()[0]
         total, late = _run_sums(copies, firsts), _run_sums(copies * (keys & 1), firsts)
         cells = cells.take(firsts)
@@ -190,6 +190,7 @@ class Grower:
     def grow(self, nodes: Nodes, leaves: OpenNodes, matrix: SlotMatrix, samples: Samples) -> Nodes:
         """Repeat the step until no node is open, given all samples of the open nodes."""
         binned = np.ascontiguousarray(self.bins.of(matrix).T)
+        samples = _merge_equal(binned, samples)
         while len(leaves.node):
             splits = self.choose(leaves, self.tally(leaves, binned, samples))
             nodes, successors, moves = self.apply(nodes, leaves, splits)
@@ -236,6 +237,16 @@ def bootstrap_copies(seed: int, tree: int, keys: np.ndarray) -> np.ndarray:
     return np.searchsorted(_POISSON_SHARES, _uniform(hashes))
 
 
+def _merge_equal(binned: np.ndarray, samples: Samples) -> Samples:
+    """One sample for all that agree in node, label and every bin, as many do in a narrow design."""
+    _, examples, kind_of_row = np.unique(binned, axis=1, return_index=True, return_inverse=True)
+    places = samples.at * len(examples) + kind_of_row.take(samples.row)
+    distinct, group = np.unique(2 * places + (samples.code & 1), return_inverse=True)
+    copies = np.bincount(group, samples.code >> 1).astype(np.intp)
+    at, kinds = np.divmod(distinct >> 1, len(examples))
+    return Samples(examples.take(kinds), at, 2 * copies + (distinct & 1))
+
+
 def _opens_run(values: np.ndarray) -> np.ndarray:
     opens = np.ones(len(values), bool)
     opens[1:] = values[1:] != values[:-1]

@@ -68,7 +68,7 @@ class DelayModel:
     def score(self, rows: DataFrame, key: str = ROW_ID) -> DataFrame:
         """Add ``score``, the probability of a delay, and the ``predicted`` class.
 
-        A forest is joined to the rows, so it scores a stream only batch by batch.
+        Forests and very large vocabularies need joins, so they score a stream batch by batch.
         """
         require_columns(rows, self.coder.kinds.in_slot_order)
         coded = self.coder.code(rows, key, F.struct(*map(quoted, rows.columns)).alias("row"))

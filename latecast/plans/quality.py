@@ -52,10 +52,14 @@ def classification_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Precision, recall, F1 and support per class and on average; also written as text."""
+
+    def write(rows: DataFrame, path: str) -> None:
+        reports.with_report_text(rows, MODEL).select("report_text").write.text(path)
+
     counts = publish_report(
         _holdout_counts(spark, data_dir),
         output_folder(spark, output_dir, "classification_report"),
-        lambda rows, path: reports.report_text(rows, MODEL).write.text(path),
+        write,
     )
     return counts.select(*MODEL, F.inline(reports.report_lines()))
 

@@ -6,6 +6,7 @@ folder, it goes on from its checkpoint, so a scheduler can run it as often as fr
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -27,6 +28,8 @@ _STATE_SETTINGS = {
     # always ``first_arrivals``, which never does.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +77,7 @@ def for_each_batch(rows: DataFrame, folder: str, write: Callable[[DataFrame, int
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -31,10 +31,12 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """Once a table is stored nothing needs the shuffles behind it, so their disk is freed."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    chosen = spark.conf.get(_RELEASE_SHUFFLES, None)
+    if not chosen:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if not chosen:
+            spark.conf.unset(_RELEASE_SHUFFLES)
     return spark.read.schema(rows.schema).parquet(path)

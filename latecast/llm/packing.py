@@ -50,8 +50,9 @@ def cut_into_pieces(
     ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     @F.arrow_udf("binary")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return encoder.value.encode(texts)
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from encoder.value.encode(texts)
 
     tokens = F.concat(token_ids(utf8(text_column)), F.lit(ending))
     whole = documents.select(F.col(id_column).cast("long").alias("id"), tokens.alias("tokens"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -25,9 +26,9 @@ BYTE_BPE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s+"
 )
 
-_TEXTS_AT_ONCE = 2048
-_REMEMBERED_WORDS = 2_000_000
-_REMEMBERED_BYTES = 2**27
+_TEXTS_AT_ONCE = 1024
+_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 2**25
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\x01"
 _SPACING_PROBE = " It's  3.5 km,\tisn't\vit\f?\r\n\nYes - é ok. "
@@ -62,15 +63,14 @@ class IdEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._words = self._word_ids = pa.array([], pa.binary())
 
-    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
-        """The ids of whole texts, none of them null, without added special tokens."""
-        if not self._drops_white_space or not len(texts):
-            return self._one_by_one(texts)
-        starts = range(0, len(texts), _TEXTS_AT_ONCE)
-        return pa.concat_arrays([self._by_words(texts.slice(at, _TEXTS_AT_ONCE)) for at in starts])
+    def encode(self, texts: pa.BinaryArray) -> Iterator[pa.BinaryArray]:
+        """The ids of whole texts, none of them null, some at a time. No special token is added."""
+        encode_some = self._by_words if self._drops_white_space else self._one_by_one
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            yield encode_some(texts.slice(start, _TEXTS_AT_ONCE))
+            pa.default_memory_pool().release_unused()
 
     def _by_words(self, texts: pa.BinaryArray) -> pa.BinaryArray:
-        pa.default_memory_pool().release_unused()
         words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
         coded = words.flatten().cast(pa.binary()).dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
@@ -81,7 +81,7 @@ class IdEncoder:
         """The ids of distinct words. Those not met before are encoded and remembered."""
         if len(self._words) > _REMEMBERED_WORDS or self._word_ids.nbytes > _REMEMBERED_BYTES:
             # The words that were met last are the rarest.
-            kept = len(self._words) // 2
+            kept = len(self._words) * 3 // 4
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
         # This way round the hash table holds the few words asked for, not the many remembered.
         asked, places = pc.index_in(self._words, words), np.full(len(words), -1)

@@ -77,7 +77,8 @@ def test_remembered_words_give_the_ids_of_the_whole_text(vocabulary, monkeypatch
     encoder, tokenizer = IdEncoder(path), Tokenizer.from_file(path)
     parts = [*"aB'st1 \t\n\v\f\r\x01\x1c\x85 ́ΣİÉ🚋.!", "<|endoftext|>", "'ll", " the"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)] + [""] * 3
-    for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.binary())), strict=True):
+    encoded = pa.chunked_array(encoder.encode(pa.array(texts, pa.binary())))
+    for text, ids in zip(texts, encoded, strict=True):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids.as_py(), "<u4").tolist() == expected, repr(text)
 
@@ -86,8 +87,8 @@ def test_odd_rows_survive_the_way_into_sequences(spark):
     rng = random.Random(6)
     rows = [(key, " ".join(invented_words(rng, rng.randrange(30)))) for key in range(40)]
     rows += [(50, None), (51, ""), (None, "no id"), rows[3], (52, "a " * 15), (53, "a " * 16)]
-    rows += [(54, "the end " * 8000)]
-    documents = texts_frame(spark, rows).withColumn("ids", F.lit(1))
+    rows += [(54, "the end " * 8000), *((key, f"trip {key}") for key in range(100, 2400))]
+    documents = texts_frame(spark, rows).coalesce(1).withColumn("ids", F.lit(1))
     pieces = cut_into_pieces(documents, WORD_VOCABULARY, 16)
     packed = pack_pieces(pieces.withColumns({"offset": F.lit(-1), "rank": F.lit("x")}), 16)
     found = records(packed)

@@ -26,6 +26,7 @@ _KINDS = (" ", ascii_lowercase, ascii_uppercase, digits, ".,;:", "!?", "'\"()-")
 _KIND_COUNT = len(_KINDS) + 2
 
 _BLOCK_ROWS = 256
+_BLOCKS_PER_BATCH = 32
 _PARTITIONS_PER_SUM = 1024
 _WORDS_AT_ONCE = 65_536
 
@@ -145,9 +146,10 @@ def learn_word_vectors(
         yield record.block, 0, total.tobytes()
 
     schema = "block int, group int, sums binary"
-    sums = map_rows(documents.select(utf8(text_column).alias("text")), sum_contexts, schema)
+    texts = documents.select(utf8(text_column).alias("text"))
+    sums = map_rows(texts, sum_contexts, schema, _BLOCKS_PER_BATCH)
     for keys in (["block", "group"], ["block"]):
-        sums = map_groups(sums, keys, add, schema, batch_rows=64)
+        sums = map_groups(sums, keys, add, schema, batch_rows=_BLOCKS_PER_BATCH)
 
     contexts, own = np.zeros(index.shape, np.float32), np.zeros(index.shape, np.int32)
     for block, _, total in sums.collect():

@@ -19,6 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latecast.llm.skew import ranked_within, repeated
 from latecast.llm.staging import Store, keep, staging
 from latecast.llm.tasks import Records, map_groups
 from latecast.session import local_frame
@@ -94,7 +95,61 @@ def plan_mixture(
 
     Null is a source like any other. Null and blank texts have size 0 and are not taken. Long texts
     are counted whole. A null id is kept. Rows equal in id, source and text are each counted and
-    returned, and get the same number of copies. Other columns are ignored. No rows give no rows.
+    returned, and their copies differ by at most one. Other columns are ignored. No rows give no
+    rows.
+    """
+    plan = _plan_distinct(documents, mixture, id_column, text_column, source_column)
+    copies = _copies(F.col("rank"))
+    return repeated(plan, "repeats", "row_key").select(
+        F.col("id").alias(id_column),
+        *("size", "source_size", "target"),
+        (copies * F.col("size")).alias("taken"),
+        copies.alias("copies"),
+        *("source", "row_key"),
+    )
+
+
+def mix_sources(
+    documents: DataFrame,
+    mixture: Mixture,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """The mix itself: every row, with all its columns, as often as ``plan_mixture`` takes it.
+
+    Among rows equal in id, source and text, the place in the input decides which get one more copy.
+    """
+    plan = _plan_distinct(documents, mixture, id_column, text_column, source_column)
+    keys = ["id", "row_key"]
+    taken = plan.where("whole_copies + extras > 0").fillna(0, "id")
+    rows = documents.select(
+        F.zeroifnull(F.col(id_column).cast("long")).alias("id"),
+        _row_key(id_column, text_column, source_column).alias("row_key"),
+        F.struct("*").alias("row"),
+    )
+    is_split = F.col("extras").between(1, F.col("repeats") - 1)
+    counted = rows.join(taken.where(~is_split), keys).select("row", _copies(F.lit(0)).alias("n"))
+    if not taken.where(is_split).isEmpty():
+        # The places are stored, so that a task that is run again cannot number its rows otherwise.
+        split = rows.join(taken.where(is_split), keys)
+        split = keep(split.withColumn("place", F.monotonically_increasing_id()), "repeated-rows")
+        ranked = ranked_within(split, keys, "place")
+        counted = counted.union(ranked.select("row", _copies(F.col("rank"))))
+    each_copy = F.explode(F.array_repeat(F.lit(True), "n"))
+    return counted.select("row", each_copy).select("row.*")
+
+
+def _copies(rank: Column) -> Column:
+    return F.col("whole_copies") + (rank < F.col("extras")).cast("int")
+
+
+def _plan_distinct(
+    documents: DataFrame, mixture: Mixture, id_column: str, text_column: str, source_column: str
+) -> DataFrame:
+    """Per distinct row: all its ``repeats`` get ``whole_copies``, and ``extras`` of them one more.
+
+    Ten repeats that are due 1.45 copies each are sure of four extras, and trade only for a fifth.
     """
     spark = documents.sparkSession
     sized = documents.select(
@@ -107,48 +162,25 @@ def plan_mixture(
         units = store(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))
         table = _source_table(units, mixture)
         sources = F.broadcast(local_frame(spark, table, _SOURCES))
-        words = F.col("size") * F.col("repeats")
+        extras_due = F.col("fraction") * F.col("repeats")
         shares = units.join(sources, F.col("origin").eqNullSafe(F.col("source"))).select(
             "source_number",
             F.pmod(F.xxhash64("key", F.lit(mixture.seed)), "leaves").alias("node"),
             *("id", "key", "size", "repeats"),
-            (F.col("fraction") * words).alias("due"),
+            (extras_due % 1 * F.col("size")).alias("due"),
         )
         leaves = max((row[-1] for row in table), default=1)
         rounded = _round_in_tree(shares, leaves, mixture, store).join(sources, "source_number")
         # Only the document left over at a source's root is still fractional here.
-        extra = (2 * F.col("due") >= words).cast("int")
-        copies = F.when(words > 0, F.col("whole_copies") + extra).otherwise(0)
+        extras = F.floor(extras_due) + (2 * F.col("due") >= F.col("size")).cast("int")
+        has_words = F.col("size") > 0
         plan = rounded.select(
-            F.col("id").alias(id_column),
-            *("size", "source_size", "target"),
-            (copies * F.col("size")).alias("taken"),
-            copies.alias("copies"),
-            "source",
+            *("id", "size", "source", "source_size", "target", "repeats"),
             F.col("key").alias("row_key"),
-            F.explode(F.sequence(F.lit(1), "repeats")).alias("repeat"),
+            F.when(has_words, F.col("whole_copies")).otherwise(0).alias("whole_copies"),
+            F.when(has_words, extras).otherwise(0).alias("extras"),
         )
-        return keep(plan.drop("repeat"), "mixture")
-
-
-def mix_sources(
-    documents: DataFrame,
-    mixture: Mixture,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    source_column: str = "source",
-) -> DataFrame:
-    """The mix itself: every row, with all its columns, as often as ``plan_mixture`` takes it."""
-    plan = plan_mixture(documents, mixture, id_column, text_column, source_column)
-    identity = F.zeroifnull(F.col(id_column).cast("long")).alias("id")
-    taken = plan.where("copies > 0").select(identity, "row_key", "copies").distinct()
-    rows = documents.select(
-        identity,
-        _row_key(id_column, text_column, source_column).alias("row_key"),
-        F.struct("*").alias("row"),
-    )
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(taken, ["id", "row_key"]).select("row", each_copy).select("row.*")
+        return keep(plan, "mixture")
 
 
 def _row_key(id_column: str, text_column: str, source_column: str) -> Column:
@@ -173,7 +205,7 @@ def _source_table(units: DataFrame, mixture: Mixture) -> list[tuple]:
 
 def _round_in_tree(shares: DataFrame, nodes: int, mixture: Mixture, store: Store) -> DataFrame:
     """The same rows, with ``due`` at nothing or everything for all but one per source."""
-    undecided = (F.col("due") > 0) & (F.col("due") < F.col("size") * F.col("repeats"))
+    undecided = (F.col("due") > 0) & (F.col("due") < F.col("size"))
     parent = F.floor(F.col("node") / mixture.node_documents)
     settled = []
     while True:
@@ -204,13 +236,13 @@ def settle_node(seed: str, shares: Records) -> Iterator[tuple]:
 
 
 def _is_undecided(share) -> bool:
-    return 0 < share.due < share.size * share.repeats
+    return 0 < share.due < share.size
 
 
 def _trade(one, other, draw: float) -> list:
     """Fill one share from the other as far as it goes, with the odds that keep both means."""
     total = one.due + other.due
-    one_filled, other_filled = (min(total, share.size * share.repeats) for share in (one, other))
+    one_filled, other_filled = min(total, one.size), min(total, other.size)
     gain, loss = one_filled - one.due, other_filled - other.due
     if draw * (gain + loss) < loss:
         return [one._replace(due=float(one_filled)), other._replace(due=total - one_filled)]

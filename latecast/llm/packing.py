@@ -13,10 +13,10 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.llm.skew import SALT, salted
+from latecast.llm.skew import ranked_within
 from latecast.llm.staging import keep
 from latecast.llm.tasks import broadcast, utf8
 from latecast.llm.tokenizing import ID_TYPE, IdEncoder
@@ -78,7 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
-    rows = salted(keep(rows.withColumn("draw", F.xxhash64("row")), "pieces"), "draw")
+    rows = keep(rows.withColumn("draw", F.xxhash64("row")), "pieces")
     length = F.col("length")
     counts = dict(rows.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:
@@ -87,7 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     rank, nth, per_bin = F.col("rank"), F.col("rank") - F.col("first_rank"), F.col("per_bin")
     fits = (length == F.col("slot_length")) & (nth >= 0) & (rank < F.col("end_rank"))
-    placed = _ranked_within_length(rows).join(F.broadcast(slots), fits)
+    placed = ranked_within(rows, ["length"], "draw").join(F.broadcast(slots), fits)
     return placed.select(
         "row.*",
         (F.col("first_bin") + F.call_function("div", nth, per_bin)).alias("sequence_id"),
@@ -162,13 +162,3 @@ def _slots(plan: Iterable[tuple[Counter, int]]) -> Iterator[tuple]:
             taken[length] += bins * per_bin
             offset += length * per_bin
         first_bin += bins
-
-
-def _ranked_within_length(rows: DataFrame) -> DataFrame:
-    """Number the rows of each length from 0: within each salt, after the salts before it."""
-    keys = ["length", SALT]
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy(SALT))
-    starts = rows.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("before"))
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
-    numbered = rows.withColumn("position", position).join(starts, keys)
-    return numbered.select("row", "length", (F.col("before") + F.col("position") - 1).alias("rank"))

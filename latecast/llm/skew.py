@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+_RUN_ROWS = 4096
+
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add ``SALT``, which scatters the rows of any key over all shuffle partitions."""
@@ -53,6 +55,24 @@ def first_per_key(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def ranked_within(rows: DataFrame, keys: Sequence[str], draw: str) -> DataFrame:
+    """Add ``rank``, from 0 in each group: by ``draw`` within a salt, after the salts before it."""
+    scattered, part = salted(rows, draw), [*keys, SALT]
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(SALT))
+    sizes = scattered.groupBy(*part).count()
+    starts = sizes.select(*part, (so_far - F.col("count")).alias("_before"))
+    position = F.row_number().over(Window.partitionBy(*part).orderBy(draw))
+    numbered = scattered.withColumn("_position", position).join(starts, part)
+    return numbered.select(*rows.columns, (F.col("_before") + F.col("_position") - 1).alias("rank"))
+
+
+def repeated(rows: DataFrame, times: str, key: str) -> DataFrame:
+    """Each row ``times`` times (at least once), with ``rank`` from 0, in runs of bounded length."""
+    runs = rows.withColumn("_run", F.expr(f"explode(sequence(0, {times} - 1, {_RUN_ROWS}))"))
+    ranks = F.sequence("_run", F.least(F.col("_run") + _RUN_ROWS, times) - 1)
+    return runs.repartition(key, "_run").withColumn("rank", F.explode(ranks)).drop("_run")
+
+
 def slice_count(size: str | Column, rows_per_slice: int) -> Column:
     """Into how many slices a group of ``size`` rows is cut."""
     return F.ceil((F.col(size) if isinstance(size, str) else size) / rows_per_slice)

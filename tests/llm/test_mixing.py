@@ -69,6 +69,20 @@ def test_a_deep_tree_with_odd_rows_meets_the_targets_in_any_partitioning(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+def test_a_flood_of_repeated_rows_is_split_to_meet_the_target(spark):
+    flood = spark.range(10_000, numPartitions=4).selectExpr(
+        "bigint(NULL) AS doc_id", "'one two' AS text", "'hot' AS source", "id AS rank"
+    )
+    documents = flood.union(local_frame(spark, [(0, "a b", "hot", -1)], f"{SCHEMA}, rank long"))
+    for volume, copies in ((1.45, {1, 2}), (0.3, {0, 1})):
+        mixture = Mixture({"hot": 1}, volume)
+        plan = records(plan_mixture(documents, mixture))
+        assert len(plan) == 10_001 and {row["copies"] for row in plan} == copies
+        assert sum(row["taken"] for row in plan) == pytest.approx(volume * 20_002, abs=1)
+        mixed = Counter(row["rank"] for row in records(mix_sources(documents, mixture)))
+        assert Counter(mixed.values()) == Counter(row["copies"] for row in plan if row["copies"])
+
+
 def test_the_job_takes_one_and_a_half_times_the_corpus(spark, medium_dir):
     plan = records(jobs.source_mixture(spark, medium_dir))
     documents = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()

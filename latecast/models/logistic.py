@@ -10,7 +10,7 @@ slots and as a diagonal for any others, and the L-BFGS recursion makes up for wh
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -74,8 +74,16 @@ def fit_logistic(data: TrainingData, fits: Sequence[Fit]) -> list[Linear]:
     while waiting := [solver for solver in solvers if not solver.converged]:
         cells = np.cumsum([solver.cells for solver in waiting])
         running = waiting[: 1 + np.searchsorted(cells, _CELLS_PER_PASS)]
-        for number, sums in _measure(data, [solver.request() for solver in running]).items():
-            running[number].advance(sums)
+        # The sums are proportional to C, so fits that stand at the same point share them.
+        requests, sharing = {}, defaultdict(list)
+        for solver in running:
+            point = solver.design, solver.coefficients.tobytes(), solver.wants_curvature
+            requests[point] = solver.request()
+            sharing[point].append(solver)
+        groups = list(sharing.values())
+        for number, sums in _measure(data, list(requests.values())).items():
+            for solver in groups[number]:
+                solver.advance(solver.c * sums)
     return [solver.model() for solver in solvers]
 
 
@@ -107,8 +115,8 @@ class _Solver:
 
     def __init__(self, data: TrainingData, fit: Fit) -> None:
         self.design = design = fit.design
-        balanced = data.class_sizes[design.fold].balanced_weights
-        self.class_weights = fit.settings.c * np.array(balanced)
+        self.c = fit.settings.c
+        self.class_weights = np.array(data.class_sizes[design.fold].balanced_weights)
         self.size, dense = design.width + 1, design.numeric + 1
         frequent = np.argsort(-data.trip_counts(design)[design.numeric :], kind="stable")
         self.block = np.append(np.arange(dense), dense + np.sort(frequent[:FULL_CURVATURE_SLOTS]))

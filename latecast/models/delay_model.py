@@ -19,7 +19,7 @@ from latecast.models.boosting import BoostedTrees
 from latecast.models.design import Design, coded_name, inputs_of
 from latecast.models.evaluation import PREDICTED
 from latecast.models.fitting import Model, fit_models
-from latecast.models.forests import Forest, forest_scores
+from latecast.models.forests import Forest, SmallForest, forest_scores
 from latecast.models.grid import NO_SELECTION
 from latecast.models.logistic import Linear
 from latecast.models.settings import Fit, ModelSettings
@@ -75,13 +75,14 @@ class DelayModel:
         if isinstance(self.model, Transformer):
             vectors = with_features(coded, self.design).select("row", "features")
             return with_score(vectors, self.model).select("row.*", "score", "predicted")
-        if isinstance(self.model, Forest):
+        model = self.model.for_scoring() if isinstance(self.model, Forest) else self.model
+        if isinstance(model, Forest):
             numbering = {"key": F.monotonically_increasing_id(), "label": F.lit(0)}
             coded = checkpoint(coded.withColumns(numbering))
-            scores = forest_scores(coded, self.design, [self.model], coded.count())
+            scores = forest_scores(coded, self.design, [model], coded.count())
             scored = coded.join(scores, "key").selectExpr("row", "scores[0] AS score")
         else:
-            scored = coded.select("row", self._score_column().alias("score"))
+            scored = coded.select("row", self._score_column(model).alias("score"))
         return scored.selectExpr("row.*", "score", PREDICTED)
 
     def slots(self) -> DataFrame:
@@ -192,8 +193,8 @@ class DelayModel:
         design = replace(self.design, columns=new_column[self.design.columns])
         return replace(self, coder=replace(self.coder, kinds=kinds), design=design)
 
-    def _score_column(self) -> Column:
-        design, model, inputs = self.design, self.model, inputs_of([self.design])
+    def _score_column(self, model: Model | SmallForest) -> Column:
+        design, inputs = self.design, inputs_of([self.design])
         if isinstance(model, Baseline):
             return model.score(F.col("draw"))
         if isinstance(model, Linear) and design.codes[-1] < _CODES_IN_PLAN:

@@ -147,6 +147,11 @@ class Bins:
         """The threshold that splits after each bin but the last."""
         return np.concatenate([*self.tops, np.full(self.width - len(self.tops), 0.5)])
 
+    @property
+    def dtype(self) -> np.dtype:
+        """The narrowest type that holds every bin."""
+        return np.min_scalar_type(len(self.slot))
+
     def of(self, matrix: SlotMatrix) -> np.ndarray:
         """The bin of each row (first axis) in each feature."""
         numbers = [

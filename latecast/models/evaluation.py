@@ -62,7 +62,8 @@ def log_loss(predictions: DataFrame) -> dict[int, float]:
 def predict(coded: DataFrame, models: Mapping[Fit, Model], rows: int) -> DataFrame:
     """``model``, ``label``, ``score`` and ``predicted`` for a coded table of about ``rows``."""
     scored_together = defaultdict(list)
-    for number, (fit, model) in enumerate(models.items()):
+    for number, (fit, fitted) in enumerate(models.items()):
+        model = fitted.for_scoring() if isinstance(fitted, Forest) else fitted
         if isinstance(model, Forest):
             way = _by_forest, id(model.top)
         elif isinstance(model, Transformer):

@@ -7,6 +7,9 @@ collected. That gives the small *top* of the forest. The open nodes below it are
 
 The patches are nearly all of a forest, and they stay a table. To be scored, rows are joined to the
 patches that the top sends them to.
+
+Patches cost a shuffled copy of every row per tree. Shallow trees are small however many rows they
+see, so on a large table they are all top: they grow and score without shuffling any row.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from pyspark.sql import functions as F
 
 from latecast.columns import NO_FOLD
 from latecast.functions.values import array_literal
-from latecast.models.design import Batch, Design, SlotMatrix, inputs_of
+from latecast.models.blocks import BinnedRows, blocks_in, cached_blocks
+from latecast.models.design import Design, SlotMatrix, inputs_of
 from latecast.models.growing import (
     Grower,
     OpenNodes,
@@ -37,10 +41,12 @@ from latecast.models.growing import (
 from latecast.models.passes import sum_per_model, task_per_group
 from latecast.models.settings import Fit, ModelSettings, per_design
 from latecast.models.training_data import TrainingData, rows_per_task
-from latecast.models.trees import LEAF, NODE_TYPES, Nodes
+from latecast.models.trees import LEAF, NODE_TYPES, Nodes, Router
 from latecast.session import local_frame
 from latecast.sources.storage import stored
 
+# Trees down to this depth have at most 511 nodes.
+SHALLOW_DEPTH = 8
 # Leaves of the top that will not split belong to this patch, which has no nodes.
 _FINISHED = 0
 # Scores are sums of multiples of this, which are exact in whatever order they are taken.
@@ -66,6 +72,17 @@ class Top(NamedTuple):
         return np.flatnonzero((self.patch == patch) & (self.nodes.left == LEAF))
 
 
+class SmallForest(NamedTuple):
+    """Whole trees that are small enough to be sent to every task; node t is the root of tree t."""
+
+    nodes: Nodes
+    trees: int
+
+    def scores(self, matrix: SlotMatrix) -> np.ndarray:
+        router, values = Router(self.nodes, matrix), np.rint(self.nodes.value / _UNIT) * _UNIT
+        return sum(router.look_up(tree, values) for tree in range(self.trees)) / self.trees
+
+
 @dataclass(frozen=True)
 class Forest:
     """The first ``trees`` trees down to ``depth``; the score is their mean delayed share."""
@@ -79,6 +96,14 @@ class Forest:
         """The smaller forest that ``settings`` would have grown."""
         return replace(self, trees=settings.trees or 1, depth=settings.max_depth)
 
+    def for_scoring(self) -> Forest | SmallForest:
+        """The top alone if no patch lies within this forest's trees and depth."""
+        nodes = self.top.nodes
+        within = (nodes.tree < self.trees) & (nodes.level < (self.depth or math.inf))
+        if (self.top.patch[within] != _FINISHED).any():
+            return self
+        return SmallForest(nodes._replace(left=np.where(within, nodes.left, LEAF)), self.trees)
+
     def stored(self) -> Forest:
         """Grow the patches now, once. Until then they are a plan over the training rows."""
         return replace(self, patches=stored(self.patches, "forest"))
@@ -188,11 +213,16 @@ def _grow_top(
     nodes = Nodes.leaves(trees, 0, grower.delayed_share(*root_sizes.T))
     leaves = OpenNodes(trees, tree_hashes(grower.seed, trees), *root_sizes.T, np.zeros_like(trees))
     leaves, small = leaves.take(grower.may_split(nodes, leaves)), []
-    while (is_large := leaves.sizes > task_rows).any():
-        small.append(leaves.take(~is_large))
-        large = leaves.take(is_large)
-        splits = _best_splits(rows, design, grower, nodes, large)
-        nodes, leaves, _ = grower.apply(nodes, large, splits)
+    is_all_top = grower.max_depth <= SHALLOW_DEPTH and (leaves.sizes > task_rows).any()
+    patch_rows = 0 if is_all_top else task_rows
+    if (leaves.sizes > patch_rows).any():
+        keys = {"key": lambda _, batch: batch["key"].to_numpy()}
+        with cached_blocks(rows, design, grower.bins, keys) as blocks:
+            while (is_large := leaves.sizes > patch_rows).any():
+                small.append(leaves.take(~is_large))
+                large = leaves.take(is_large)
+                splits = _best_splits(blocks, design, grower, nodes, large)
+                nodes, leaves, _ = grower.apply(nodes, large, splits)
 
     waiting = OpenNodes(*map(np.concatenate, zip(leaves, *small)))
     waiting = waiting.take(np.lexsort((waiting.node, nodes.tree[waiting.node])))
@@ -203,19 +233,20 @@ def _grow_top(
 
 
 def _best_splits(
-    rows: DataFrame, design: Design, grower: Grower, nodes: Nodes, leaves: OpenNodes
+    blocks: DataFrame, design: Design, grower: Grower, nodes: Nodes, leaves: OpenNodes
 ) -> Splits:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = design.encode(batch)
-            binned = np.ascontiguousarray(grower.bins.of(matrix).T)
-            for samples in _samples(grower, nodes, leaves.node, matrix, batch):
-                yield pa.record_batch(grower.tally(leaves, binned, samples)._asdict())
+        for block in (block for batch in batches for block in blocks_in(batch)):
+            binned = BinnedRows.unpack(design, grower.bins, block)
+            keys = np.frombuffer(block["key"], np.int64)
+            labels = np.frombuffer(block["label"], np.int8)
+            for samples in _samples(grower, nodes, leaves.node, binned, keys, labels):
+                yield pa.record_batch(grower.tally(leaves, binned.cells, samples)._asdict())
 
     def choose(tallies: pa.Table) -> pa.Table:
         return pa.table(grower.choose(leaves, _as(Tallies, tallies.sort_by("bin")))._asdict())
 
-    per_bin = rows.mapInArrow(tally, _TALLIES).groupBy("at", "bin")
+    per_bin = blocks.mapInArrow(tally, _TALLIES).groupBy("at", "bin")
     totals = per_bin.agg(*(F.sum(name).alias(name) for name in ("on_time", "late")))
     return _as(Splits, totals.groupBy("at").applyInArrow(choose, _SPLITS).toArrow().sort_by("at"))
 
@@ -226,7 +257,8 @@ def _grow_patches(
     def grow(arrived: pa.Table) -> pa.Table:
         leaves = waiting.take(top.patch[waiting.node] == arrived["patch"][0].as_py())
         matrix = design.encode(arrived)
-        per_tree = _samples(grower, top.nodes, leaves.node, matrix, arrived)
+        keys, labels = arrived["key"].to_numpy(), arrived["label"].to_numpy()
+        per_tree = _samples(grower, top.nodes, leaves.node, matrix, keys, labels)
         samples = Samples(*map(np.concatenate, zip(*per_tree)))
         renumbered = leaves._replace(node=np.arange(len(leaves.node)))
         nodes = grower.grow(top.nodes.take(leaves.node), renumbered, matrix, samples)
@@ -258,25 +290,31 @@ def _send_to_patches(rows: DataFrame, design: Design, top: Top) -> DataFrame:
     return rows.mapInArrow(send, rows.selectExpr("*", "int(NULL) AS patch").schema)
 
 
-def _arrivals(nodes: Nodes, leaves: np.ndarray, matrix: SlotMatrix) -> Iterator[tuple]:
+def _arrivals(nodes: Nodes, leaves: np.ndarray, matrix: SlotMatrix | BinnedRows) -> Iterator[tuple]:
     """Per tree: its number, the rows that reach one of ``leaves``, and the place of that leaf."""
-    place = np.full(nodes.size, -1)
+    router, place = Router(nodes, matrix), np.full(nodes.size, -1)
     place[leaves] = np.arange(len(leaves))
     for tree in np.unique(nodes.tree[leaves]):
-        places = place.take(nodes.route(matrix, [tree])[0])
+        places = router.look_up(tree, place)
         rows = np.flatnonzero(places >= 0)
         yield tree, rows, places[rows]
 
 
 def _samples(
-    grower: Grower, nodes: Nodes, leaves: np.ndarray, matrix: SlotMatrix, batch: Batch
+    grower: Grower,
+    nodes: Nodes,
+    leaves: np.ndarray,
+    matrix: SlotMatrix | BinnedRows,
+    keys: np.ndarray,
+    labels: np.ndarray,
 ) -> Iterator[Samples]:
-    keys, labels = batch["key"].to_numpy(), batch["label"].to_numpy()
     for tree, rows, places in _arrivals(nodes, leaves, matrix):
-        copies = np.ones_like(rows)
+        copies = 1
         if grower.resample:
-            copies = bootstrap_copies(grower.seed, tree, keys[rows])
-        yield Samples(*(each[copies > 0] for each in (rows, places, 2 * copies + labels[rows])))
+            copies = bootstrap_copies(grower.seed, tree, keys.take(rows))
+            drawn = np.flatnonzero(copies > 0)
+            rows, places, copies = rows.take(drawn), places.take(drawn), copies.take(drawn)
+        yield Samples(rows, places, 2 * copies + labels.take(rows))
 
 
 def _sum_in_patch(

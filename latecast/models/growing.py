@@ -119,7 +119,7 @@ class Grower:
                 hits = (places - start_of_sample < reach).nonzero()[0]
                 hits = hits[bins.take(hits) < len(self.bins.slot)]
                 bins = bins.take(hits)
-            keys.append(prefixes.take(hits) | bins << code_bits)
+            keys.append(prefixes.take(hits) | bins.astype(np.intp, copy=False) << code_bits)
         keys = np.sort(np.concatenate(keys))
         distinct = _opens_run(keys).nonzero()[0]
         repeats, keys = np.diff(distinct, append=len(keys)), keys.take(distinct)

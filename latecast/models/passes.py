@@ -18,6 +18,19 @@ _PIECE = 8192
 _MOST_TASKS = 2**15
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches, joined until they have at least ``rows`` rows; the last may have fewer."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, count = [], 0
+    if count:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def sum_per_model(rows: DataFrame, measure: Measure) -> dict[int, np.ndarray]:
     """The vectors that ``measure`` yields for numbered models, summed over all batches of rows."""
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,11 @@ NODE_TYPES = {
     **dict.fromkeys(("threshold", "value", "gain"), "double"),
 }
 
+# A bitmap costs the same for any node, so larger trees and fewer rows are routed row by row.
+_MOST_BITMAP_NODES = 1023
+_FEWEST_ROWS_PER_NODE = 16
+_KEPT_BITMAPS = 2048
+
 
 class Nodes(NamedTuple):
     """One entry per node of one or more trees. Children lie side by side, from ``left``.
@@ -93,3 +99,40 @@ class Nodes(NamedTuple):
         rows = np.tile(np.arange(matrix.rows), len(roots))
         leaves = self.descend(matrix, rows, np.repeat(roots, matrix.rows))
         return leaves.reshape(len(roots), matrix.rows)
+
+
+class Router:
+    """Sends all rows of a matrix through some trees, as bitmaps that a split divides at once."""
+
+    def __init__(self, nodes: Nodes, matrix: SlotMatrix) -> None:
+        self.nodes, self.matrix, self._sizes = nodes, matrix, np.bincount(nodes.tree)
+        cells, *self._tests = matrix.tests(nodes.slot, nodes.threshold)
+        self._passing = lru_cache(_KEPT_BITMAPS)(partial(_passing, cells, matrix.rows))
+
+    def look_up(self, root: int, values: np.ndarray) -> np.ndarray:
+        """For every row, the entry of ``values`` for the leaf that it reaches from ``root``."""
+        rows, size = self.matrix.rows, self._sizes[self.nodes.tree[root]]
+        if size > min(_MOST_BITMAP_NODES, rows // _FEWEST_ROWS_PER_NODE):
+            return values.take(self.nodes.route(self.matrix, [root])[0])
+        leaves, bitmaps = map(np.array, zip(*self._leaves(root)))
+        numbers, places = np.arange(len(leaves)), np.zeros(rows, np.min_scalar_type(len(leaves)))
+        for bit in reversed(range((len(leaves) - 1).bit_length())):
+            with_bit = np.bitwise_or.reduce(bitmaps[numbers >> bit & 1 == 1])
+            places += places + np.unpackbits(with_bit, count=rows)
+        return values.take(leaves).take(places)
+
+    def _leaves(self, root: int) -> Iterator[tuple[int, np.ndarray]]:
+        start, low, high = self._tests
+        waiting = [(root, np.full((self.matrix.rows + 7) // 8, 255, np.uint8))]
+        while waiting:
+            node, rows = waiting.pop()
+            if (left := self.nodes.left.item(node)) == LEAF:
+                yield node, rows
+            else:
+                right = rows & self._passing(start.item(node), low.item(node), high.item(node))
+                waiting += (left, rows ^ right), (left + 1, right)
+
+
+def _passing(cells: np.ndarray, rows: int, start: int, low: float, high: float) -> np.ndarray:
+    values = cells[start : start + rows]
+    return np.packbits((values > low) & (values <= high))

@@ -14,7 +14,7 @@ from latecast.models.fitting import fit_models
 from latecast.models.settings import Fit
 from latecast.models.spark_ml import with_features
 from latecast.models.training_data import ROWS_PER_TASK_SETTING, training_data
-from latecast.models.trees import LEAF, Nodes
+from latecast.models.trees import LEAF, Nodes, Router
 from latecast.operators.prepare import training_rows
 from tests import by_hand
 from tests.helpers import column, frame, learnable_trips, pairwise_auc
@@ -240,6 +240,30 @@ def test_forests_are_the_same_when_no_task_holds_all_rows(spark, data):
             assert np.array_equal(scores(data, forest), wanted)
 
 
+@pytest.mark.parametrize("settings", [RANDOMISED, FOREST])
+def test_shallow_forests_of_a_large_table_shuffle_no_rows(spark, data, settings, tmp_path, capsys):
+    settings = replace(settings, max_depth=8, bins=6)
+    [expected] = fit(data, settings)
+    with tasks_of(spark, 70):
+        [forest] = fit(data, settings)
+    assert forest.patches.isEmpty() and forest.top.nodes.level.max() == 8
+    assert np.array_equal(forest.gains(X.shape[1]), expected.gains(X.shape[1]))
+    DelayModel(data.coder, data.design(), forest, settings.as_text()).save(str(tmp_path))
+    rows = training_rows(frame(spark, "trips", TRIPS))
+    scored = DelayModel.load(spark, str(tmp_path)).score(rows)
+    assert np.array_equal(column(scored, "score"), scores(data, expected))
+    scored.explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
+def test_bitmaps_lead_rows_to_the_leaves_that_they_reach_one_by_one(data):
+    [forest] = fit(data, replace(RANDOMISED, max_depth=None))
+    nodes, many = only_patch(forest), SlotMatrix(np.tile(DENSE.cells, 70)[:, 3:].copy(), *DENSE[1:])
+    router = Router(nodes, many)
+    found = [router.look_up(tree, np.arange(nodes.size)) for tree in range(3)]
+    assert np.array_equal(found, nodes.route(many, range(3)))
+
+
 def test_boosting_is_the_same_in_passes_that_lose_their_cache(spark, data, monkeypatch):
     expected = fit(data, BOOSTED, LEAF_WISE)
     real_sum, passes = boosting.sum_per_model, []

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from latecast.models import boosting, evaluation, families, logistic
+from latecast.models import boosting, evaluation, families, logistic, score_runs
 from latecast.models.delay_model import DelayModel
 from latecast.models.design import SlotMatrix
 from latecast.models.fitting import fit_models
@@ -315,6 +315,23 @@ def test_evaluation_is_exact(data, request, large):
         assert losses[number] == pytest.approx(-np.log(abs(1 - Y - found).clip(1e-15)).mean())
 
 
+def test_a_large_table_is_evaluated_without_a_row_for_each_prediction(data, request, monkeypatch):
+    settings = [families.STRATIFIED.settings(), LINEAR, FOREST, BOOSTED]
+    models = fit_models(data, [Fit(data.design(), each) for each in settings])
+    expected = evaluation.evaluate(data.coded, models, data.row_count)
+    real_metrics, runs = score_runs.metrics_of_runs, []
+
+    def metrics_noting_runs(table):
+        runs.extend(table.select("band").collect())
+        return real_metrics(table)
+
+    monkeypatch.setattr(score_runs, "metrics_of_runs", metrics_noting_runs)
+    request.getfixturevalue("nothing_is_small")
+    with tasks_of(data.spark, 10):
+        assert evaluation.evaluate(data.coded, models, data.row_count) == expected
+    assert len(set(runs)) == 6 and len(runs) < len(models) * len(TRIPS) / 5
+
+
 @pytest.mark.parametrize(
     ("family", "values"),
     [

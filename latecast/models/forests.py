@@ -197,7 +197,8 @@ def _resample_sizes(data: TrainingData, trees: int) -> dict[int, np.ndarray]:
     def count(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         keys, labels, folds = (column.to_numpy() for column in batch.columns)
         copies = (bootstrap_copies(seed, tree, keys) for tree in range(trees))
-        yield 0, np.array([np.bincount((2 * folds + labels) % cells, n, cells) for n in copies])
+        cell = (2 * folds + labels).astype(np.intp) % cells
+        yield 0, np.array([np.bincount(cell, each, cells) for each in copies])
 
     sums = sum_per_model(data.coded.select("key", "label", "fold"), count)[0]
     in_fold = sums.reshape(trees, -1, 2).astype(np.int64)

@@ -233,8 +233,11 @@ def tree_hashes(seed: int, trees: np.ndarray) -> np.ndarray:
 
 def bootstrap_copies(seed: int, tree: int, keys: np.ndarray) -> np.ndarray:
     """How often each row is in a tree's resample: a Poisson draw, which needs no other row."""
-    hashes = keys.view(np.uint64) + tree_hashes(seed, np.array([tree]))
-    return np.searchsorted(_POISSON_SHARES, _uniform(hashes))
+    draws = _uniform(keys.view(np.uint64) + tree_hashes(seed, np.array([tree])))
+    copies = np.zeros(len(keys), np.int8)
+    for share in _POISSON_SHARES[_POISSON_SHARES < draws.max(initial=0)]:
+        copies += draws > share
+    return copies
 
 
 def _merge_equal(binned: np.ndarray, samples: Samples) -> Samples:

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from latecast.models import boosting, evaluation, families, logistic, score_runs
+from latecast.models import boosting, evaluation, families, growing, logistic, score_runs
 from latecast.models.delay_model import DelayModel
 from latecast.models.design import SlotMatrix
 from latecast.models.fitting import fit_models
@@ -210,6 +210,13 @@ def test_a_random_forest_resamples_the_rows_for_each_tree(data):
     assert nodes.value[:40].mean() == pytest.approx(0.5, abs=0.02)
 
 
+def test_a_resample_takes_one_byte_per_row_and_follows_poissons_law():
+    copies = growing.bootstrap_copies(42, 3, np.arange(200_000))
+    expected = [math.exp(-1) / math.factorial(count) for count in range(7)]
+    assert np.bincount(copies)[:7] / len(copies) == pytest.approx(expected, abs=0.003)
+    assert copies.nbytes == len(copies)
+
+
 @pytest.mark.parametrize(
     ("small", "large"),
     [

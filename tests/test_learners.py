@@ -210,6 +210,12 @@ def test_a_random_forest_resamples_the_rows_for_each_tree(data):
     assert nodes.value[:40].mean() == pytest.approx(0.5, abs=0.02)
 
 
+def test_rows_are_told_apart_by_more_bins_than_one_number_holds():
+    binned = np.tile(255 * np.eye(30, dtype=int), 2)
+    numbers = growing.row_numbers(binned)
+    assert len(set(numbers)) == 30 and np.array_equal(numbers[:30], numbers[30:])
+
+
 def test_a_resample_takes_one_byte_per_row_and_follows_poissons_law():
     copies = growing.bootstrap_copies(42, 3, np.arange(200_000))
     expected = [math.exp(-1) / math.factorial(count) for count in range(7)]

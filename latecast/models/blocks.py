@@ -47,6 +47,9 @@ class BinnedRows(NamedTuple):
     def rows(self) -> int:
         return self.cells.shape[1]
 
+    def take(self, rows: np.ndarray) -> BinnedRows:
+        return self._replace(cells=self.cells.take(rows, axis=1))
+
     def tests(self, slots: np.ndarray, thresholds: np.ndarray) -> Tests:
         """The questions whether slots are above thresholds, in terms of bins."""
         low, high = self.bins.first.take(slots) - 1, self.bins.first.take(slots + 1) - 1

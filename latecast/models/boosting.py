@@ -5,6 +5,8 @@ of two siblings is summed, as the other is what remains of their parent. One Spa
 the next level of all fits of a design. Where the training rows are no more than one task holds,
 there is nothing to add up between tasks, and each fit is one task instead of thousands of jobs.
 The sums are exact, so both plans give the same trees.
+
+The passes read cached blocks, which hold the bins of the rows and their margins under each model.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import heapq
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from latecast.models.blocks import BinnedRows, blocks_in, cached_blocks
 from latecast.models.design import Batch, Bins, Design, SlotMatrix
 from latecast.models.logistic import sigmoid
 from latecast.models.passes import sum_per_model, task_per_group
 from latecast.models.settings import Fit, ModelSettings, per_design
 from latecast.models.training_data import TrainingData
-from latecast.models.trees import LEAF, NODE_TYPES, Nodes
-from latecast.session import cached
+from latecast.models.trees import LEAF, NODE_TYPES, Nodes, Router
 
 # This often the finished trees are added to the cached margins.
 PASSES_PER_REFRESH = 60
@@ -45,7 +48,9 @@ class BoostedTrees:
 
     nodes: Nodes
 
-    def margins(self, matrix: SlotMatrix, start: np.ndarray | float = 0.0) -> np.ndarray:
+    def margins(
+        self, matrix: SlotMatrix | BinnedRows, start: np.ndarray | float = 0.0
+    ) -> np.ndarray:
         """``start`` plus the trees, one by one, so that equal rows get exactly equal sums."""
         margins, roots = np.zeros(matrix.rows) + start, np.flatnonzero(self.nodes.level == 0)
         at_once = 1 + _LEAVES_AT_ONCE // (1 + matrix.rows)
@@ -91,44 +96,44 @@ def fit_boosted_trees(data: TrainingData, fits: Sequence[Fit]) -> list[BoostedTr
 def _pass_per_level(
     rows: DataFrame, design: Design, boosters: Sequence[_Booster]
 ) -> list[BoostedTrees]:
-    while running := {key: each for key, each in enumerate(boosters) if not each.finished}:
-        included = {key: len(each.trees) for key, each in running.items()}
-        models = {key: each.model() for key, each in running.items()}
-        with cached(_with_margins(rows, design, models)) as with_margins:
-            for _ in range(PASSES_PER_REFRESH):
-                asked = {key: each.request(included[key]) for key, each in running.items()}
-                for key, sums in _measure(with_margins, design, asked).items():
-                    running[key].advance(sums)
-                    if running[key].finished:
-                        del running[key]
-                if not running:
-                    break
+    for bins in dict.fromkeys(booster.bins for booster in boosters):
+        while running := [each for each in boosters if each.bins is bins and not each.finished]:
+            _passes_on_fresh_margins(rows, design, bins, dict(enumerate(running)))
     return [booster.model() for booster in boosters]
 
 
-def _with_margins(rows: DataFrame, design: Design, models: dict[int, BoostedTrees]) -> DataFrame:
-    """Add a column per model. It follows from the trees alone, so a lost cache costs one step."""
+def _passes_on_fresh_margins(
+    rows: DataFrame, design: Design, bins: Bins, running: dict[int, _Booster]
+) -> None:
+    """The margins follow from the trees alone, so a lost cache costs one step."""
+    included = {key: len(each.trees) for key, each in running.items()}
+    margins = {f"margin_{key}": partial(_margins, each.model()) for key, each in running.items()}
+    with cached_blocks(rows, design, bins, margins) as blocks:
+        for _ in range(PASSES_PER_REFRESH):
+            asked = {key: each.request(included[key]) for key, each in running.items()}
+            for key, sums in _measure(blocks, design, bins, asked).items():
+                running[key].advance(sums)
+                if running[key].finished:
+                    del running[key]
+            if not running:
+                break
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = design.encode(batch)
-            for key, model in models.items():
-                batch = batch.append_column(f"margin_{key}", pa.array(model.margins(matrix)))
-            yield batch
 
-    added = rows.selectExpr("*", *(f"double(NULL) AS margin_{key}" for key in models))
-    return rows.mapInArrow(add, added.schema)
+def _margins(model: BoostedTrees, binned: BinnedRows, _batch: Batch) -> np.ndarray:
+    return model.margins(binned)
 
 
-def _measure(rows: DataFrame, design: Design, asked: dict[int, _Request]) -> dict[int, np.ndarray]:
+def _measure(
+    blocks: DataFrame, design: Design, bins: Bins, asked: dict[int, _Request]
+) -> dict[int, np.ndarray]:
     def histograms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        binned = {bins: _Rows(design, bins, batch) for bins in {r.bins for r in asked.values()}}
-        for key, (bins, recent, growing, wanted) in asked.items():
-            part, margins = binned[bins], batch[f"margin_{key}"].to_numpy()
-            part.start_tree(recent.margins(part.matrix, margins) if recent else margins)
-            yield key, part.histograms(growing, wanted)
+        for block in blocks_in(batch):
+            binned = BinnedRows.unpack(design, bins, block)
+            labels = np.frombuffer(block["label"], np.int8)
+            for key, request in asked.items():
+                yield key, request.histograms(binned, labels, np.frombuffer(block[f"margin_{key}"]))
 
-    return sum_per_model(rows, histograms)
+    return sum_per_model(blocks, histograms)
 
 
 def _task_per_fit(
@@ -136,12 +141,11 @@ def _task_per_fit(
 ) -> list[BoostedTrees]:
     def boost(table: pa.Table) -> pa.Table:
         booster = boosters[table["fit"][0].as_py()]
-        part, margins = _Rows(design, booster.bins, table), 0.0
+        binned, labels = BinnedRows.of(design, booster.bins, table), table["label"].to_numpy()
+        margins = 0.0
         while not booster.finished:
-            margins = BoostedTrees(booster.trees[-1]).margins(part.matrix, margins)
-            part.start_tree(margins)
-            while booster.advance(part.histograms(booster.growing, booster.wanted)):
-                pass
+            margins = BoostedTrees(booster.trees[-1]).margins(binned, margins)
+            _grow_tree(booster, binned, _derivatives(labels, margins))
         nodes = booster.model().parameters()
         return nodes.append_column("fit", pa.repeat(table["fit"][0], nodes.num_rows))
 
@@ -152,14 +156,62 @@ def _task_per_fit(
     return [BoostedTrees.from_parameters(its_nodes) for its_nodes in of_each]
 
 
+def _grow_tree(booster: _Booster, binned: BinnedRows, derivatives: np.ndarray) -> None:
+    """Add one tree to a fit whose rows are all at hand."""
+    numbers, leaves = np.arange(binned.rows), np.zeros(binned.rows, np.intp)
+    sums = _histograms(binned, derivatives, leaves, 1)
+    while booster.advance(sums):
+        leaves = booster.growing.descend(binned, numbers, leaves)
+        places = _places(booster.growing, booster.wanted).take(leaves)
+        rows = np.flatnonzero(places >= 0)
+        its_rows = (each.take(rows) for each in (binned, derivatives, places))
+        sums = _histograms(*its_rows, len(booster.wanted))
+
+
+def _places(growing: Nodes, wanted: Sequence[int]) -> np.ndarray:
+    """The place of each node among the ``wanted`` ones, or -1."""
+    places = np.full(growing.size, -1)
+    places[wanted] = np.arange(len(wanted))
+    return places
+
+
+def _derivatives(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Each row's residual and curvature as one complex number, so that one addition sums both."""
+    scores, derivatives = sigmoid(margins), np.empty(len(labels), complex)
+    derivatives.real = np.rint((labels - scores) / _UNIT) * _UNIT
+    derivatives.imag = np.rint(scores * (1 - scores) / _UNIT) * _UNIT
+    return derivatives
+
+
+def _histograms(
+    binned: BinnedRows, derivatives: np.ndarray, places: np.ndarray, leaves: int
+) -> np.ndarray:
+    """The three sums (first axis) per leaf and bin, for rows at ``places`` among some leaves."""
+    bin_count = len(binned.bins.slot) + 1
+    sums, counts = np.zeros(leaves * bin_count, complex), np.zeros(leaves * bin_count, np.int64)
+    starts = places * bin_count
+    for feature_bins in binned.cells:
+        cells = starts + feature_bins
+        np.add.at(sums, cells, derivatives)
+        np.add.at(counts, cells, 1)
+    return np.array([sums.real, sums.imag, counts])
+
+
 class _Request(NamedTuple):
     """The leaves whose histograms are ``wanted``, and the ``recent`` trees that margins lack."""
 
-    bins: Bins
     recent: BoostedTrees | None
     growing: Nodes
     wanted: list[int]
 
+    def histograms(self, binned: BinnedRows, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        if self.recent:
+            margins = self.recent.margins(binned, margins)
+        places = Router(self.growing, binned).look_up(0, _places(self.growing, self.wanted))
+        rows = np.flatnonzero(places >= 0)
+        its_rows = (each.take(rows) for each in (binned, _derivatives(labels, margins), places))
+        return _histograms(*its_rows, len(self.wanted))
+
 
 class _Split(NamedTuple):
     gain: float
@@ -167,36 +219,6 @@ class _Split(NamedTuple):
     sides: np.ndarray
 
 
-class _Rows:
-    """Some training rows, binned, with their loss derivatives and their place in a growing tree."""
-
-    def __init__(self, design: Design, bins: Bins, batch: Batch) -> None:
-        self.matrix, self.labels = design.encode(batch), batch["label"].to_numpy()
-        self.bins, self.bin_count = bins.of(self.matrix), len(bins.slot) + 1
-        self.numbers = np.arange(batch.num_rows)
-        self.derivatives = self.leaves = None
-
-    def start_tree(self, margins: np.ndarray) -> None:
-        scores = sigmoid(margins)
-        derivatives = np.array([self.labels - scores, scores * (1 - scores)])
-        self.derivatives = np.rint(derivatives / _UNIT) * _UNIT
-        self.leaves = np.zeros_like(self.numbers)
-
-    def histograms(self, growing: Nodes, wanted: Sequence[int]) -> np.ndarray:
-        """The three sums (first axis) per wanted leaf and bin."""
-        self.leaves = growing.descend(self.matrix, self.numbers, self.leaves)
-        starts = np.full(growing.size, -1)
-        starts[wanted] = np.arange(len(wanted)) * self.bin_count
-        starts = starts.take(self.leaves)
-        rows = (starts >= 0).nonzero()[0]
-        cells = self.bins.take(rows, axis=0).ravel()
-        features, size = self.bins.shape[1], len(wanted) * self.bin_count
-        if len(wanted) > 1:
-            cells += starts.take(rows).repeat(features)
-        weights = (each.take(rows).repeat(features) for each in self.derivatives)
-        return np.array([np.bincount(cells, each, size) for each in (*weights, None)])
-
-
 class _Booster:
     """The state of one fit: its finished trees, and every split explored for the next one."""
 
@@ -218,7 +240,7 @@ class _Booster:
 
     def request(self, trees_in_margins: int) -> _Request:
         recent = self.model(trees_in_margins) if trees_in_margins < len(self.trees) else None
-        return _Request(self.bins, recent, self.growing, self.wanted)
+        return _Request(recent, self.growing, self.wanted)
 
     def advance(self, sums: np.ndarray) -> bool:
         """Take in the wanted histograms. False if that completed a tree."""

@@ -295,6 +295,22 @@ def test_boosting_is_the_same_in_passes_that_lose_their_cache(spark, data, monke
     assert len(passes[0]) == 2
 
 
+def test_boosting_passes_read_blocks_and_give_the_same_trees_for_any_bins(data, monkeypatch):
+    settings = [BOOSTED, replace(BOOSTED, bins=4)]
+    expected = fit(data, *settings)
+    real_sum, sizes = boosting.sum_per_model, []
+
+    def sum_noting_size(rows, measure):
+        sizes.append(rows.count())
+        return real_sum(rows, measure)
+
+    monkeypatch.setattr(boosting, "sum_per_model", sum_noting_size)
+    with tasks_of(data.spark, 70):
+        for model, wanted in zip(fit(data, *settings), expected, strict=True):
+            assert model.parameters().equals(wanted.parameters())
+    assert 0 < max(sizes) <= data.coded.rdd.getNumPartitions()
+
+
 def test_a_fit_reads_only_its_own_columns_and_folds(spark, capsys):
     rows = training_rows(frame(spark, "trips", TRIPS)).selectExpr("*", "int(row_id % 3) AS fold")
     with training_data(rows, folds=3) as data:

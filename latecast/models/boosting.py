@@ -205,12 +205,14 @@ class _Request(NamedTuple):
     wanted: list[int]
 
     def histograms(self, binned: BinnedRows, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """Margins and derivatives are worked out only for the rows in the wanted leaves."""
+        places = Router(self.growing, binned).look_up(0, _places(self.growing, self.wanted))
+        if self.growing.size > 1:
+            rows, columns = np.flatnonzero(places >= 0), (binned, labels, margins, places)
+            binned, labels, margins, places = (each.take(rows) for each in columns)
         if self.recent:
             margins = self.recent.margins(binned, margins)
-        places = Router(self.growing, binned).look_up(0, _places(self.growing, self.wanted))
-        rows = np.flatnonzero(places >= 0)
-        its_rows = (each.take(rows) for each in (binned, _derivatives(labels, margins), places))
-        return _histograms(*its_rows, len(self.wanted))
+        return _histograms(binned, _derivatives(labels, margins), places, len(self.wanted))
 
 
 class _Split(NamedTuple):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from latecast.models import boosting, evaluation, families, growing, logistic, score_runs
+from latecast.models.blocks import BinnedRows
 from latecast.models.delay_model import DelayModel
 from latecast.models.design import SlotMatrix
 from latecast.models.fitting import fit_models
@@ -311,6 +312,20 @@ def test_boosting_passes_read_blocks_and_give_the_same_trees_for_any_bins(data,
     assert 0 < max(sizes) <= data.coded.rdd.getNumPartitions()
 
 
+def test_a_pass_below_the_root_scores_only_the_rows_of_its_leaves(data, monkeypatch):
+    [model] = fit(data, LEAF_WISE)
+    design, coded = data.design(), data.coded.toArrow()
+    binned = BinnedRows.of(design, data.bins(Fit(design, LEAF_WISE)), coded)
+    growing = Nodes.leaves(3, 0, [0]).split(np.array([0]), 0, 0.5, 0, [0, 0])
+    scored = []
+    monkeypatch.setattr(boosting, "sigmoid", lambda each: scored.extend(each) or 0 * each)
+    request = boosting._Request(model, growing, [2])
+    request.histograms(binned, coded["label"].to_numpy(), np.zeros(binned.rows))
+    matrix = design.encode(coded)
+    assert scored == model.margins(matrix)[matrix.cells[0] > 0.5].tolist()
+    assert 0 < len(scored) < binned.rows
+
+
 def test_a_fit_reads_only_its_own_columns_and_folds(spark, capsys):
     rows = training_rows(frame(spark, "trips", TRIPS)).selectExpr("*", "int(row_id % 3) AS fold")
     with training_data(rows, folds=3) as data:

@@ -38,7 +38,7 @@ from latecast.models.growing import (
     bootstrap_copies,
     tree_hashes,
 )
-from latecast.models.passes import sum_per_model, task_per_group
+from latecast.models.passes import in_chunks, sum_per_model, task_per_group
 from latecast.models.settings import Fit, ModelSettings, per_design
 from latecast.models.training_data import TrainingData, rows_per_task
 from latecast.models.trees import LEAF, NODE_TYPES, Nodes, Router
@@ -51,6 +51,7 @@ SHALLOW_DEPTH = 8
 _FINISHED = 0
 # Scores are sums of multiples of this, which are exact in whatever order they are taken.
 _UNIT = 2.0**-40
+_TALLIES_AT_ONCE = 50_000
 
 _PATCHES = "patch int, " + ", ".join(f"{name} array<{kind}>" for name, kind in NODE_TYPES.items())
 _TALLIES = "at long, bin long, on_time long, late long"
@@ -237,12 +238,17 @@ def _best_splits(
     blocks: DataFrame, design: Design, grower: Grower, nodes: Nodes, leaves: OpenNodes
 ) -> Splits:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = (pa.record_batch(each._asdict()) for each in per_block(batches))
+        return in_chunks(tallies, _TALLIES_AT_ONCE)
+
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Tallies]:
         for block in (block for batch in batches for block in blocks_in(batch)):
             binned = BinnedRows.unpack(design, grower.bins, block)
             keys = np.frombuffer(block["key"], np.int64)
             labels = np.frombuffer(block["label"], np.int8)
             for samples in _samples(grower, nodes, leaves.node, binned, keys, labels):
-                yield pa.record_batch(grower.tally(leaves, binned.cells, samples)._asdict())
+                if len(samples.at):
+                    yield _tally_tree(grower, nodes, leaves, binned, samples)
 
     def choose(tallies: pa.Table) -> pa.Table:
         return pa.table(grower.choose(leaves, _as(Tallies, tallies.sort_by("bin")))._asdict())
@@ -252,6 +258,17 @@ def _best_splits(
     return _as(Splits, totals.groupBy("at").applyInArrow(choose, _SPLITS).toArrow().sort_by("at"))
 
 
+def _tally_tree(
+    grower: Grower, nodes: Nodes, leaves: OpenNodes, binned: BinnedRows, samples: Samples
+) -> Tallies:
+    """Count the samples of one tree, at a cost that the other trees' nodes do not add to."""
+    trees = nodes.tree.take(leaves.node)
+    is_own = trees == trees[samples.at[0]]
+    renumbered = samples._replace(at=(is_own.cumsum() - 1).take(samples.at))
+    tallies = grower.tally(leaves.take(is_own), binned.cells, renumbered)
+    return tallies._replace(at=np.flatnonzero(is_own).take(tallies.at))
+
+
 def _grow_patches(
     rows: DataFrame, design: Design, grower: Grower, top: Top, waiting: OpenNodes
 ) -> DataFrame:

@@ -108,10 +108,14 @@ class Grower:
             order_of_sample = (orders * self._places.shape[1]).take(samples.at)
             start_of_sample = start.take(samples.at)
         prefixes, keys = samples.at << (bin_bits + code_bits) | samples.code, []
+        is_tried = self._places.T[self.bins.first[:numeric]].take(orders, axis=1) - start < reach
+        # Among many categories most nodes try no number, and their samples are set aside once.
+        at_numbers = is_tried.any(axis=0).take(samples.at).nonzero()[0]
+        their_nodes = samples.at.take(at_numbers)
         for feature, feature_bins in enumerate(binned):
             if feature < numeric:
-                is_tried = self._places[:, self.bins.first[feature]].take(orders) - start < reach
-                hits = is_tried.take(samples.at).nonzero()[0]
+                trying = is_tried[feature].take(their_nodes) if is_tried[feature].any() else []
+                hits = at_numbers.take(np.flatnonzero(trying))
                 bins = feature_bins.take(samples.row.take(hits))
             else:
                 bins = feature_bins.take(samples.row)

@@ -270,6 +270,22 @@ def test_shallow_forests_of_a_large_table_shuffle_no_rows(spark, data, settings,
     assert "partitioning" not in capsys.readouterr().out
 
 
+def test_each_tree_of_a_level_is_tallied_against_its_own_nodes(data, monkeypatch):
+    settings = replace(FOREST, trees=6, max_depth=1)
+    [expected] = fit(data, settings)
+    real_tally = growing.Grower.tally
+
+    def tally_one_root(self, leaves, binned, samples):
+        if len(leaves.node) != 1:
+            raise ValueError("Nodes of other trees")
+        return real_tally(self, leaves, binned, samples)
+
+    monkeypatch.setattr(growing.Grower, "tally", tally_one_root)
+    with tasks_of(data.spark, 70):
+        [forest] = fit(data, settings)
+    assert np.array_equal(forest.gains(X.shape[1]), expected.gains(X.shape[1]))
+
+
 def test_bitmaps_lead_rows_to_the_leaves_that_they_reach_one_by_one(data):
     [forest] = fit(data, replace(RANDOMISED, max_depth=None))
     nodes, many = only_patch(forest), SlotMatrix(np.tile(DENSE.cells, 70)[:, 3:].copy(), *DENSE[1:])

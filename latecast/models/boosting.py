@@ -29,7 +29,7 @@ from latecast.models.logistic import sigmoid
 from latecast.models.passes import sum_per_model, task_per_group
 from latecast.models.settings import Fit, ModelSettings, per_design
 from latecast.models.training_data import TrainingData
-from latecast.models.trees import LEAF, NODE_TYPES, Nodes, Router
+from latecast.models.trees import LEAF, NODE_TYPES, Nodes, Router, suits_bitmaps
 
 # This often the finished trees are added to the cached margins.
 PASSES_PER_REFRESH = 60
@@ -53,6 +53,11 @@ class BoostedTrees:
     ) -> np.ndarray:
         """``start`` plus the trees, one by one, so that equal rows get exactly equal sums."""
         margins, roots = np.zeros(matrix.rows) + start, np.flatnonzero(self.nodes.level == 0)
+        if suits_bitmaps(self.nodes.size / len(roots), matrix.rows):
+            router = Router(self.nodes, matrix)
+            for root in roots:
+                margins += router.look_up(root, self.nodes.value)
+            return margins
         at_once = 1 + _LEAVES_AT_ONCE // (1 + matrix.rows)
         for first in range(0, len(roots), at_once):
             for leaves in self.nodes.route(matrix, roots[first : first + at_once]):

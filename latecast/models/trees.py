@@ -111,8 +111,8 @@ class Router:
 
     def look_up(self, root: int, values: np.ndarray) -> np.ndarray:
         """For every row, the entry of ``values`` for the leaf that it reaches from ``root``."""
-        rows, size = self.matrix.rows, self._sizes[self.nodes.tree[root]]
-        if size > min(_MOST_BITMAP_NODES, rows // _FEWEST_ROWS_PER_NODE):
+        rows = self.matrix.rows
+        if not suits_bitmaps(self._sizes[self.nodes.tree[root]], rows):
             return values.take(self.nodes.route(self.matrix, [root])[0])
         leaves, bitmaps = map(np.array, zip(*self._leaves(root)))
         numbers, places = np.arange(len(leaves)), np.zeros(rows, np.min_scalar_type(len(leaves)))
@@ -133,6 +133,11 @@ class Router:
                 waiting += (left, rows ^ right), (left + 1, right)
 
 
+def suits_bitmaps(nodes: float, rows: int) -> bool:
+    """Whether bitmaps are the faster way to send ``rows`` through a tree of so many ``nodes``."""
+    return nodes <= min(_MOST_BITMAP_NODES, rows // _FEWEST_ROWS_PER_NODE)
+
+
 def _passing(cells: np.ndarray, rows: int, start: int, low: float, high: float) -> np.ndarray:
     values = cells[start : start + rows]
     return np.packbits((values > low) & (values <= high))

@@ -342,6 +342,14 @@ def test_a_pass_below_the_root_scores_only_the_rows_of_its_leaves(data, monkeypa
     assert 0 < len(scored) < binned.rows
 
 
+def test_many_rows_get_their_margins_without_descending_one_by_one(data, monkeypatch):
+    [model] = fit(data, BOOSTED)
+    few = SlotMatrix(DENSE.cells[:, :9].copy(), *DENSE[1:])
+    expected = model.margins(few)
+    monkeypatch.delattr(Nodes, "descend")
+    assert np.array_equal(model.margins(DENSE)[:9], expected)
+
+
 def test_a_fit_reads_only_its_own_columns_and_folds(spark, capsys):
     rows = training_rows(frame(spark, "trips", TRIPS)).selectExpr("*", "int(row_id % 3) AS fold")
     with training_data(rows, folds=3) as data:

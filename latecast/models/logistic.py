@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,7 @@ _LAST_EXACT_STEP = 1e-2
 _LAST_STEP = 1e-5
 _REMEMBERED_STEPS = 20
 _CELLS_PER_PASS = 2**22
+_CHUNK_ROWS = 20_000
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -92,22 +93,33 @@ class _Request(NamedTuple):
 
     design: Design
     model: Linear
-    class_weights: np.ndarray
+    class_weights: tuple[float, float]
     block: np.ndarray | None
 
 
 def _measure(data: TrainingData, requests: Sequence[_Request]) -> dict[int, np.ndarray]:
-    def derivatives(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        folds, design = batch["fold"].to_numpy(), None
-        for number, request in sorted(enumerate(requests), key=lambda each: id(each[1].design)):
-            if request.design is not design:
-                design = request.design
-                seen = batch.filter((folds != design.fold) | (design.fold < 0))
-                matrix, labels = design.encode(seen), seen["label"].to_numpy()
-            yield number, _derivatives(request, matrix, labels)
-
     rows = data.training_rows([request.design for request in requests], "fold")
-    return sum_per_model(rows, derivatives)
+    return sum_per_model(rows, partial(_all_derivatives, requests), _CHUNK_ROWS)
+
+
+def _all_derivatives(
+    requests: Sequence[_Request], batch: pa.RecordBatch
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows are picked and converted once per fold, and encoded once per design."""
+    by_fold = defaultdict(lambda: defaultdict(list))
+    for number, request in enumerate(requests):
+        by_fold[request.design.fold][request.design].append(number)
+    folds = batch["fold"].to_numpy()
+    for fold, by_design in by_fold.items():
+        is_seen, shared = (folds != fold) | (fold < 0), {}
+        if not is_seen.any():
+            continue
+        seen = batch if is_seen.all() else batch.filter(is_seen)
+        labels = seen["label"].to_numpy().astype(np.intp)
+        for design, numbers in by_design.items():
+            matrix = design.encode(seen, shared)
+            for number in numbers:
+                yield number, _derivatives(requests[number], matrix, labels)
 
 
 class _Solver:
@@ -116,7 +128,8 @@ class _Solver:
     def __init__(self, data: TrainingData, fit: Fit) -> None:
         self.design = design = fit.design
         self.c = fit.settings.c
-        self.class_weights = np.array(data.class_sizes[design.fold].balanced_weights)
+        # Not an array: ``add.at`` is many times slower on values derived from an unpickled one.
+        self.class_weights = tuple(data.class_sizes[design.fold].balanced_weights)
         self.size, dense = design.width + 1, design.numeric + 1
         frequent = np.argsort(-data.trip_counts(design)[design.numeric :], kind="stable")
         self.block = np.append(np.arange(dense), dense + np.sort(frequent[:FULL_CURVATURE_SLOTS]))
@@ -187,31 +200,47 @@ def _derivatives(request: _Request, matrix: SlotMatrix, labels: np.ndarray) -> n
     number of features, not of slots.
     """
     _, model, class_weights, block = request
-    margins, weights = model.margins(matrix), class_weights.take(labels)
-    scores = sigmoid(margins)
-    loss = weights @ (np.log1p(np.exp(-np.abs(margins))) + margins * ((margins > 0) - labels))
-    slopes, bends = weights * (scores - labels), weights * scores * (1 - scores)
+    margins, weights = model.margins(matrix), np.take(class_weights, labels)
+    odds = np.exp(-np.abs(margins))
+    likelier = 1 / (1 + odds)
+    wrong_side = (margins > 0) - labels
+    loss = (weights * (np.log1p(odds) + margins * wrong_side)).sum()
+    # The score falls short of 1, or exceeds 0, by the probability of the less likely class.
+    doubt = odds * likelier
+    slopes = weights * (wrong_side + np.copysign(doubt, 0 - margins))
+    bends = weights * doubt * likelier
 
     # One more than the coefficients: the last place takes the rows in which no slot is 1.
     size = len(model.weights) + 2
     dense, ones = np.vstack([np.ones(matrix.rows), matrix.numbers]), matrix.ones + 1
-    gradient, diagonal = (
-        sum((np.bincount(slots, values, size) for slots in ones), np.zeros(size))[:-1]
-        for values in (slopes, bends)
-    )
+    bent = [] if block is None else dense * bends
+    gradient, *mixed = _sums_by_slot(ones, [slopes, *bent], size)[:, :-1]
     gradient[: len(dense)] = dense @ slopes
     if block is None:
         return np.append(loss, gradient)
 
     place, side = np.full(size, len(block)), len(block) + 1
     place[block] = np.arange(len(block))
-    bent, ones, curvature = dense * bends, place.take(ones), np.zeros((side, side))
-    for slots in ones:
-        for index, values in enumerate(bent):
-            curvature[:, index] += np.bincount(slots, values, side)
-    for earlier, later in combinations(ones, 2):
-        np.add.at(curvature.reshape(-1), later * side + earlier, bends)
+    diagonal, curvature = mixed[0], np.zeros((side, side))
+    curvature[:-1, : len(dense)] = np.transpose(mixed)[block]
+    ones = ones if side == size else place.take(ones)
+    for index in range(1, len(ones)):
+        starts = ones[index] * side
+        for earlier in ones[:index]:
+            np.add.at(curvature.reshape(-1), starts + earlier, bends)
     np.fill_diagonal(curvature, diagonal[block])
     curvature[: len(dense), : len(dense)] = bent @ dense.T
     lower = curvature[:-1, :-1][np.tri(len(block), dtype=bool)]
     return np.concatenate([[loss], gradient, diagonal, lower])
+
+
+def _sums_by_slot(ones: np.ndarray, columns: Sequence[np.ndarray], size: int) -> np.ndarray:
+    """Each column's sum over the rows of each one-hot slot; two at a time, as complex numbers."""
+    sums, pair = np.zeros((len(columns) + 1, size)), np.empty(ones.shape[1], complex)
+    for first in range(0, len(columns), 2) if len(ones) else ():
+        pair.real, pair.imag = columns[first], columns[min(first + 1, len(columns) - 1)]
+        totals = np.zeros(size, complex)
+        for slots in ones:
+            np.add.at(totals, slots, pair)
+        sums[first], sums[first + 1] = totals.real, totals.imag
+    return sums[:-1]

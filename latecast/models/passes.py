@@ -16,6 +16,7 @@ Measure = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 # Long vectors are summed in pieces, so that many tasks share that work.
 _PIECE = 8192
 _MOST_TASKS = 2**15
+_REUSED_BYTES = 2**24
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -31,12 +32,14 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
-def sum_per_model(rows: DataFrame, measure: Measure) -> dict[int, np.ndarray]:
-    """The vectors that ``measure`` yields for numbered models, summed over all batches of rows."""
+def sum_per_model(rows: DataFrame, measure: Measure, chunk_rows: int = 1) -> dict[int, np.ndarray]:
+    """The vectors that ``measure`` yields for numbered models, summed over all chunks of rows."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Once a large array is freed, glibc reuses freed pages instead of asking for new ones.
+        np.empty(_REUSED_BYTES, np.uint8)
         totals = defaultdict(float)
-        for batch in batches:
+        for batch in in_chunks(batches, chunk_rows):
             for model, vector in measure(batch):
                 totals[model] += vector.ravel()
         for model, total in totals.items():

@@ -10,7 +10,7 @@ import pytest
 from latecast.models import boosting, evaluation, families, growing, logistic, score_runs
 from latecast.models.blocks import BinnedRows
 from latecast.models.delay_model import DelayModel
-from latecast.models.design import SlotMatrix
+from latecast.models.design import Design, SlotMatrix
 from latecast.models.fitting import fit_models
 from latecast.models.settings import Fit
 from latecast.models.spark_ml import with_features
@@ -85,6 +85,19 @@ def test_a_design_wider_than_its_full_curvature_gets_the_same_model(data, monkey
     assert coefficients(model) == pytest.approx(by_hand.logistic(X, Y, 0.1), abs=1e-3)
 
 
+def test_logistic_fits_of_one_fold_convert_each_column_once(data, monkeypatch):
+    designs = [data.design(["temperature_c", other]) for other in ("route_id", "wind_speed_kmh")]
+    designs.append(data.design())
+    requests = [logistic._Solver(data, Fit(design, LINEAR)).request() for design in designs]
+    [batch] = data.coded.toArrow().combine_chunks().to_batches()
+    alone = [sums for each in requests for _, sums in logistic._all_derivatives([each], batch)]
+    real, calls = Design.standardised, []
+    monkeypatch.setattr(Design, "standardised", lambda *given: calls.append(1) or real(*given))
+    together = dict(logistic._all_derivatives(requests, batch))
+    assert len(calls) == data.design().numeric
+    assert all(np.array_equal(together[number], sums) for number, sums in enumerate(alone))
+
+
 def test_a_logistic_fit_that_does_not_converge_fails(data, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_PASSES", 2)
     with pytest.raises(RuntimeError, match="did not converge"):

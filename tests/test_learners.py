@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from latecast.models import boosting, evaluation, families, growing, logistic, score_runs
+from latecast.models import boosting, evaluation, families, forests, growing, logistic, score_runs
 from latecast.models.blocks import BinnedRows
 from latecast.models.delay_model import DelayModel
 from latecast.models.design import Design, SlotMatrix
@@ -283,6 +283,21 @@ def test_shallow_forests_of_a_large_table_shuffle_no_rows(spark, data, settings,
     assert "partitioning" not in capsys.readouterr().out
 
 
+def test_rows_travel_to_the_patches_of_a_deep_forest_in_blocks(data, monkeypatch):
+    settings = replace(RANDOMISED, max_depth=None, bins=6)
+    expected = scores(data, *fit(data, settings))
+    real_groups, sizes = forests.task_per_group, []
+
+    def groups_noting_size(rows, number, groups):
+        sizes.append(rows.count())
+        return real_groups(rows, number, groups)
+
+    monkeypatch.setattr(forests, "task_per_group", groups_noting_size)
+    with tasks_of(data.spark, len(TRIPS)):
+        assert np.array_equal(scores(data, *fit(data, settings)), expected)
+    assert 0 < max(sizes) <= 2 * settings.trees
+
+
 def test_each_tree_of_a_level_is_tallied_against_its_own_nodes(data, monkeypatch):
     settings = replace(FOREST, trees=6, max_depth=1)
     [expected] = fit(data, settings)

@@ -7,11 +7,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from latecast.columns import FEATURES
 from latecast.models import boosting, evaluation, families, forests, growing, logistic, score_runs
 from latecast.models.blocks import BinnedRows
 from latecast.models.delay_model import DelayModel
 from latecast.models.design import Design, SlotMatrix
 from latecast.models.fitting import fit_models
+from latecast.models.search import SelectionRules, Validator
 from latecast.models.settings import Fit
 from latecast.models.spark_ml import with_features
 from latecast.models.training_data import ROWS_PER_TASK_SETTING, training_data
@@ -428,6 +430,33 @@ def test_a_large_table_is_evaluated_without_a_row_for_each_prediction(data, requ
     assert len(set(runs)) == 6 and len(runs) < len(models) * len(TRIPS) / 5
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_validation_grows_each_forest_once_and_stores_none(
+    spark, request, monkeypatch, tmp_path, large
+):
+    rows = training_rows(frame(spark, "trips", TRIPS)).selectExpr("*", "int(row_id % 2) AS fold")
+    settings, real_grow = replace(FOREST, max_depth=None), forests.Grower.grow
+
+    class Noting(forests.Grower):
+        def grow(self, *given):
+            with (tmp_path / "grown").open("a") as notes:
+                notes.write("x")
+            return real_grow(self, *given)
+
+    with training_data(rows.coalesce(2), folds=2) as data:
+        models = fit_models(data, [Fit(data.design(fold=fold), settings) for fold in data.folds])
+        expected = evaluation.evaluate(data.coded, models, data.row_count).values()
+        if large:
+            request.getfixturevalue("nothing_is_small")
+            monkeypatch.setattr(evaluation, "rows_per_task", lambda _: 10)
+            monkeypatch.setattr(forests, "rows_per_task", lambda _: 100)
+        monkeypatch.setattr(forests, "Grower", Noting)
+        monkeypatch.delattr(forests, "stored")
+        [score] = Validator(data).mean_scores([FEATURES], SelectionRules(model=settings))
+    assert score == np.mean([result.roc_auc for result in expected])
+    assert (tmp_path / "grown").read_text() == "x" * len(models)
+
+
 @pytest.mark.parametrize(
     ("family", "values"),
     [

@@ -300,6 +300,23 @@ def test_rows_travel_to_the_patches_of_a_deep_forest_in_blocks(data, monkeypatch
     assert 0 < max(sizes) <= 2 * settings.trees
 
 
+def test_the_cuts_of_a_forest_are_scored_from_one_sum_per_depth(data, capsys):
+    settings = [replace(FOREST, trees=n, max_depth=d) for n in (3, 1, 2) for d in (None, 1, 4)]
+    [whole] = fit(data, settings[0])
+    nodes, coded = only_patch(whole), data.coded.toArrow().sort_by("key")
+    matrix = data.design().encode(coded)
+    with tasks_of(data.spark, 100):
+        _, *cuts = fit(data, replace(settings[0], trees=4), *settings)
+        scored = forests.forest_scores(data.coded, data.design(), cuts, data.row_count)
+    for each, found in zip(settings, np.stack(column(scored, "scores", "key")).T, strict=True):
+        roots, rows = np.indices((each.trees, matrix.rows)).reshape(2, -1)
+        values = nodes.value[nodes.descend(matrix, rows, roots, each.max_depth)]
+        assert found == pytest.approx(values.reshape(each.trees, -1).mean(axis=0), abs=1e-12)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "sum_2#" in plan and "sum_3#" not in plan
+
+
 def test_each_tree_of_a_level_is_tallied_against_its_own_nodes(data, monkeypatch):
     settings = replace(FOREST, trees=6, max_depth=1)
     [expected] = fit(data, settings)

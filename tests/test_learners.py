@@ -397,6 +397,25 @@ def test_many_rows_get_their_margins_without_descending_one_by_one(data, monkeyp
     assert np.array_equal(model.margins(DENSE)[:9], expected)
 
 
+def test_the_sizes_of_a_boosted_model_are_scored_in_one_walk_through_its_trees(data, monkeypatch):
+    settings = [replace(BOOSTED, learning_rate=r, trees=n) for r in (0.1, 0.3) for n in (1, 3, 4)]
+    settings += [replace(BOOSTED, trees=5), replace(BOOSTED, trees=2)]
+    models, design = fit(data, *settings), data.design()
+    [batch] = data.coded.toArrow().combine_chunks().to_batches()
+    expected = [model.scores(design.encode(batch)) for model in models]
+    real_margins, walked = boosting.BoostedTrees.margins, []
+
+    def margins_noting_trees(self, *given):
+        walked.append(np.count_nonzero(self.nodes.level == 0))
+        return real_margins(self, *given)
+
+    monkeypatch.setattr(boosting.BoostedTrees, "margins", margins_noting_trees)
+    group = [evaluation._Numbered(number, design, model) for number, model in enumerate(models)]
+    _, scorer = evaluation._small_model_scorer(data.coded, group)
+    assert np.array_equal([each.scores for each in scorer(batch)], expected)
+    assert walked == [2, 2, 1, 2, 2, 1, 6, 3]
+
+
 def test_a_fit_reads_only_its_own_columns_and_folds(spark, capsys):
     rows = training_rows(frame(spark, "trips", TRIPS)).selectExpr("*", "int(row_id % 3) AS fold")
     with training_data(rows, folds=3) as data:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from latecast.models import boosting
 from latecast.models.blocks import BinnedRows
 from latecast.models.design import Bins
 from latecast.models.growing import Grower, OpenNodes, Samples, tree_hashes
@@ -64,3 +65,14 @@ def test_tallies_count_every_copy_in_every_feature(copies):
     filled = expected.any(axis=2).nonzero()
     tallies = grower.tally(leaves, grower.lay_out(binned), samples)
     assert np.array_equal(tallies, [*filled, *expected[filled].T])
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.001, 3.0])
+def test_histograms_stay_exact_when_many_rows_share_a_bin(spread):
+    draws, rows = np.random.default_rng(2), 100_001
+    binned = binned_rows([draws.integers(0, 3, rows)], (np.arange(rows) == 7).astype(int))
+    derivatives = boosting._derivatives(np.ones(rows), spread * draws.normal(size=rows))
+    found = boosting._histograms(binned, derivatives, np.zeros(rows, int), 1)
+    for sums, values in zip(found, (derivatives.real, derivatives.imag, np.ones(rows))):
+        per_bin = np.bincount(binned.cells.ravel(), np.tile(values, 2))
+        assert np.array_equal(sums, [*per_bin, values.sum()])

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from latecast.models import boosting
+from latecast.models import boosting, families
 from latecast.models.blocks import BinnedRows
 from latecast.models.design import Bins
 from latecast.models.growing import Grower, OpenNodes, Samples, tree_hashes
@@ -76,3 +76,17 @@ def test_histograms_stay_exact_when_many_rows_share_a_bin(spread):
     for sums, values in zip(found, (derivatives.real, derivatives.imag, np.ones(rows))):
         per_bin = np.bincount(binned.cells.ravel(), np.tile(values, 2))
         assert np.array_equal(sums, [*per_bin, values.sum()])
+
+
+def test_a_boosted_tree_grows_without_routing_all_rows_at_every_level(monkeypatch):
+    draws = np.random.default_rng(3)
+    number, category, labels = (draws.integers(0, end, 3000) for end in (50, 12, 2))
+    binned, margins = binned_rows([number], category), np.zeros(3000)
+    settings = families.HISTOGRAM_BOOSTING.settings(trees=1, learning_rate=0.1)
+    at_hand, in_passes = (boosting._Booster(settings, binned.bins, 0.0) for _ in range(2))
+    while not in_passes.finished:
+        in_passes.advance(in_passes.request(1).histograms(binned, labels, margins))
+    monkeypatch.delattr(Nodes, "descend")
+    boosting._grow_tree(at_hand, binned, boosting._derivatives(labels, margins))
+    assert at_hand.model().parameters().equals(in_passes.model().parameters())
+    assert at_hand.trees[1].size == 2 * settings.leaves - 1

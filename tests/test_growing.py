@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from latecast.models import boosting, families
+from latecast.models import boosting, families, growing
 from latecast.models.blocks import BinnedRows
 from latecast.models.design import Bins
 from latecast.models.growing import Grower, OpenNodes, Samples, tree_hashes
-from latecast.models.trees import Nodes
+from latecast.models.trees import LEAF, Nodes
 
 
 def binned_rows(numbers: list[np.ndarray], categories: np.ndarray) -> BinnedRows:
@@ -41,6 +41,44 @@ def test_a_deep_tree_is_not_copied_at_every_level(monkeypatch):
     assert tree.level.max() >= 150 and len(copies) <= math.log2(tree.size)
 
 
+@pytest.mark.parametrize("random_thresholds", [False, True])
+def test_large_nodes_do_not_read_all_their_categories_at_each_level(monkeypatch, random_thresholds):
+    draws = np.random.default_rng(4)
+    at, number, category, labels = (draws.integers(0, end, 20_000) for end in (2, 40, 100, 2))
+    binned, (leaves, samples) = binned_rows([number], category), roots_of(at, labels)
+    grower, roots = grower_of(binned, 10, random_thresholds), Nodes.leaves([0, 1], 0, [0.5, 0.5])
+    real_tried, read = Grower._tried_categories, []
+
+    def tried_noting_samples(*given):
+        read[-1] += len(given[-1].row)
+        return real_tried(*given)
+
+    def grown() -> Nodes:
+        read.append(0)
+        return grower.grow(roots, leaves, binned, samples)
+
+    monkeypatch.setattr(Grower, "_tried_categories", tried_noting_samples)
+    found = grown()
+    monkeypatch.setattr(growing, "_FEWEST_SAMPLES_TO_KEEP", binned.rows, raising=False)
+    assert all(map(np.array_equal, found, grown()))
+    assert read[0] < 0.7 * read[1]
+
+
+@pytest.mark.parametrize("depth", [None, 1, 3, 6])
+def test_rows_that_descend_together_stop_where_each_would_alone(depth):
+    draws = np.random.default_rng(5)
+    number, category, labels = (draws.integers(0, end, 9000) for end in (12, 9, 2))
+    binned, (leaves, samples) = binned_rows([number], category), roots_of(0 * labels, labels)
+    tree = grower_of(binned, 3).grow(Nodes.leaves(0, 0, [0.5]), leaves, binned, samples)
+    expected = []
+    for slots in np.column_stack([number, np.eye(9)[category]]):
+        node = 0
+        while tree.left[node] != LEAF and tree.level[node] != depth:
+            node = tree.left[node] + (slots[tree.slot[node]] > tree.threshold[node])
+        expected.append(node)
+    assert tree.descend(binned, samples.row, samples.at, depth).tolist() == expected
+
+
 @pytest.mark.parametrize("width", [2, 63, 64, 16_383, 16_384])
 def test_a_node_tries_every_slot_before_it_gives_up(width):
     binned, labels = binned_rows([], np.arange(width)), np.arange(width) % 2

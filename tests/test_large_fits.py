@@ -1,14 +1,17 @@
 """Fits on more rows than one task holds: they save work, and still give the same models."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from latecast.columns import NO_FOLD
-from latecast.models import boosting, families, forests
+from latecast.models import boosting, families, forests, score_runs
+from latecast.models.blocks import BinnedRows, RowFormat, blocks_in, cached_blocks
 from latecast.models.delay_model import DelayModel
 from latecast.models.evaluation import evaluate
 from latecast.models.fitting import fit_models
-from latecast.models.growing import Samples
+from latecast.models.growing import Samples, bootstrap_copies
 from latecast.models.passes import sum_per_model
 from latecast.models.settings import Fit
 from latecast.models.training_data import training_data
@@ -122,6 +125,52 @@ def test_a_forest_of_merged_rows_scores_the_same_after_saving(data, rows, tmp_pa
         assert np.array_equal(column(model.score(unseen), "score"), expected)
 
 
+@pytest.mark.parametrize(
+    ("family", "row_bytes"), [(families.EXTRA_TREES, 4), (families.RANDOM_FOREST, 12)]
+)
+def test_a_tree_is_sent_only_its_resample_and_keys_only_to_draw_it(data, family, row_bytes):
+    fit = Fit(data.design(), family.settings(trees=1))
+    with tasks_of(data.spark, 1000):
+        forest = fit_models(data, [fit], lasting=False)[fit]
+    drawn = np.count_nonzero(bootstrap_copies(data.coder.seed, 0, column(data.coded, "key", "x0")))
+    needed = drawn if family is families.RANDOM_FOREST else ROWS
+    assert sum(len(each.rows) for each in forest.ungrown.table.collect()) == needed * row_bytes
+
+
+@pytest.mark.parametrize(("stops", "bin_bytes"), [(255, 1), (256, 2)])
+def test_a_cached_bin_is_only_as_wide_as_its_feature_needs(spark, stops, bin_bytes):
+    # Made-up trips, of which the second fold has a stop that the first lacks.
+    rows = spark.range(600, numPartitions=1).selectExpr(
+        "id AS row_id",
+        "id % 200 AS wind",
+        f"string(if(id = 599, -1, id % {stops})) AS stop",
+        "int(id % 2) AS delayed",
+        "int(id DIV 300) AS fold",
+    )
+    with training_data(rows, ["wind", "stop"], folds=2) as data:
+        fit = Fit(data.design(fold=1), BOOSTED)
+        design, bins = replace(fit.design, fold=NO_FOLD), data.bins(fit)
+        expected = BinnedRows.of(design, bins, data.coded.toArrow()).cells
+        with cached_blocks(data.coded, [RowFormat(design, bins)], forests._keys) as blocks:
+            [batch] = blocks.toArrow().to_batches()
+    [block] = blocks_in(batch, [RowFormat(design, bins)])
+    assert np.array_equal(block.binned.cells, expected) and expected.max() == len(bins.slot)
+    assert len(batch["binned"][0].as_py()) == expected.size * bin_bytes
+
+
+@pytest.mark.parametrize("task_rows", [ROWS, 500])
+def test_the_cuts_of_a_forest_are_validated_without_a_row_for_each(
+    data, request, monkeypatch, task_rows
+):
+    cuts = [families.EXTRA_TREES.settings(trees=n, max_depth=d) for n in (1, 2) for d in (None, 12)]
+    models = fit_models(data, [Fit(data.design(fold=0), each) for each in cuts], lasting=False)
+    expected = evaluate(data.coded, models, ROWS)
+    request.getfixturevalue("nothing_is_small")
+    monkeypatch.delattr(score_runs, "listed_scores")
+    with tasks_of(data.spark, task_rows):
+        assert evaluate(data.coded, models, ROWS) == expected
+
+
 def test_a_sample_can_stand_for_billions_of_rows():
     samples = Samples(np.array([0]), np.array([0]), np.array([2**33 + 1]))
     assert samples.by_node(1).code.tolist() == [2**33 + 1]
